@@ -13,7 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from interaction_prep import settings
-from interaction_prep.operators import activity, density, graph, indexing, overlap, sampling
+from interaction_prep.operators import (
+    activity,
+    density,
+    graph,
+    history,
+    indexing,
+    overlap,
+    profiling,
+    quality,
+    sampling,
+)
 from interaction_prep.plans.align import Alignment, align, alignment_rows, check_distinct_domains
 from interaction_prep.plans.densify import densify
 from interaction_prep.sources import tables
@@ -264,3 +274,115 @@ def holdout_split(
 ) -> DataFrame:
     al = _alignment(spark, data_dir, source, target)
     return sampling.label_holdout(al.target_interactions, seed)
+
+
+# -- profiling ----------------------------------------------------------------------
+
+def domain_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.domain_cardinality(tables.reviews_in(spark, data_dir))
+
+
+def describe_columns(spark: SparkSession, data_dir: str, category: str = C) -> DataFrame:
+    return profiling.describe_columns(
+        customer_stats(spark, data_dir, category), ["products_distinct", "purchase_rate"]
+    )
+
+
+def category_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.category_profile(tables.reviews_in(spark, data_dir))
+
+
+def products_distinct_histogram(spark: SparkSession, data_dir: str, category: str = C) -> DataFrame:
+    return profiling.products_distinct_histogram(customer_stats(spark, data_dir, category))
+
+
+def verified_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.verified_rate_by_category(tables.reviews_in(spark, data_dir))
+
+
+def category_activity_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.category_activity_by_year(tables.reviews_in(spark, data_dir))
+
+
+def top_reviewed_products(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    return profiling.top_reviewed_products(tables.reviews_in(spark, data_dir), k)
+
+
+# -- data quality -------------------------------------------------------------------
+
+def validate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.validate_reviews(tables.reviews_in(spark, data_dir))
+
+
+def dedupe_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.dedupe_reviews(tables.reviews_in(spark, data_dir))
+
+
+def review_duplicates_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.review_duplicates_report(tables.reviews_in(spark, data_dir))
+
+
+def repeat_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.repeat_reviews(tables.reviews_in(spark, data_dir))
+
+
+def apply_review_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.apply_review_updates(
+        tables.reviews_in(spark, data_dir), tables.review_updates_in(spark, data_dir)
+    )
+
+
+# -- purchase history ---------------------------------------------------------------
+
+def purchase_history_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.purchase_history_windows(tables.purchases_in(spark, data_dir))
+
+
+def price_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.annotate(tables.purchases_in(spark, data_dir), "price_rank")
+
+
+def price_dense_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.annotate(tables.purchases_in(spark, data_dir), "price_dense_rank")
+
+
+def running_avg(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.annotate(tables.purchases_in(spark, data_dir), "running_avg")
+
+
+def running_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.annotate(tables.purchases_in(spark, data_dir), "running_sum")
+
+
+def running_max(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.annotate(tables.purchases_in(spark, data_dir), "running_max")
+
+
+def moving_max(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.annotate(tables.purchases_in(spark, data_dir), "moving_max")
+
+
+def running_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.annotate(tables.purchases_in(spark, data_dir), "running_count")
+
+
+def days_since_previous(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.annotate(tables.purchases_in(spark, data_dir), "days_since_previous")
+
+
+def days_until_next(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.annotate(tables.purchases_in(spark, data_dir), "days_until_next")
+
+
+def monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.monthly_spend(tables.purchases_in(spark, data_dir))
+
+
+def late_purchase_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.late_purchase_records(tables.purchases_in(spark, data_dir))
+
+
+def purchases_backing_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.purchases_backing_reviews(
+        tables.reviews_in(spark, data_dir), tables.purchases_in(spark, data_dir)
+    )
