@@ -12,21 +12,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from interaction_prep import settings
+from interaction_prep import schemas, settings
 from interaction_prep.operators import (
     activity,
     density,
     graph,
+    graph_algorithms,
     history,
     indexing,
     overlap,
     profiling,
     quality,
+    recommend,
     sampling,
+    sketches,
 )
 from interaction_prep.plans.align import Alignment, align, alignment_rows, check_distinct_domains
 from interaction_prep.plans.densify import densify
+from interaction_prep.session import scratch_folder
 from interaction_prep.sources import tables
+from interaction_prep.streaming import jobs as streams
 
 S = settings.DEFAULT_SOURCE
 T = settings.DEFAULT_TARGET
@@ -386,3 +391,279 @@ def purchases_backing_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.purchases_backing_reviews(
         tables.reviews_in(spark, data_dir), tables.purchases_in(spark, data_dir)
     )
+
+
+# -- graph algorithms and recommendations --------------------------------------------
+
+def _nodes(product_index: DataFrame) -> DataFrame:
+    return product_index.select(F.col("product_id_index").alias("node"))
+
+
+def _undirected(item_sets: DataFrame) -> DataFrame:
+    return graph.undirected_edges(item_sets)
+
+
+def item_graph_components(
+    spark: SparkSession, data_dir: str, source: str = S, target: str = T, domain: str = "source"
+) -> DataFrame:
+    al = _alignment(spark, data_dir, source, target)
+    products = _pick(al, domain, al.source_product_index, al.target_product_index)
+    comps = graph_algorithms.connected_components(_nodes(products), _undirected(_item_sets(al, domain)))
+    return comps.select(F.col("node").alias("product_id_index"), "component")
+
+
+def item_pagerank(
+    spark: SparkSession, data_dir: str, source: str = S, target: str = T, domain: str = "source"
+) -> DataFrame:
+    al = _alignment(spark, data_dir, source, target)
+    products = _pick(al, domain, al.source_product_index, al.target_product_index)
+    ranks = graph_algorithms.pagerank(_nodes(products), _undirected(_item_sets(al, domain)))
+    return ranks.select(F.col("node").alias("product_id_index"), "rank")
+
+
+def label_propagation_communities(
+    spark: SparkSession, data_dir: str, source: str = S, target: str = T, domain: str = "source"
+) -> DataFrame:
+    al = _alignment(spark, data_dir, source, target)
+    products = _pick(al, domain, al.source_product_index, al.target_product_index)
+    comms = graph_algorithms.label_propagation(_nodes(products), _undirected(_item_sets(al, domain)))
+    return comms.select(F.col("node").alias("product_id_index"), "community")
+
+
+def graph_random_walks(
+    spark: SparkSession,
+    data_dir: str,
+    source: str = S,
+    target: str = T,
+    length: int = 10,
+    walks_per_node: int = 2,
+    seed: int = settings.DEFAULT_SEED,
+) -> DataFrame:
+    """Walks over the source item graph and over the target customer graph.
+
+    Customer-graph walks move customer to customer through a product both reviewed, by
+    walking the bipartite customer-product graph two hops at a time.
+    """
+    al = _alignment(spark, data_dir, source, target)
+    item_adj = graph.item_graph_symmetric(_item_sets(al, "source"))
+    item_walks = graph_algorithms.random_walks(item_adj, length, walks_per_node, seed)
+    customer_adj = graph.customer_graph_edges(al.target_interactions, al.customer_index)
+    customer_adj = adjacency_of_pairs(customer_adj)
+    customer_walks = graph_algorithms.random_walks(customer_adj, length, walks_per_node, seed)
+    return item_walks.select(F.lit("item").alias("graph"), "*").unionByName(
+        customer_walks.select(F.lit("customer").alias("graph"), "*")
+    )
+
+
+def adjacency_of_pairs(edges: DataFrame) -> DataFrame:
+    """Symmetric adjacency lists from ``(customer_a, customer_b)`` rows."""
+    both = graph_algorithms.both_directions(
+        edges.select("customer_a", "customer_b").distinct(), "customer_a", "customer_b"
+    )
+    return graph.adjacency(both, "src", "dst")
+
+
+def item_graph_embeddings(
+    spark: SparkSession, data_dir: str, source: str = S, target: str = T, seed: int = settings.DEFAULT_SEED
+) -> DataFrame:
+    """DeepWalk-style vectors of the source domain's products: skip-gram over item walks."""
+    al = _alignment(spark, data_dir, source, target)
+    adj = graph.item_graph_symmetric(_item_sets(al, "source"))
+    walks = graph_algorithms.random_walks(adj, 10, 5, seed)
+    vectors = recommend.walk_embeddings(walks, seed=seed)
+    return vectors.select(F.col("node").alias("product_id_index"), "vector")
+
+
+def k_core_interactions(
+    spark: SparkSession, data_dir: str, category: str = C, k_customer: int = 3, k_product: int = 3
+) -> DataFrame:
+    pairs = activity.positive_reviews(_domain(spark, data_dir, category)).where(
+        F.col("customer_id").isNotNull() & F.col("product_id").isNotNull()
+    )
+    return graph_algorithms.k_core(pairs, k_customer, k_product, "customer_id", "product_id")
+
+
+def two_hop_item_recommendations(
+    spark: SparkSession, data_dir: str, source: str = S, target: str = T, k: int = 10
+) -> DataFrame:
+    sets = _item_sets(_alignment(spark, data_dir, source, target), "target")
+    return recommend.two_hop_item_recommendations(sets, graph.undirected_edges(sets), k)
+
+
+def customer_similarity_topk(
+    spark: SparkSession, data_dir: str, source: str = S, target: str = T, k: int = 10
+) -> DataFrame:
+    sets = _item_sets(_alignment(spark, data_dir, source, target), "target")
+    return recommend.customer_similarity_topk(sets, k)
+
+
+def als_recommender(
+    spark: SparkSession, data_dir: str, source: str = S, target: str = T, k: int = 10
+) -> DataFrame:
+    """Implicit ALS trained on the target domain's indexed interactions."""
+    al = _alignment(spark, data_dir, source, target)
+    interactions = indexing.indexed_interactions(
+        al.target_interactions, al.customer_index, al.target_product_index
+    )
+    return recommend.als_recommendations(interactions, al.customer_index, k)
+
+
+def cross_domain_recommender(
+    spark: SparkSession,
+    data_dir: str,
+    source: str = S,
+    target: str = T,
+    k: int = 10,
+    seed: int = settings.DEFAULT_SEED,
+) -> DataFrame:
+    """Target recommendations from source item sets through learnt cross-domain associations."""
+    training = training_set(spark, data_dir, source, target, seed)
+    return recommend.cross_domain_recommendations(
+        training, recommend.cross_domain_associations(training), k
+    )
+
+
+# -- approximate profiles ------------------------------------------------------------
+
+def approx_domain_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_domain_cardinality(tables.reviews_in(spark, data_dir))
+
+
+def approx_products_distinct_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_products_distinct_percentiles(tables.reviews_in(spark, data_dir))
+
+
+def approx_category_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_category_jaccard(tables.reviews_in(spark, data_dir))
+
+
+def approx_similar_items(spark: SparkSession, data_dir: str, category: str = C) -> DataFrame:
+    return sketches.approx_similar_items(_domain(spark, data_dir, category))
+
+
+# -- streaming ----------------------------------------------------------------------
+
+def _drain(spark: SparkSession, name: str, start) -> DataFrame:
+    """Run a stream over everything available, then return its result table."""
+    root = scratch_folder(spark, name)
+    output = f"{root}/output"
+    query = start(output, f"{root}/checkpoint")
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return output
+
+
+def stream_customer_stats(spark: SparkSession, data_dir: str, category: str = C) -> DataFrame:
+    path = tables.table_path(data_dir, tables.REVIEWS_TABLE)
+    output = _drain(
+        spark,
+        "stream-customer-stats",
+        lambda out, ck: streams.customer_stats_stream(spark, path, out, ck, category),
+    )
+    from interaction_prep.streaming.snapshots import SnapshotTable
+
+    result = SnapshotTable(spark, f"{output}/stats", ["customer_id"]).read()
+    if result is None:
+        return activity.customer_stats(spark.createDataFrame([], schemas.REVIEWS))
+    return result.select("customer_id", *schemas.CUSTOMER_STATS_COLUMNS)
+
+
+def _drained_table(spark: SparkSession, output: str, keys: list[str], empty: DataFrame) -> DataFrame:
+    from interaction_prep.streaming.snapshots import SnapshotTable
+
+    result = SnapshotTable(spark, output, keys).read()
+    return empty if result is None else result.select(*empty.columns)
+
+
+def stream_review_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = tables.table_path(data_dir, tables.UPDATES_TABLE)
+    output = _drain(
+        spark, "stream-review-state", lambda out, ck: streams.review_state_stream(spark, path, out, ck)
+    )
+    empty = spark.createDataFrame([], schemas.REVIEW_UPDATES).select(
+        "review_id", "update_id", "updated_at", "star_rating", "helpful_votes", "total_votes", "is_removed"
+    )
+    return _drained_table(spark, output, ["review_id"], empty)
+
+
+def stream_daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = tables.table_path(data_dir, tables.PURCHASES_TABLE)
+    output = _drain(
+        spark, "stream-daily-spend", lambda out, ck: streams.daily_spend_stream(spark, path, out, ck)
+    )
+    empty = spark.createDataFrame([], schemas.PURCHASES).groupBy("date").agg(
+        F.count(F.lit(1)).alias("purchases"), F.sum("price").alias("spend")
+    )
+    return _drained_table(spark, output, ["date"], empty)
+
+
+def stream_category_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = tables.table_path(data_dir, tables.REVIEWS_TABLE)
+    output = _drain(
+        spark,
+        "stream-category-year-counts",
+        lambda out, ck: streams.category_year_counts_stream(spark, path, out, ck),
+    )
+    empty = spark.createDataFrame([], schemas.REVIEWS).groupBy(
+        "product_category", F.year("review_date").alias("review_year")
+    ).agg(F.count(F.lit(1)).alias("reviews"))
+    return _drained_table(spark, output, ["product_category", "review_year"], empty)
+
+
+# -- batch jobs ---------------------------------------------------------------------
+
+def densify_category(
+    spark: SparkSession,
+    data_dir: str,
+    category: str = C,
+    floor: int = settings.DENSE_FLOOR,
+    ceiling: int = settings.DENSE_CEILING,
+    output_root: str | None = None,
+) -> DataFrame:
+    """Run the densify job into ``output_root`` (a fresh folder by default); read it back."""
+    from interaction_prep.plans.densify import densify_category as run
+
+    root = output_root or scratch_folder(spark, "densify")
+    path = run(spark, tables.table_path(data_dir, tables.REVIEWS_TABLE), root, category, floor, ceiling)
+    return spark.read.parquet(path)
+
+
+def build_item_graphs(
+    spark: SparkSession,
+    data_dir: str,
+    source: str = S,
+    target: str = T,
+    seed: int = settings.DEFAULT_SEED,
+    output_root: str | None = None,
+) -> DataFrame:
+    """Run densify (both domains), align and graph jobs through Parquet; read the training set back."""
+    from interaction_prep.plans.align import align_domains as run_align
+    from interaction_prep.plans.densify import densify_category as run_densify
+    from interaction_prep.plans.graphs import build_item_graphs as run_graphs
+    from interaction_prep.plans.layout import graph_path
+
+    root = output_root or scratch_folder(spark, "graphs")
+    reviews_path = tables.table_path(data_dir, tables.REVIEWS_TABLE)
+    for category in (source, target):
+        run_densify(spark, reviews_path, root, category)
+    pair_root = run_align(spark, root, root, source, target)
+    run_graphs(spark, pair_root, seed)
+    return spark.read.parquet(graph_path(pair_root, "training_set"))
+
+
+def run_domain_pairs(
+    spark: SparkSession,
+    data_dir: str,
+    seed: int = settings.DEFAULT_SEED,
+    output_root: str | None = None,
+) -> DataFrame:
+    from interaction_prep.plans.domain_pairs import run_domain_pairs as run
+
+    return run(
+        spark,
+        tables.table_path(data_dir, tables.REVIEWS_TABLE),
+        tables.table_path(data_dir, tables.DOMAIN_PAIRS_TABLE),
+        output_root or scratch_folder(spark, "domain-pairs"),
+        seed,
+    )

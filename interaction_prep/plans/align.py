@@ -3,8 +3,6 @@ contiguous indexes of those customers and of each domain's products."""
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,13 +15,51 @@ from interaction_prep.sources.sinks import write_parquet
 from interaction_prep.sources.tables import read_parquet
 
 
-class Alignment(NamedTuple):
-    shared: DataFrame
-    source_interactions: DataFrame
-    target_interactions: DataFrame
-    customer_index: DataFrame
-    source_product_index: DataFrame
-    target_product_index: DataFrame
+class Alignment:
+    """Shared customers of two domains, their interactions, and the three indexes.
+
+    Indexes are numbered on first use, so a caller that needs only the interactions never
+    pays for numbering.
+    """
+
+    def __init__(
+        self,
+        shared: DataFrame,
+        source_interactions: DataFrame,
+        target_interactions: DataFrame,
+        customer_index: DataFrame | None = None,
+        source_product_index: DataFrame | None = None,
+        target_product_index: DataFrame | None = None,
+    ):
+        self.shared = shared
+        self.source_interactions = source_interactions
+        self.target_interactions = target_interactions
+        self._indexes = {
+            "customer_index": customer_index,
+            "source_product_index": source_product_index,
+            "target_product_index": target_product_index,
+        }
+
+    def _index(self, name: str) -> DataFrame:
+        if self._indexes[name] is None:
+            if name == "customer_index":
+                self._indexes[name] = contiguous_index(self.shared, "customer_id")
+            else:
+                rows = self.source_interactions if name.startswith("source") else self.target_interactions
+                self._indexes[name] = contiguous_index(distinct_items(rows), "product_id")
+        return self._indexes[name]
+
+    @property
+    def customer_index(self) -> DataFrame:
+        return self._index("customer_index")
+
+    @property
+    def source_product_index(self) -> DataFrame:
+        return self._index("source_product_index")
+
+    @property
+    def target_product_index(self) -> DataFrame:
+        return self._index("target_product_index")
 
 
 def check_distinct_domains(source: str, target: str) -> None:
@@ -45,15 +81,10 @@ def align(source_dense: DataFrame, target_dense: DataFrame) -> Alignment:
     s = trusted_pairs(source_dense)
     t = trusted_pairs(target_dense)
     shared = shared_customers(s, t)
-    s_int = shared_interactions(s, shared)
-    t_int = shared_interactions(t, shared)
     return Alignment(
         shared=shared,
-        source_interactions=s_int,
-        target_interactions=t_int,
-        customer_index=contiguous_index(shared, "customer_id"),
-        source_product_index=contiguous_index(distinct_items(s_int), "product_id"),
-        target_product_index=contiguous_index(distinct_items(t_int), "product_id"),
+        source_interactions=shared_interactions(s, shared),
+        target_interactions=shared_interactions(t, shared),
     )
 
 

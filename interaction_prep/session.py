@@ -42,3 +42,15 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for one run's outputs, inside the session's checkpoint folder.
+
+    The checkpoint folder is shared by all executors, so job outputs written here are
+    readable everywhere; every call returns a fresh folder.
+    """
+    import posixpath
+    import uuid
+
+    return posixpath.join(ensure_checkpoint_dir(spark), "runs", f"{name}-{uuid.uuid4().hex}")
