@@ -45,3 +45,11 @@ def sf0001(data_root) -> str:
 @pytest.fixture(scope="session")
 def duck001(sf001):
     return oracle.duck(sf001)
+
+
+@pytest.fixture
+def no_coalesce(spark):
+    """Keep every shuffle partition, so tiny inputs still spread over several partitions."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

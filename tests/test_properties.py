@@ -15,7 +15,7 @@ keys = st.lists(st.text(alphabet="0123456789aZé", min_size=0, max_size=4), max_
 
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(values=keys, parts=st.integers(min_value=1, max_value=7))
-def test_index_is_order_preserving_bijection(spark, values, parts):
+def test_index_is_order_preserving_bijection(spark, no_coalesce, values, parts):
     df = spark.createDataFrame([(v,) for v in values] + [(None,)], "k string").repartition(parts)
     rows = contiguous_index(df, "k").collect()
     want = sorted(set(values), key=lambda s: s.encode("utf-8"))
@@ -23,7 +23,7 @@ def test_index_is_order_preserving_bijection(spark, values, parts):
     assert sorted(r.k_index for r in rows) == list(range(len(want)))
 
 
-def test_index_independent_of_partitioning(spark):
+def test_index_independent_of_partitioning(spark, no_coalesce):
     values = [(str(random.Random(i).randint(0, 10**6)),) for i in range(3000)]
     df = spark.createDataFrame(values, "k string")
     a = {r.k: r.k_index for r in contiguous_index(df.repartition(1), "k").collect()}
