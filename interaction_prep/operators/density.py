@@ -80,24 +80,32 @@ def reviews_for_pairs(reviews: DataFrame, pairs: DataFrame) -> DataFrame:
     ).drop("_copy")
 
 
-def trusted_reviews(
-    dense: DataFrame,
+def trusted_customer(
     min_products: int = settings.TRUSTED_MIN_PRODUCTS,
     min_purchase_rate: float = settings.TRUSTED_MIN_PURCHASE_RATE,
-    min_rating_exclusive: int = settings.TRUSTED_MIN_RATING_EXCLUSIVE,
-) -> DataFrame:
-    """Dense reviews of customers with enough products and a mostly verified history.
+):
+    """Stats of a customer with enough products and a mostly verified history.
 
     A purchase rate of exactly ``min_purchase_rate`` fails; NULL stats fail.
     """
-    return dense.where(
+    return (
         F.col("products_distinct").isNotNull()
         & (F.col("products_distinct") >= F.lit(min_products))
         & (F.col("purchase_rate") > F.lit(min_purchase_rate))
-        & (F.col("star_rating") > F.lit(min_rating_exclusive))
     )
 
 
+def trusted_reviews(
+    dense: DataFrame,
+    min_products: int = settings.TRUSTED_MIN_PRODUCTS,
+    min_purchase_rate: float = settings.TRUSTED_MIN_PURCHASE_RATE,
+    min_rating_exclusive: int = settings.TRUSTED_MIN_RATING_EXCLUSIVE,
+) -> DataFrame:
+    """Dense reviews of trusted customers rated above ``min_rating_exclusive``."""
+    return dense.where(
+        trusted_customer(min_products, min_purchase_rate)
+        & (F.col("star_rating") > F.lit(min_rating_exclusive))
+    )
 
 
 def dense_reviews_sql(category: str, floor: int, ceiling: int) -> str:
@@ -127,6 +135,30 @@ WHERE r.star_rating >= 4 AND r.product_id IN (SELECT product_id FROM prods WHERE
 """
 
 
+
+def trusted_interactions(
+    domain: DataFrame,
+    floor: int = settings.DENSE_FLOOR,
+    ceiling: int = settings.DENSE_CEILING,
+) -> DataFrame:
+    """``(customer_id, product_id)`` of one domain's trusted reviews, repeats kept.
+
+    Equal to ``trusted_reviews(dense_reviews(domain))`` on those two columns, with a
+    shorter plan: a trusted row's customer is dense and reviewed the row's product, so
+    the product is always a dense product and that semi join can be skipped. What is
+    left is one aggregate for the stats and one semi join against the trusted customers.
+    """
+    stats = dense_customers(customer_stats(domain), floor, ceiling)
+    trusted_customers = stats.where(
+        F.col("customer_id").isNotNull() & trusted_customer()
+    ).select("customer_id")
+    rows = positive_reviews(domain).where(
+        F.col("product_id").isNotNull()
+        & (F.col("star_rating") > F.lit(settings.TRUSTED_MIN_RATING_EXCLUSIVE))
+    )
+    return rows.join(trusted_customers, "customer_id", "left_semi").select("customer_id", "product_id")
+
+
 def dense_products_sql(category: str, floor: int, ceiling: int) -> str:
     """Reference SQL of the products dense customers reviewed at any rating."""
     return f"""

@@ -10,8 +10,6 @@ partition reaches the driver, so the cost there is bounded by the partition coun
 
 from __future__ import annotations
 
-from itertools import accumulate
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,28 +26,66 @@ def contiguous_index(
     Order is Spark's binary string order (UTF-8 bytes), so ``"10"`` precedes ``"9"``.
     The numbering does not depend on how the input is partitioned.
     """
-    index_col = index_col or f"{key}_index"
-    keys = df.select(key).where(F.col(key).isNotNull()).distinct()
+    return contiguous_indexes({"only": (df, key, index_col or f"{key}_index")}, index_type)["only"]
+
+
+def contiguous_indexes(
+    sources: dict[str, tuple[DataFrame, str, str]], index_type: str = "int"
+) -> dict[str, DataFrame]:
+    """Several independent numberings computed in one pass.
+
+    ``sources`` maps a name to ``(frame, key column, index column)``. The keys of all
+    sources are tagged, range-partitioned and sorted together by (tag, key), and
+    checkpointed once; each source is then numbered from 0 in its own key order.
+    """
+    names = list(sources)
+    tagged = None
+    for tag, name in enumerate(names):
+        frame, key, _ = sources[name]
+        part = (
+            frame.select(F.lit(tag).alias("_tag"), F.col(key).cast("string").alias("_key"))
+            .where(F.col("_key").isNotNull())
+        )
+        tagged = part if tagged is None else tagged.unionByName(part)
     ranged = (
-        keys.repartitionByRange(F.col(key).asc())
-        .sortWithinPartitions(key)
+        tagged.distinct()
+        .repartitionByRange(F.col("_tag").asc(), F.col("_key").asc())
+        .sortWithinPartitions("_tag", "_key")
         .select(
-            key,
+            "_tag",
+            "_key",
             F.spark_partition_id().alias("_part"),
             F.monotonically_increasing_id().alias("_mid"),
         )
     )
     ranged = materialize(ranged)
-    counts = {
-        r["_part"]: r["n"]
-        for r in ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect()
+    counts: dict[tuple[int, int], int] = {
+        (r["_part"], r["_tag"]): r["n"]
+        for r in ranged.groupBy("_part", "_tag").agg(F.count(F.lit(1)).alias("n")).collect()
     }
-    parts = max(counts) + 1 if counts else 0
-    sizes = [counts.get(p, 0) for p in range(parts)]
-    offsets = [0, *accumulate(sizes)][:parts] or [0]
-    offset = F.element_at(F.array(*[F.lit(o) for o in offsets]), F.col("_part") + 1)
+    n_tags = len(names)
+    n_parts = max((p for p, _ in counts), default=-1) + 1
+    # shift[part * n_tags + tag]: keys of the same tag in earlier partitions, minus the
+    # keys of smaller tags that precede this tag inside the same partition.
+    shift = []
+    for part in range(n_parts):
+        for tag in range(n_tags):
+            earlier = sum(counts.get((p, tag), 0) for p in range(part))
+            before = sum(counts.get((part, t), 0) for t in range(tag))
+            shift.append(earlier - before)
+    lookup = F.element_at(
+        F.array(*[F.lit(v) for v in shift] or [F.lit(0)]),
+        F.col("_part") * n_tags + F.col("_tag") + 1,
+    )
     position = F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), _POSITION_BITS)
-    return ranged.select((offset + position).cast(index_type).alias(index_col), key)
+    numbered = ranged.select("_tag", "_key", (lookup + position).cast(index_type).alias("_index"))
+    out = {}
+    for tag, name in enumerate(names):
+        _, key, index_col = sources[name]
+        out[name] = numbered.where(F.col("_tag") == tag).select(
+            F.col("_index").alias(index_col), F.col("_key").alias(key)
+        )
+    return out
 
 
 def index_sql(source_sql: str, key: str, index_col: str, index_type: str = "INTEGER") -> str:

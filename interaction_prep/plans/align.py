@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from interaction_prep.operators.density import trusted_reviews
-from interaction_prep.operators.indexing import contiguous_index
+from interaction_prep.operators.indexing import contiguous_indexes
 from interaction_prep.operators.overlap import distinct_items, shared_customers, shared_interactions
 from interaction_prep.plans.layout import aligned_path, dense_path, pair_path
 from interaction_prep.session import materialize
@@ -41,12 +41,15 @@ class Alignment:
         }
 
     def _index(self, name: str) -> DataFrame:
-        if self._indexes[name] is None:
-            if name == "customer_index":
-                self._indexes[name] = contiguous_index(self.shared, "customer_id")
-            else:
-                rows = self.source_interactions if name.startswith("source") else self.target_interactions
-                self._indexes[name] = contiguous_index(distinct_items(rows), "product_id")
+        missing = {k for k, v in self._indexes.items() if v is None}
+        if name in missing:
+            sources = {
+                "customer_index": (self.shared, "customer_id", "customer_id_index"),
+                "source_product_index": (distinct_items(self.source_interactions), "product_id", "product_id_index"),
+                "target_product_index": (distinct_items(self.target_interactions), "product_id", "product_id_index"),
+            }
+            built = contiguous_indexes({k: sources[k] for k in sorted(missing)})
+            self._indexes.update(built)
         return self._indexes[name]
 
     @property
@@ -67,19 +70,20 @@ def check_distinct_domains(source: str, target: str) -> None:
         raise ValueError(f"source and target must differ, both are {source!r}")
 
 
-def trusted_pairs(dense: DataFrame) -> DataFrame:
-    """``(customer_id, product_id)`` of a domain's trusted reviews, materialised.
+def align(source_dense: DataFrame, target_dense: DataFrame) -> Alignment:
+    """Align two domains from their dense reviews."""
+    return align_trusted(trusted_reviews(source_dense), trusted_reviews(target_dense))
 
-    Only the two keys travel on, so the checkpoint holds a narrow table that the shared
-    customers, the interactions and the product index all read without recomputing the
-    density steps.
-    """
-    return materialize(trusted_reviews(dense).select("customer_id", "product_id"))
 
+def align_trusted(source_trusted: DataFrame, target_trusted: DataFrame) -> Alignment:
+    """Align two domains from their trusted ``(customer_id, product_id)`` rows.
 
-def align(source_dense: DataFrame, target_dense: DataFrame) -> Alignment:
-    s = trusted_pairs(source_dense)
-    t = trusted_pairs(target_dense)
+    Both are materialised as narrow two-column tables, so the shared customers, the
+    interactions and the product indexes all read them without recomputing the density
+    steps.
+    """
+    s = materialize(source_trusted.select("customer_id", "product_id"))
+    t = materialize(target_trusted.select("customer_id", "product_id"))
     shared = shared_customers(s, t)
     return Alignment(
         shared=shared,
