@@ -19,9 +19,15 @@ from interaction_prep.operators.activity import (
 
 
 def dense_products(reviews: DataFrame, dense: DataFrame) -> DataFrame:
-    """Distinct ``product_id`` (NULL included) of reviews, any rating, by dense customers."""
+    """Distinct ``product_id`` (NULL included) of reviews, any rating, by dense customers.
+
+    Reviews are first reduced to distinct (customer, product) pairs, an aggregate spread
+    over both keys with a map-side partial step; the semi join by customer then sees one
+    row per pair, so the many repeated rows of bot accounts never gather in one task.
+    """
     keys = dense.select("customer_id").where(F.col("customer_id").isNotNull())
-    return reviews.join(keys, "customer_id", "left_semi").select("product_id").distinct()
+    pairs = reviews.select("customer_id", "product_id").distinct()
+    return pairs.join(keys, "customer_id", "left_semi").select("product_id").distinct()
 
 
 def attach_stats(rows: DataFrame, dense: DataFrame) -> DataFrame:

@@ -1,11 +1,18 @@
 """Purchase-history analytics: per-buyer window annotations, monthly spend, late log
 records and purchases that back verified reviews.
 
-All window annotations partition by buyer (``name``; NULL names form one buyer). The
-running statistics use the default RANGE frame over the date, so same-day purchases
-share their value; the neighbour-based ones order by date and then ``purchase_id`` so
-that same-day purchases have a defined order. Emitting them from one ``select`` lets
-Spark shuffle the history once by buyer and only re-sort within partitions.
+Annotations partition by buyer (``name``; NULL names form one buyer). Running statistics
+include all same-day purchases (a RANGE frame over the date); neighbour-based ones order
+a buyer's purchases by date and then ``purchase_id``.
+
+No window ever spans all rows of one buyer, so a buyer with a large share of the log (the
+NULL-name buyer, say) never lands in one task:
+
+* each purchase is positioned inside its (buyer, day) group, a small window;
+* running statistics come from a per-(buyer, day) table, whose buyer window spans at
+  most the buyer's distinct days;
+* price ranks come from a per-(buyer, price) table of distinct prices;
+* both tables join back to the purchases on null-safe keys.
 """
 
 from __future__ import annotations
@@ -15,93 +22,130 @@ from pyspark.sql import functions as F
 
 BASE_COLUMNS = ["purchase_id", "name", "date", "product", "price"]
 
+# Annotation name -> output column.
+ANNOTATIONS = {
+    "price_rank": "price_rank",
+    "price_dense_rank": "price_rank",
+    "running_avg": "avg_to_date",
+    "running_sum": "accumulating_sum",
+    "running_max": "max_to_date",
+    "moving_max": "max_of_last2",
+    "running_count": "items_to_date",
+    "days_since_previous": "days_from_last_purchase",
+    "days_until_next": "days_before_next_purchase",
+}
 
-
-def _buyer():
-    return Window.partitionBy("name")
-
-
-def _to_date():
-    """Rows of the buyer dated on or before this one (RANGE frame, same-day rows included)."""
-    return _buyer().orderBy("date")
-
-
-def _sequence():
-    """The buyer's rows in date order, same-day rows ordered by purchase id."""
-    return _buyer().orderBy("date", "purchase_id")
-
-
-def price_rank() -> Column:
-    """Rank by ascending price, NULL prices first; ties share a rank and leave a gap."""
-    return F.rank().over(_buyer().orderBy(F.col("price").asc_nulls_first()))
-
-
-def price_dense_rank() -> Column:
-    """Rank by descending price, NULL prices last; ties share a rank, no gaps."""
-    return F.dense_rank().over(_buyer().orderBy(F.col("price").desc_nulls_last()))
-
-
-def running_avg() -> Column:
-    """Mean non-NULL price to date, same-day rows included, rounded half up to 2 places."""
-    return F.round(F.avg("price").over(_to_date()), 2)
-
-
-def running_sum() -> Column:
-    return F.sum("price").over(_to_date())
-
-
-def running_max() -> Column:
-    return F.max("price").over(_to_date())
-
-
-def running_count() -> Column:
-    return F.count(F.lit(1)).over(_to_date())
+_DAILY = {"running_avg", "running_sum", "running_max", "running_count", "moving_max",
+          "days_since_previous", "days_until_next"}
+_IN_DAY = {"moving_max", "days_since_previous", "days_until_next"}
+_PRICES = {"price_rank", "price_dense_rank"}
 
 
-def moving_max() -> Column:
-    """The higher non-NULL price of this purchase and the buyer's previous one."""
-    return F.max("price").over(_sequence().rowsBetween(-1, 0))
+def _same(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
+    cond = None
+    for c in cols:
+        eq = left[c].eqNullSafe(right[c])
+        cond = eq if cond is None else cond & eq
+    return cond
 
 
-def days_since_previous() -> Column:
-    return F.datediff(F.col("date"), F.lag("date").over(_sequence()))
+def _daily(purchases: DataFrame) -> DataFrame:
+    """Per buyer and day: running totals to date and the neighbouring days."""
+    per_day = purchases.groupBy("name", "date").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("price").alias("_sum"),
+        F.count("price").alias("_priced"),
+        F.max("price").alias("_max"),
+        F.max_by("price", "purchase_id").alias("_last"),
+    )
+    days = Window.partitionBy("name").orderBy("date")
+    return per_day.select(
+        F.col("name").alias("_d_name"),
+        F.col("date").alias("_d_date"),
+        F.sum("_n").over(days).alias("items_to_date"),
+        F.sum("_sum").over(days).alias("accumulating_sum"),
+        F.max("_max").over(days).alias("max_to_date"),
+        F.round(F.try_divide(F.sum("_sum").over(days), F.sum("_priced").over(days)), 2).alias(
+            "avg_to_date"
+        ),
+        F.lag("date").over(days).alias("_prev_date"),
+        F.lead("date").over(days).alias("_next_date"),
+        F.lag("_last").over(days).alias("_prev_last"),
+    )
 
 
-def days_until_next() -> Column:
-    return F.datediff(F.lead("date").over(_sequence()), F.col("date"))
+def _prices(purchases: DataFrame) -> DataFrame:
+    """Per buyer and distinct price (NULL included): both price ranks."""
+    per_price = purchases.groupBy("name", "price").agg(F.count(F.lit(1)).alias("_rows"))
+    cheaper_first = Window.partitionBy("name").orderBy(F.col("price").asc_nulls_first())
+    dearer_first = Window.partitionBy("name").orderBy(F.col("price").desc_nulls_last())
+    earlier = cheaper_first.rowsBetween(Window.unboundedPreceding, -1)
+    return per_price.select(
+        F.col("name").alias("_p_name"),
+        F.col("price").alias("_p_price"),
+        (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) + 1).cast("int").alias("_rank"),
+        F.dense_rank().over(dearer_first).alias("_dense_rank"),
+    )
 
 
-ANNOTATIONS = {
-    "price_rank": ("price_rank", price_rank),
-    "price_dense_rank": ("price_rank", price_dense_rank),
-    "running_avg": ("avg_to_date", running_avg),
-    "running_sum": ("accumulating_sum", running_sum),
-    "running_max": ("max_to_date", running_max),
-    "moving_max": ("max_of_last2", moving_max),
-    "running_count": ("items_to_date", running_count),
-    "days_since_previous": ("days_from_last_purchase", days_since_previous),
-    "days_until_next": ("days_before_next_purchase", days_until_next),
-}
+def _annotate(purchases: DataFrame, wanted: list[str]) -> DataFrame:
+    """The base columns plus the ``wanted`` annotations, in order, named by ``ANNOTATIONS``
+    (``price_dense_rank`` keeps its own name when ranks are asked for together)."""
+    rows = purchases.select(*BASE_COLUMNS)
+    need = set(wanted)
+    if need & _IN_DAY:
+        day = Window.partitionBy("name", "date").orderBy("purchase_id")
+        rows = rows.select(
+            *BASE_COLUMNS,
+            F.row_number().over(day).alias("_rn"),
+            F.count(F.lit(1)).over(Window.partitionBy("name", "date")).alias("_day_n"),
+            F.lag("price").over(day).alias("_prev_in_day"),
+        )
+    if need & _DAILY:
+        daily = _daily(purchases)
+        rows = rows.join(
+            daily, rows["name"].eqNullSafe(daily["_d_name"]) & (rows["date"] == daily["_d_date"])
+        )
+    if need & _PRICES:
+        prices = _prices(purchases)
+        rows = rows.join(
+            prices,
+            rows["name"].eqNullSafe(prices["_p_name"]) & rows["price"].eqNullSafe(prices["_p_price"]),
+        )
+    exprs = {
+        "price_rank": F.col("_rank"),
+        "price_dense_rank": F.col("_dense_rank"),
+        "running_avg": F.col("avg_to_date"),
+        "running_sum": F.col("accumulating_sum"),
+        "running_max": F.col("max_to_date"),
+        "running_count": F.col("items_to_date"),
+        "moving_max": F.greatest(
+            F.col("price"),
+            F.when(F.col("_rn") > 1, F.col("_prev_in_day")).otherwise(F.col("_prev_last")),
+        ),
+        "days_since_previous": F.when(F.col("_rn") > 1, F.lit(0)).otherwise(
+            F.datediff(F.col("date"), F.col("_prev_date"))
+        ),
+        "days_until_next": F.when(F.col("_rn") < F.col("_day_n"), F.lit(0)).otherwise(
+            F.datediff(F.col("_next_date"), F.col("date"))
+        ),
+    }
+    both_ranks = _PRICES <= need
+    out = []
+    for key in wanted:
+        column = "price_dense_rank" if key == "price_dense_rank" and both_ranks else ANNOTATIONS[key]
+        out.append(exprs[key].alias(column))
+    return rows.select(*BASE_COLUMNS, *out)
 
 
 def annotate(purchases: DataFrame, annotation: str) -> DataFrame:
     """The base purchase columns plus one named annotation."""
-    column, expr = ANNOTATIONS[annotation]
-    return purchases.select(*BASE_COLUMNS, expr().alias(column))
+    return _annotate(purchases, [annotation])
 
 
 def purchase_history_windows(purchases: DataFrame) -> DataFrame:
     """Every purchase with all nine annotations."""
-    cols = [
-        price_rank().alias("price_rank"),
-        price_dense_rank().alias("price_dense_rank"),
-    ]
-    cols += [
-        expr().alias(column)
-        for key, (column, expr) in ANNOTATIONS.items()
-        if key not in ("price_rank", "price_dense_rank")
-    ]
-    return purchases.select(*BASE_COLUMNS, *cols)
+    return _annotate(purchases, list(ANNOTATIONS))
 
 
 def one_per_purchase(purchases: DataFrame) -> DataFrame:
