@@ -125,3 +125,33 @@ SELECT (SELECT count(*) FROM ({_SHARED_DENSE_SQL}) a) AS shared_customers,
        (SELECT count(DISTINCT product_id) FROM ({dense_reviews_sql(_T, 3, 50)}) t
          WHERE customer_id IN (SELECT customer_id FROM ({_SHARED_DENSE_SQL}) c)) AS target_products
 """
+
+TWO_HOP_ITEM_RECOMMENDATIONS_SQL = f"""
+WITH owned AS ({_customer_items_sql('target')}),
+e AS ({_edges_sql('target')}),
+u AS (SELECT item_a AS src, item_b AS dst FROM e UNION ALL SELECT item_b, item_a FROM e),
+cand AS (SELECT o.customer_id, u.dst AS product_id_index, count(*) AS score
+         FROM owned o JOIN u ON o.item = u.src GROUP BY 1, 2),
+fresh AS (SELECT * FROM cand c WHERE NOT EXISTS (
+            SELECT 1 FROM owned o WHERE o.customer_id = c.customer_id AND o.item = c.product_id_index))
+SELECT customer_id, product_id_index, score, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, product_id_index) AS rank
+  FROM fresh) r
+WHERE rank <= 10
+"""
+
+CUSTOMER_SIMILARITY_TOPK_SQL = f"""
+WITH owned AS ({_customer_items_sql('target')}),
+k AS (SELECT customer_id, count(*) AS k FROM owned GROUP BY 1),
+sh AS (SELECT a.customer_id, b.customer_id AS other_customer_id, count(*) AS shared
+       FROM owned a JOIN owned b ON a.item = b.item AND a.customer_id <> b.customer_id
+       GROUP BY 1, 2),
+j AS (SELECT sh.customer_id, sh.other_customer_id,
+             CAST(sh.shared AS DOUBLE) / (ka.k + kb.k - sh.shared) AS jaccard
+      FROM sh JOIN k ka ON ka.customer_id = sh.customer_id
+              JOIN k kb ON kb.customer_id = sh.other_customer_id)
+SELECT customer_id, other_customer_id, jaccard, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY jaccard DESC, other_customer_id) AS rank
+  FROM j) r
+WHERE rank <= 10
+"""

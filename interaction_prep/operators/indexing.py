@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from interaction_prep.session import materialize
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
+_LITERAL_SHIFTS = 4096  # offsets inlined as a literal array up to this many
 
 
 def contiguous_index(
@@ -73,12 +74,19 @@ def contiguous_indexes(
             earlier = sum(counts.get((p, tag), 0) for p in range(part))
             before = sum(counts.get((part, t), 0) for t in range(tag))
             shift.append(earlier - before)
-    lookup = F.element_at(
-        F.array(*[F.lit(v) for v in shift] or [F.lit(0)]),
-        F.col("_part") * n_tags + F.col("_tag") + 1,
-    )
     position = F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), _POSITION_BITS)
-    numbered = ranged.select("_tag", "_key", (lookup + position).cast(index_type).alias("_index"))
+    slot = F.col("_part") * n_tags + F.col("_tag")
+    if len(shift) <= _LITERAL_SHIFTS:
+        lookup = F.element_at(F.array(*[F.lit(v) for v in shift] or [F.lit(0)]), slot + 1)
+        numbered = ranged.select("_tag", "_key", (lookup + position).cast(index_type).alias("_index"))
+    else:
+        # One row per (partition, tag): bounded by the partition count, so broadcasting is safe.
+        shifts = ranged.sparkSession.createDataFrame(
+            list(enumerate(shift)), "_slot int, _shift long"
+        )
+        numbered = ranged.join(F.broadcast(shifts), slot == F.col("_slot")).select(
+            "_tag", "_key", (F.col("_shift") + position).cast(index_type).alias("_index")
+        )
     out = {}
     for tag, name in enumerate(names):
         _, key, index_col = sources[name]

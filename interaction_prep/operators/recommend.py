@@ -39,6 +39,7 @@ def two_hop_item_recommendations(
         ["customer_id"],
         [F.col("score").desc(), F.col("product_id_index").asc()],
         k,
+        spread_cols=["product_id_index"],
     ).select("customer_id", "product_id_index", "score", "rank")
 
 
@@ -70,6 +71,7 @@ def customer_similarity_topk(item_sets: DataFrame, k: int = 10) -> DataFrame:
         ["customer_id"],
         [F.col("jaccard").desc(), F.col("other_customer_id").asc()],
         k,
+        spread_cols=["other_customer_id"],
     ).select("customer_id", "other_customer_id", "jaccard", "rank")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -27,24 +28,23 @@ OUTCOMES = T.StructType(
 )
 
 
+def _band_root(output_root: str, floor: int, ceiling: int) -> str:
+    return posixpath.join(output_root, "dense", f"floor={floor}", f"ceiling={ceiling}")
+
+
 def run_pair(
     spark: SparkSession,
-    reviews: DataFrame,
+    dense_root: str,
     root: str,
     source: str,
     target: str,
-    floor: int,
-    ceiling: int,
     seed: int,
 ) -> tuple[int, int, int, int]:
-    """Densify both categories, align them and build the graphs under ``root``.
+    """Align two densified categories and build their graphs under ``root``.
 
     Returns (shared customers, source products, target products, training rows).
     """
     check_distinct_domains(source, target)
-    dense_root = posixpath.join(root, "dense")
-    for category in (source, target):
-        write_parquet(densify(reviews, category, floor, ceiling), dense_path(dense_root, category))
     al = align(
         read_parquet(spark, dense_path(dense_root, source)),
         read_parquet(spark, dense_path(dense_root, target)),
@@ -67,30 +67,50 @@ def run_domain_pairs(
     domain_pairs_path: str,
     output_root: str,
     seed: int = settings.DEFAULT_SEED,
+    parallelism: int = 4,
 ) -> DataFrame:
     """One outcome row per requested pair; each pair writes under ``output_root/pair=<id>``.
 
-    The pair table is a small list of requested runs, so it is read to the driver and
-    the runs are issued one after another; every run is itself distributed. A pair whose
-    source equals its target is rejected without stopping the others, and a rerun replaces
-    each pair's outputs.
+    The pair table is a small list of requested runs, so it is read to the driver. Each
+    distinct (category, floor, ceiling) is densified once, into
+    ``output_root/dense/floor=<f>/ceiling=<c>/``, then the pairs run; up to
+    ``parallelism`` densify or pair runs are submitted at once from driver threads, so
+    small runs share the cluster instead of queueing. A pair whose source equals its
+    target is rejected without stopping the others; a rerun replaces every output.
     """
     reviews = read_reviews(spark, reviews_path)
     requests = read_domain_pairs(spark, domain_pairs_path).orderBy("pair_id").collect()
-    outcomes = []
-    for r in requests:
-        if r["source_category"] == r["target_category"]:
-            outcomes.append((r["pair_id"], "rejected", None, None, None, None))
-            continue
+    valid = [r for r in requests if r["source_category"] != r["target_category"]]
+    bands = sorted(
+        {
+            (category, r["min_products"], r["max_products"])
+            for r in valid
+            for category in (r["source_category"], r["target_category"])
+        }
+    )
+
+    def densify_band(band: tuple[str, int, int]) -> None:
+        category, floor, ceiling = band
+        write_parquet(
+            densify(reviews, category, floor, ceiling),
+            dense_path(_band_root(output_root, floor, ceiling), category),
+        )
+
+    def run(r) -> tuple:
         counts = run_pair(
             spark,
-            reviews,
+            _band_root(output_root, r["min_products"], r["max_products"]),
             posixpath.join(output_root, f"pair={r['pair_id']}"),
             r["source_category"],
             r["target_category"],
-            r["min_products"],
-            r["max_products"],
             seed,
         )
-        outcomes.append((r["pair_id"], "done", *counts))
+        return (r["pair_id"], "done", *counts)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        list(pool.map(densify_band, bands))
+        done = {row[0]: row for row in pool.map(run, valid)}
+    outcomes = [
+        done.get(r["pair_id"], (r["pair_id"], "rejected", None, None, None, None)) for r in requests
+    ]
     return spark.createDataFrame(outcomes, OUTCOMES)

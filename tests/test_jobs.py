@@ -99,3 +99,12 @@ def test_update_job_is_idempotent(spark, sf001):
     apply_review_updates_job(spark, table, updates, table)
     assert _rows(spark.read.parquet(table)) == once
     assert once == _rows(catalog.apply_review_updates(spark, sf001))
+
+
+def test_domain_pairs_rerun_replaces_outputs(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="pairs-rerun-")
+    args = (tables.table_path(sf0001, "product_reviews"), tables.table_path(sf0001, "domain_pairs"), root)
+    first = sorted(map(tuple, run_domain_pairs(spark, *args, parallelism=2).collect()), key=str)
+    second = sorted(map(tuple, run_domain_pairs(spark, *args, parallelism=3).collect()), key=str)
+    assert first == second
+    assert os.path.isdir(os.path.join(root, "pair=1"))

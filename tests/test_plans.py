@@ -49,3 +49,24 @@ def test_contiguous_index_avoids_single_partition(spark, sf001):
                   key=lambda s: s.encode("utf-8"))
     assert [r.customer_id for r in rows] == want
     assert [r.customer_id_index for r in rows] == list(range(len(want)))
+
+
+def test_category_scan_prunes_partitions(spark, sf001, tmp_path):
+    split = str(tmp_path / "reviews")
+    tables.reviews_in(spark, sf001).write.partitionBy("product_category").parquet(split)
+    df = tables.scan_category(tables.read_reviews(spark, split), "Film_Discs")
+    plan = _plan(df)
+    assert "PartitionFilters: [isnotnull(product_category" in plan
+    assert "(product_category" in plan and "= Film_Discs)" in plan
+    assert df.count() == catalog.scan_category(spark, sf001).count()
+    assert "product_category" not in df.columns
+
+
+def test_many_partition_offsets_use_a_broadcast_table(spark, no_coalesce, monkeypatch):
+    from interaction_prep.operators import indexing
+
+    monkeypatch.setattr(indexing, "_LITERAL_SHIFTS", 1)
+    df = spark.createDataFrame([(f"k{i:04d}",) for i in range(500)], "k string").repartition(9)
+    rows = sorted(contiguous_index(df, "k").collect(), key=lambda r: r.k_index)
+    assert [r.k for r in rows] == [f"k{i:04d}" for i in range(500)]
+    assert [r.k_index for r in rows] == list(range(500))

@@ -44,6 +44,11 @@ CASES = {
     "item_cooccurrence_counts": (catalog.item_cooccurrence_counts, catalog_sql.ITEM_COOCCURRENCE_COUNTS_SQL),
     "customer_graph": (catalog.customer_graph, catalog_sql.CUSTOMER_GRAPH_SQL),
     "customer_graph_edges": (catalog.customer_graph_edges, catalog_sql.CUSTOMER_GRAPH_EDGES_SQL),
+    "two_hop_item_recommendations": (
+        catalog.two_hop_item_recommendations,
+        catalog_sql.TWO_HOP_ITEM_RECOMMENDATIONS_SQL,
+    ),
+    "customer_similarity_topk": (catalog.customer_similarity_topk, catalog_sql.CUSTOMER_SIMILARITY_TOPK_SQL),
     "domain_cardinality": (catalog.domain_cardinality, profiling.DOMAIN_CARDINALITY_SQL),
     "describe_columns": (catalog.describe_columns, profiling.DESCRIBE_COLUMNS_SQL),
     "category_profile": (catalog.category_profile, profiling.CATEGORY_PROFILE_SQL),
@@ -88,6 +93,7 @@ ODD_CASES = [
     "customer_graph", "item_graph", "global_customer_index", "apply_review_updates",
     "purchase_history_windows", "monthly_spend", "purchases_backing_reviews", "top_reviewed_products",
     "validate_reviews", "dedupe_reviews", "pairwise_category_overlap", "category_profile",
+    "two_hop_item_recommendations", "customer_similarity_topk",
     "describe_columns", "overlap_summary", "late_purchase_records",
 ]
 
