@@ -444,28 +444,21 @@ def graph_random_walks(
 ) -> DataFrame:
     """Walks over the source item graph and over the target customer graph.
 
-    Customer-graph walks move customer to customer through a product both reviewed, by
+    Customer-graph walks move from customer to customer through a product both reviewed,
     walking the bipartite customer-product graph two hops at a time.
     """
     al = _alignment(spark, data_dir, source, target)
     item_adj = graph.item_graph_symmetric(_item_sets(al, "source"))
     item_walks = graph_algorithms.random_walks(item_adj, length, walks_per_node, seed)
-    customer_adj = graph.customer_graph_edges(al.target_interactions, al.customer_index)
-    customer_adj = adjacency_of_pairs(customer_adj)
-    customer_walks = graph_algorithms.random_walks(customer_adj, length, walks_per_node, seed)
+    reviewed = al.target_interactions.join(al.customer_index, "customer_id")
+    customer_walks = graph_algorithms.bipartite_walks(
+        reviewed, "customer_id_index", "product_id", length, walks_per_node, seed
+    )
     return item_walks.select(F.lit("item").alias("graph"), "*").unionByName(
         customer_walks.select(F.lit("customer").alias("graph"), "*")
     )
 
 
-def adjacency_of_pairs(edges: DataFrame) -> DataFrame:
-    """Symmetric adjacency lists from ``(customer_a, customer_b)`` rows."""
-    both = graph_algorithms.both_directions(
-        edges.select("customer_a", "customer_b").distinct(), "customer_a", "customer_b"
-    )
-    return graph.adjacency(both, "src", "dst")
-
-
 def item_graph_embeddings(
     spark: SparkSession, data_dir: str, source: str = S, target: str = T, seed: int = settings.DEFAULT_SEED
 ) -> DataFrame:

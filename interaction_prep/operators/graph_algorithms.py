@@ -240,19 +240,30 @@ def label_propagation(nodes: DataFrame, edges: DataFrame, iterations: int = 10)
     return state.select("node", F.col("label").alias("community"))
 
 
-def random_walks(
-    adjacency: DataFrame,
-    length: int = 10,
-    walks_per_node: int = 2,
-    seed: int = settings.DEFAULT_SEED,
-) -> DataFrame:
-    """``(walk_id, start_node, path)``: seeded uniform random walks over ``(node, neighbors)``.
+def _positioned(adjacency: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Degrees ``(_at, _deg)`` and neighbour rows ``(_at, _pos, _next)`` of an adjacency.
 
-    Every node with neighbours starts ``walks_per_node`` walks; each step moves to a
-    neighbour chosen by a hash of the seed, walk and step, so walks are repeatable. A walk
-    that reaches a node without neighbours stops there.
+    A walk step looks up one neighbour row by (node, position); a hub's neighbour list is
+    spread over many rows and keys instead of being copied into every walk that reaches it.
     """
-    starts = adjacency.select(
+    degrees = adjacency.select(F.col("node").alias("_at"), F.size("neighbors").alias("_deg")).where(
+        F.col("_deg") > 0
+    )
+    rows = adjacency.select(F.col("node").alias("_at"), F.posexplode("neighbors").alias("_pos", "_next"))
+    return degrees, rows
+
+
+def _step(walks: DataFrame, degrees: DataFrame, rows: DataFrame, seed: int, salt: int) -> DataFrame:
+    """Move every walk to a neighbour picked by a hash of seed, walk and step; a walk at a
+    node without neighbours gets a NULL next node."""
+    picked = walks.join(degrees, "_at", "left").withColumn(
+        "_pos", uniform_below(seed, F.col("_deg"), F.col("walk_id"), F.lit(salt))
+    )
+    return picked.join(rows, ["_at", "_pos"], "left").drop("_deg", "_pos")
+
+
+def _walk_starts(nodes: DataFrame, walks_per_node: int) -> DataFrame:
+    return nodes.select(
         F.col("node").alias("start_node"),
         F.explode(F.sequence(F.lit(0), F.lit(walks_per_node - 1))).alias("_w"),
     ).select(
@@ -261,23 +272,70 @@ def random_walks(
         F.col("start_node").alias("_at"),
         F.array(F.col("start_node")).alias("path"),
     )
-    walks = materialize(starts)
-    adj = adjacency.select(F.col("node").alias("_at"), F.col("neighbors").alias("_nb"))
+
+
+def _extend(walks: DataFrame) -> DataFrame:
+    """Append the next node to the path and move there; stopped walks stay put."""
+    return walks.select(
+        "walk_id",
+        "start_node",
+        F.coalesce("_next", "_at").alias("_at"),
+        F.when(F.col("_next").isNotNull(), F.concat("path", F.array("_next"))).otherwise(F.col("path")).alias("path"),
+    )
+
+
+def random_walks(
+    adjacency: DataFrame,
+    length: int = 10,
+    walks_per_node: int = 2,
+    seed: int = settings.DEFAULT_SEED,
+) -> DataFrame:
+    """``(walk_id, start_node, path)``: seeded uniform random walks over ``(node, neighbors)``.
+
+    Every node with neighbours starts ``walks_per_node`` walks of up to ``length`` nodes;
+    each step moves to a neighbour chosen by a hash of the seed, walk and step, so walks
+    are repeatable. A walk that reaches a node without neighbours stops there.
+    """
+    degrees, rows = _positioned(adjacency)
+    walks = materialize(_walk_starts(adjacency.where(F.size("neighbors") > 0), walks_per_node))
     for step in range(1, length):
-        pick = uniform_below(seed, F.size("_nb"), F.col("walk_id"), F.lit(step))
-        moved = walks.join(adj, "_at", "left").select(
-            "walk_id",
-            "start_node",
-            F.when(F.size("_nb") > 0, F.element_at("_nb", pick + 1)).alias("_next"),
-            "path",
+        walks = _extend(_step(walks, degrees, rows, seed, step))
+        if step % CHECKPOINT_EVERY == 0:
+            walks = materialize(walks)
+    return walks.select("walk_id", "start_node", "path")
+
+
+def bipartite_walks(
+    edges: DataFrame,
+    left: str,
+    right: str,
+    length: int = 10,
+    walks_per_node: int = 2,
+    seed: int = settings.DEFAULT_SEED,
+) -> DataFrame:
+    """Random walks between ``left`` nodes through shared ``right`` nodes.
+
+    Each step moves from a left node to a random right neighbour and on to a random left
+    neighbour of that, so a walk over customers passes through products they reviewed.
+    The cost is linear in the edges: the left-left graph, quadratic in a popular right
+    node's degree, is never built. Paths hold the left nodes only.
+    """
+    e = edges.select(F.col(left).alias("_l"), F.col(right).alias("_r")).distinct()
+    to_right = e.groupBy(F.col("_l").alias("node")).agg(F.collect_list("_r").alias("neighbors"))
+    to_left = e.groupBy(F.col("_r").alias("node")).agg(F.collect_list("_l").alias("neighbors"))
+    deg_r, rows_r = _positioned(to_right)
+    deg_l, rows_l = _positioned(to_left)
+    walks = materialize(_walk_starts(to_right, walks_per_node))
+    for step in range(1, length):
+        via = _step(walks, deg_r, rows_r, seed, 2 * step).select(
+            "walk_id", "start_node", "path", F.col("_at").alias("_from"), F.col("_next").alias("_at")
         )
-        walks = moved.select(
+        back = _step(via.where(F.col("_at").isNotNull()), deg_l, rows_l, seed, 2 * step + 1)
+        walks = back.select(
             "walk_id",
             "start_node",
             F.col("_next").alias("_at"),
-            F.when(F.col("_next").isNotNull(), F.concat("path", F.array("_next")))
-            .otherwise(F.col("path"))
-            .alias("path"),
+            F.concat("path", F.array("_next")).alias("path"),
         )
         if step % CHECKPOINT_EVERY == 0:
             walks = materialize(walks)
