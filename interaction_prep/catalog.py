@@ -496,12 +496,13 @@ def customer_similarity_topk(
 def als_recommender(
     spark: SparkSession, data_dir: str, source: str = S, target: str = T, k: int = 10
 ) -> DataFrame:
-    """Implicit ALS trained on the target domain's indexed interactions."""
+    """Implicit ALS trained on the target domain's interactions; top ``k`` unseen products."""
     al = _alignment(spark, data_dir, source, target)
-    interactions = indexing.indexed_interactions(
-        al.target_interactions, al.customer_index, al.target_product_index
+    interactions = al.target_interactions.join(al.customer_index, "customer_id").join(
+        al.target_product_index, "product_id"
     )
-    return recommend.als_recommendations(interactions, al.customer_index, k)
+    owned = interactions.select("customer_id", "product_id_index").distinct()
+    return recommend.als_top_unseen(interactions, owned, k)
 
 
 def cross_domain_recommender(
@@ -519,6 +520,46 @@ def cross_domain_recommender(
     )
 
 
+def recommender_hit_rate(
+    spark: SparkSession,
+    data_dir: str,
+    source: str = S,
+    target: str = T,
+    k: int = 10,
+    seed: int = settings.DEFAULT_SEED,
+) -> DataFrame:
+    """Hit rate at ``k`` of the cross-domain and ALS recommenders on held-out products.
+
+    One target interaction per shared customer is held out (seeded); both models learn
+    from the rest. Customers whose held-out product is also among their remaining
+    positives (a repeat review) are not evaluated, since no model recommends a product a
+    customer already holds. One row per model.
+    """
+    al = _alignment(spark, data_dir, source, target)
+    labelled = sampling.label_holdout(al.target_interactions, seed).join(al.target_product_index, "product_id")
+    train = labelled.where(F.col("split") == "train")
+    owned = train.select("customer_id", "product_id_index").distinct()
+    held_out = (
+        labelled.where(F.col("split") == "test")
+        .select("customer_id", "product_id_index")
+        .join(owned, ["customer_id", "product_id_index"], "left_anti")
+    )
+    train_sets = owned.groupBy("customer_id").agg(
+        F.sort_array(F.collect_list("product_id_index")).alias("positives")
+    )
+    source_sets = _item_sets(al, "source").select(
+        "customer_id", F.col("positives").alias("source_positives")
+    )
+    training = train_sets.join(source_sets, "customer_id")
+    cross = recommend.cross_domain_recommendations(
+        training, recommend.cross_domain_associations(training), k
+    )
+    als = recommend.als_top_unseen(train.join(al.customer_index, "customer_id"), owned, k, seed)
+    return recommend.hit_rate(cross, held_out, "cross_domain").unionByName(
+        recommend.hit_rate(als, held_out, "als")
+    )
+
+
 # -- approximate profiles ------------------------------------------------------------
 
 def approx_domain_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,47 +75,6 @@ def customer_similarity_topk(item_sets: DataFrame, k: int = 10) -> DataFrame:
     ).select("customer_id", "other_customer_id", "jaccard", "rank")
 
 
-def als_recommendations(
-    interactions: DataFrame,
-    customer_index: DataFrame,
-    k: int = 10,
-    rank: int = 16,
-    iterations: int = 10,
-    reg: float = 0.05,
-    seed: int = settings.DEFAULT_SEED,
-) -> DataFrame:
-    """Top ``k`` products per customer from an implicit-feedback ALS model.
-
-    ``interactions`` holds ``customer_id_index`` and ``product_id_index``; repeat reviews
-    raise the confidence of a pair. Spark ML trains the factors in distributed blocks.
-    """
-    from pyspark.ml.recommendation import ALS
-
-    ratings = interactions.groupBy("customer_id_index", "product_id_index").agg(
-        F.count(F.lit(1)).cast("float").alias("strength")
-    )
-    model = ALS(
-        userCol="customer_id_index",
-        itemCol="product_id_index",
-        ratingCol="strength",
-        implicitPrefs=True,
-        rank=rank,
-        maxIter=iterations,
-        regParam=reg,
-        seed=seed,
-        coldStartStrategy="drop",
-    ).fit(ratings)
-    recs = model.recommendForAllUsers(k).select(
-        "customer_id_index", F.posexplode("recommendations").alias("_pos", "_rec")
-    )
-    return recs.join(customer_index, "customer_id_index").select(
-        "customer_id",
-        F.col("_rec.product_id_index").alias("product_id_index"),
-        F.col("_rec.rating").cast("double").alias("score"),
-        (F.col("_pos") + 1).alias("rank"),
-    )
-
-
 def cross_domain_associations(training: DataFrame) -> DataFrame:
     """``(source_item, target_item, weight)``: share of a source item's customers who also
     hold the target item, learnt from customers active in both domains."""
@@ -175,3 +134,54 @@ def walk_embeddings(walks: DataFrame, size: int = 32, window: int = 5, seed: int
 
 # Reference SQL (DuckDB) of two_hop_item_recommendations and customer_similarity_topk lives
 # with the other two-domain statements in ``catalog_sql``.
+
+
+def hit_rate(recommendations: DataFrame, held_out: DataFrame, model: str) -> DataFrame:
+    """One row: customers evaluated, those whose held-out product is recommended, and the share.
+
+    ``recommendations`` holds ``(customer_id, product_id_index)``; ``held_out`` one row
+    per evaluated customer with the product they are expected to get.
+    """
+    hits = held_out.join(recommendations, ["customer_id", "product_id_index"], "left_semi")
+    counts = held_out.select(F.lit(False).alias("_hit")).unionByName(hits.select(F.lit(True).alias("_hit")))
+    return counts.agg(
+        F.lit(model).alias("model"),
+        F.count_if(~F.col("_hit")).alias("customers"),
+        F.count_if(F.col("_hit")).alias("hits"),
+    ).withColumn("hit_rate", F.try_divide(F.col("hits"), F.col("customers")).cast("double"))
+
+
+def als_top_unseen(
+    interactions: DataFrame,
+    owned: DataFrame,
+    k: int = 10,
+    seed: int = settings.DEFAULT_SEED,
+) -> DataFrame:
+    """Top ``k`` ALS products per customer that the customer does not already hold.
+
+    ``interactions`` holds ``customer_id``, ``customer_id_index`` and ``product_id_index``;
+    ``owned`` the ``(customer_id, product_id_index)`` pairs to skip. The model is asked for
+    ``k`` plus the largest number of owned products, so every customer keeps ``k`` unseen
+    candidates when the catalogue has them.
+    """
+    from pyspark.ml.recommendation import ALS
+
+    widest = owned.groupBy("customer_id").count().agg(F.max("count")).first()[0] or 0
+    ratings = interactions.groupBy("customer_id_index", "product_id_index").agg(
+        F.count(F.lit(1)).cast("float").alias("strength")
+    )
+    model = ALS(
+        userCol="customer_id_index", itemCol="product_id_index", ratingCol="strength",
+        implicitPrefs=True, rank=16, maxIter=10, regParam=0.05, seed=seed, coldStartStrategy="drop",
+    ).fit(ratings)
+    names = interactions.select("customer_id", "customer_id_index").distinct()
+    recs = (
+        model.recommendForAllUsers(k + int(widest))
+        .select("customer_id_index", F.explode("recommendations").alias("_r"))
+        .join(names, "customer_id_index")
+        .select("customer_id", F.col("_r.product_id_index").alias("product_id_index"), F.col("_r.rating").alias("score"))
+    )
+    fresh = recs.join(owned, ["customer_id", "product_id_index"], "left_anti")
+    return top_k_per_group(
+        fresh, ["customer_id"], [F.col("score").desc(), F.col("product_id_index").asc()], k
+    ).select("customer_id", "product_id_index", "score", "rank")

@@ -47,3 +47,13 @@ def test_same_day_ties_and_null_names(spark):
     assert out[1]["price_rank"] == 1 and out[2]["price_rank"] == 2
     assert out[1]["price_dense_rank"] == 3
     assert out[5]["items_to_date"] == 1
+
+
+def test_inline_table_with_iso_dates(spark):
+    from interaction_prep.sources.inline import inline_table
+
+    rows = [("Alex", d, p, price) for d, p, price in ALEX_PURCHASES] + [("Alex", "2018-13-40", "Bad", 1)]
+    df = inline_table(spark, rows, ["name", "date", "product", "price"], ("date",))
+    assert dict(df.dtypes)["date"] == "date"
+    dates = {r["product"]: r["date"] for r in df.collect()}
+    assert str(dates["Gloves"]) == "2018-02-18" and dates["Bad"] is None
