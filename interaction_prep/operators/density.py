@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from interaction_prep import schemas, settings
+from interaction_prep.session import materialize
 from interaction_prep.operators.activity import (
     customer_stats,
     dense_customers,
@@ -59,9 +60,17 @@ def dense_reviews(
     reviews: DataFrame,
     floor: int = settings.DENSE_FLOOR,
     ceiling: int = settings.DENSE_CEILING,
+    materialize_stats: bool = False,
 ) -> DataFrame:
-    """Dense reviews of one category's rows (``scan_category`` output)."""
+    """Dense reviews of one category's rows (``scan_category`` output).
+
+    The dense customers' stats feed two joins. With ``materialize_stats`` they are
+    checkpointed once (one narrow row per dense customer) instead of being aggregated
+    from the reviews twice, which saves a scan and a shuffle of the category.
+    """
     dense = dense_customers(customer_stats(reviews), floor, ceiling)
+    if materialize_stats:
+        dense = materialize(dense)
     return dense_reviews_from(reviews, dense, dense_products(reviews, dense))
 
 

@@ -16,9 +16,10 @@ def densify(
     category: str,
     floor: int = settings.DENSE_FLOOR,
     ceiling: int = settings.DENSE_CEILING,
+    materialize_stats: bool = False,
 ) -> DataFrame:
     """Dense reviews of ``category`` from the whole review table."""
-    return dense_reviews(scan_category(reviews, category), floor, ceiling)
+    return dense_reviews(scan_category(reviews, category), floor, ceiling, materialize_stats)
 
 
 def densify_category(
@@ -35,4 +36,5 @@ def densify_category(
     Returns the folder.
     """
     reviews = read_reviews(spark, reviews_path)
-    return write_parquet(densify(reviews, category, floor, ceiling), dense_path(output_root, category))
+    dense = densify(reviews, category, floor, ceiling, materialize_stats=True)
+    return write_parquet(dense, dense_path(output_root, category))

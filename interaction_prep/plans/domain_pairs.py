@@ -92,7 +92,7 @@ def run_domain_pairs(
     def densify_band(band: tuple[str, int, int]) -> None:
         category, floor, ceiling = band
         write_parquet(
-            densify(reviews, category, floor, ceiling),
+            densify(reviews, category, floor, ceiling, materialize_stats=True),
             dense_path(_band_root(output_root, floor, ceiling), category),
         )
 
