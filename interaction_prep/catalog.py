@@ -27,7 +27,7 @@ from interaction_prep.operators import (
     sampling,
     sketches,
 )
-from interaction_prep.plans.align import Alignment, align_trusted, alignment_rows, check_distinct_domains
+from interaction_prep.plans.align import Alignment, align_categories, alignment_rows
 from interaction_prep.plans.densify import densify
 from interaction_prep.session import scratch_folder
 from interaction_prep.sources import tables
@@ -123,12 +123,7 @@ def trusted_reviews(spark: SparkSession, data_dir: str, category: str = C) -> Da
 # -- two domains --------------------------------------------------------------------
 
 def _alignment(spark: SparkSession, data_dir: str, source: str, target: str) -> Alignment:
-    check_distinct_domains(source, target)
-    reviews = tables.reviews_in(spark, data_dir)
-    return align_trusted(
-        density.trusted_interactions(tables.scan_category(reviews, source)),
-        density.trusted_interactions(tables.scan_category(reviews, target)),
-    )
+    return align_categories(tables.reviews_in(spark, data_dir), source, target)
 
 
 def _pick(al: Alignment, domain: str, source_value, target_value):

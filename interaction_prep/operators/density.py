@@ -14,6 +14,7 @@ from interaction_prep import schemas, settings
 from interaction_prep.session import materialize
 from interaction_prep.operators.activity import (
     customer_stats,
+    customer_stats_by_category,
     dense_customers,
     positive_reviews,
 )
@@ -151,27 +152,32 @@ WHERE r.star_rating >= 4 AND r.product_id IN (SELECT product_id FROM prods WHERE
 
 
 
-def trusted_interactions(
-    domain: DataFrame,
+def trusted_interactions_by_category(
+    reviews: DataFrame,
+    categories: list[str],
     floor: int = settings.DENSE_FLOOR,
     ceiling: int = settings.DENSE_CEILING,
 ) -> DataFrame:
-    """``(customer_id, product_id)`` of one domain's trusted reviews, repeats kept.
+    """``(product_category, customer_id, product_id)`` trusted rows of several categories.
 
-    Equal to ``trusted_reviews(dense_reviews(domain))`` on those two columns, with a
-    shorter plan: a trusted row's customer is dense and reviewed the row's product, so
-    the product is always a dense product and that semi join can be skipped. What is
-    left is one aggregate for the stats and one semi join against the trusted customers.
+    Equal to ``trusted_reviews(dense_reviews(...))`` of each category on those columns,
+    with a shorter plan: a trusted row's customer is dense and reviewed the row's product,
+    so the product is always a dense product and that semi join can be skipped. One pass
+    reads all ``categories`` (pruned to their folders when the table is split by
+    category); stats are grouped by category and customer.
     """
-    stats = dense_customers(customer_stats(domain), floor, ceiling)
-    trusted_customers = stats.where(
-        F.col("customer_id").isNotNull() & trusted_customer()
-    ).select("customer_id")
-    rows = positive_reviews(domain).where(
+    rows = reviews.where(F.col("product_category").isin(*categories))
+    stats = dense_customers(customer_stats_by_category(rows), floor, ceiling)
+    trusted_customers = stats.where(F.col("customer_id").isNotNull() & trusted_customer()).select(
+        "product_category", "customer_id"
+    )
+    positive = positive_reviews(rows).where(
         F.col("product_id").isNotNull()
         & (F.col("star_rating") > F.lit(settings.TRUSTED_MIN_RATING_EXCLUSIVE))
     )
-    return rows.join(trusted_customers, "customer_id", "left_semi").select("customer_id", "product_id")
+    return positive.join(trusted_customers, ["product_category", "customer_id"], "left_semi").select(
+        "product_category", "customer_id", "product_id"
+    )
 
 
 def dense_products_sql(category: str, floor: int, ceiling: int) -> str:

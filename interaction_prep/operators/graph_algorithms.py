@@ -98,77 +98,53 @@ def pagerank(
     r(v) = (1 - d) / N + d * (sum over neighbours u of r(u) / deg(u) + D / N), where D is
     the rank held by the nodes without edges. Those nodes have no neighbours, so at the
     fixed point they all hold the same rank x = ((1 - d) / N) / (1 - d * n0 / N) for n0
-    of them, and D = n0 * x is a constant. With D known up front, ``steps_per_check``
-    iterations are chained into one job; the largest relative change of the last step
-    decides whether to stop. Ranks sum to 1.
+    of them, and D = n0 * x is a constant.
 
-    ``edges`` lists every edge from both ends as ``(src, dst)``.
+    Each step joins the weighted edge table (``src``, ``dst``, ``1 / deg(src)``) with the
+    current ranks and sums per destination: the previous ranks are read once, so
+    ``steps_per_check`` steps chain into one job, and no node's neighbour list is ever
+    held in one value. ``edges`` lists every edge from both ends as ``(src, dst)``.
     """
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("rank"))
-    adjacency = edges.groupBy(F.col("src").alias("node")).agg(F.collect_list("dst").alias("nbrs"))
-    base = materialize(
-        nodes.select("node").join(adjacency, "node", "left").select(
-            "node", F.coalesce("nbrs", F.array().cast("array<int>")).alias("nbrs")
+    pairs = edges.select("src", "dst").distinct()
+    degrees = pairs.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("deg"))
+    weighted = materialize(
+        pairs.join(degrees.withColumnRenamed("node", "src"), "src").select(
+            "src", "dst", (1.0 / F.col("deg")).alias("w")
         )
     )
-    isolated = base.where(F.size("nbrs") == 0).count()
+    linked = degrees.select("node")
+    isolated_nodes = nodes.select("node").join(linked, "node", "left_anti")
+    isolated = isolated_nodes.count()
     teleport = (1.0 - damping) / n
     isolated_rank = teleport / (1.0 - damping * isolated / n)
     constant = teleport + damping * isolated * isolated_rank / n
-    linked = base.where(F.size("nbrs") > 0)
-    state = _Iteration(linked.select("node", "nbrs", F.lit(1.0 / n).alias("rank"), F.lit(1.0 / n).alias("_prev")))
+
+    def step(ranks: DataFrame) -> DataFrame:
+        return (
+            weighted.join(ranks.withColumnRenamed("node", "src"), "src")
+            .groupBy(F.col("dst").alias("node"))
+            .agg((F.lit(constant) + F.lit(damping) * F.sum(F.col("rank") * F.col("w"))).alias("rank"))
+        )
+
+    ranks = materialize(linked.select("node", F.lit(1.0 / n).alias("rank")))
     for _ in range(0, max_iterations, steps_per_check):
-        ranks = state.df
-        for _ in range(steps_per_check):
-            ranks = _pagerank_step(ranks, damping, constant)
-        old = state.df
-        state.df = materialize(ranks)
-        state.release(old)
-        delta = state.df.agg(
-            F.max(F.abs(F.col("rank") - F.col("_prev")) / F.col("_prev"))
-        ).first()[0]
+        current = ranks
+        for _ in range(steps_per_check - 1):
+            current = step(current)
+        before = materialize(current)
+        after = materialize(step(before))
+        delta = (
+            after.join(before.withColumnRenamed("rank", "_prev"), "node")
+            .agg(F.max(F.abs(F.col("rank") - F.col("_prev")) / F.col("_prev")))
+            .first()[0]
+        )
+        ranks = after
         if delta is None or delta < tolerance:
             break
-    isolated_nodes = base.where(F.size("nbrs") == 0).select("node", F.lit(isolated_rank).alias("rank"))
-    return state.df.select("node", "rank").unionByName(isolated_nodes)
-
-
-def _pagerank_step(ranks: DataFrame, damping: float, constant: float) -> DataFrame:
-    """One step as message passing: every node sends rank/deg to each neighbour and a
-    message with its own adjacency to itself; one aggregate per node rebuilds the state.
-    The previous state is read once, so chained steps keep a linear plan."""
-    share = F.col("rank") / F.size("nbrs")
-    messages = F.concat(
-        F.array(
-            F.struct(
-                F.col("node").alias("to"),
-                F.lit(0.0).alias("share"),
-                F.col("nbrs").alias("nbrs"),
-                F.col("rank").alias("own"),
-            )
-        ),
-        F.transform(
-            "nbrs",
-            lambda x: F.struct(
-                x.alias("to"),
-                share.alias("share"),
-                F.lit(None).cast("array<int>").alias("nbrs"),
-                F.lit(None).cast("double").alias("own"),
-            ),
-        ),
-    )
-    return (
-        ranks.select(F.explode(messages).alias("m"))
-        .groupBy(F.col("m.to").alias("node"))
-        .agg(
-            F.sum("m.share").alias("_in"),
-            F.first("m.nbrs", ignorenulls=True).alias("nbrs"),
-            F.first("m.own", ignorenulls=True).alias("_prev"),
-        )
-        .select("node", "nbrs", (F.lit(constant) + F.lit(damping) * F.col("_in")).alias("rank"), "_prev")
-    )
+    return ranks.unionByName(isolated_nodes.select("node", F.lit(isolated_rank).alias("rank")))
 
 
 def label_propagation(nodes: DataFrame, edges: DataFrame, iterations: int = 10) -> DataFrame:
@@ -176,68 +152,27 @@ def label_propagation(nodes: DataFrame, edges: DataFrame, iterations: int = 10)
 
     Every node starts with its own label and repeatedly adopts the label most frequent
     among its neighbours, ties broken by the smaller label. Isolated nodes keep their own.
-    Steps are message passing over adjacency lists and read the previous state once, so
-    they chain into a linear plan between checkpoints.
+    Each step joins the edges with the current labels and counts votes per (node, label),
+    so the previous labels are read once and steps chain between checkpoints.
     """
-    adjacency = edges.groupBy(F.col("src").alias("node")).agg(F.collect_list("dst").alias("nbrs"))
-    labels = nodes.select("node").join(adjacency, "node", "left").select(
-        "node",
-        F.coalesce("nbrs", F.array().cast("array<int>")).alias("nbrs"),
-        F.col("node").alias("label"),
-    )
-    state = materialize(labels)
+    pairs = materialize(edges.select("src", "dst").distinct())
+    linked = pairs.select(F.col("src").alias("node")).distinct()
+    isolated = nodes.select("node").join(linked, "node", "left_anti")
+    labels = materialize(linked.select("node", F.col("node").alias("label")))
     for step in range(1, iterations + 1):
-        label_type = state.schema["label"].dataType
-        messages = F.concat(
-            F.array(
-                F.struct(
-                    F.col("node").alias("to"),
-                    F.lit(None).cast(label_type).alias("vote"),
-                    F.lit(0).alias("n"),
-                    F.col("nbrs").alias("nbrs"),
-                    F.col("label").alias("own"),
-                )
-            ),
-            F.transform(
-                "nbrs",
-                lambda x: F.struct(
-                    x.alias("to"),
-                    F.col("label").alias("vote"),
-                    F.lit(1).alias("n"),
-                    F.lit(None).cast("array<int>").alias("nbrs"),
-                    F.lit(None).cast(label_type).alias("own"),
-                ),
-            ),
-        )
-        tallies = (
-            state.select(F.explode(messages).alias("m"))
-            .select(
-                F.col("m.to").alias("node"),
-                F.col("m.vote").alias("_vote"),
-                F.col("m.n").alias("_n"),
-                F.col("m.nbrs").alias("nbrs"),
-                F.col("m.own").alias("_own"),
-            )
-            .groupBy("node", "_vote")
-            .agg(
-                F.sum("_n").alias("_n"),
-                F.first("nbrs", ignorenulls=True).alias("nbrs"),
-                F.first("_own", ignorenulls=True).alias("_own"),
-            )
-        )
-        best = F.max(F.when(F.col("_vote").isNotNull(), F.struct("_n", (-F.col("_vote")).alias("neg"))))
-        state = (
-            tallies.groupBy("node")
-            .agg(
-                best.alias("_best"),
-                F.first("nbrs", ignorenulls=True).alias("nbrs"),
-                F.first("_own", ignorenulls=True).alias("_own"),
-            )
-            .select("node", "nbrs", F.coalesce(-F.col("_best.neg"), F.col("_own")).alias("label"))
+        votes = (
+            pairs.join(labels.withColumnRenamed("node", "src"), "src")
+            .groupBy(F.col("dst").alias("node"), "label")
+            .agg(F.count(F.lit(1)).alias("_votes"))
         )
+        labels = votes.groupBy("node").agg(
+            F.max(F.struct("_votes", (-F.col("label")).alias("_neg"))).alias("_best")
+        ).select("node", (-F.col("_best._neg")).alias("label"))
         if step % CHECKPOINT_EVERY == 0 or step == iterations:
-            state = materialize(state)
-    return state.select("node", F.col("label").alias("community"))
+            labels = materialize(labels)
+    return labels.unionByName(isolated.select("node", F.col("node").alias("label"))).select(
+        "node", F.col("label").alias("community")
+    )
 
 
 def _positioned(adjacency: DataFrame) -> tuple[DataFrame, DataFrame]:

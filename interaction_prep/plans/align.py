@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from interaction_prep.operators.density import trusted_reviews
+from interaction_prep.operators.density import trusted_interactions_by_category, trusted_reviews
 from interaction_prep.operators.indexing import contiguous_indexes
 from interaction_prep.operators.overlap import distinct_items, shared_customers, shared_interactions
 from interaction_prep.plans.layout import aligned_path, dense_path, pair_path
@@ -92,6 +92,23 @@ def align_trusted(source_trusted: DataFrame, target_trusted: DataFrame) -> Align
     )
 
 
+def align_categories(reviews: DataFrame, source: str, target: str) -> Alignment:
+    """Align two categories of the raw review table, both trusted in one materialised pass."""
+    check_distinct_domains(source, target)
+    both = materialize(trusted_interactions_by_category(reviews, [source, target]))
+
+    def side(category: str) -> DataFrame:
+        return both.where(F.col("product_category") == category).select("customer_id", "product_id")
+
+    s, t = side(source), side(target)
+    shared = shared_customers(s, t)
+    return Alignment(
+        shared=shared,
+        source_interactions=shared_interactions(s, shared),
+        target_interactions=shared_interactions(t, shared),
+    )
+
+
 def alignment_rows(al: Alignment) -> DataFrame:
     """One row per interaction with its domain and both indexes."""
 
