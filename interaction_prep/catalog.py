@@ -126,7 +126,7 @@ def _alignment(spark: SparkSession, data_dir: str, source: str, target: str) ->
     return align_categories(tables.reviews_in(spark, data_dir), source, target)
 
 
-def _pick(al: Alignment, domain: str, source_value, target_value):
+def _pick(domain: str, source_value, target_value):
     if domain not in ("source", "target"):
         raise ValueError(f"domain must be 'source' or 'target', not {domain!r}")
     return source_value if domain == "source" else target_value
@@ -148,7 +148,7 @@ def shared_interactions(
     spark: SparkSession, data_dir: str, source: str = S, target: str = T, domain: str = "target"
 ) -> DataFrame:
     al = _alignment(spark, data_dir, source, target)
-    return _pick(al, domain, al.source_interactions, al.target_interactions)
+    return _pick(domain, al.source_interactions, al.target_interactions)
 
 
 def distinct_items(
@@ -165,7 +165,7 @@ def product_index(
     spark: SparkSession, data_dir: str, source: str = S, target: str = T, domain: str = "target"
 ) -> DataFrame:
     al = _alignment(spark, data_dir, source, target)
-    return _pick(al, domain, al.source_product_index, al.target_product_index)
+    return _pick(domain, al.source_product_index, al.target_product_index)
 
 
 def global_customer_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,16 +179,16 @@ def indexed_interactions(
 ) -> DataFrame:
     al = _alignment(spark, data_dir, source, target)
     return indexing.indexed_interactions(
-        _pick(al, domain, al.source_interactions, al.target_interactions),
+        _pick(domain, al.source_interactions, al.target_interactions),
         al.customer_index,
-        _pick(al, domain, al.source_product_index, al.target_product_index),
+        _pick(domain, al.source_product_index, al.target_product_index),
     )
 
 
 def _item_sets(al: Alignment, domain: str) -> DataFrame:
     return graph.customer_item_sets(
-        _pick(al, domain, al.source_interactions, al.target_interactions),
-        _pick(al, domain, al.source_product_index, al.target_product_index),
+        _pick(domain, al.source_interactions, al.target_interactions),
+        _pick(domain, al.source_product_index, al.target_product_index),
     )
 
 
@@ -238,7 +238,7 @@ def customer_graph(
 ) -> DataFrame:
     al = _alignment(spark, data_dir, source, target)
     return graph.customer_graph(
-        _pick(al, domain, al.source_interactions, al.target_interactions), al.customer_index
+        _pick(domain, al.source_interactions, al.target_interactions), al.customer_index
     )
 
 
@@ -247,7 +247,7 @@ def customer_graph_edges(
 ) -> DataFrame:
     al = _alignment(spark, data_dir, source, target)
     return graph.customer_graph_edges(
-        _pick(al, domain, al.source_interactions, al.target_interactions), al.customer_index
+        _pick(domain, al.source_interactions, al.target_interactions), al.customer_index
     )
 
 
@@ -405,7 +405,7 @@ def item_graph_components(
     spark: SparkSession, data_dir: str, source: str = S, target: str = T, domain: str = "source"
 ) -> DataFrame:
     al = _alignment(spark, data_dir, source, target)
-    products = _pick(al, domain, al.source_product_index, al.target_product_index)
+    products = _pick(domain, al.source_product_index, al.target_product_index)
     comps = graph_algorithms.connected_components(_nodes(products), _undirected(_item_sets(al, domain)))
     return comps.select(F.col("node").alias("product_id_index"), "component")
 
@@ -414,7 +414,7 @@ def item_pagerank(
     spark: SparkSession, data_dir: str, source: str = S, target: str = T, domain: str = "source"
 ) -> DataFrame:
     al = _alignment(spark, data_dir, source, target)
-    products = _pick(al, domain, al.source_product_index, al.target_product_index)
+    products = _pick(domain, al.source_product_index, al.target_product_index)
     ranks = graph_algorithms.pagerank(_nodes(products), _undirected(_item_sets(al, domain)))
     return ranks.select(F.col("node").alias("product_id_index"), "rank")
 
@@ -423,7 +423,7 @@ def label_propagation_communities(
     spark: SparkSession, data_dir: str, source: str = S, target: str = T, domain: str = "source"
 ) -> DataFrame:
     al = _alignment(spark, data_dir, source, target)
-    products = _pick(al, domain, al.source_product_index, al.target_product_index)
+    products = _pick(domain, al.source_product_index, al.target_product_index)
     comms = graph_algorithms.label_propagation(_nodes(products), _undirected(_item_sets(al, domain)))
     return comms.select(F.col("node").alias("product_id_index"), "community")
 

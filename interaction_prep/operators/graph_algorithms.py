@@ -89,7 +89,7 @@ def pagerank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-7,
+    tolerance: float = 1e-6,
     max_iterations: int = 300,
     steps_per_check: int = 10,
 ) -> DataFrame:
@@ -103,7 +103,9 @@ def pagerank(
     Each step joins the weighted edge table (``src``, ``dst``, ``1 / deg(src)``) with the
     current ranks and sums per destination: the previous ranks are read once, so
     ``steps_per_check`` steps chain into one job, and no node's neighbour list is ever
-    held in one value. ``edges`` lists every edge from both ends as ``(src, dst)``.
+    held in one value. Iteration stops once the largest relative change of a step falls
+    below ``tolerance``; the remaining error is then below ``tolerance * d / (1 - d)``.
+    ``edges`` lists every edge from both ends as ``(src, dst)``.
     """
     n = nodes.count()
     if n == 0:
