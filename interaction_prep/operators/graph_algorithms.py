@@ -233,6 +233,7 @@ def random_walks(
     each step moves to a neighbour chosen by a hash of the seed, walk and step, so walks
     are repeatable. A walk that reaches a node without neighbours stops there.
     """
+    adjacency = materialize(adjacency.select("node", "neighbors"))
     degrees, rows = _positioned(adjacency)
     walks = materialize(_walk_starts(adjacency.where(F.size("neighbors") > 0), walks_per_node))
     for step in range(1, length):
@@ -258,8 +259,8 @@ def bipartite_walks(
     node's degree, is never built. Paths hold the left nodes only.
     """
     e = edges.select(F.col(left).alias("_l"), F.col(right).alias("_r")).distinct()
-    to_right = e.groupBy(F.col("_l").alias("node")).agg(F.collect_list("_r").alias("neighbors"))
-    to_left = e.groupBy(F.col("_r").alias("node")).agg(F.collect_list("_l").alias("neighbors"))
+    to_right = materialize(e.groupBy(F.col("_l").alias("node")).agg(F.collect_list("_r").alias("neighbors")))
+    to_left = materialize(e.groupBy(F.col("_r").alias("node")).agg(F.collect_list("_l").alias("neighbors")))
     deg_r, rows_r = _positioned(to_right)
     deg_l, rows_l = _positioned(to_left)
     walks = materialize(_walk_starts(to_right, walks_per_node))

@@ -1,5 +1,6 @@
 """Approximate queries stay within their stated error of the exact answers."""
 
+import datetime
 import itertools
 
 from pyspark.sql import functions as F
@@ -68,3 +69,37 @@ def test_similar_items_precision_and_recall(spark, sf001):
     assert all(abs(exact[p] - j) < 1e-12 for p, j in got.items())
     strong = [p for p, j in exact.items() if j >= 0.5]
     assert sum(p in got for p in strong) >= 0.9 * len(strong)
+
+
+def test_similar_items_on_built_overlaps(spark):
+    import random
+
+    from tests.fixtures import reviews_df
+
+    # Made-up reviews: groups of products share most of their reviewers, plus noise.
+    rng = random.Random(8)
+    rows, n = [], 0
+    sets = {}
+    for g in range(12):
+        core = {f"c{g}-{i}" for i in range(rng.randint(6, 14))}
+        for j in range(3):
+            members = {c for c in core if rng.random() < 0.85} | {f"x{rng.randint(0, 400)}" for _ in range(rng.randint(0, 4))}
+            sets[f"P{g:02d}{j}"] = members
+    sets["P_small"] = {"c0-0", "c0-1", "c0-2", "c0-3"}
+    for product, customers in sets.items():
+        for c in sorted(customers):
+            n += 1
+            rows.append((f"R{n}", "US", c, product, product, "t", "Film_Discs", 5, 0, 0, "N", "Y", "h", "b",
+                         datetime.date(2015, 1, 1), 2015))
+    domain = reviews_df(spark, rows).drop("product_category")
+    kept = {p: s for p, s in sets.items() if len(s) >= 5}
+    exact = {}
+    for a, b in itertools.combinations(sorted(kept), 2):
+        j = len(kept[a] & kept[b]) / len(kept[a] | kept[b])
+        if j >= 0.4:
+            exact[(a, b)] = j
+    got = {(r.product_a, r.product_b): r.jaccard for r in sketches.approx_similar_items(domain).collect()}
+    strong = [p for p, j in exact.items() if j >= 0.5]
+    assert len(strong) >= 20
+    assert all(p in exact and abs(exact[p] - j) < 1e-12 for p, j in got.items())
+    assert sum(p in got for p in strong) >= 0.9 * len(strong)
