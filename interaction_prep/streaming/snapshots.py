@@ -1,9 +1,10 @@
 """A keyed result table kept as numbered Parquet snapshots.
 
 Version ``v`` is written by micro-batch ``v`` as the previous version with the batch's
-rows replacing those of equal key. A replayed batch (after a restart) rewrites the same
-version from the same previous one, so upserts are idempotent. A version counts as
-committed once Spark's ``_SUCCESS`` marker is present.
+rows replacing those of equal key. Once its files are in place, the version is recorded
+in a commit log (``_commits``, a folder Spark's readers skip), and only recorded versions
+are ever read. A replayed batch (after a restart) rewrites the same version from the
+same previous one, so upserts are idempotent.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 _PREFIX = "version="
 
@@ -20,26 +23,15 @@ class SnapshotTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = keys
-
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path)
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        return hpath.getFileSystem(conf), hpath, jvm
+        self.log = posixpath.join(self.path, "_commits")
 
     def versions(self) -> list[int]:
         """Committed versions, ascending."""
-        fs, root, jvm = self._fs()
-        if not fs.exists(root):
+        try:
+            log = self.spark.read.parquet(self.log)
+        except AnalysisException:
             return []
-        found = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(_PREFIX):
-                marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-                if fs.exists(marker):
-                    found.append(int(name[len(_PREFIX):]))
-        return sorted(found)
+        return [r[0] for r in log.select("version").distinct().orderBy("version").collect()]
 
     def version_path(self, version: int) -> str:
         return posixpath.join(self.path, f"{_PREFIX}{version:012d}")
@@ -60,3 +52,5 @@ class SnapshotTable:
                 updates.select(*previous.columns)
             )
         merged.write.mode("overwrite").parquet(self.version_path(version))
+        record = self.spark.range(1).select(F.lit(version).cast("long").alias("version"))
+        record.write.mode("append").parquet(self.log)
