@@ -87,15 +87,8 @@ def test_matches_reference_sql(spark, sf001, duck001, name):
     oracle.assert_same(fn(spark, sf001), duck001, sql)
 
 
-# The odd tables are small, so the slower multi-step queries are checked there too.
-ODD_CASES = [
-    "customer_stats", "dense_reviews", "dense_reviews_narrow", "reviews_for_pairs", "align_domains",
-    "customer_graph", "item_graph", "global_customer_index", "apply_review_updates",
-    "purchase_history_windows", "monthly_spend", "purchases_backing_reviews", "top_reviewed_products",
-    "validate_reviews", "dedupe_reviews", "pairwise_category_overlap", "category_profile",
-    "two_hop_item_recommendations", "customer_similarity_topk",
-    "describe_columns", "overlap_summary", "late_purchase_records",
-]
+# The odd tables hold nulls, repeated rows and repeated keys; every query is checked there too.
+ODD_CASES = sorted(CASES)
 
 
 @pytest.fixture(scope="module")
