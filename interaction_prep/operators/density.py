@@ -75,6 +75,53 @@ def dense_reviews(
     return dense_reviews_from(reviews, dense, dense_products(reviews, dense))
 
 
+MAX_BROADCAST_BANDS = 10_000  # request tables up to this many rows are broadcast
+
+
+def dense_reviews_for_bands(reviews: DataFrame, bands: list[tuple[str, int, int]]) -> DataFrame:
+    """Dense reviews of several (category, floor, ceiling) requests from one pass.
+
+    The review table is read once, filtered to the requested categories; stats are
+    grouped by category and customer and matched against every band of that category.
+    Output: ``product_category``, ``floor``, ``ceiling`` and then the columns of
+    ``dense_reviews``; the rows of one band equal ``dense_reviews`` of that category and
+    band. The request table is broadcast only when it holds at most
+    ``MAX_BROADCAST_BANDS`` rows; it has one row per request, not per review.
+    """
+    spark = reviews.sparkSession
+    requests = spark.createDataFrame(
+        sorted(set(bands)), "product_category string, floor int, ceiling int"
+    )
+    if len(set(bands)) <= MAX_BROADCAST_BANDS:
+        requests = F.broadcast(requests)
+    band = ["product_category", "floor", "ceiling"]
+    domain = reviews.where(F.col("product_category").isin(*sorted({b[0] for b in bands})))
+    dense = materialize(
+        customer_stats_by_category(domain)
+        .where(F.col("customer_id").isNotNull())
+        .join(requests, "product_category")
+        .where(F.col("products_distinct").between(F.col("floor"), F.col("ceiling")))
+    )
+    pairs = domain.select("product_category", "customer_id", "product_id").distinct()
+    products = (
+        pairs.join(dense.select(*band, "customer_id"), ["product_category", "customer_id"])
+        .where(F.col("product_id").isNotNull())
+        .select(*band, "product_id")
+        .distinct()
+    )
+    kept = (
+        positive_reviews(domain)
+        .join(requests, "product_category")
+        .join(products, [*band, "product_id"], "left_semi")
+    )
+    joined = kept.join(
+        dense.select(*band, "customer_id", *schemas.CUSTOMER_STATS_COLUMNS), [*band, "customer_id"], "left"
+    )
+    return joined.select(
+        *band, "customer_id", "product_id", *schemas.REVIEW_PAYLOAD, *schemas.CUSTOMER_STATS_COLUMNS
+    )
+
+
 def reviews_for_pairs(reviews: DataFrame, pairs: DataFrame) -> DataFrame:
     """Positive reviews matching a (product_id, customer_id) list; repeats multiply.
 

@@ -146,7 +146,11 @@ def pagerank(
         ranks = after
         if delta is None or delta < tolerance:
             break
-    return ranks.unionByName(isolated_nodes.select("node", F.lit(isolated_rank).alias("rank")))
+    ranks = ranks.unionByName(isolated_nodes.select("node", F.lit(isolated_rank).alias("rank")))
+    # The iterates converge to a distribution; one division removes the residual drift of
+    # the total left by stopping early.
+    total = ranks.agg(F.sum("rank")).first()[0]
+    return ranks.select("node", (F.col("rank") / F.lit(total)).alias("rank"))
 
 
 def label_propagation(nodes: DataFrame, edges: DataFrame, iterations: int = 10) -> DataFrame:

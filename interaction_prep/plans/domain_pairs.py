@@ -6,15 +6,16 @@ import posixpath
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from interaction_prep import settings
 from interaction_prep.plans.align import align, check_distinct_domains, write_alignment
-from interaction_prep.plans.densify import densify
+from interaction_prep.operators.density import dense_reviews_for_bands
 from interaction_prep.plans.graphs import build_graphs, write_graphs
-from interaction_prep.plans.layout import dense_path, pair_path
+from interaction_prep.plans.layout import pair_path
 from interaction_prep.sources.sinks import write_parquet
-from interaction_prep.sources.tables import read_domain_pairs, read_parquet, read_reviews
+from interaction_prep.sources.tables import read_domain_pairs, read_reviews
 
 OUTCOMES = T.StructType(
     [
@@ -28,27 +29,25 @@ OUTCOMES = T.StructType(
 )
 
 
-def _band_root(output_root: str, floor: int, ceiling: int) -> str:
-    return posixpath.join(output_root, "dense", f"floor={floor}", f"ceiling={ceiling}")
-
-
 def run_pair(
     spark: SparkSession,
-    dense_root: str,
+    dense: DataFrame,
     root: str,
     source: str,
     target: str,
     seed: int,
 ) -> tuple[int, int, int, int]:
-    """Align two densified categories and build their graphs under ``root``.
+    """Align two densified categories of one band and build their graphs under ``root``.
 
-    Returns (shared customers, source products, target products, training rows).
+    ``dense`` is that band's dense reviews with a ``product_category`` column. Returns
+    (shared customers, source products, target products, training rows).
     """
     check_distinct_domains(source, target)
-    al = align(
-        read_parquet(spark, dense_path(dense_root, source)),
-        read_parquet(spark, dense_path(dense_root, target)),
-    )
+
+    def domain(category: str) -> DataFrame:
+        return dense.where(F.col("product_category") == category).drop("product_category")
+
+    al = align(domain(source), domain(target))
     out_root = pair_path(root, source, target)
     write_alignment(al, out_root)
     graphs = build_graphs(al, seed)
@@ -71,35 +70,38 @@ def run_domain_pairs(
 ) -> DataFrame:
     """One outcome row per requested pair; each pair writes under ``output_root/pair=<id>``.
 
-    The pair table is a small list of requested runs, so it is read to the driver. Each
-    distinct (category, floor, ceiling) is densified once, into
-    ``output_root/dense/floor=<f>/ceiling=<c>/``, then the pairs run; up to
-    ``parallelism`` densify or pair runs are submitted at once from driver threads, so
-    small runs share the cluster instead of queueing. A pair whose source equals its
+    The pair table is a small list of requested runs, so it is read to the driver. All
+    requested (category, floor, ceiling) bands are densified in one pass over the review
+    table and written once to ``output_root/dense``, partitioned by band and category;
+    each pair reads its band's folders. Up to ``parallelism`` pair runs are submitted at
+    once from driver threads, so small runs share the cluster instead of queueing. A pair whose source equals its
     target is rejected without stopping the others; a rerun replaces every output.
     """
     reviews = read_reviews(spark, reviews_path)
     requests = read_domain_pairs(spark, domain_pairs_path).orderBy("pair_id").collect()
     valid = [r for r in requests if r["source_category"] != r["target_category"]]
-    bands = sorted(
-        {
-            (category, r["min_products"], r["max_products"])
-            for r in valid
-            for category in (r["source_category"], r["target_category"])
-        }
-    )
-
-    def densify_band(band: tuple[str, int, int]) -> None:
-        category, floor, ceiling = band
-        write_parquet(
-            densify(reviews, category, floor, ceiling, materialize_stats=True),
-            dense_path(_band_root(output_root, floor, ceiling), category),
-        )
+    bands = [
+        (category, r["min_products"], r["max_products"])
+        for r in valid
+        for category in (r["source_category"], r["target_category"])
+    ]
+    dense_root = posixpath.join(output_root, "dense")
+    if bands:
+        dense = dense_reviews_for_bands(reviews, bands)
+        write_parquet(dense, dense_root, ["floor", "ceiling", "product_category"])
+        schema = dense.schema
+    done = {}
 
     def run(r) -> tuple:
+        band = (
+            spark.read.schema(schema)
+            .parquet(dense_root)
+            .where((F.col("floor") == r["min_products"]) & (F.col("ceiling") == r["max_products"]))
+            .drop("floor", "ceiling")
+        )
         counts = run_pair(
             spark,
-            _band_root(output_root, r["min_products"], r["max_products"]),
+            band,
             posixpath.join(output_root, f"pair={r['pair_id']}"),
             r["source_category"],
             r["target_category"],
@@ -107,9 +109,9 @@ def run_domain_pairs(
         )
         return (r["pair_id"], "done", *counts)
 
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        list(pool.map(densify_band, bands))
-        done = {row[0]: row for row in pool.map(run, valid)}
+    if valid:
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            done = {row[0]: row for row in pool.map(run, valid)}
     outcomes = [
         done.get(r["pair_id"], (r["pair_id"], "rejected", None, None, None, None)) for r in requests
     ]

@@ -1,5 +1,7 @@
 """Hand-computed results on a small two-domain fixture with a tight density band."""
 
+from pyspark.sql import functions as F
+
 from interaction_prep.operators import activity, density, graph, overlap, sampling
 from interaction_prep.operators.indexing import contiguous_index
 from interaction_prep.plans.align import align
@@ -120,3 +122,17 @@ def test_customer_with_whole_catalogue_gets_no_negatives(spark):
     sets = spark.createDataFrame([("c", [0, 1, 2])], "customer_id string, positives array<int>")
     out = sampling.negative_samples(sets, 3, 7).collect()
     assert out[0].negatives == []
+
+
+def test_bands_in_one_pass_equal_single_bands(spark, sf001):
+    from interaction_prep.sources import tables
+    from tests import oracle
+
+    reviews = tables.reviews_in(spark, sf001)
+    bands = [("Film_Discs", 3, 50), ("Film_Discs", 9, 10), ("Recorded_Music", 3, 50), ("Nowhere", 3, 50)]
+    both = density.dense_reviews_for_bands(reviews, bands)
+    for category, floor, ceiling in bands:
+        got = both.where(
+            (F.col("product_category") == category) & (F.col("floor") == floor) & (F.col("ceiling") == ceiling)
+        ).drop("product_category", "floor", "ceiling")
+        assert oracle.rows_of_spark(got) == oracle.rows_of_spark(densify(reviews, category, floor, ceiling))
