@@ -61,18 +61,19 @@ def dense_reviews(
     reviews: DataFrame,
     floor: int = settings.DENSE_FLOOR,
     ceiling: int = settings.DENSE_CEILING,
-    materialize_stats: bool = False,
 ) -> DataFrame:
     """Dense reviews of one category's rows (``scan_category`` output).
 
-    The dense customers' stats feed two joins. With ``materialize_stats`` they are
-    checkpointed once (one narrow row per dense customer) instead of being aggregated
-    from the reviews twice, which saves a scan and a shuffle of the category.
+    The dense customers' stats and the dense products are checkpointed: each feeds a join
+    with the large review side, and both are small (one row per dense customer or
+    product). Read back from the checkpoint, they reach the joins through their own
+    shuffles, so adaptive execution can split the review side's hot keys (the blockbuster
+    product; NULL and bot customers) over several tasks, and the stats are aggregated
+    from the reviews once instead of twice.
     """
-    dense = dense_customers(customer_stats(reviews), floor, ceiling)
-    if materialize_stats:
-        dense = materialize(dense)
-    return dense_reviews_from(reviews, dense, dense_products(reviews, dense))
+    dense = materialize(dense_customers(customer_stats(reviews), floor, ceiling))
+    products = materialize(dense_products(reviews, dense))
+    return dense_reviews_from(reviews, dense, products)
 
 
 MAX_BROADCAST_BANDS = 10_000  # request tables up to this many rows are broadcast
@@ -103,7 +104,7 @@ def dense_reviews_for_bands(reviews: DataFrame, bands: list[tuple[str, int, int]
         .where(F.col("products_distinct").between(F.col("floor"), F.col("ceiling")))
     )
     pairs = domain.select("product_category", "customer_id", "product_id").distinct()
-    products = (
+    products = materialize(
         pairs.join(dense.select(*band, "customer_id"), ["product_category", "customer_id"])
         .where(F.col("product_id").isNotNull())
         .select(*band, "product_id")
@@ -215,8 +216,12 @@ def trusted_interactions_by_category(
     """
     rows = reviews.where(F.col("product_category").isin(*categories))
     stats = dense_customers(customer_stats_by_category(rows), floor, ceiling)
-    trusted_customers = stats.where(F.col("customer_id").isNotNull() & trusted_customer()).select(
-        "product_category", "customer_id"
+    # Checkpointed, so the join with the review side (where bot accounts are hot keys) is
+    # fed by two shuffles and adaptive execution can split a hot customer's partition.
+    trusted_customers = materialize(
+        stats.where(F.col("customer_id").isNotNull() & trusted_customer()).select(
+            "product_category", "customer_id"
+        )
     )
     positive = positive_reviews(rows).where(
         F.col("product_id").isNotNull()

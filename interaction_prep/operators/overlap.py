@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from interaction_prep.operators.activity import positive_reviews
+from interaction_prep.session import materialize
 
 
 def distinct_customers(rows: DataFrame) -> DataFrame:
@@ -35,9 +36,11 @@ def overlap_summary(source_dense: DataFrame, target_dense: DataFrame) -> DataFra
     """One row: shared customers of two dense domains and the products they reviewed in each.
 
     The three counts come from one aggregate over tagged values, so no one-row results
-    have to be combined afterwards.
+    have to be combined afterwards. The shared customers are checkpointed: dense reviews
+    hold every customer's rows, bots included, and a checkpointed key list lets adaptive
+    execution split such a hot customer in the semi joins.
     """
-    shared = shared_customers(source_dense, target_dense)
+    shared = materialize(shared_customers(source_dense, target_dense))
 
     def tagged(df: DataFrame, tag: str, column: str) -> DataFrame:
         return df.select(F.lit(tag).alias("tag"), F.col(column).alias("value"))

@@ -16,10 +16,9 @@ def densify(
     category: str,
     floor: int = settings.DENSE_FLOOR,
     ceiling: int = settings.DENSE_CEILING,
-    materialize_stats: bool = False,
 ) -> DataFrame:
     """Dense reviews of ``category`` from the whole review table."""
-    return dense_reviews(scan_category(reviews, category), floor, ceiling, materialize_stats)
+    return dense_reviews(scan_category(reviews, category), floor, ceiling)
 
 
 def densify_category(
@@ -36,5 +35,5 @@ def densify_category(
     Returns the folder.
     """
     reviews = read_reviews(spark, reviews_path)
-    dense = densify(reviews, category, floor, ceiling, materialize_stats=True)
+    dense = densify(reviews, category, floor, ceiling)
     return write_parquet(dense, dense_path(output_root, category))

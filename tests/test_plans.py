@@ -70,3 +70,45 @@ def test_many_partition_offsets_use_a_broadcast_table(spark, no_coalesce, monkey
     rows = sorted(contiguous_index(df, "k").collect(), key=lambda r: r.k_index)
     assert [r.k for r in rows] == [f"k{i:04d}" for i in range(500)]
     assert [r.k_index for r in rows] == list(range(500))
+
+
+def test_hot_product_is_split_by_adaptive_execution(spark, tmp_path):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from interaction_prep.operators.density import dense_reviews
+
+    # Made-up reviews: half of all rows name one product.
+    rows = spark.range(100000).select(
+        F.concat(F.lit("R"), F.col("id").cast("string")).alias("review_id"),
+        F.lit("US").alias("marketplace"),
+        (F.col("id") % 3001).cast("string").alias("customer_id"),
+        F.when(F.col("id") % 2 == 0, F.lit("HOT"))
+        .otherwise(F.concat(F.lit("P"), (F.col("id") % 1999).cast("string")))
+        .alias("product_id"),
+        F.lit("1").alias("product_parent"), F.lit("t").alias("product_title"),
+        F.lit(5).alias("star_rating"), F.lit(0).alias("helpful_votes"), F.lit(0).alias("total_votes"),
+        F.lit("N").alias("vine"), F.lit("Y").alias("verified_purchase"), F.lit("h").alias("review_headline"),
+        F.lit("b").alias("review_body"), F.lit(dt.date(2015, 1, 1)).alias("review_date"), F.lit(2015).alias("year"),
+    )
+    rows.repartition(16).write.parquet(str(tmp_path / "r"))
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        df = dense_reviews(spark.read.parquet(str(tmp_path / "r")), 3, 5000).cache()
+        assert df.count() == 100000  # every customer is dense, so every row stays
+        plan = _plan(df)
+    finally:
+        for k in settings:
+            spark.conf.unset(k)
+        df.unpersist()
+    assert "SortMergeJoin(skew=true)" in plan
