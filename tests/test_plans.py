@@ -79,11 +79,13 @@ def test_hot_product_is_split_by_adaptive_execution(spark, tmp_path):
 
     from interaction_prep.operators.density import dense_reviews
 
-    # Made-up reviews: half of all rows name one product.
+    # Made-up reviews: half of all rows name one product and a third have no customer.
     rows = spark.range(100000).select(
         F.concat(F.lit("R"), F.col("id").cast("string")).alias("review_id"),
         F.lit("US").alias("marketplace"),
-        (F.col("id") % 3001).cast("string").alias("customer_id"),
+        F.when(F.col("id") % 3 == 0, F.lit(None))
+        .otherwise((F.col("id") % 3001).cast("string"))
+        .alias("customer_id"),
         F.when(F.col("id") % 2 == 0, F.lit("HOT"))
         .otherwise(F.concat(F.lit("P"), (F.col("id") % 1999).cast("string")))
         .alias("product_id"),
@@ -105,10 +107,16 @@ def test_hot_product_is_split_by_adaptive_execution(spark, tmp_path):
         spark.conf.set(k, v)
     try:
         df = dense_reviews(spark.read.parquet(str(tmp_path / "r")), 3, 5000).cache()
-        assert df.count() == 100000  # every customer is dense, so every row stays
-        plan = _plan(df)
+        assert df.count() == 100000  # every named customer is dense, so every row stays
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            df.explain()
+        plan = out.getvalue()
     finally:
         for k in settings:
             spark.conf.unset(k)
         df.unpersist()
-    assert "SortMergeJoin(skew=true)" in plan
+    final = plan.split("isFinalPlan=true")[1]
+    joins = [line for line in final.splitlines() if "SortMergeJoin" in line]
+    assert any("skew=true" in j and "LeftSemi" in j for j in joins)
+    assert any("skew=true" in j and "LeftOuter" in j for j in joins)
