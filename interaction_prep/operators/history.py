@@ -190,7 +190,16 @@ def purchases_backing_reviews(reviews: DataFrame, purchases: DataFrame) -> DataF
         .groupBy(F.col("name").alias("customer_id"), F.col("product").alias("product_id"))
         .agg(F.min("date").alias("_first"))
     )
-    joined = verified.join(first_bought, ["customer_id", "product_id"], "left")
+    keyed = F.col("customer_id").isNotNull() & F.col("product_id").isNotNull()
+    # Reviews without a customer or product never match. A third join key, 0 for keyed
+    # rows and a hash of the review otherwise, spreads them over many partitions, so a
+    # NULL customer on the blockbuster product never forms one hot join key.
+    spread = F.when(keyed, F.lit(0)).otherwise(F.pmod(F.xxhash64("review_id"), F.lit(1024)) + 1)
+    joined = verified.withColumn("_spread", spread).join(
+        first_bought.withColumn("_spread", F.lit(0).cast("long")),
+        ["customer_id", "product_id", "_spread"],
+        "left",
+    )
     return (
         joined.groupBy("product_category")
         .agg(
