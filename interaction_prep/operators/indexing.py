@@ -17,6 +17,7 @@ from interaction_prep.session import materialize
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
 _LITERAL_SHIFTS = 4096  # offsets inlined as a literal array up to this many
+_INT_MAX = 2**31 - 1
 
 
 def contiguous_index(
@@ -65,6 +66,11 @@ def contiguous_indexes(
         for r in ranged.groupBy("_part", "_tag").agg(F.count(F.lit(1)).alias("n")).collect()
     }
     n_tags = len(names)
+    if index_type == "int":
+        for tag, name in enumerate(names):
+            total = sum(n for (_, t), n in counts.items() if t == tag)
+            if total > _INT_MAX + 1:
+                raise OverflowError(f"{name}: {total} keys do not fit a 32-bit index")
     n_parts = max((p for p, _ in counts), default=-1) + 1
     # shift[part * n_tags + tag]: keys of the same tag in earlier partitions, minus the
     # keys of smaller tags that precede this tag inside the same partition.
