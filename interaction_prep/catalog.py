@@ -8,7 +8,6 @@ intermediate result (contiguous indexes, iterative graph algorithms).
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -137,11 +136,7 @@ def align_domains(spark: SparkSession, data_dir: str, source: str = S, target: s
 
 
 def shared_customers(spark: SparkSession, data_dir: str, source: str = S, target: str = T) -> DataFrame:
-    reviews = tables.reviews_in(spark, data_dir)
-    return overlap.shared_customers(
-        density.trusted_reviews(densify(reviews, source)),
-        density.trusted_reviews(densify(reviews, target)),
-    )
+    return _alignment(spark, data_dir, source, target).shared
 
 
 def shared_interactions(
