@@ -79,14 +79,13 @@ def latest_updates(updates: DataFrame) -> DataFrame:
     return updates.groupBy("review_id").agg(latest.alias("u")).select("review_id", "u.*")
 
 
-def apply_review_updates(reviews: DataFrame, updates: DataFrame) -> DataFrame:
-    """Deduplicated reviews with each review's latest change applied; removed reviews drop.
+def apply_latest(base: DataFrame, latest: DataFrame) -> DataFrame:
+    """Reviews with each review's latest change applied (``latest_updates`` output).
 
-    Applying the same changes again, or in batches in any order, gives the same table,
-    because only the latest change per review counts.
+    A removed review drops; otherwise the change's rating (NULL included) and votes
+    replace the review's. Reviews without a change are unchanged.
     """
-    base = dedupe_reviews(reviews)
-    latest = latest_updates(updates).select(
+    changes = latest.select(
         "review_id",
         F.col("star_rating").alias("_rating"),
         F.col("helpful_votes").alias("_helpful"),
@@ -94,7 +93,7 @@ def apply_review_updates(reviews: DataFrame, updates: DataFrame) -> DataFrame:
         F.col("is_removed").alias("_removed"),
         F.lit(True).alias("_changed"),
     )
-    merged = base.join(latest, "review_id", "left").where(
+    merged = base.join(changes, "review_id", "left").where(
         F.col("_removed").isNull() | ~F.col("_removed")
     )
     changed = F.col("_changed").isNotNull()
@@ -104,10 +103,19 @@ def apply_review_updates(reviews: DataFrame, updates: DataFrame) -> DataFrame:
         "total_votes": F.when(changed, F.col("_total")).otherwise(F.col("total_votes")),
     }
     return merged.select(
-        *[replaced[c].alias(c) if c in replaced else F.col(c) for c in reviews.columns]
+        *[replaced[c].alias(c) if c in replaced else F.col(c) for c in base.columns]
     )
 
 
+def apply_review_updates(reviews: DataFrame, updates: DataFrame) -> DataFrame:
+    """Deduplicated reviews with each review's latest change applied; removed reviews drop.
+
+    Only the latest change per review counts, and "latest" is a maximum, so applying the
+    same changes again, or in batches in any order, gives the same table.
+    """
+    return apply_latest(dedupe_reviews(reviews), latest_updates(updates))
+
+
 # Reference SQL (DuckDB) of the quality queries.
 VALIDATE_REVIEWS_SQL = """
 SELECT review_id,

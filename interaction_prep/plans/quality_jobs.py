@@ -8,7 +8,9 @@ import posixpath
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from interaction_prep.operators.quality import apply_review_updates, label_reviews
+from pyspark.errors import AnalysisException
+
+from interaction_prep.operators.quality import apply_latest, dedupe_reviews, label_reviews, latest_updates
 from interaction_prep.session import materialize
 from interaction_prep.sources.sinks import write_parquet
 from interaction_prep.sources.tables import read_review_updates, read_reviews
@@ -28,15 +30,25 @@ def validate_reviews_job(spark: SparkSession, reviews_path: str, output_root: st
 
 
 def apply_review_updates_job(
-    spark: SparkSession, reviews_path: str, updates_path: str, output: str
+    spark: SparkSession, reviews_path: str, updates_path: str, output_root: str
 ) -> str:
-    """Upsert the latest change of every review into the review table at ``output``.
-
-    The merged table is computed into the checkpoint folder before ``output`` is replaced,
-    so ``reviews_path`` may be ``output`` itself: rerunning with the same changes leaves
-    the table as it is.
+    """Upsert a batch of review changes; returns the folder of the updated review table.
+
+    ``output_root/latest_updates`` keeps, per review, the latest change of every batch
+    applied so far; a new batch is merged into it by the same maximum, so batches may
+    arrive in any order and a batch applied twice changes nothing. The review table
+    ``output_root/reviews`` is then rebuilt from the raw reviews at ``reviews_path`` and
+    those changes, which also restores a review whose removal a later change undid. The
+    merged changes are checkpointed before their folder is replaced.
     """
-    merged = materialize(
-        apply_review_updates(read_reviews(spark, reviews_path), read_review_updates(spark, updates_path))
-    )
-    return write_parquet(merged, output)
+    latest_path = posixpath.join(output_root, "latest_updates")
+    batch = latest_updates(read_review_updates(spark, updates_path))
+    try:
+        previous = spark.read.parquet(latest_path).select(*batch.columns)
+        combined = latest_updates(previous.unionByName(batch))
+    except AnalysisException:
+        combined = batch
+    combined = materialize(combined)
+    write_parquet(combined, latest_path)
+    reviews = dedupe_reviews(read_reviews(spark, reviews_path))
+    return write_parquet(apply_latest(reviews, combined), posixpath.join(output_root, "reviews"))

@@ -89,16 +89,22 @@ def test_validate_job_writes_valid_and_quarantined(spark, sf001):
     }
 
 
-def test_update_job_is_idempotent(spark, sf001):
+def test_update_job_batches_in_any_order(spark, sf001):
+    raw = tables.table_path(sf001, "product_reviews")
+    updates = tables.review_updates_in(spark, sf001)
     root = tempfile.mkdtemp(prefix="updates-test-")
-    table = os.path.join(root, "reviews")
-    tables.reviews_in(spark, sf001).write.parquet(table)
-    updates = tables.table_path(sf001, "review_updates")
-    apply_review_updates_job(spark, table, updates, table)
-    once = _rows(spark.read.parquet(table))
-    apply_review_updates_job(spark, table, updates, table)
-    assert _rows(spark.read.parquet(table)) == once
-    assert once == _rows(catalog.apply_review_updates(spark, sf001))
+    # The changes split into two batches by update time, so each batch holds changes that
+    # are older or newer than the other's.
+    late = updates.where(F.col("updated_at") >= "2010-01-01")
+    early = updates.where(F.col("updated_at") < "2010-01-01")
+    late.write.parquet(os.path.join(root, "late"))
+    early.write.parquet(os.path.join(root, "early"))
+    want = _rows(catalog.apply_review_updates(spark, sf001))
+    for order in (("late", "early"), ("early", "late"), ("late", "early", "late")):
+        out = os.path.join(root, "-".join(order))
+        for name in order:
+            table = apply_review_updates_job(spark, raw, os.path.join(root, name), out)
+        assert _rows(spark.read.parquet(table)) == want
 
 
 def test_domain_pairs_rerun_replaces_outputs(spark, sf0001):
