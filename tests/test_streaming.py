@@ -66,3 +66,19 @@ def test_daily_spend_counts_repeated_purchases_once(spark, sf001):
     q.awaitTermination()
     got = SnapshotTable(spark, f"{work}/out", ["date"]).read().select("date", "purchases", "spend")
     oracle.assert_same(got, oracle.duck(sf001), jobs.STREAM_DAILY_SPEND_SQL)
+
+
+def test_category_year_counts_count_redelivered_reviews_once(spark, sf001):
+    reviews = tables.reviews_in(spark, sf001)
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    _split(reviews, f"{work}/in/a", 3)
+    out, ck = f"{work}/out", f"{work}/ck"
+    q = jobs.category_year_counts_stream(spark, f"{work}/in/*", out, ck, max_files_per_trigger=1)
+    q.awaitTermination()
+    # A later delivery repeats some reviews already counted.
+    _split(reviews.limit(700), f"{work}/in/b", 2)
+    q = jobs.category_year_counts_stream(spark, f"{work}/in/*", out, ck, max_files_per_trigger=1)
+    q.awaitTermination()
+    got = SnapshotTable(spark, out, ["product_category", "review_year"]).read()
+    oracle.assert_same(got.select("product_category", "review_year", "reviews"), oracle.duck(sf001),
+                       jobs.STREAM_CATEGORY_YEAR_COUNTS_SQL)
