@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 # Settings the operators are designed around, for the caller's session builder. Adaptive
 # execution re-plans joins on measured sizes (broadcasting only what the size check
 # admits) and splits skewed join partitions; the UTC zone keeps dates independent of the
-# machine.
+# machine; the cleaner deletes checkpoint files once nothing refers to them any more.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
