@@ -122,6 +122,8 @@ def walk_embeddings(walks: DataFrame, size: int = 32, window: int = 5, seed: int
     from pyspark.ml.feature import Word2Vec
 
     sentences = walks.select(F.transform("path", lambda x: x.cast("string")).alias("tokens"))
+    if sentences.isEmpty():
+        return walks.sparkSession.createDataFrame([], "node int, vector array<double>")
     model = Word2Vec(
         vectorSize=size, windowSize=window, minCount=1, seed=seed, inputCol="tokens", outputCol="v"
     ).fit(sentences)
@@ -170,6 +172,10 @@ def als_top_unseen(
     ratings = interactions.groupBy("customer_id_index", "product_id_index").agg(
         F.count(F.lit(1)).cast("float").alias("strength")
     )
+    if ratings.isEmpty():
+        return interactions.sparkSession.createDataFrame(
+            [], "customer_id string, product_id_index int, score float, rank int"
+        )
     model = ALS(
         userCol="customer_id_index", itemCol="product_id_index", ratingCol="strength",
         implicitPrefs=True, rank=16, maxIter=10, regParam=0.05, seed=seed, coldStartStrategy="drop",

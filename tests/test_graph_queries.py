@@ -117,3 +117,16 @@ def test_walks_and_embeddings(spark, sf001, source_graph):
     linked = {v for e in edges for v in e}
     assert {v.product_id_index for v in vectors} == linked
     assert all(len(v.vector) == 32 for v in vectors)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["align_domains", "training_set", "item_pagerank", "item_graph_components", "graph_random_walks",
+     "als_recommender", "item_graph_embeddings", "recommender_hit_rate", "customer_graph_edges"],
+)
+def test_domain_without_reviews_gives_empty_results(spark, sf001, name):
+    rows = getattr(catalog, name)(spark, sf001, target="Vintage_Radios").collect()
+    if name == "recommender_hit_rate":
+        assert all(r.customers == 0 and r.hits == 0 for r in rows)
+    else:
+        assert rows == []
