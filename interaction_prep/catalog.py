@@ -44,18 +44,22 @@ def _domain(spark: SparkSession, data_dir: str, category: str) -> DataFrame:
 # -- scans and activity -------------------------------------------------------------
 
 def scan_category(spark: SparkSession, data_dir: str, category: str = C) -> DataFrame:
+    """Rows of one category, without the category column."""
     return _domain(spark, data_dir, category)
 
 
 def positive_reviews(spark: SparkSession, data_dir: str, category: str = C) -> DataFrame:
+    """Reviews of one category rated four stars or more."""
     return activity.positive_reviews(_domain(spark, data_dir, category))
 
 
 def customer_stats(spark: SparkSession, data_dir: str, category: str = C) -> DataFrame:
+    """Per customer of one category: product, parent, review and verified counts over positive reviews."""
     return activity.customer_stats(_domain(spark, data_dir, category))
 
 
 def customer_stats_all_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer stats of every category at once."""
     return activity.customer_stats_by_category(tables.reviews_in(spark, data_dir))
 
 
@@ -66,12 +70,14 @@ def dense_customers(
     floor: int = settings.DENSE_FLOOR,
     ceiling: int = settings.DENSE_CEILING,
 ) -> DataFrame:
+    """Customers of one category with floor to ceiling distinct positively reviewed products."""
     return activity.dense_customers(customer_stats(spark, data_dir, category), floor, ceiling)
 
 
 def bot_accounts(
     spark: SparkSession, data_dir: str, category: str = C, ceiling: int = settings.DENSE_CEILING
 ) -> DataFrame:
+    """Customers of one category above the ceiling of distinct positively reviewed products."""
     return activity.bot_accounts(customer_stats(spark, data_dir, category), ceiling)
 
 
@@ -84,6 +90,7 @@ def dense_products(
     floor: int = settings.DENSE_FLOOR,
     ceiling: int = settings.DENSE_CEILING,
 ) -> DataFrame:
+    """Products that dense customers of one category reviewed at any rating."""
     domain = _domain(spark, data_dir, category)
     dense = activity.dense_customers(activity.customer_stats(domain), floor, ceiling)
     return density.dense_products(domain, dense)
@@ -101,6 +108,7 @@ def dense_reviews(
     floor: int = settings.DENSE_FLOOR,
     ceiling: int = settings.DENSE_CEILING,
 ) -> DataFrame:
+    """Positive reviews of dense products, dense customers' stats attached."""
     return densify(tables.reviews_in(spark, data_dir), category, floor, ceiling)
 
 
@@ -116,6 +124,7 @@ def reviews_for_pairs(spark: SparkSession, data_dir: str, category: str = C) ->
 
 
 def trusted_reviews(spark: SparkSession, data_dir: str, category: str = C) -> DataFrame:
+    """Dense reviews by customers with enough products and a mostly verified history."""
     return density.trusted_reviews(dense_reviews(spark, data_dir, category))
 
 
@@ -132,16 +141,19 @@ def _pick(domain: str, source_value, target_value):
 
 
 def align_domains(spark: SparkSession, data_dir: str, source: str = S, target: str = T) -> DataFrame:
+    """Interactions of customers trusted in both domains, with customer and product indexes."""
     return alignment_rows(_alignment(spark, data_dir, source, target))
 
 
 def shared_customers(spark: SparkSession, data_dir: str, source: str = S, target: str = T) -> DataFrame:
+    """Customers with trusted reviews in both the source and the target category."""
     return _alignment(spark, data_dir, source, target).shared
 
 
 def shared_interactions(
     spark: SparkSession, data_dir: str, source: str = S, target: str = T, domain: str = "target"
 ) -> DataFrame:
+    """One domain's trusted (customer, product) rows by shared customers, repeats kept."""
     al = _alignment(spark, data_dir, source, target)
     return _pick(domain, al.source_interactions, al.target_interactions)
 
@@ -149,21 +161,25 @@ def shared_interactions(
 def distinct_items(
     spark: SparkSession, data_dir: str, source: str = S, target: str = T, domain: str = "target"
 ) -> DataFrame:
+    """One domain's product vocabulary among the shared customers' interactions."""
     return overlap.distinct_items(shared_interactions(spark, data_dir, source, target, domain))
 
 
 def customer_index(spark: SparkSession, data_dir: str, source: str = S, target: str = T) -> DataFrame:
+    """Shared customers numbered from zero in key order."""
     return _alignment(spark, data_dir, source, target).customer_index
 
 
 def product_index(
     spark: SparkSession, data_dir: str, source: str = S, target: str = T, domain: str = "target"
 ) -> DataFrame:
+    """One domain's products numbered from zero in key order."""
     al = _alignment(spark, data_dir, source, target)
     return _pick(domain, al.source_product_index, al.target_product_index)
 
 
 def global_customer_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer of the review table numbered from zero in key order."""
     return indexing.contiguous_index(
         tables.reviews_in(spark, data_dir), "customer_id", "customer_index", "bigint"
     )
@@ -172,6 +188,7 @@ def global_customer_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def indexed_interactions(
     spark: SparkSession, data_dir: str, source: str = S, target: str = T, domain: str = "target"
 ) -> DataFrame:
+    """One domain's interactions as (customer index, product index)."""
     al = _alignment(spark, data_dir, source, target)
     return indexing.indexed_interactions(
         _pick(domain, al.source_interactions, al.target_interactions),
@@ -190,15 +207,18 @@ def _item_sets(al: Alignment, domain: str) -> DataFrame:
 def customer_item_sets(
     spark: SparkSession, data_dir: str, source: str = S, target: str = T, domain: str = "source"
 ) -> DataFrame:
+    """Per shared customer, the ascending product indexes reviewed in one domain."""
     return _item_sets(_alignment(spark, data_dir, source, target), domain)
 
 
 def overlap_summary(spark: SparkSession, data_dir: str, source: str = S, target: str = T) -> DataFrame:
+    """Customers two categories share in their dense reviews, and their products in each."""
     reviews = tables.reviews_in(spark, data_dir)
     return overlap.overlap_summary(densify(reviews, source), densify(reviews, target))
 
 
 def pairwise_category_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shared customers and Jaccard of every pair of categories."""
     return overlap.pairwise_category_overlap(tables.reviews_in(spark, data_dir))
 
 
@@ -207,30 +227,35 @@ def pairwise_category_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_pairs(
     spark: SparkSession, data_dir: str, source: str = S, target: str = T, backend: str = "native"
 ) -> DataFrame:
+    """Every pair of each customer's item set as 'x-y' strings."""
     return graph.item_pairs(customer_item_sets(spark, data_dir, source, target, "source"), backend)
 
 
 def item_graph(
     spark: SparkSession, data_dir: str, source: str = S, target: str = T, domain: str = "source"
 ) -> DataFrame:
+    """Item co-occurrence graph as adjacency lists from each smaller index."""
     return graph.item_graph(customer_item_sets(spark, data_dir, source, target, domain))
 
 
 def item_graph_symmetric(
     spark: SparkSession, data_dir: str, source: str = S, target: str = T, domain: str = "source"
 ) -> DataFrame:
+    """Item co-occurrence graph listed from both ends of every edge."""
     return graph.item_graph_symmetric(customer_item_sets(spark, data_dir, source, target, domain))
 
 
 def item_cooccurrence_counts(
     spark: SparkSession, data_dir: str, source: str = S, target: str = T, domain: str = "source"
 ) -> DataFrame:
+    """Item graph edges weighted by the customers who hold both items."""
     return graph.item_cooccurrence_counts(customer_item_sets(spark, data_dir, source, target, domain))
 
 
 def customer_graph(
     spark: SparkSession, data_dir: str, source: str = S, target: str = T, domain: str = "target"
 ) -> DataFrame:
+    """Per product, every pair of its reviewers' customer indexes as 'x-y' strings."""
     al = _alignment(spark, data_dir, source, target)
     return graph.customer_graph(
         _pick(domain, al.source_interactions, al.target_interactions), al.customer_index
@@ -240,6 +265,7 @@ def customer_graph(
 def customer_graph_edges(
     spark: SparkSession, data_dir: str, source: str = S, target: str = T, domain: str = "target"
 ) -> DataFrame:
+    """The customer graph as one row per product and customer pair."""
     al = _alignment(spark, data_dir, source, target)
     return graph.customer_graph_edges(
         _pick(domain, al.source_interactions, al.target_interactions), al.customer_index
@@ -251,6 +277,7 @@ def customer_graph_edges(
 def negative_samples(
     spark: SparkSession, data_dir: str, source: str = S, target: str = T, seed: int = settings.DEFAULT_SEED
 ) -> DataFrame:
+    """Per customer, as many seeded uniform unreviewed target products as reviewed ones."""
     al = _alignment(spark, data_dir, source, target)
     return sampling.negative_samples(
         _item_sets(al, "target"), al.target_product_index.count(), seed
@@ -260,6 +287,7 @@ def negative_samples(
 def training_set(
     spark: SparkSession, data_dir: str, source: str = S, target: str = T, seed: int = settings.DEFAULT_SEED
 ) -> DataFrame:
+    """Target positives and negatives with the customer's source item set."""
     al = _alignment(spark, data_dir, source, target)
     samples = sampling.negative_samples(
         _item_sets(al, "target"), al.target_product_index.count(), seed
@@ -270,6 +298,7 @@ def training_set(
 def holdout_split(
     spark: SparkSession, data_dir: str, source: str = S, target: str = T, seed: int = settings.DEFAULT_SEED
 ) -> DataFrame:
+    """One seeded held-out target interaction per customer; the rest is training."""
     al = _alignment(spark, data_dir, source, target)
     return sampling.label_holdout(al.target_interactions, seed)
 
@@ -277,54 +306,66 @@ def holdout_split(
 # -- profiling ----------------------------------------------------------------------
 
 def domain_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct customers and products of every category."""
     return profiling.domain_cardinality(tables.reviews_in(spark, data_dir))
 
 
 def describe_columns(spark: SparkSession, data_dir: str, category: str = C) -> DataFrame:
+    """Count, mean, sample deviation, min and max of distinct products and verified share."""
     return profiling.describe_columns(
         customer_stats(spark, data_dir, category), ["products_distinct", "purchase_rate"]
     )
 
 
 def category_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, customers, products, positive and verified reviews and date range per category."""
     return profiling.category_profile(tables.reviews_in(spark, data_dir))
 
 
 def products_distinct_histogram(spark: SparkSession, data_dir: str, category: str = C) -> DataFrame:
+    """Customers per number of distinct positively reviewed products."""
     return profiling.products_distinct_histogram(customer_stats(spark, data_dir, category))
 
 
 def verified_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each category's rows flagged as verified purchases."""
     return profiling.verified_rate_by_category(tables.reviews_in(spark, data_dir))
 
 
 def category_activity_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct reviews, reviewers and products per category and review year."""
     return profiling.category_activity_by_year(tables.reviews_in(spark, data_dir))
 
 
 def top_reviewed_products(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The most reviewed products of each category."""
     return profiling.top_reviewed_products(tables.reviews_in(spark, data_dir), k)
 
 
 # -- data quality -------------------------------------------------------------------
 
 def validate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each review row with the first validation rule it fails, NULL when valid."""
     return quality.validate_reviews(tables.reviews_in(spark, data_dir))
 
 
 def dedupe_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per review id."""
     return quality.dedupe_reviews(tables.reviews_in(spark, data_dir))
 
 
 def review_duplicates_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews delivered more than once, with their number of copies."""
     return quality.review_duplicates_report(tables.reviews_in(spark, data_dir))
 
 
 def repeat_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer and product pairs reviewed under at least two review ids."""
     return quality.repeat_reviews(tables.reviews_in(spark, data_dir))
 
 
 def apply_review_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated reviews with each review's latest change applied."""
     return quality.apply_review_updates(
         tables.reviews_in(spark, data_dir), tables.review_updates_in(spark, data_dir)
     )
@@ -333,54 +374,67 @@ def apply_review_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- purchase history ---------------------------------------------------------------
 
 def purchase_history_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every purchase with its buyer's price ranks, running statistics and day gaps."""
     return history.purchase_history_windows(tables.purchases_in(spark, data_dir))
 
 
 def price_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank of each purchase by ascending price within its buyer, with gaps."""
     return history.annotate(tables.purchases_in(spark, data_dir), "price_rank")
 
 
 def price_dense_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank of each purchase by descending price within its buyer, without gaps."""
     return history.annotate(tables.purchases_in(spark, data_dir), "price_dense_rank")
 
 
 def running_avg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyer's mean price to date, same-day purchases included."""
     return history.annotate(tables.purchases_in(spark, data_dir), "running_avg")
 
 
 def running_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyer's spend to date, same-day purchases included."""
     return history.annotate(tables.purchases_in(spark, data_dir), "running_sum")
 
 
 def running_max(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyer's highest price to date, same-day purchases included."""
     return history.annotate(tables.purchases_in(spark, data_dir), "running_max")
 
 
 def moving_max(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Higher price of each purchase and the buyer's previous one."""
     return history.annotate(tables.purchases_in(spark, data_dir), "moving_max")
 
 
 def running_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyer's purchases to date, same-day purchases included."""
     return history.annotate(tables.purchases_in(spark, data_dir), "running_count")
 
 
 def days_since_previous(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days since the buyer's previous purchase."""
     return history.annotate(tables.purchases_in(spark, data_dir), "days_since_previous")
 
 
 def days_until_next(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days until the buyer's next purchase."""
     return history.annotate(tables.purchases_in(spark, data_dir), "days_until_next")
 
 
 def monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases and spend per buyer and calendar month."""
     return history.monthly_spend(tables.purchases_in(spark, data_dir))
 
 
 def late_purchase_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases logged more than a day after their date."""
     return history.late_purchase_records(tables.purchases_in(spark, data_dir))
 
 
 def purchases_backing_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, verified reviews and those backed by an earlier logged purchase."""
     return history.purchases_backing_reviews(
         tables.reviews_in(spark, data_dir), tables.purchases_in(spark, data_dir)
     )
@@ -399,6 +453,7 @@ def _undirected(item_sets: DataFrame) -> DataFrame:
 def item_graph_components(
     spark: SparkSession, data_dir: str, source: str = S, target: str = T, domain: str = "source"
 ) -> DataFrame:
+    """Connected components of a domain's item graph, labelled by smallest index."""
     al = _alignment(spark, data_dir, source, target)
     products = _pick(domain, al.source_product_index, al.target_product_index)
     comps = graph_algorithms.connected_components(_nodes(products), _undirected(_item_sets(al, domain)))
@@ -408,6 +463,7 @@ def item_graph_components(
 def item_pagerank(
     spark: SparkSession, data_dir: str, source: str = S, target: str = T, domain: str = "source"
 ) -> DataFrame:
+    """PageRank of a domain's products over the undirected item graph."""
     al = _alignment(spark, data_dir, source, target)
     products = _pick(domain, al.source_product_index, al.target_product_index)
     ranks = graph_algorithms.pagerank(_nodes(products), _undirected(_item_sets(al, domain)))
@@ -417,6 +473,7 @@ def item_pagerank(
 def label_propagation_communities(
     spark: SparkSession, data_dir: str, source: str = S, target: str = T, domain: str = "source"
 ) -> DataFrame:
+    """Communities of a domain's products by label propagation."""
     al = _alignment(spark, data_dir, source, target)
     products = _pick(domain, al.source_product_index, al.target_product_index)
     comms = graph_algorithms.label_propagation(_nodes(products), _undirected(_item_sets(al, domain)))
@@ -463,6 +520,7 @@ def item_graph_embeddings(
 def k_core_interactions(
     spark: SparkSession, data_dir: str, category: str = C, k_customer: int = 3, k_product: int = 3
 ) -> DataFrame:
+    """The largest set of pairs where every customer and product has enough partners."""
     pairs = activity.positive_reviews(_domain(spark, data_dir, category)).where(
         F.col("customer_id").isNotNull() & F.col("product_id").isNotNull()
     )
@@ -472,6 +530,7 @@ def k_core_interactions(
 def two_hop_item_recommendations(
     spark: SparkSession, data_dir: str, source: str = S, target: str = T, k: int = 10
 ) -> DataFrame:
+    """Top products per customer by how many of their items neighbour them."""
     sets = _item_sets(_alignment(spark, data_dir, source, target), "target")
     return recommend.two_hop_item_recommendations(sets, graph.undirected_edges(sets), k)
 
@@ -479,6 +538,7 @@ def two_hop_item_recommendations(
 def customer_similarity_topk(
     spark: SparkSession, data_dir: str, source: str = S, target: str = T, k: int = 10
 ) -> DataFrame:
+    """Most similar customers by Jaccard of their target products."""
     sets = _item_sets(_alignment(spark, data_dir, source, target), "target")
     return recommend.customer_similarity_topk(sets, k)
 
@@ -553,18 +613,22 @@ def recommender_hit_rate(
 # -- approximate profiles ------------------------------------------------------------
 
 def approx_domain_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog estimates of distinct customers and products per category."""
     return sketches.approx_domain_cardinality(tables.reviews_in(spark, data_dir))
 
 
 def approx_products_distinct_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate percentiles of customers' distinct products per category."""
     return sketches.approx_products_distinct_percentiles(tables.reviews_in(spark, data_dir))
 
 
 def approx_category_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category-pair Jaccard estimated from consistent hash samples."""
     return sketches.approx_category_jaccard(tables.reviews_in(spark, data_dir))
 
 
 def approx_similar_items(spark: SparkSession, data_dir: str, category: str = C) -> DataFrame:
+    """Product pairs with customer Jaccard of 0.4 or more, found by MinHash banding."""
     return sketches.approx_similar_items(_domain(spark, data_dir, category))
 
 
@@ -582,6 +646,7 @@ def _drain(spark: SparkSession, name: str, start) -> DataFrame:
 
 
 def stream_customer_stats(spark: SparkSession, data_dir: str, category: str = C) -> DataFrame:
+    """Customer stats of one category maintained over a stream of review files."""
     path = tables.table_path(data_dir, tables.REVIEWS_TABLE)
     output = _drain(
         spark,
@@ -604,6 +669,7 @@ def _drained_table(spark: SparkSession, output: str, keys: list[str], empty: Dat
 
 
 def stream_review_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest state of every review from a stream of changes."""
     path = tables.table_path(data_dir, tables.UPDATES_TABLE)
     output = _drain(
         spark, "stream-review-state", lambda out, ck: streams.review_state_stream(spark, path, out, ck)
@@ -615,6 +681,7 @@ def stream_review_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases and spend per date from the purchase log read as a stream."""
     path = tables.table_path(data_dir, tables.PURCHASES_TABLE)
     output = _drain(
         spark, "stream-daily-spend", lambda out, ck: streams.daily_spend_stream(spark, path, out, ck)
@@ -626,6 +693,7 @@ def stream_daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_category_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct reviews per category and year over a stream of review files."""
     path = tables.table_path(data_dir, tables.REVIEWS_TABLE)
     output = _drain(
         spark,
@@ -685,6 +753,7 @@ def run_domain_pairs(
     seed: int = settings.DEFAULT_SEED,
     output_root: str | None = None,
 ) -> DataFrame:
+    """Densify, align and build graphs for every requested pair; one outcome row per pair."""
     from interaction_prep.plans.domain_pairs import run_domain_pairs as run
 
     return run(
