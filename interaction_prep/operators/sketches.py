@@ -3,7 +3,8 @@
 * distinct counts: HyperLogLog++ (``approx_count_distinct``) per category;
 * percentiles: Greenwald-Khanna summaries (``percentile_approx``);
 * category overlap: consistent hash samples. Each category keeps the customers whose
-  hash falls below a per-category threshold sized for about ``sample_size`` customers;
+  hash falls below a per-category threshold sized for about ``sample_size`` customers
+  (200,000 by default);
   a pair of categories compares the customers below the smaller of its two thresholds,
   which is a uniform sample of both sets under one hash, so the sampled Jaccard is an
   unbiased estimate. A category smaller than ``sample_size`` is kept whole (exact);
@@ -48,8 +49,11 @@ def approx_products_distinct_percentiles(reviews: DataFrame, accuracy: int = 100
     )
 
 
+DEFAULT_SAMPLE_SIZE = 200_000
+
+
 def category_customer_samples(
-    reviews: DataFrame, sample_size: int = 20000, seed: int = settings.DEFAULT_SEED
+    reviews: DataFrame, sample_size: int = DEFAULT_SAMPLE_SIZE, seed: int = settings.DEFAULT_SEED
 ) -> DataFrame:
     """``(product_category, customer_id, u, threshold)``: each category's hash sample."""
     active = (
@@ -66,9 +70,15 @@ def category_customer_samples(
 
 
 def approx_category_jaccard(
-    reviews: DataFrame, sample_size: int = 20000, seed: int = settings.DEFAULT_SEED
+    reviews: DataFrame, sample_size: int = DEFAULT_SAMPLE_SIZE, seed: int = settings.DEFAULT_SEED
 ) -> DataFrame:
-    """Estimated customer Jaccard of every category pair that shares a sampled customer."""
+    """Estimated customer Jaccard of every category pair that shares a sampled customer.
+
+    A pair's sample covers at least ``sample_size`` customers of the union, so a pair of
+    Jaccard 0.01 has about 2,000 shared customers in it: a relative standard error near
+    2%, which puts a 10% error more than four standard errors away. Each category's
+    summary holds at most about ``sample_size`` 8-byte hashes.
+    """
     samples = category_customer_samples(reviews, sample_size, seed)
     sa = samples.select(
         F.col("product_category").alias("category_a"), "customer_id", "u", F.col("threshold").alias("ta")
