@@ -53,36 +53,43 @@ def both_directions(edges: DataFrame, a: str = "item_a", b: str = "item_b") -> D
     return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 100) -> DataFrame:
+def connected_components(
+    nodes: DataFrame, edges: DataFrame, max_iterations: int = 200, steps_per_check: int = 4
+) -> DataFrame:
     """``(node, component)`` with the smallest node of each component as its label.
 
-    Minimum-label propagation with one pointer-jumping step per round: a node takes the
-    smallest label among itself and its neighbours, then the label of its label. Rounds
-    stop when no label changes. ``nodes`` has a ``node`` column; ``edges`` has ``src``
-    and ``dst`` listed from both ends.
+    Minimum-label propagation: every node takes the smallest label among itself and its
+    neighbours. The edge table gets a self loop per node, so one join of the links with
+    the current labels and one aggregate make a step; the labels are read once per step
+    and ``steps_per_check`` steps chain into one job. Steps stop when a check finds no
+    label changed. ``nodes`` has a ``node`` column; ``edges`` has ``src`` and ``dst``
+    listed from both ends.
     """
-    state = _Iteration(nodes.select("node", F.col("node").alias("label")))
-    for _ in range(max_iterations):
-        labels = state.df
-        via_edges = edges.join(labels, edges.src == labels.node).select(
-            F.col("dst").alias("node"), "label"
-        )
-        spread = labels.unionByName(via_edges).groupBy("node").agg(F.min("label").alias("label"))
-        hop = spread.select(F.col("node").alias("_n"), F.col("label").alias("_l"))
-        jumped = spread.join(hop, spread.label == hop._n, "left").select(
-            "node", F.least("label", F.coalesce("_l", "label")).alias("label")
-        )
-        old = state.advance(jumped)
+    links = materialize(
+        edges.select("src", "dst")
+        .unionByName(nodes.select(F.col("node").alias("src"), F.col("node").alias("dst")))
+        .distinct()
+    )
+    labels = materialize(nodes.select("node", F.col("node").alias("label")))
+    for _ in range(0, max_iterations, steps_per_check):
+        current = labels
+        for _ in range(steps_per_check):
+            current = (
+                links.join(current.withColumnRenamed("node", "src"), "src")
+                .groupBy(F.col("dst").alias("node"))
+                .agg(F.min("label").alias("label"))
+            )
+        current = materialize(current)
         changed = (
-            state.df.join(old.select("node", F.col("label").alias("_old")), "node")
+            current.join(labels.withColumnRenamed("label", "_old"), "node")
             .where(F.col("label") != F.col("_old"))
             .limit(1)
             .count()
         )
-        state.release(old)
+        labels = current
         if changed == 0:
             break
-    return state.df.select("node", F.col("label").alias("component"))
+    return labels.select("node", F.col("label").alias("component"))
 
 
 def pagerank(
