@@ -47,18 +47,27 @@ def customer_similarity_topk(item_sets: DataFrame, k: int = 10) -> DataFrame:
     """Per customer, up to ``k`` other customers by Jaccard of their item sets.
 
     Pairs come from a self join on the item, so only customers sharing an item are ever
-    compared; a popular item's partition is split by adaptive execution.
+    compared; each unordered pair is produced once, and a popular item's partition is
+    split by adaptive execution.
     """
     owned = _customer_items(item_sets)
     sizes = owned.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_k"))
     a = owned.select(F.col("customer_id"), "item")
     b = owned.select(F.col("customer_id").alias("other_customer_id"), "item")
-    shared = (
+    # Each unordered pair is generated and counted once, then listed from both ends.
+    once = (
         a.join(b, "item")
-        .where(F.col("customer_id") != F.col("other_customer_id"))
+        .where(F.col("customer_id") < F.col("other_customer_id"))
         .groupBy("customer_id", "other_customer_id")
         .agg(F.count(F.lit(1)).alias("_shared"))
     )
+    shared = once.unionByName(
+        once.select(
+            F.col("other_customer_id").alias("customer_id"),
+            F.col("customer_id").alias("other_customer_id"),
+            "_shared",
+        )
+    )
     ka = sizes.select("customer_id", F.col("_k").alias("_ka"))
     kb = sizes.select(F.col("customer_id").alias("other_customer_id"), F.col("_k").alias("_kb"))
     scored = shared.join(ka, "customer_id").join(kb, "other_customer_id").select(
