@@ -41,14 +41,6 @@ _IN_DAY = {"moving_max", "days_since_previous", "days_until_next"}
 _PRICES = {"price_rank", "price_dense_rank"}
 
 
-def _same(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    cond = None
-    for c in cols:
-        eq = left[c].eqNullSafe(right[c])
-        cond = eq if cond is None else cond & eq
-    return cond
-
-
 def _daily(purchases: DataFrame) -> DataFrame:
     """Per buyer and day: running totals to date and the neighbouring days."""
     per_day = purchases.groupBy("name", "date").agg(

@@ -98,3 +98,15 @@ def test_item_edges_equal_brute_force(spark):
     for a, nbrs in sym.items():
         for b in nbrs:
             assert a in sym[b]
+
+
+def test_typed_pairs_match_strings(spark):
+    from interaction_prep.functions.pairs import array_pair_strings, array_pairs
+
+    df = _sets(spark, [("a", [4, 2, 9]), ("b", [1]), ("c", None)])
+    rows = df.select("customer_id", array_pairs("positives").alias("p"), array_pair_strings("positives").alias("s")).collect()
+    for r in rows:
+        if r.p is None:
+            assert r.s is None
+        else:
+            assert [f"{x.x}-{x.y}" for x in r.p] == r.s
