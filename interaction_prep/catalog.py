@@ -647,7 +647,7 @@ def _drain(spark: SparkSession, name: str, start) -> DataFrame:
 
 def stream_customer_stats(spark: SparkSession, data_dir: str, category: str = C) -> DataFrame:
     """Customer stats of one category maintained over a stream of review files."""
-    path = tables.table_path(data_dir, tables.REVIEWS_TABLE)
+    path = tables.table_path(data_dir, tables.REVIEWS_TABLE, spark)
     output = _drain(
         spark,
         "stream-customer-stats",
@@ -670,7 +670,7 @@ def _drained_table(spark: SparkSession, output: str, keys: list[str], empty: Dat
 
 def stream_review_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest state of every review from a stream of changes."""
-    path = tables.table_path(data_dir, tables.UPDATES_TABLE)
+    path = tables.table_path(data_dir, tables.UPDATES_TABLE, spark)
     output = _drain(
         spark, "stream-review-state", lambda out, ck: streams.review_state_stream(spark, path, out, ck)
     )
@@ -682,7 +682,7 @@ def stream_review_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases and spend per date from the purchase log read as a stream."""
-    path = tables.table_path(data_dir, tables.PURCHASES_TABLE)
+    path = tables.table_path(data_dir, tables.PURCHASES_TABLE, spark)
     output = _drain(
         spark, "stream-daily-spend", lambda out, ck: streams.daily_spend_stream(spark, path, out, ck)
     )
@@ -694,7 +694,7 @@ def stream_daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_category_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct reviews per category and year over a stream of review files."""
-    path = tables.table_path(data_dir, tables.REVIEWS_TABLE)
+    path = tables.table_path(data_dir, tables.REVIEWS_TABLE, spark)
     output = _drain(
         spark,
         "stream-category-year-counts",
@@ -720,7 +720,7 @@ def densify_category(
     from interaction_prep.plans.densify import densify_category as run
 
     root = output_root or scratch_folder(spark, "densify")
-    path = run(spark, tables.table_path(data_dir, tables.REVIEWS_TABLE), root, category, floor, ceiling)
+    path = run(spark, tables.table_path(data_dir, tables.REVIEWS_TABLE, spark), root, category, floor, ceiling)
     return spark.read.parquet(path)
 
 
@@ -739,7 +739,7 @@ def build_item_graphs(
     from interaction_prep.plans.layout import graph_path
 
     root = output_root or scratch_folder(spark, "graphs")
-    reviews_path = tables.table_path(data_dir, tables.REVIEWS_TABLE)
+    reviews_path = tables.table_path(data_dir, tables.REVIEWS_TABLE, spark)
     for category in (source, target):
         run_densify(spark, reviews_path, root, category)
     pair_root = run_align(spark, root, root, source, target)
@@ -758,8 +758,8 @@ def run_domain_pairs(
 
     return run(
         spark,
-        tables.table_path(data_dir, tables.REVIEWS_TABLE),
-        tables.table_path(data_dir, tables.DOMAIN_PAIRS_TABLE),
+        tables.table_path(data_dir, tables.REVIEWS_TABLE, spark),
+        tables.table_path(data_dir, tables.DOMAIN_PAIRS_TABLE, spark),
         output_root or scratch_folder(spark, "domain-pairs"),
         seed,
     )

@@ -9,7 +9,9 @@ prunes the folders that are not needed.
 from __future__ import annotations
 
 import os
+import posixpath
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,12 +23,23 @@ UPDATES_TABLE = "review_updates"
 DOMAIN_PAIRS_TABLE = "domain_pairs"
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Locate table ``name`` inside ``data_dir``; prefers ``<name>.parquet``."""
-    candidate = os.path.join(data_dir, f"{name}.parquet")
-    if "://" in data_dir or os.path.exists(candidate):
-        return candidate
-    return os.path.join(data_dir, name)
+def table_path(data_dir: str, name: str, spark: SparkSession | None = None) -> str:
+    """Locate table ``name`` inside ``data_dir``: ``<name>.parquet`` if present, else ``<name>``.
+
+    Local folders are checked directly; for other file systems (``s3a://``, ``hdfs://``)
+    the session is asked to open each candidate.
+    """
+    candidates = [posixpath.join(data_dir, f"{name}.parquet"), posixpath.join(data_dir, name)]
+    if "://" not in data_dir:
+        return next((c for c in candidates if os.path.exists(c)), candidates[0])
+    if spark is not None:
+        for candidate in candidates:
+            try:
+                spark.read.parquet(candidate)
+                return candidate
+            except AnalysisException:
+                continue
+    return candidates[0]
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
@@ -65,16 +78,16 @@ def scan_category(reviews: DataFrame, category: str) -> DataFrame:
 
 
 def reviews_in(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_reviews(spark, table_path(data_dir, REVIEWS_TABLE))
+    return read_reviews(spark, table_path(data_dir, REVIEWS_TABLE, spark))
 
 
 def purchases_in(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_purchases(spark, table_path(data_dir, PURCHASES_TABLE))
+    return read_purchases(spark, table_path(data_dir, PURCHASES_TABLE, spark))
 
 
 def review_updates_in(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_review_updates(spark, table_path(data_dir, UPDATES_TABLE))
+    return read_review_updates(spark, table_path(data_dir, UPDATES_TABLE, spark))
 
 
 def domain_pairs_in(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_domain_pairs(spark, table_path(data_dir, DOMAIN_PAIRS_TABLE))
+    return read_domain_pairs(spark, table_path(data_dir, DOMAIN_PAIRS_TABLE, spark))

@@ -114,3 +114,11 @@ def test_domain_pairs_rerun_replaces_outputs(spark, sf0001):
     second = sorted(map(tuple, run_domain_pairs(spark, *args, parallelism=3).collect()), key=str)
     assert first == second
     assert os.path.isdir(os.path.join(root, "pair=1"))
+
+
+def test_tables_found_through_a_uri_in_either_layout(spark, sf001, tmp_path):
+    folder = tmp_path / "tables"
+    tables.reviews_in(spark, sf001).write.parquet(str(folder / "product_reviews"))
+    want = _rows(catalog.customer_stats(spark, sf001))
+    assert _rows(catalog.customer_stats(spark, f"file://{folder}")) == want
+    assert _rows(catalog.customer_stats(spark, "file://" + os.path.abspath(sf001))) == want
