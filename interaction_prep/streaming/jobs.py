@@ -8,7 +8,6 @@ last committed batch: files are neither skipped nor counted twice.
 
 from __future__ import annotations
 
-import os
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,8 +28,11 @@ def file_stream(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if "://" not in path and os.path.isfile(path):
-        parent, name = os.path.split(path)
+    parent, name = posixpath.split(path.rstrip("/"))
+    if name and not any(ch in name for ch in "*?[{"):
+        # A one-character class turns the last segment into a pattern that matches itself;
+        # a file stream needs that when the table is a single file, and it also reads a
+        # folder of part files.
         return reader.option("basePath", parent).parquet(posixpath.join(parent, name[:-1] + f"[{name[-1]}]"))
     return reader.parquet(path)
 
