@@ -48,6 +48,23 @@ def scan_category(spark: SparkSession, data_dir: str, category: str = C) -> Data
     return _domain(spark, data_dir, category)
 
 
+def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole review table as stored, after the declared-schema check."""
+    return tables.reviews_in(spark, data_dir)
+
+
+def sink_parquet_overwrite(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Write the review table twice to the same folder and read it back: the second write
+    replaces the first, so the result holds each row once."""
+    from interaction_prep.sources.sinks import write_parquet
+
+    path = f"{output_root or scratch_folder(spark, 'sink')}/product_reviews"
+    reviews = tables.reviews_in(spark, data_dir)
+    write_parquet(reviews, path)
+    write_parquet(reviews, path)
+    return spark.read.parquet(path)
+
+
 def positive_reviews(spark: SparkSession, data_dir: str, category: str = C) -> DataFrame:
     """Reviews of one category rated four stars or more."""
     return activity.positive_reviews(_domain(spark, data_dir, category))
@@ -231,6 +248,12 @@ def item_pairs(
     return graph.item_pairs(customer_item_sets(spark, data_dir, source, target, "source"), backend)
 
 
+def item_pairs_vectorized(spark: SparkSession, data_dir: str, source: str = S, target: str = T) -> DataFrame:
+    """``item_pairs`` computed by the pandas UDF backend (Arrow batches) instead of the
+    native expression; same output, kept to compare costs."""
+    return item_pairs(spark, data_dir, source, target, backend="pandas")
+
+
 def item_graph(
     spark: SparkSession, data_dir: str, source: str = S, target: str = T, domain: str = "source"
 ) -> DataFrame:

@@ -112,6 +112,9 @@ FROM product_reviews
 WHERE product_category = 'Film_Discs' AND star_rating >= 4
 """
 
+# Reference SQL of the whole review table as stored.
+SCAN_PARQUET_SQL = "SELECT * FROM product_reviews"
+
 # Reference SQL of scan_category for Film_Discs.
 SCAN_CATEGORY_SQL = """
 SELECT review_id, marketplace, customer_id, product_id, product_parent, product_title,

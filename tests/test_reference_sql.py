@@ -11,6 +11,8 @@ from interaction_prep.streaming import jobs as streams
 from tests import oracle
 
 CASES = {
+    "scan_parquet": (catalog.scan_parquet, activity.SCAN_PARQUET_SQL),
+    "sink_parquet_overwrite": (catalog.sink_parquet_overwrite, activity.SCAN_PARQUET_SQL),
     "scan_category": (catalog.scan_category, activity.SCAN_CATEGORY_SQL),
     "positive_reviews": (catalog.positive_reviews, activity.POSITIVE_REVIEWS_SQL),
     "customer_stats": (catalog.customer_stats, activity.CUSTOMER_STATS_SQL),
@@ -39,6 +41,7 @@ CASES = {
     "overlap_summary": (catalog.overlap_summary, catalog_sql.OVERLAP_SUMMARY_SQL),
     "pairwise_category_overlap": (catalog.pairwise_category_overlap, overlap.PAIRWISE_CATEGORY_OVERLAP_SQL),
     "item_pairs": (catalog.item_pairs, catalog_sql.ITEM_PAIRS_SQL),
+    "item_pairs_vectorized": (catalog.item_pairs_vectorized, catalog_sql.ITEM_PAIRS_SQL),
     "item_graph": (catalog.item_graph, catalog_sql.ITEM_GRAPH_SQL),
     "item_graph_symmetric": (catalog.item_graph_symmetric, catalog_sql.ITEM_GRAPH_SYMMETRIC_SQL),
     "item_cooccurrence_counts": (catalog.item_cooccurrence_counts, catalog_sql.ITEM_COOCCURRENCE_COUNTS_SQL),
