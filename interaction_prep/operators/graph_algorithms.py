@@ -1,15 +1,15 @@
 """Iterative graph algorithms over edge tables: connected components, PageRank, label
 propagation, random walks, and the k-core of a bipartite interaction graph.
 
-Each iteration is one or two joins and an aggregate over edge and node tables; only one
-small summary row per iteration (a change count or a residual) reaches the driver. State
-is checkpointed every few iterations, so lineage stays short and a lost executor costs at
-most those iterations.
+A step is a join of edge rows with the current node state and an aggregate per node.
+Where a step reads the previous state only once, several steps chain into one job;
+between jobs the state is checkpointed, so lineage stays short and a lost executor costs
+at most those steps. Only one small summary per check (a change count, a residual or a
+size) reaches the driver, and no node's neighbour list is ever held in one value.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,33 +20,6 @@ from interaction_prep.session import materialize
 CHECKPOINT_EVERY = 5
 
 
-class _Iteration:
-    """Holds the current state of an iterative algorithm.
-
-    Each new state is cached and filled before the previous one is released, and every
-    ``CHECKPOINT_EVERY`` steps it is checkpointed instead, which cuts the lineage.
-    """
-
-    def __init__(self, df: DataFrame):
-        self.df = materialize(df)
-        self.step = 0
-
-    def advance(self, df: DataFrame) -> DataFrame:
-        """Make ``df`` the current state, filled; returns the previous state."""
-        self.step += 1
-        old = self.df
-        if self.step % CHECKPOINT_EVERY == 0:
-            self.df = materialize(df)
-        else:
-            self.df = df.persist(StorageLevel.MEMORY_AND_DISK)
-            self.df.count()
-        return old
-
-    def release(self, old: DataFrame) -> None:
-        if old.is_cached:
-            old.unpersist()
-
-
 def both_directions(edges: DataFrame, a: str = "item_a", b: str = "item_b") -> DataFrame:
     """Undirected edges as ``(src, dst)`` rows listed from both ends."""
     e = edges.select(F.col(a).alias("src"), F.col(b).alias("dst"))
@@ -295,24 +268,23 @@ def k_core(pairs: DataFrame, k_left: int, k_right: int, left: str, right: str) -
     """The largest subset of distinct ``(left, right)`` pairs in which every left key has
     at least ``k_left`` partners and every right key at least ``k_right``.
 
-    Repeatedly removes pairs whose keys fall short, until nothing changes; the result is
-    unique because pruning only ever removes pairs that no valid subset can keep.
+    Each round removes the pairs whose keys fall short and is checkpointed; rounds stop
+    when one removes nothing. The result is unique because pruning only ever removes
+    pairs that no valid subset can keep.
     """
-    state = _Iteration(pairs.select(left, right).distinct())
-    size = state.df.count()
+    current = materialize(pairs.select(left, right).distinct())
+    size = current.count()
     while size > 0:
-        current = state.df
         ok_left = current.groupBy(left).agg(F.count(F.lit(1)).alias("_n")).where(
             F.col("_n") >= k_left
         ).select(left)
         ok_right = current.groupBy(right).agg(F.count(F.lit(1)).alias("_n")).where(
             F.col("_n") >= k_right
         ).select(right)
-        kept = current.join(ok_left, left, "left_semi").join(ok_right, right, "left_semi")
-        old = state.advance(kept)
-        new_size = state.df.count()
-        state.release(old)
+        kept = materialize(current.join(ok_left, left, "left_semi").join(ok_right, right, "left_semi"))
+        new_size = kept.count()
+        current = kept
         if new_size == size:
             break
         size = new_size
-    return state.df.select(left, right)
+    return current.select(left, right)
