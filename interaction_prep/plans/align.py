@@ -78,12 +78,17 @@ def align(source_dense: DataFrame, target_dense: DataFrame) -> Alignment:
 def align_trusted(source_trusted: DataFrame, target_trusted: DataFrame) -> Alignment:
     """Align two domains from their trusted ``(customer_id, product_id)`` rows.
 
-    Both are materialised as narrow two-column tables, so the shared customers, the
-    interactions and the product indexes all read them without recomputing the density
+    Both are materialised together as one narrow tagged table, so the shared customers,
+    the interactions and the product indexes all read it without recomputing the density
     steps.
     """
-    s = materialize(source_trusted.select("customer_id", "product_id"))
-    t = materialize(target_trusted.select("customer_id", "product_id"))
+    both = materialize(
+        source_trusted.select(F.lit(True).alias("_source"), "customer_id", "product_id").unionByName(
+            target_trusted.select(F.lit(False).alias("_source"), "customer_id", "product_id")
+        )
+    )
+    s = both.where(F.col("_source")).select("customer_id", "product_id")
+    t = both.where(~F.col("_source")).select("customer_id", "product_id")
     shared = shared_customers(s, t)
     return Alignment(
         shared=shared,
