@@ -26,43 +26,46 @@ def both_directions(edges: DataFrame, a: str = "item_a", b: str = "item_b") -> D
     return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def connected_components(
-    nodes: DataFrame, edges: DataFrame, max_iterations: int = 200, steps_per_check: int = 4
-) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, component)`` with the smallest node of each component as its label.
 
-    Minimum-label propagation: every node takes the smallest label among itself and its
-    neighbours. The edge table gets a self loop per node, so one join of the links with
-    the current labels and one aggregate make a step; the labels are read once per step
-    and ``steps_per_check`` steps chain into one job. Steps stop when a check finds no
-    label changed. ``nodes`` has a ``node`` column; ``edges`` has ``src`` and ``dst``
-    listed from both ends.
+    Large-star and small-star steps in turn: each links every node to the smallest node it can
+    see, first among its larger neighbours, then among its smaller ones. Long paths fold up in a
+    few steps, and the loop ends when a step changes no link, so every component is complete.
+    ``nodes`` has a ``node`` column; ``edges`` has ``src`` and ``dst``, listed from one or both
+    ends. A node without edges is its own component.
     """
     links = materialize(
-        edges.select("src", "dst")
-        .unionByName(nodes.select(F.col("node").alias("src"), F.col("node").alias("dst")))
+        edges.where("src <> dst")
+        .select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low"))
         .distinct()
     )
-    labels = materialize(nodes.select("node", F.col("node").alias("label")))
-    for _ in range(0, max_iterations, steps_per_check):
-        current = labels
-        for _ in range(steps_per_check):
-            current = (
-                links.join(current.withColumnRenamed("node", "src"), "src")
-                .groupBy(F.col("dst").alias("node"))
-                .agg(F.min("label").alias("label"))
-            )
-        current = materialize(current)
-        changed = (
-            current.join(labels.withColumnRenamed("label", "_old"), "node")
-            .where(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
+    state = None
+    while (new := _link_state(links)) != state:
+        state = new
+        ends = links.unionByName(links.select(F.col("low").alias("high"), F.col("high").alias("low")))
+        seen = ends.groupBy("high").agg(F.least(F.min("low"), F.col("high")).alias("root"))
+        large = (
+            ends.where("low > high")
+            .join(seen, "high")
+            .select(F.col("low").alias("high"), F.col("root").alias("low"))
+            .distinct()
         )
-        labels = current
-        if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+        roots = large.groupBy("high").agg(F.min("low").alias("root"))
+        small = large.join(roots, "high")
+        links = materialize(
+            small.select("high", F.col("root").alias("low"))
+            .unionByName(small.where("low <> root").select(F.col("low").alias("high"), F.col("root").alias("low")))
+            .distinct()
+        )
+    return nodes.join(links, nodes["node"] == links["high"], "left").select(
+        "node", F.coalesce("low", "node").alias("component")
+    )
+
+
+def _link_state(links: DataFrame):
+    """A count and checksum that change whenever the set of links does."""
+    return links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
 
 
 def pagerank(
