@@ -11,34 +11,44 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from interaction_prep.llm import repeated_text, simhash
+from interaction_prep.llm import mixing, packing, repeated_text, simhash, toxicity
+from interaction_prep.llm.queries import labelled_domains
 from interaction_prep.session import scratch_folder
 from interaction_prep.sources.tables import table_path
 
 
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that the toxicity classifier rejects."""
+    return toxicity.without_toxic(docs, spark.read.parquet(table_path(sf_dir, "labels", spark)))
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=2)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.dropDuplicates(["doc_id"]).join(kept, "doc_id", "left_semi").select(docs.columns)
+    return simhash.one_of_each(docs, shingle_words=3, max_bits=2)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that already stand earlier; a document stays even if little is left."""
-    cut = repeated_text.remove_repeated_text(docs, length=100).select(
-        "doc_id", F.decode("kept", "UTF-8").alias("_kept")
-    )
-    text = F.when(F.col("text").isNotNull(), F.col("_kept"))
-    return (
-        docs.join(cut, "doc_id")
-        .withColumns({"text": text, "n_chars": F.length(text).cast("long")})
-        .select(docs.columns)
-    )
+    cut = repeated_text.remove_repeats(docs, length=100)
+    return cut.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Repeat documents of small domains; every document stays at least once."""
+    return mixing.mixed_corpus(docs, labelled_domains(spark, sf_dir), evenness=0.1)
+
+
+def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Training sequences of 2,048 words."""
+    return packing.pack_sequences(docs, capacity=2048)
 
 
 STAGES = [
+    ("drop toxic documents", drop_toxic),
     ("drop near copies", drop_near_copies),
     ("cut repeated passages", cut_repeated_passages),
+    ("mix domains", mix_domains),
+    ("pack sequences", pack),
 ]
 
 

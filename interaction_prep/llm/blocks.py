@@ -24,12 +24,12 @@ from pyspark.sql import functions as F
 from interaction_prep.llm.text import SLICE_BYTES, joined, pack, slices, unpack
 from interaction_prep.session import ensure_checkpoint_dir
 
-BLOCK_SCHEMA = "block long, n_bytes long, doc_ids binary, nulls binary, starts binary, texts binary"
+BLOCK_SCHEMA = "block long, n_bytes long, doc_ids binary, nulls binary, starts binary, texts binary, others binary"
 ASK_SCHEMA = "bucket int, block long, keys binary, notes binary"
 
 
-def text_blocks(docs: DataFrame, block_bytes: int = SLICE_BYTES) -> DataFrame:
-    """Documents ``(doc_id, text)`` as checkpointed blocks of about ``block_bytes`` bytes.
+def text_blocks(docs: DataFrame, block_bytes: int = SLICE_BYTES, others: bool = False) -> DataFrame:
+    """Documents ``(doc_id, text)``, with ``others`` also all other columns, as checkpointed blocks of about ``block_bytes`` bytes.
 
     A longer document makes a block of its own. Null texts are kept as empty ones; null ids
     are remembered.
@@ -48,18 +48,31 @@ def text_blocks(docs: DataFrame, block_bytes: int = SLICE_BYTES) -> DataFrame:
                     "nulls": pack(np.asarray(ids.is_null(), dtype=np.uint8)),
                     "starts": pack(starts),
                     "texts": pack(data),
+                    "others": as_bytes(part.drop_columns(["text"])) if others else None,
                 }
                 number += 1
                 yield pa.RecordBatch.from_pylist([row], schema=schema)
 
     schema = pa.schema(
         [("block", pa.int64()), ("n_bytes", pa.int64())]
-        + [(name, pa.binary()) for name in ("doc_ids", "nulls", "starts", "texts")]
+        + [(name, pa.binary()) for name in ("doc_ids", "nulls", "starts", "texts", "others")]
     )
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
+    rows = docs.select(*(docs.columns if others else ["doc_id", "text"]))
+    rows = rows.withColumns({"doc_id": F.col("doc_id").cast("long"), "text": F.col("text").cast("binary")})
     return keep_partitioned(rows.mapInArrow(gather, BLOCK_SCHEMA), "block")
 
 
+def as_bytes(batch: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def from_bytes(data: bytes) -> pa.Table:
+    return pa.ipc.open_stream(data).read_all()
+
+
 def keep_partitioned(df: DataFrame, key: str) -> DataFrame:
     """Checkpoint ``df`` partitioned by ``key``, so later joins on it do not move it again.
 

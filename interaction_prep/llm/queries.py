@@ -7,8 +7,20 @@ table of that folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from interaction_prep.llm import language_model, repeated_text, simhash
+from interaction_prep.llm import (
+    language_id,
+    language_model,
+    mixing,
+    packing,
+    quality,
+    repeated_text,
+    simhash,
+    spot_signatures,
+    toxicity,
+    vectors,
+)
 from interaction_prep.sources.tables import table_path
 
 
@@ -28,5 +40,51 @@ def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document already stands earlier, and a digest of what is left."""
-    found = repeated_text.remove_repeated_text(_table(spark, data_dir, "documents"), length=100)
-    return found.drop("kept")
+    return repeated_text.measure_repeats(_table(spark, data_dir, "documents"), length=100)
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into training sequences of 2,048 words."""
+    return packing.pack_sequences(_table(spark, data_dir, "documents"), capacity=2048)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality by its nearest labelled neighbours."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    return quality.score_quality(docs, labels, folds=5, held_fold=0, threshold=0.3)
+
+
+def labelled_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(doc_id, domain)``: the language community of the documents in the ``labels`` table."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    return docs.join(labels.select("doc_id"), "doc_id", "left_semi").select(
+        "doc_id", F.col("lang").alias("domain")
+    )
+
+
+def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often to repeat every document so that small domains gain weight."""
+    docs = _table(spark, data_dir, "documents")
+    return mixing.mix_to_targets(docs, labelled_domains(spark, data_dir))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity by a classifier trained on weak labels."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    return toxicity.score_toxicity(docs, labels, folds=5, held_fold=0, threshold=0.5)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main language of every document."""
+    found = language_id.identify_languages(_table(spark, data_dir, "documents"), folds=3, held_fold=1)
+    return found.drop("spans")
+
+
+def spot_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint, and how much of it an edit of half the text leaves."""
+    return spot_signatures.compare_with_edited(_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's group of near copies, and the one to keep."""
+    return vectors.near_duplicate_vectors(_table(spark, data_dir, "embeddings"), threshold=0.9)

@@ -21,15 +21,19 @@ by rank. Ranks are 64-bit hashes.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from interaction_prep.llm.blocks import (
     ask,
     bucket_count,
     for_blocks,
+    from_bytes,
     in_order,
     questions,
     text_blocks,
@@ -38,11 +42,12 @@ from interaction_prep.llm.text import RollingHash, mix, pack, unpack
 from interaction_prep.session import materialize
 
 REPORT_SCHEMA = (
-    "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
+    "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 )
 ANSWER_SCHEMA = "bucket int, block long, verdicts binary"
 POSITION_BITS = np.uint64(30)
 FIRST, EDGE, REPEAT = 0, 1, 2
+MISSING = "_text_is_missing"
 
 
 class _Anchors:
@@ -100,14 +105,57 @@ def _first_of_each(ids: np.ndarray, positions: np.ndarray, *keys: np.ndarray):
     return order, opens
 
 
-def remove_repeated_text(docs: DataFrame, length: int = 100) -> DataFrame:
-    """Each document's bytes without passages of ``length`` or more that stand earlier.
+def measure_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
+    """How many bytes and spans of each document go, and the SHA-256 digest of what is left.
 
-    Strings are compared on the input, so two overlapping repeats both go. Matches never cross
+    See ``remove_repeats``.
+    """
+
+    def report(row: pd.Series, a: _Anchors, gone: np.ndarray) -> pd.DataFrame:
+        opens = np.diff(gone.astype(np.int8), prepend=0) == 1
+        rows = []
+        for lo, hi in zip(a.doc_starts, a.doc_starts[1:] - 1):
+            kept = a.data[lo:hi][~gone[lo:hi]].tobytes()
+            digest = hashlib.sha256(kept).hexdigest()
+            rows.append((hi - lo, hi - lo - len(kept), int(opens[lo:hi].sum()), digest))
+        out = pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256"])
+        ids = pd.Series(a.ids, dtype="Int64")
+        ids[unpack(row.nulls, np.uint8).astype(bool)] = pd.NA
+        out.insert(0, "doc_id", ids)
+        return out
+
+    return _cut(docs, length, report, REPORT_SCHEMA, others=False)
+
+
+def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
+    """``docs`` with all columns; ``text`` lacks passages of ``length`` bytes or more that stand earlier.
+
+    A character that a cut splits goes as well. A null text stays null. Strings are compared on the input, so two overlapping repeats both go. Matches never cross
     documents. A null text counts as empty; a null id sorts before all others. Rows that share
     an id are taken in an arbitrary order. An empty table gives an empty result.
     """
-    blocks = text_blocks(docs)
+
+    def rewrite(row: pd.Series, a: _Anchors, gone: np.ndarray) -> pd.DataFrame:
+        out = from_bytes(row.others).to_pandas(types_mapper=_nullable)
+        missing = out.pop(MISSING)
+        spans = zip(a.doc_starts, a.doc_starts[1:] - 1)
+        texts = [a.data[lo:hi][~gone[lo:hi]].tobytes().decode("utf-8", "ignore") for lo, hi in spans]
+        out["text"] = pd.Series(texts, dtype=object).where(~missing.astype(bool), None)
+        return out[columns]
+
+    columns = docs.columns
+    marked = docs.withColumn(MISSING, F.col("text").isNull())
+    return _cut(marked, length, rewrite, docs.schema, others=True)
+
+
+def _nullable(kind: pa.DataType):
+    """Pandas types that keep whole numbers with nulls exact."""
+    return {pa.int64(): pd.Int64Dtype(), pa.int32(): pd.Int32Dtype(), pa.bool_(): pd.BooleanDtype()}.get(kind)
+
+
+def _cut(docs: DataFrame, length: int, finish: Callable, schema, others: bool) -> DataFrame:
+    """Find the repeated bytes and let ``finish(row, anchors, gone)`` make each block's result."""
+    blocks = text_blocks(docs, others=others)
     buckets = bucket_count(blocks)
 
     def ids_of(row: pd.Series) -> np.ndarray:
@@ -198,28 +246,12 @@ def remove_repeated_text(docs: DataFrame, length: int = 100) -> DataFrame:
         np.add.at(change, repeats, 1)
         np.add.at(change, repeats + length, -1)
         gone = np.cumsum(change[:-1]) > 0
-        edges = np.diff(gone.astype(np.int8), prepend=0) == 1
-        null = unpack(row.nulls, np.uint8)
-        rows = []
-        for i, (lo, hi) in enumerate(zip(a.doc_starts, a.doc_starts[1:] - 1)):
-            kept = a.data[lo:hi][~gone[lo:hi]].tobytes()
-            rows.append(
-                (
-                    None if null[i] else int(a.ids[i]),
-                    hi - lo,
-                    hi - lo - len(kept),
-                    int(edges[lo:hi].sum()),
-                    hashlib.sha256(kept).hexdigest(),
-                    kept,
-                )
-            )
-        out = pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
-        return out.astype({"doc_id": "Int64"})
+        return finish(row, a, gone)
 
     both = first_round.unionByName(
         second_round.selectExpr("-1 - bucket AS bucket", "block", "verdicts")
     )
-    return for_blocks(blocks, both, cut, REPORT_SCHEMA)
+    return for_blocks(blocks, both, cut, schema)
 
 
 def _answer(asked: pd.DataFrame, verdict: np.ndarray, keys: list[np.ndarray]) -> pd.DataFrame:

@@ -34,7 +34,7 @@ BITS = 64
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``(doc_id, fingerprint)`` with the 64-bit SimHash as a signed long.
+    """``(doc_id, fingerprint, text_hash)`` with the 64-bit SimHash as a signed long.
 
     Shingles are runs of ``shingle_words`` lower-cased words, repeats included, hashed with
     XXH64 (seed 42). A text with fewer words is one shingle; one without words gives zero.
@@ -61,11 +61,14 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     def run(batch: pa.RecordBatch, _data: np.ndarray, _starts: np.ndarray) -> pa.RecordBatch:
         found = [fingerprint(x) for x in batch["text"].to_pylist()]
         return pa.record_batch(
-            [batch["doc_id"], pa.array(found, pa.int64())], names=["doc_id", "fingerprint"]
+            [batch["doc_id"], pa.array(found, pa.int64()), batch["text_hash"]],
+            names=["doc_id", "fingerprint", "text_hash"],
         )
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    return map_texts(rows, run, "doc_id long, fingerprint long")
+    rows = docs.select(
+        F.col("doc_id").cast("long"), F.col("text").cast("binary"), F.xxhash64("text").alias("text_hash")
+    )
+    return map_texts(rows, run, "doc_id long, fingerprint long, text_hash long")
 
 
 def gray_rank(values: np.ndarray) -> np.ndarray:
@@ -169,22 +172,36 @@ def fingerprint_links(distinct: DataFrame, max_bits: int, chunk: int = 1 << 13)
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """``(doc_id, fingerprint, component_id)`` for every document.
+    """``(doc_id, fingerprint, component_id, text_hash, kept)`` for every document.
 
     Documents whose fingerprints differ in at most ``max_bits`` bits are linked;
     ``component_id`` is the smallest id reachable over links. Null and empty texts have
-    fingerprint zero and link like any other. A null id gets a row but never names a component
-    unless the component has no other id. An empty table gives an empty result.
+    fingerprint zero and link like any other. ``kept`` marks the document with the smallest id of
+    each component (null ids last, then by ``text_hash``); repeated rows are all marked. An empty
+    table gives an empty result.
     """
     prints = materialize(fingerprints(docs, shingle_words))
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    distinct = materialize(prints.groupBy("fingerprint").agg(F.min(row).alias("first")))
     nodes = distinct.select(F.col("fingerprint").alias("node"))
     found = connected_components(nodes, fingerprint_links(distinct, max_bits))
     named = distinct.join(found, F.col("fingerprint") == F.col("node"))
-    smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = materialize(named.join(smallest, "component").select("fingerprint", "component_id"))
+    smallest = named.groupBy("component").agg(F.min("first").alias("keeper"))
+    named = materialize(named.join(smallest, "component").select("fingerprint", "keeper"))
     return prints.join(named, "fingerprint").select(
         "doc_id",
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
-        "component_id",
+        F.col("keeper.doc_id").alias("component_id"),
+        "text_hash",
+        (F.col("doc_id").eqNullSafe(F.col("keeper.doc_id")) & (F.col("text_hash") == F.col("keeper.text_hash"))).alias("kept"),
     )
+
+
+def one_of_each(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
+    """The kept row of every group of near copies, with all its columns."""
+    groups = near_duplicates(docs, shingle_words, max_bits).where("kept")
+    chosen = groups.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
+    rows = docs.withColumn("_text_hash", F.xxhash64("text"))
+    same = F.col("_text_hash") == F.col("_hash")
+    rows = rows.join(chosen, same & F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+    return rows.dropDuplicates(["doc_id", "_text_hash"]).select(docs.columns)
