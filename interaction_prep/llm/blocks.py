@@ -47,7 +47,7 @@ def text_blocks(docs: DataFrame, block_bytes: int = SLICE_BYTES, others: bool =
                     "doc_ids": pack(np.asarray(ids.fill_null(0), dtype=np.int64)),
                     "nulls": pack(np.asarray(ids.is_null(), dtype=np.uint8)),
                     "starts": pack(starts),
-                    "texts": pack(data),
+                    "texts": pack(data, level=7),
                     "others": as_bytes(part.drop_columns(["text"])) if others else None,
                 }
                 number += 1
@@ -101,7 +101,7 @@ def questions(block: int, keys: np.ndarray, notes: np.ndarray, buckets: int) ->
     bounds = np.array([(i << 64) // buckets for i in range(1, buckets)], dtype=np.uint64)
     cuts = [0, *np.searchsorted(keys, bounds).tolist(), len(keys)]
     rows = [
-        (bucket, block, pack(keys[lo:hi]), pack(notes[lo:hi]))
+        (bucket, block, pack(np.diff(keys[lo:hi], prepend=np.uint64(0))), pack(notes[lo:hi]))
         for bucket, (lo, hi) in enumerate(zip(cuts, cuts[1:]))
         if hi > lo
     ]
@@ -119,6 +119,11 @@ def ask(blocks: DataFrame, make: Callable[[pd.Series], pd.DataFrame]) -> DataFra
     return blocks.mapInPandas(run, ASK_SCHEMA)
 
 
+def asked_keys(asked: pd.DataFrame) -> list[np.ndarray]:
+    """The keys of each question; they travel as steps from one key to the next."""
+    return [np.cumsum(unpack(x, np.uint64), dtype=np.uint64) for x in asked["keys"]]
+
+
 def in_order(answers: pd.DataFrame, column: str, dtype) -> np.ndarray:
     """The buckets' answers to one block, in the order of the keys it asked about."""
     blobs = answers.sort_values("bucket")[column]

@@ -17,14 +17,15 @@ from pyspark.sql import functions as F
 
 from interaction_prep.llm.blocks import (
     ask,
+    asked_keys,
     bucket_count,
     for_blocks,
     in_order,
+    keep_partitioned,
     questions,
     text_blocks,
 )
 from interaction_prep.llm.text import LOWER, RollingHash, mix, pack, unpack, word_spans
-from interaction_prep.session import materialize
 
 END = np.uint64(2)
 STEPS_PER_OCTAVE = 4
@@ -72,7 +73,7 @@ def score_documents(docs: DataFrame, folds: int = 5, held_fold: int = 1) -> Data
     from; a null id counts as a training document. A null or empty text is one end token. An
     empty table gives an empty result; repeated rows are scored one by one.
     """
-    blocks = text_blocks(docs)
+    blocks = text_blocks(docs, block_bytes=4 << 20)
     buckets = bucket_count(blocks)
 
     def count_keys(row: pd.Series) -> pd.DataFrame:
@@ -83,7 +84,7 @@ def score_documents(docs: DataFrame, folds: int = 5, held_fold: int = 1) -> Data
         return questions(row.block, keys, counts.astype(np.uint32), buckets)
 
     def add_up(asked: pd.DataFrame) -> pd.DataFrame:
-        keys = [unpack(x, np.uint64) for x in asked["keys"]]
+        keys = asked_keys(asked)
         counts = np.concatenate([unpack(x, np.uint32) for x in asked["notes"]])
         found, which = np.unique(np.concatenate(keys), return_inverse=True)
         totals = np.bincount(which, counts, len(found))
@@ -93,10 +94,11 @@ def score_documents(docs: DataFrame, folds: int = 5, held_fold: int = 1) -> Data
         out.iloc[0, 3:] = [int(single.sum()), int((single > 0).sum())]
         return out
 
-    answers = materialize(
+    answers = keep_partitioned(
         ask(blocks, count_keys)
         .groupBy("bucket")
-        .applyInPandas(add_up, "bucket int, block long, counts binary, tokens long, types long")
+        .applyInPandas(add_up, "bucket int, block long, counts binary, tokens long, types long"),
+        "block",
     )
     total = answers.agg(F.sum("tokens"), F.sum("types")).first()
     n_train, n_types = total[0] or 0, total[1] or 0

@@ -31,15 +31,16 @@ from pyspark.sql import functions as F
 
 from interaction_prep.llm.blocks import (
     ask,
+    asked_keys,
     bucket_count,
     for_blocks,
     from_bytes,
     in_order,
+    keep_partitioned,
     questions,
     text_blocks,
 )
 from interaction_prep.llm.text import RollingHash, mix, pack, unpack
-from interaction_prep.session import materialize
 
 REPORT_SCHEMA = (
     "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
@@ -181,7 +182,7 @@ def _cut(docs: DataFrame, length: int, finish: Callable, schema, others: bool) -
         return questions(row.block, a.rank[mine], notes.view([("a", "u8"), ("d", "u8")])[:, 0], buckets)
 
     def rank_pairs(asked: pd.DataFrame) -> pd.DataFrame:
-        keys = [unpack(x, np.uint64) for x in asked["keys"]]
+        keys = asked_keys(asked)
         notes = np.concatenate([unpack(x, [("a", "u8"), ("d", "u8")]) for x in asked["notes"]])
         block = np.repeat(asked["block"].to_numpy(), [len(k) for k in keys])
         rank, around = np.concatenate(keys), notes["a"]
@@ -193,8 +194,9 @@ def _cut(docs: DataFrame, length: int, finish: Callable, schema, others: bool) -
         verdict[order] = np.where(~opens, REPEAT, np.where(several[group], EDGE, FIRST))
         return _answer(asked, verdict, keys)
 
-    first_round = materialize(
-        ask(blocks, ask_anchors).groupBy("bucket").applyInPandas(rank_pairs, ANSWER_SCHEMA)
+    first_round = keep_partitioned(
+        ask(blocks, ask_anchors).groupBy("bucket").applyInPandas(rank_pairs, ANSWER_SCHEMA),
+        "block",
     )
 
     def settle(row: pd.Series, received: pd.DataFrame):
@@ -220,7 +222,7 @@ def _cut(docs: DataFrame, length: int, finish: Callable, schema, others: bool) -
         return questions(row.block, rank[mine], ids[mine], buckets)
 
     def rank_strings(asked: pd.DataFrame) -> pd.DataFrame:
-        keys = [unpack(x, np.uint64) for x in asked["keys"]]
+        keys = asked_keys(asked)
         ids = np.concatenate([unpack(x, np.int64) for x in asked["notes"]])
         block = np.repeat(asked["block"].to_numpy(), [len(k) for k in keys])
         order, opens = _first_of_each(ids, block, np.concatenate(keys))

@@ -24,7 +24,6 @@ LOWER[0x41:0x5B] += 0x20
 _BYTE_VALUES = np.random.default_rng(20240501).integers(1, 2**63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
-_powers: dict[int, np.ndarray] = {}
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -34,14 +33,10 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _power_table(base: int, n: int) -> np.ndarray:
-    table = _powers.get(base)
-    if table is None or len(table) < n:
-        table = np.full(n, base, dtype=np.uint64)
-        table[:1] = 1
-        table = np.multiply.accumulate(table)
-        _powers[base] = table
-    return table[:n]
+def _powers(base: int, n: int) -> np.ndarray:
+    table = np.full(n, base, dtype=np.uint64)
+    table[:1] = 1
+    return np.multiply.accumulate(table)
 
 
 class RollingHash:
@@ -49,8 +44,8 @@ class RollingHash:
 
     def __init__(self, data: np.ndarray):
         self.prefix = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_VALUES[data] * _power_table(_BASE, len(data)), out=self.prefix[1:])
-        self.shift = _power_table(_BASE_INVERSE, len(data) + 1)
+        np.cumsum(_BYTE_VALUES[data] * _powers(_BASE, len(data)), out=self.prefix[1:])
+        self.shift = _powers(_BASE_INVERSE, len(data) + 1)
 
     def ranges(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         raw = (self.prefix[ends] - self.prefix[starts]) * self.shift[starts]
@@ -113,12 +108,13 @@ def map_texts(
     return docs.mapInArrow(each, schema)
 
 
-def pack(values: np.ndarray) -> bytes:
+def pack(values: np.ndarray, level: int = 1) -> bytes:
     """Compressed bytes of an array. Bytes of equal weight lie together, so that the leading
     bytes of sorted keys and of small numbers take next to no room."""
     planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T
     raw = np.ascontiguousarray(planes).tobytes()
-    return len(raw).to_bytes(8, "little") + pa.compress(raw, codec="zstd", asbytes=True)
+    codec = pa.Codec("zstd", compression_level=level)
+    return len(raw).to_bytes(8, "little") + codec.compress(raw, asbytes=True)
 
 
 def unpack(blob: bytes, dtype) -> np.ndarray:
