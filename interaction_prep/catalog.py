@@ -26,7 +26,8 @@ from interaction_prep.operators import (
     sampling,
     sketches,
 )
-from interaction_prep.plans.align import Alignment, align_categories, alignment_rows
+from interaction_prep.plans import quality_jobs
+from interaction_prep.plans.align import Alignment, align_categories, alignment_rows, read_alignment
 from interaction_prep.plans.densify import densify
 from interaction_prep.session import scratch_folder
 from interaction_prep.sources import tables
@@ -157,9 +158,18 @@ def _pick(domain: str, source_value, target_value):
     return source_value if domain == "source" else target_value
 
 
-def align_domains(spark: SparkSession, data_dir: str, source: str = S, target: str = T) -> DataFrame:
-    """Interactions of customers trusted in both domains, with customer and product indexes."""
-    return alignment_rows(_alignment(spark, data_dir, source, target))
+def align_domains(
+    spark: SparkSession, data_dir: str, source: str = S, target: str = T, output_root: str | None = None
+) -> DataFrame:
+    """Run the densify and align jobs into ``output_root`` (a fresh folder by default) and read back the interactions of customers trusted in both domains, with customer and product indexes."""
+    from interaction_prep.plans.align import align_domains as run_align
+    from interaction_prep.plans.densify import densify_category as run_densify
+
+    root = output_root or scratch_folder(spark, "align")
+    reviews_path = tables.table_path(data_dir, tables.REVIEWS_TABLE, spark)
+    for category in (source, target):
+        run_densify(spark, reviews_path, root, category)
+    return alignment_rows(read_alignment(spark, run_align(spark, root, root, source, target)))
 
 
 def shared_customers(spark: SparkSession, data_dir: str, source: str = S, target: str = T) -> DataFrame:
@@ -242,16 +252,16 @@ def pairwise_category_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- graphs -------------------------------------------------------------------------
 
 def item_pairs(
-    spark: SparkSession, data_dir: str, source: str = S, target: str = T, backend: str = "native"
+    spark: SparkSession, data_dir: str, source: str = S, target: str = T, in_batches: bool = False
 ) -> DataFrame:
     """Every pair of each customer's item set as 'x-y' strings."""
-    return graph.item_pairs(customer_item_sets(spark, data_dir, source, target, "source"), backend)
+    return graph.item_pairs(customer_item_sets(spark, data_dir, source, target, "source"), in_batches)
 
 
 def item_pairs_vectorized(spark: SparkSession, data_dir: str, source: str = S, target: str = T) -> DataFrame:
-    """``item_pairs`` computed by the pandas UDF backend (Arrow batches) instead of the
+    """``item_pairs`` computed on Arrow batches instead of the
     native expression; same output, kept to compare costs."""
-    return item_pairs(spark, data_dir, source, target, backend="pandas")
+    return item_pairs(spark, data_dir, source, target, in_batches=True)
 
 
 def item_graph(
@@ -367,9 +377,13 @@ def top_reviewed_products(spark: SparkSession, data_dir: str, k: int = 10) -> Da
 
 # -- data quality -------------------------------------------------------------------
 
-def validate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each review row with the first validation rule it fails, NULL when valid."""
-    return quality.validate_reviews(tables.reviews_in(spark, data_dir))
+def validate_reviews(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Write valid and quarantined reviews to ``output_root`` and read back each review row with the first validation rule it fails, NULL when valid."""
+    root = output_root or scratch_folder(spark, "validate")
+    path = tables.table_path(data_dir, tables.REVIEWS_TABLE, spark)
+    valid, quarantined = quality_jobs.validate_reviews_job(spark, path, root)
+    passed = spark.read.parquet(valid).select("review_id", F.lit(None).cast("string").alias("reason"))
+    return passed.unionByName(spark.read.parquet(quarantined).select("review_id", "reason"))
 
 
 def dedupe_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -387,11 +401,12 @@ def repeat_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.repeat_reviews(tables.reviews_in(spark, data_dir))
 
 
-def apply_review_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deduplicated reviews with each review's latest change applied."""
-    return quality.apply_review_updates(
-        tables.reviews_in(spark, data_dir), tables.review_updates_in(spark, data_dir)
-    )
+def apply_review_updates(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Upsert the review changes into a table in ``output_root`` and read it back: deduplicated reviews with each review's latest change applied."""
+    root = output_root or scratch_folder(spark, "updates")
+    reviews_path = tables.table_path(data_dir, tables.REVIEWS_TABLE, spark)
+    updates_path = tables.table_path(data_dir, tables.UPDATES_TABLE, spark)
+    return spark.read.parquet(quality_jobs.apply_review_updates_job(spark, reviews_path, updates_path, root))
 
 
 # -- purchase history ---------------------------------------------------------------

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from interaction_prep.functions.pairs import PAIR_BACKENDS, array_pair_strings
+from interaction_prep.functions.pairs import array_pair_strings, array_pair_strings_in_batches
 
 
 def customer_item_sets(interactions: DataFrame, product_index: DataFrame) -> DataFrame:
@@ -24,13 +24,13 @@ def customer_item_sets(interactions: DataFrame, product_index: DataFrame) -> Dat
     )
 
 
-def item_pairs(item_sets: DataFrame, backend: str = "native") -> DataFrame:
-    """``(customer_id, pairs)`` with every ``"x-y"`` pair of positions i < j, in order.
+def item_pairs(item_sets: DataFrame, in_batches: bool = False) -> DataFrame:
+    """``(customer_id, pairs)``: every pair of a customer's products as ``"x-y"`` strings.
 
-    ``backend`` picks the native expression (default), a Python UDF or a pandas UDF; all
-    three give the same strings.
+    ``in_batches`` expands the sets on Arrow batches instead of in the JVM; the result is the same.
     """
-    return item_sets.select("customer_id", PAIR_BACKENDS[backend]("positives").alias("pairs"))
+    expand = array_pair_strings_in_batches if in_batches else array_pair_strings
+    return item_sets.select("customer_id", expand("positives").alias("pairs"))
 
 
 def item_edges(item_sets: DataFrame, set_col: str = "positives") -> DataFrame:

@@ -10,7 +10,7 @@ size) reaches the driver, and no node's neighbour list is ever held in one value
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from interaction_prep import settings
@@ -73,7 +73,6 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-6,
-    max_iterations: int = 300,
     steps_per_check: int = 10,
 ) -> DataFrame:
     """``(node, rank)``: PageRank over an undirected, unweighted graph.
@@ -115,7 +114,7 @@ def pagerank(
         )
 
     ranks = materialize(linked.select("node", F.lit(1.0 / n).alias("rank")))
-    for _ in range(0, max_iterations, steps_per_check):
+    while True:
         current = ranks
         for _ in range(steps_per_check - 1):
             current = step(current)
@@ -136,29 +135,39 @@ def pagerank(
     return ranks.select("node", (F.col("rank") / F.lit(total)).alias("rank"))
 
 
-def label_propagation(nodes: DataFrame, edges: DataFrame, iterations: int = 10) -> DataFrame:
-    """``(node, community)`` by synchronous label propagation.
+def label_propagation(nodes: DataFrame, edges: DataFrame, seed: int = settings.DEFAULT_SEED) -> DataFrame:
+    """``(node, community)`` by label propagation, run until no node wants another label.
 
-    Every node starts with its own label and repeatedly adopts the label most frequent
-    among its neighbours, ties broken by the smaller label. Isolated nodes keep their own.
-    Each step joins the edges with the current labels and counts votes per (node, label),
-    so the previous labels are read once and steps chain between checkpoints.
+    Every node starts with its own label and adopts the one most frequent among its neighbours; it
+    keeps its label when that is among the most frequent, else ties go to the smaller label. In
+    each round a seeded half of the nodes moves, so neighbours do not swap labels for ever.
+    Isolated nodes keep their own.
     """
-    pairs = materialize(edges.select("src", "dst").distinct())
+    pairs = materialize(edges.where("src <> dst").select("src", "dst").distinct())
     linked = pairs.select(F.col("src").alias("node")).distinct()
     isolated = nodes.select("node").join(linked, "node", "left_anti")
     labels = materialize(linked.select("node", F.col("node").alias("label")))
-    for step in range(1, iterations + 1):
+    turn, unsettled = 0, True
+    while unsettled:
         votes = (
             pairs.join(labels.withColumnRenamed("node", "src"), "src")
-            .groupBy(F.col("dst").alias("node"), "label")
+            .groupBy(F.col("dst").alias("node"), F.col("label").alias("_offer"))
             .agg(F.count(F.lit(1)).alias("_votes"))
         )
-        labels = votes.groupBy("node").agg(
-            F.max(F.struct("_votes", (-F.col("label")).alias("_neg"))).alias("_best")
-        ).select("node", (-F.col("_best._neg")).alias("label"))
-        if step % CHECKPOINT_EVERY == 0 or step == iterations:
-            labels = materialize(labels)
+        own = F.col("_offer") == F.col("label")
+        best = (
+            votes.join(labels, "node")
+            .groupBy("node", "label")
+            .agg(F.max(F.struct("_votes", own.alias("_own"), (-F.col("_offer")).alias("_neg"))).alias("_best"))
+        )
+        moves = F.pmod(F.xxhash64("node", F.lit(seed), F.lit(turn)), F.lit(2)) == 0
+        offer = -F.col("_best._neg")
+        state = materialize(
+            best.select("node", "label", offer.alias("_offer"), moves.alias("_moves"))
+        )
+        unsettled = not state.where("_offer <> label").isEmpty()
+        labels = state.select("node", F.expr("IF(_moves, _offer, label)").alias("label"))
+        turn += 1
     return labels.unionByName(isolated.select("node", F.col("node").alias("label"))).select(
         "node", F.col("label").alias("community")
     )
@@ -246,21 +255,29 @@ def bipartite_walks(
     node's degree, is never built. Paths hold the left nodes only.
     """
     e = edges.select(F.col(left).alias("_l"), F.col(right).alias("_r")).distinct()
-    to_right = materialize(e.groupBy(F.col("_l").alias("node")).agg(F.collect_list("_r").alias("neighbors")))
-    to_left = materialize(e.groupBy(F.col("_r").alias("node")).agg(F.collect_list("_l").alias("neighbors")))
-    deg_r, rows_r = _positioned(to_right)
-    deg_l, rows_l = _positioned(to_left)
-    walks = materialize(_walk_starts(to_right, walks_per_node))
-    for step in range(1, length):
-        via = _step(walks, deg_r, rows_r, seed, 2 * step).select(
-            "walk_id", "start_node", "path", F.col("_at").alias("_from"), F.col("_next").alias("_at")
+    # A left node picks among right neighbours that have someone else to go on to.
+    sizes = e.groupBy("_r").agg(F.count(F.lit(1)).alias("_size")).where("_size > 1")
+    shared = e.join(sizes, "_r")
+    out = Window.partitionBy("_l").orderBy("_r")
+    back = Window.partitionBy("_r").orderBy("_l")
+    hops = materialize(
+        shared.withColumns(
+            {"_out": F.row_number().over(out) - 1, "_place": F.row_number().over(back) - 1}
         )
-        back = _step(via.where(F.col("_at").isNotNull()), deg_l, rows_l, seed, 2 * step + 1)
-        walks = back.select(
-            "walk_id",
-            "start_node",
-            F.col("_next").alias("_at"),
-            F.concat("path", F.array("_next")).alias("path"),
+    )
+    degrees = materialize(hops.groupBy(F.col("_l").alias("_at")).agg(F.count(F.lit(1)).alias("_deg")))
+    leave = hops.select(F.col("_l").alias("_at"), F.col("_out").alias("_pos"), "_r", "_size", "_place")
+    enter = hops.select("_r", F.col("_place").alias("_to"), F.col("_l").alias("_next"))
+    walks = materialize(_walk_starts(e.select(F.col("_l").alias("node")).distinct(), walks_per_node))
+    for step in range(1, length):
+        chosen = uniform_below(seed, F.col("_deg"), F.col("walk_id"), F.lit(2 * step))
+        other = uniform_below(seed, F.col("_size") - 1, F.col("walk_id"), F.lit(2 * step + 1))
+        walks = _extend(
+            walks.join(degrees, "_at", "left")
+            .withColumn("_pos", chosen)
+            .join(leave, ["_at", "_pos"], "left")
+            .withColumn("_to", other + (other >= F.col("_place")).cast("int"))
+            .join(enter, ["_r", "_to"], "left")
         )
         if step % CHECKPOINT_EVERY == 0:
             walks = materialize(walks)

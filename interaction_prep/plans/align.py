@@ -89,7 +89,7 @@ def align_trusted(source_trusted: DataFrame, target_trusted: DataFrame) -> Align
     )
     s = both.where(F.col("_source")).select("customer_id", "product_id")
     t = both.where(~F.col("_source")).select("customer_id", "product_id")
-    shared = shared_customers(s, t)
+    shared = materialize(shared_customers(s, t))
     return Alignment(
         shared=shared,
         source_interactions=shared_interactions(s, shared),
@@ -106,7 +106,7 @@ def align_categories(reviews: DataFrame, source: str, target: str) -> Alignment:
         return both.where(F.col("product_category") == category).select("customer_id", "product_id")
 
     s, t = side(source), side(target)
-    shared = shared_customers(s, t)
+    shared = materialize(shared_customers(s, t))
     return Alignment(
         shared=shared,
         source_interactions=shared_interactions(s, shared),

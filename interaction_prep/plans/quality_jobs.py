@@ -8,12 +8,11 @@ import posixpath
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from pyspark.errors import AnalysisException
-
 from interaction_prep.operators.quality import apply_latest, dedupe_reviews, label_reviews, latest_updates
 from interaction_prep.session import materialize
 from interaction_prep.sources.sinks import write_parquet
 from interaction_prep.sources.tables import read_review_updates, read_reviews
+from interaction_prep.streaming.snapshots import SnapshotTable
 
 
 def validate_reviews_job(spark: SparkSession, reviews_path: str, output_root: str) -> tuple[str, str]:
@@ -36,19 +35,18 @@ def apply_review_updates_job(
 
     ``output_root/latest_updates`` keeps, per review, the latest change of every batch
     applied so far; a new batch is merged into it by the same maximum, so batches may
-    arrive in any order and a batch applied twice changes nothing. The review table
-    ``output_root/reviews`` is then rebuilt from the raw reviews at ``reviews_path`` and
-    those changes, which also restores a review whose removal a later change undid. The
-    merged changes are checkpointed before their folder is replaced.
+    arrive in any order and a batch applied twice changes nothing. Each merge is a new
+    version that counts only once it is committed, so a job stopped at any point loses no
+    earlier change. The review table ``output_root/reviews`` is then rebuilt from the raw
+    reviews at ``reviews_path`` and those changes, which also restores a review whose
+    removal a later change undid.
     """
-    latest_path = posixpath.join(output_root, "latest_updates")
-    batch = latest_updates(read_review_updates(spark, updates_path))
-    try:
-        previous = spark.read.parquet(latest_path).select(*batch.columns)
-        combined = latest_updates(previous.unionByName(batch))
-    except AnalysisException:
-        combined = batch
-    combined = materialize(combined)
-    write_parquet(combined, latest_path)
+    state = SnapshotTable(spark, posixpath.join(output_root, "latest_updates"), ["review_id"])
+    combined = latest_updates(read_review_updates(spark, updates_path))
+    previous = state.read()
+    if previous is not None:
+        combined = latest_updates(previous.select(*combined.columns).unionByName(combined))
+    state.replace(combined, max(state.versions(), default=-1) + 1)
+    combined = state.read()
     reviews = dedupe_reviews(read_reviews(spark, reviews_path))
     return write_parquet(apply_latest(reviews, combined), posixpath.join(output_root, "reviews"))

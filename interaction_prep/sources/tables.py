@@ -8,7 +8,6 @@ prunes the folders that are not needed.
 
 from __future__ import annotations
 
-import os
 import posixpath
 
 from pyspark.errors import AnalysisException
@@ -23,22 +22,18 @@ UPDATES_TABLE = "review_updates"
 DOMAIN_PAIRS_TABLE = "domain_pairs"
 
 
-def table_path(data_dir: str, name: str, spark: SparkSession | None = None) -> str:
+def table_path(data_dir: str, name: str, spark: SparkSession) -> str:
     """Locate table ``name`` inside ``data_dir``: ``<name>.parquet`` if present, else ``<name>``.
 
-    Local folders are checked directly; for other file systems (``s3a://``, ``hdfs://``)
-    the session is asked to open each candidate.
+    The session opens each candidate, so any file system it can read works, the default one too.
     """
     candidates = [posixpath.join(data_dir, f"{name}.parquet"), posixpath.join(data_dir, name)]
-    if "://" not in data_dir:
-        return next((c for c in candidates if os.path.exists(c)), candidates[0])
-    if spark is not None:
-        for candidate in candidates:
-            try:
-                spark.read.parquet(candidate)
-                return candidate
-            except AnalysisException:
-                continue
+    for candidate in candidates:
+        try:
+            spark.read.parquet(candidate)
+            return candidate
+        except AnalysisException:
+            continue
     return candidates[0]
 
 

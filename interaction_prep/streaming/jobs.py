@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import posixpath
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from interaction_prep import schemas, settings
 from interaction_prep.operators.activity import positive_reviews
+from interaction_prep.session import materialize
 from interaction_prep.sources.tables import category_is
 from interaction_prep.streaming.snapshots import SnapshotTable
 
@@ -24,8 +26,15 @@ from interaction_prep.streaming.snapshots import SnapshotTable
 def file_stream(
     spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """A stream of the Parquet files under ``path`` (a folder, a glob or a single file)."""
-    reader = spark.readStream.schema(schema)
+    """A stream of the Parquet files under ``path`` (a folder, a glob or a single file).
+
+    Columns have the types of the files already there, so a time stored without a zone stays as it is.
+    """
+    try:
+        found = {f.name: f for f in spark.read.parquet(path).schema}
+    except AnalysisException:  # no file has arrived yet
+        found = {}
+    reader = spark.readStream.schema(StructType([found.get(f.name, f) for f in schema]))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     parent, name = posixpath.split(path.rstrip("/"))
@@ -46,6 +55,7 @@ def _run(
     name: str | None = None,
 ) -> StreamingQuery:
     def upsert(batch: DataFrame, batch_id: int) -> None:
+        batch = materialize(batch)
         table.upsert(batch, batch_id)
         if after_upsert is not None:
             after_upsert(batch, batch_id)

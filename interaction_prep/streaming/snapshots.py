@@ -48,9 +48,13 @@ class SnapshotTable:
         if previous is None:
             merged = updates
         else:
-            merged = previous.join(updates.select(*self.keys), self.keys, "left_anti").unionByName(
-                updates.select(*previous.columns)
-            )
-        merged.write.mode("overwrite").parquet(self.version_path(version))
+            changed = updates.select(*(F.col(k).alias(f"_new_{k}") for k in self.keys)).distinct()
+            same_key = [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in self.keys]
+            merged = previous.join(changed, same_key, "left_anti").unionByName(updates.select(*previous.columns))
+        self.replace(merged, version)
+
+    def replace(self, rows: DataFrame, version: int) -> None:
+        """Write ``rows`` as ``version`` and commit it; until then readers see the version before."""
+        rows.write.mode("overwrite").parquet(self.version_path(version))
         record = self.spark.range(1).select(F.lit(version).cast("long").alias("version"))
         record.write.mode("append").parquet(self.log)

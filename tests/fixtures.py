@@ -52,16 +52,14 @@ SMALL_DOMAINS = {
     },
 }
 
-# Eight purchases of one buyer, with price ties and no date ties.
-ALEX_PURCHASES = [
-    ("2018-02-18", "Gloves", 5),
-    ("2018-03-03", "Brushes", 30),
-    ("2018-04-02", "Ladder", 20),
-    ("2018-06-22", "Stool", 20),
-    ("2018-07-12", "Bucket", 5),
-    ("2018-09-26", "Sandpaper", 10),
-    ("2018-10-10", "Paint", 80),
-    ("2018-12-09", "Vacuum", 40),
+# Made-up purchases of one buyer, with price ties and no date ties.
+BUYER_PURCHASES = [
+    ("2019-01-05", "Kettle", 12),
+    ("2019-01-20", "Lamp", 45),
+    ("2019-03-01", "Rug", 12),
+    ("2019-03-04", "Clock", 25),
+    ("2019-05-03", "Shelf", 60),
+    ("2019-05-10", "Mirror", 25),
 ]
 
 

@@ -112,3 +112,32 @@ def test_k_core_equals_brute_force(spark):
             break
         want = kept
     assert got == want
+
+
+def test_long_path_is_one_component(spark):
+    n = 1000
+    nodes = spark.range(n).toDF("node")
+    path = spark.range(n - 1).selectExpr("(id * 37) % 1000 AS src", "((id + 1) * 37) % 1000 AS dst")
+    got = ga.connected_components(nodes, path)
+    assert got.count() == n and [r.component for r in got.select("component").distinct().collect()] == [0]
+
+
+def test_linked_pair_shares_a_community(spark):
+    nodes, e = _graph(spark, 3, [(0, 1)])
+    got = {r.node: r.community for r in ga.label_propagation(nodes, e).collect()}
+    assert got[0] == got[1] and got[2] == 2
+
+
+def test_customer_walks_follow_shared_products(spark):
+    rng = random.Random(8)
+    pairs = {(f"c{rng.randint(0, 30)}", f"p{rng.randint(0, 15)}") for _ in range(90)}
+    df = spark.createDataFrame(sorted(pairs), "customer_id string, product_id string")
+    walk = lambda d: sorted(map(tuple, ga.bipartite_walks(d, "customer_id", "product_id", length=5).collect()))
+    got = walk(df)
+    bought = {}
+    for c, p in pairs:
+        bought.setdefault(c, set()).add(p)
+    for _, start, path in got:
+        assert path[0] == start
+        assert all(a != b and bought[a] & bought[b] for a, b in zip(path, path[1:]))
+    assert got == walk(df.repartition(7))

@@ -6,6 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from interaction_prep.plans import quality_jobs
 from interaction_prep import catalog, schemas
 from interaction_prep.plans import align as align_plan
 from interaction_prep.plans import densify as densify_plan
@@ -22,7 +23,7 @@ def _rows(df):
 
 
 def test_round_trip_twice_replaces_outputs(spark, sf001):
-    reviews_path = tables.table_path(sf001, "product_reviews")
+    reviews_path = tables.table_path(sf001, "product_reviews", spark)
     root = tempfile.mkdtemp(prefix="jobs-test-")
     results = []
     for _ in range(2):
@@ -55,8 +56,8 @@ def test_identical_domains_rejected(spark, sf001):
 def test_domain_pairs_outcomes(spark, sf001):
     out = {r.pair_id: r for r in run_domain_pairs(
         spark,
-        tables.table_path(sf001, "product_reviews"),
-        tables.table_path(sf001, "domain_pairs"),
+        tables.table_path(sf001, "product_reviews", spark),
+        tables.table_path(sf001, "domain_pairs", spark),
         tempfile.mkdtemp(prefix="pairs-test-"),
     ).collect()}
     assert out[7].status == "rejected" and out[7].shared_customers is None
@@ -78,7 +79,7 @@ def test_missing_column_or_wrong_type_fails(spark):
 
 def test_validate_job_writes_valid_and_quarantined(spark, sf001):
     root = tempfile.mkdtemp(prefix="validate-test-")
-    valid, quarantined = validate_reviews_job(spark, tables.table_path(sf001, "product_reviews"), root)
+    valid, quarantined = validate_reviews_job(spark, tables.table_path(sf001, "product_reviews", spark), root)
     raw = tables.reviews_in(spark, sf001)
     v, q = spark.read.parquet(valid), spark.read.parquet(quarantined)
     assert v.count() + q.count() == raw.count()
@@ -90,7 +91,7 @@ def test_validate_job_writes_valid_and_quarantined(spark, sf001):
 
 
 def test_update_job_batches_in_any_order(spark, sf001):
-    raw = tables.table_path(sf001, "product_reviews")
+    raw = tables.table_path(sf001, "product_reviews", spark)
     updates = tables.review_updates_in(spark, sf001)
     root = tempfile.mkdtemp(prefix="updates-test-")
     # The changes split into two batches by update time, so each batch holds changes that
@@ -109,7 +110,7 @@ def test_update_job_batches_in_any_order(spark, sf001):
 
 def test_domain_pairs_rerun_replaces_outputs(spark, sf0001):
     root = tempfile.mkdtemp(prefix="pairs-rerun-")
-    args = (tables.table_path(sf0001, "product_reviews"), tables.table_path(sf0001, "domain_pairs"), root)
+    args = (tables.table_path(sf0001, "product_reviews", spark), tables.table_path(sf0001, "domain_pairs", spark), root)
     first = sorted(map(tuple, run_domain_pairs(spark, *args, parallelism=2).collect()), key=str)
     second = sorted(map(tuple, run_domain_pairs(spark, *args, parallelism=3).collect()), key=str)
     assert first == second
@@ -122,3 +123,17 @@ def test_tables_found_through_a_uri_in_either_layout(spark, sf001, tmp_path):
     want = _rows(catalog.customer_stats(spark, sf001))
     assert _rows(catalog.customer_stats(spark, f"file://{folder}")) == want
     assert _rows(catalog.customer_stats(spark, "file://" + os.path.abspath(sf001))) == want
+
+
+def test_stopped_update_job_keeps_earlier_changes(spark, sf0001):
+    """A stop while the next version is written leaves files that were never committed."""
+    work = tempfile.mkdtemp(prefix="updates-test-")
+    reviews = tables.table_path(sf0001, "product_reviews", spark)
+    changes = tables.table_path(sf0001, "review_updates", spark)
+    first = quality_jobs.apply_review_updates_job(spark, reviews, changes, work)
+    want = sorted(map(str, spark.read.parquet(first).collect()))
+    os.makedirs(f"{work}/latest_updates/version=000000000001")
+    none = f"{work}/no_changes"
+    spark.read.parquet(changes).limit(0).write.parquet(none)
+    again = quality_jobs.apply_review_updates_job(spark, reviews, none, work)
+    assert sorted(map(str, spark.read.parquet(again).collect())) == want

@@ -1,4 +1,4 @@
-"""Laws that hold for any input: index bijections, sampling invariants, pair backends."""
+"""Laws that hold for any input: index bijections, sampling invariants, item pairs."""
 
 import itertools
 import random
@@ -79,13 +79,11 @@ def test_holdout_split_partitions_input(spark):
     assert again == sorted(tuple(r) for r in labelled)
 
 
-def test_pair_backends_agree(spark):
+def test_pairs_of_each_item_set(spark):
     rows = [("a", [3, 1, 2, 7]), ("b", [5]), ("c", []), ("d", None)]
-    sets = _sets(spark, rows)
-    results = {b: {r.customer_id: r.pairs for r in graph.item_pairs(sets, b).collect()} for b in ("native", "python", "pandas")}
-    assert results["native"] == results["python"] == results["pandas"]
-    assert results["native"]["a"] == ["3-1", "3-2", "3-7", "1-2", "1-7", "2-7"]
-    assert results["native"]["b"] == [] and results["native"]["d"] is None
+    for in_batches in (False, True):
+        got = {r.customer_id: r.pairs for r in graph.item_pairs(_sets(spark, rows), in_batches).collect()}
+        assert got == {"a": ["3-1", "3-2", "3-7", "1-2", "1-7", "2-7"], "b": [], "c": [], "d": None}
 
 
 def test_item_edges_equal_brute_force(spark):

@@ -1,23 +1,21 @@
-"""Window annotations of one buyer's eight purchases, computed by hand."""
+"""Window annotations of one buyer's purchases, computed by hand."""
 
 from interaction_prep.operators.history import purchase_history_windows
-from tests.fixtures import ALEX_PURCHASES, purchases_df
+from tests.fixtures import BUYER_PURCHASES, purchases_df
 
 EXPECTED = {
     # product: price_rank, price_dense_rank, avg, sum, max, max_of_last2, count, since, until
-    "Gloves": (1, 6, 5.0, 5, 5, 5, 1, None, 13),
-    "Brushes": (6, 3, 17.5, 35, 30, 30, 2, 13, 30),
-    "Ladder": (4, 4, 18.33, 55, 30, 30, 3, 30, 81),
-    "Stool": (4, 4, 18.75, 75, 30, 20, 4, 81, 20),
-    "Bucket": (1, 6, 16.0, 80, 30, 20, 5, 20, 76),
-    "Sandpaper": (3, 5, 15.0, 90, 30, 10, 6, 76, 14),
-    "Paint": (8, 1, 24.29, 170, 80, 80, 7, 14, 60),
-    "Vacuum": (7, 2, 26.25, 210, 80, 80, 8, 60, None),
+    "Kettle": (1, 4, 12.0, 12, 12, 12, 1, None, 15),
+    "Lamp": (5, 2, 28.5, 57, 45, 45, 2, 15, 40),
+    "Rug": (1, 4, 23.0, 69, 45, 45, 3, 40, 3),
+    "Clock": (3, 3, 23.5, 94, 45, 25, 4, 3, 60),
+    "Shelf": (6, 1, 30.8, 154, 60, 60, 5, 60, 7),
+    "Mirror": (3, 3, 29.83, 179, 60, 60, 6, 7, None),
 }
 
 
-def test_alex(spark):
-    rows = [(i, "Alex", d, p, price) for i, (d, p, price) in enumerate(ALEX_PURCHASES)]
+def test_one_buyer(spark):
+    rows = [(i, "Robin", d, p, price) for i, (d, p, price) in enumerate(BUYER_PURCHASES)]
     out = purchase_history_windows(purchases_df(spark, rows)).collect()
     got = {
         r["product"]: (
@@ -52,8 +50,8 @@ def test_same_day_ties_and_null_names(spark):
 def test_inline_table_with_iso_dates(spark):
     from interaction_prep.sources.inline import inline_table
 
-    rows = [("Alex", d, p, price) for d, p, price in ALEX_PURCHASES] + [("Alex", "2018-13-40", "Bad", 1)]
+    rows = [("Robin", d, p, price) for d, p, price in BUYER_PURCHASES] + [("Robin", "2018-13-40", "Bad", 1)]
     df = inline_table(spark, rows, ["name", "date", "product", "price"], ("date",))
     assert dict(df.dtypes)["date"] == "date"
     dates = {r["product"]: r["date"] for r in df.collect()}
-    assert str(dates["Gloves"]) == "2018-02-18" and dates["Bad"] is None
+    assert str(dates["Kettle"]) == "2019-01-05" and dates["Bad"] is None

@@ -2,6 +2,7 @@
 
 import tempfile
 
+from interaction_prep import schemas
 from interaction_prep.operators.activity import customer_stats
 from interaction_prep.sources import tables
 from interaction_prep.streaming import jobs
@@ -82,3 +83,18 @@ def test_category_year_counts_count_redelivered_reviews_once(spark, sf001):
     got = SnapshotTable(spark, out, ["product_category", "review_year"]).read()
     oracle.assert_same(got.select("product_category", "review_year", "reviews"), oracle.duck(sf001),
                        jobs.STREAM_CATEGORY_YEAR_COUNTS_SQL)
+
+
+def test_null_keys_are_replaced_not_repeated(spark):
+    work = tempfile.mkdtemp(prefix="snapshot-test-")
+    table = SnapshotTable(spark, f"{work}/t", ["k"])
+    for version in range(3):
+        table.upsert(spark.createDataFrame([(None, version), ("a", version)], "k string, v int"), version)
+    assert {tuple(r) for r in table.read().collect()} == {(None, 2), ("a", 2)} and table.read().count() == 2
+
+
+def test_times_keep_their_stored_value_in_any_zone(spark, sf0001):
+    path = tables.table_path(sf0001, "review_updates", spark)
+    stored = dict(spark.read.parquet(path).dtypes)
+    streamed = dict(jobs.file_stream(spark, path, schemas.REVIEW_UPDATES).dtypes)
+    assert streamed == stored
