@@ -129,10 +129,11 @@ def smallest_linked(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         label = new
 
 
-def fingerprint_links(distinct: DataFrame, max_bits: int, chunk: int = 1 << 13) -> DataFrame:
+def fingerprint_links(distinct: DataFrame, max_bits: int, share_rows: int = 1 << 13, queries: int = 1 << 10) -> DataFrame:
     """Links ``(src, dst)`` that connect all distinct fingerprints within ``max_bits`` bits.
 
-    Of the links inside a share only a spanning set is returned.
+    Of the links inside a share only a spanning set is returned. Small shares are searched together,
+    ``share_rows`` or more at a time, by ``queries`` fingerprints at once.
     """
     cuts = np.linspace(0, BITS, max_bits + 3).astype(int)
     fields = [((1 << int(hi)) - (1 << int(lo))) for lo, hi in zip(cuts, cuts[1:])]
@@ -146,8 +147,8 @@ def fingerprint_links(distinct: DataFrame, max_bits: int, chunk: int = 1 << 13)
     def links(share: pd.DataFrame) -> pd.DataFrame:
         index = GrayIndex(np.unique(share["fingerprint"].to_numpy(np.int64)).view(np.uint64))
         found = [np.zeros((2, 0), dtype=np.int64)]
-        for at in range(0, len(index.values), chunk):
-            a, b = index.within(index.values[at : at + chunk], max_bits)
+        for at in range(0, len(index.values), queries):
+            a, b = index.within(index.values[at : at + queries], max_bits)
             found.append(np.stack([a + at, b])[:, a + at < b])
         label = smallest_linked(len(index.values), *np.concatenate(found, axis=1))
         moved = np.flatnonzero(label != np.arange(len(label)))
@@ -161,7 +162,7 @@ def fingerprint_links(distinct: DataFrame, max_bits: int, chunk: int = 1 << 13)
             last = frame.iloc[-1]
             open_share = (frame["pair"] == last["pair"]) & (frame["shared"] == last["shared"])
             held.append(frame[~open_share])
-            if len(held[-1]) and sum(map(len, held)) >= chunk:
+            if len(held[-1]) and sum(map(len, held)) >= share_rows:
                 yield links(pd.concat(held))
                 held = []
             held.append(frame[open_share])
