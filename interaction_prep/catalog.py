@@ -661,7 +661,7 @@ def approx_products_distinct_percentiles(spark: SparkSession, data_dir: str) ->
 
 
 def approx_category_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Category-pair Jaccard estimated from consistent hash samples."""
+    """Category-pair Jaccard estimated from one theta sketch of customers per category."""
     return sketches.approx_category_jaccard(tables.reviews_in(spark, data_dir))
 
 

@@ -76,9 +76,6 @@ def dense_reviews(
     return dense_reviews_from(reviews, dense, products)
 
 
-MAX_BROADCAST_BANDS = 10_000  # request tables up to this many rows are broadcast
-
-
 def dense_reviews_for_bands(reviews: DataFrame, bands: list[tuple[str, int, int]]) -> DataFrame:
     """Dense reviews of several (category, floor, ceiling) requests from one pass.
 
@@ -86,15 +83,12 @@ def dense_reviews_for_bands(reviews: DataFrame, bands: list[tuple[str, int, int]
     grouped by category and customer and matched against every band of that category.
     Output: ``product_category``, ``floor``, ``ceiling`` and then the columns of
     ``dense_reviews``; the rows of one band equal ``dense_reviews`` of that category and
-    band. The request table is broadcast only when it holds at most
-    ``MAX_BROADCAST_BANDS`` rows; it has one row per request, not per review.
+    band. The requests come from a list on the driver, so broadcasting them is safe.
     """
     spark = reviews.sparkSession
-    requests = spark.createDataFrame(
-        sorted(set(bands)), "product_category string, floor int, ceiling int"
+    requests = F.broadcast(
+        spark.createDataFrame(sorted(set(bands)), "product_category string, floor int, ceiling int")
     )
-    if len(set(bands)) <= MAX_BROADCAST_BANDS:
-        requests = F.broadcast(requests)
     band = ["product_category", "floor", "ceiling"]
     domain = reviews.where(F.col("product_category").isin(*sorted({b[0] for b in bands})))
     dense = materialize(

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from interaction_prep.functions.pairs import array_pair_strings, array_pair_strings_in_batches
+from interaction_prep.operators.grid_join import grid_join
+from interaction_prep.session import materialize
 
 
 def customer_item_sets(interactions: DataFrame, product_index: DataFrame) -> DataFrame:
@@ -101,11 +103,11 @@ def customer_graph(interactions: DataFrame, customer_index: DataFrame) -> DataFr
 def customer_graph_edges(interactions: DataFrame, customer_index: DataFrame) -> DataFrame:
     """``(product_id, customer_a, customer_b)`` for every pair a < b of a product's customers.
 
-    A self join on the product. The output of a popular product is quadratic in its
-    reviewers; adaptive execution splits that product's partitions on both sides, so the
-    pairs are produced by many tasks instead of one.
+    The pairs of a popular product are quadratic in its reviewers, so its reviewers are joined
+    in blocks that many tasks share.
     """
-    pc = product_customers(interactions, customer_index)
+    pc = materialize(product_customers(interactions, customer_index))
     a = pc.select("product_id", F.col("customer_id_index").alias("customer_a"))
     b = pc.select("product_id", F.col("customer_id_index").alias("customer_b"))
-    return a.join(b, "product_id").where(F.col("customer_a") < F.col("customer_b"))
+    pairs = grid_join(a, b, "product_id").where(F.col("customer_a") < F.col("customer_b"))
+    return pairs.select("product_id", "customer_a", "customer_b")

@@ -4,19 +4,17 @@ A window ``row_number()`` without a partition moves every key to one task. Inste
 distinct keys are range-partitioned and sorted in parallel; each key's position inside
 its sorted partition plus the number of keys in all earlier partitions is its index.
 The sorted partitions are checkpointed before they are counted, because a recomputation
-could sample other range boundaries and place keys differently. Only one count per
-partition reaches the driver, so the cost there is bounded by the partition count.
+could sample other range boundaries and place keys differently. The counts, one row per
+partition, are summed up by Spark and broadcast back to the keys.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from interaction_prep.session import materialize
 
-_POSITION_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
-_LITERAL_SHIFTS = 4096  # offsets inlined as a literal array up to this many
 _INT_MAX = 2**31 - 1
 
 
@@ -61,38 +59,21 @@ def contiguous_indexes(
         )
     )
     ranged = materialize(ranged)
-    counts: dict[tuple[int, int], int] = {
-        (r["_part"], r["_tag"]): r["n"]
-        for r in ranged.groupBy("_part", "_tag").agg(F.count(F.lit(1)).alias("n")).collect()
-    }
-    n_tags = len(names)
+    # A source's keys stand together within a partition, so one row per partition and source
+    # holds all that is needed: the first position there and the keys in earlier partitions.
+    earlier = Window.partitionBy("_tag").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        ranged.groupBy("_tag", "_part")
+        .agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
+        .withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    )
     if index_type == "int":
-        for tag, name in enumerate(names):
-            total = sum(n for (_, t), n in counts.items() if t == tag)
-            if total > _INT_MAX + 1:
-                raise OverflowError(f"{name}: {total} keys do not fit a 32-bit index")
-    n_parts = max((p for p, _ in counts), default=-1) + 1
-    # shift[part * n_tags + tag]: keys of the same tag in earlier partitions, minus the
-    # keys of smaller tags that precede this tag inside the same partition.
-    shift = []
-    for part in range(n_parts):
-        for tag in range(n_tags):
-            earlier = sum(counts.get((p, tag), 0) for p in range(part))
-            before = sum(counts.get((part, t), 0) for t in range(tag))
-            shift.append(earlier - before)
-    position = F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), _POSITION_BITS)
-    slot = F.col("_part") * n_tags + F.col("_tag")
-    if len(shift) <= _LITERAL_SHIFTS:
-        lookup = F.element_at(F.array(*[F.lit(v) for v in shift] or [F.lit(0)]), slot + 1)
-        numbered = ranged.select("_tag", "_key", (lookup + position).cast(index_type).alias("_index"))
-    else:
-        # One row per (partition, tag): bounded by the partition count, so broadcasting is safe.
-        shifts = ranged.sparkSession.createDataFrame(
-            list(enumerate(shift)), "_slot int, _shift long"
-        )
-        numbered = ranged.join(F.broadcast(shifts), slot == F.col("_slot")).select(
-            "_tag", "_key", (F.col("_shift") + position).cast(index_type).alias("_index")
-        )
+        for row in offsets.groupBy("_tag").agg(F.sum("_n").alias("total")).collect():
+            if row["total"] > _INT_MAX + 1:
+                raise OverflowError(f"{names[row['_tag']]}: {row['total']} keys do not fit a 32-bit index")
+    numbered = ranged.join(F.broadcast(offsets), ["_tag", "_part"]).select(
+        "_tag", "_key", (F.col("_before") + F.col("_mid") - F.col("_first")).cast(index_type).alias("_index")
+    )
     out = {}
     for tag, name in enumerate(names):
         _, key, index_col = sources[name]

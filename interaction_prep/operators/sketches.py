@@ -2,12 +2,8 @@
 
 * distinct counts: HyperLogLog++ (``approx_count_distinct``) per category;
 * percentiles: Greenwald-Khanna summaries (``percentile_approx``);
-* category overlap: consistent hash samples. Each category keeps the customers whose
-  hash falls below a per-category threshold sized for about ``sample_size`` customers
-  (200,000 by default);
-  a pair of categories compares the customers below the smaller of its two thresholds,
-  which is a uniform sample of both sets under one hash, so the sampled Jaccard is an
-  unbiased estimate. A category smaller than ``sample_size`` is kept whole (exact);
+* category overlap: theta sketches. Each category's customers go into one sketch, and a pair's
+  shared and united customers are estimated from the two sketches;
 * similar items: MinHash with banding. Each band of ``rows`` minimum hashes becomes one
   bucket key; products sharing a bucket in any band become candidates, and only
   candidates have their exact Jaccard computed.
@@ -20,14 +16,7 @@ from pyspark.sql import functions as F
 
 from interaction_prep import settings
 from interaction_prep.operators.activity import customer_stats_by_category, positive_reviews
-
-_UNIT = float(2**62)
-
-
-def _unit_hash(seed: int, col: str) -> F.Column:
-    """A value in [0, 1) from a seeded 64-bit hash."""
-    return F.pmod(F.xxhash64(F.lit(seed), F.col(col)), F.lit(2**62)) / F.lit(_UNIT)
-
+from interaction_prep.session import materialize
 
 def approx_domain_cardinality(reviews: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per category, HyperLogLog++ estimates of distinct customers and products."""
@@ -49,69 +38,28 @@ def approx_products_distinct_percentiles(reviews: DataFrame, accuracy: int = 100
     )
 
 
-DEFAULT_SAMPLE_SIZE = 200_000
+def approx_category_jaccard(reviews: DataFrame, log_entries: int = 18) -> DataFrame:
+    """Estimated customer Jaccard of every category pair that shares a customer.
 
-
-def category_customer_samples(
-    reviews: DataFrame, sample_size: int = DEFAULT_SAMPLE_SIZE, seed: int = settings.DEFAULT_SEED
-) -> DataFrame:
-    """``(product_category, customer_id, u, threshold)``: each category's hash sample."""
-    active = (
+    A sketch keeps at most ``2 ** log_entries`` hashes (2 MB by default) however many customers a
+    category has, and is exact below that. A pair of Jaccard 0.01 then has about 2,600 shared
+    hashes, a relative standard error near 2%. Sketches are compared pair by pair: there is one
+    per category, and the result has a row per pair.
+    """
+    sketches = materialize(
         positive_reviews(reviews)
         .where(F.col("customer_id").isNotNull() & F.col("product_category").isNotNull())
-        .select("product_category", "customer_id")
-        .distinct()
-        .withColumn("u", _unit_hash(seed, "customer_id"))
-    )
-    sizes = active.groupBy("product_category").agg(
-        F.least(F.lit(1.0), F.lit(float(sample_size)) / F.count(F.lit(1))).alias("threshold")
-    )
-    return active.join(sizes, "product_category").where(F.col("u") < F.col("threshold"))
-
-
-def approx_category_jaccard(
-    reviews: DataFrame, sample_size: int = DEFAULT_SAMPLE_SIZE, seed: int = settings.DEFAULT_SEED
-) -> DataFrame:
-    """Estimated customer Jaccard of every category pair that shares a sampled customer.
-
-    A pair's sample covers at least ``sample_size`` customers of the union, so a pair of
-    Jaccard 0.01 has about 2,000 shared customers in it: a relative standard error near
-    2%, which puts a 10% error more than four standard errors away. Each category's
-    summary holds at most about ``sample_size`` 8-byte hashes.
-    """
-    samples = category_customer_samples(reviews, sample_size, seed)
-    sa = samples.select(
-        F.col("product_category").alias("category_a"), "customer_id", "u", F.col("threshold").alias("ta")
+        .groupBy("product_category")
+        .agg(F.theta_sketch_agg("customer_id", log_entries).alias("_customers"))
     )
-    sb = samples.select(
-        F.col("product_category").alias("category_b"), "customer_id", F.col("threshold").alias("tb")
-    )
-    shared = (
-        sa.join(sb, "customer_id")
-        .where(F.col("category_a") < F.col("category_b"))
-        .withColumn("t", F.least("ta", "tb"))
-        .where(F.col("u") < F.col("t"))
-        .groupBy("category_a", "category_b", "t")
-        .agg(F.count(F.lit(1)).alias("_shared"))
-    )
-
-    def below(side: str) -> DataFrame:
-        s = samples.select(F.col("product_category").alias(f"category_{side}"), "u")
-        return (
-            s.join(shared.select("category_a", "category_b", "t"), f"category_{side}")
-            .where(F.col("u") < F.col("t"))
-            .groupBy("category_a", "category_b")
-            .agg(F.count(F.lit(1)).alias(f"_n{side}"))
-        )
-
+    a = sketches.select(F.col("product_category").alias("category_a"), F.col("_customers").alias("_a"))
+    b = sketches.select(F.col("product_category").alias("category_b"), F.col("_customers").alias("_b"))
+    shared = F.theta_sketch_estimate(F.theta_intersection("_a", "_b"))
+    either = F.theta_sketch_estimate(F.theta_union("_a", "_b", log_entries))
     return (
-        shared.join(below("a"), ["category_a", "category_b"])
-        .join(below("b"), ["category_a", "category_b"])
-        .select(
-            "category_a",
-            "category_b",
-            (F.col("_shared") / (F.col("_na") + F.col("_nb") - F.col("_shared"))).alias("jaccard"),
-        )
+        a.join(b, F.col("category_a") < F.col("category_b"))
+        .select("category_a", "category_b", (shared / either).alias("jaccard"))
+        .where(F.col("jaccard") > 0)
     )
 
 
@@ -139,19 +87,11 @@ def approx_similar_items(
         F.col("_size") >= min_customers
     )
     kept = pc.join(sizes.select("product_id"), "product_id", "left_semi")
-    n_hashes = bands * rows
-    minhash = (
-        kept.select(
-            "product_id",
-            "customer_id",
-            F.explode(F.sequence(F.lit(0), F.lit(n_hashes - 1))).alias("_h"),
-        )
-        .groupBy("product_id", "_h")
-        .agg(F.min(F.xxhash64(F.lit(seed), "_h", "customer_id")).alias("_m"))
-    )
-    buckets = minhash.groupBy("product_id", (F.col("_h") / rows).cast("int").alias("_band")).agg(
-        F.xxhash64(F.sort_array(F.collect_list(F.struct("_h", "_m")))).alias("_bucket")
+    minima = kept.groupBy("product_id").agg(
+        *(F.min(F.xxhash64(F.lit(seed), F.lit(h), "customer_id")).alias(f"_m{h}") for h in range(bands * rows))
     )
+    keys = [F.xxhash64(*(f"_m{band * rows + r}" for r in range(rows))) for band in range(bands)]
+    buckets = minima.select("product_id", F.posexplode(F.array(*keys)).alias("_band", "_bucket"))
     left = buckets.select(F.col("product_id").alias("product_a"), "_band", "_bucket")
     right = buckets.select(F.col("product_id").alias("product_b"), "_band", "_bucket")
     candidates = (

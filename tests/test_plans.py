@@ -62,10 +62,7 @@ def test_category_scan_prunes_partitions(spark, sf001, tmp_path):
     assert "product_category" not in df.columns
 
 
-def test_many_partition_offsets_use_a_broadcast_table(spark, no_coalesce, monkeypatch):
-    from interaction_prep.operators import indexing
-
-    monkeypatch.setattr(indexing, "_LITERAL_SHIFTS", 1)
+def test_keys_of_many_partitions_are_numbered_in_order(spark, no_coalesce):
     df = spark.createDataFrame([(f"k{i:04d}",) for i in range(500)], "k string").repartition(9)
     rows = sorted(contiguous_index(df, "k").collect(), key=lambda r: r.k_index)
     assert [r.k for r in rows] == [f"k{i:04d}" for i in range(500)]

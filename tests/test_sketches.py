@@ -42,12 +42,16 @@ def test_category_jaccard_close_to_exact(spark, sf001):
             assert abs(approx[pair] - j) <= 0.1 * j
 
 
-def test_category_jaccard_sampled_estimate(spark, sf001):
-    reviews = tables.reviews_in(spark, sf001)
-    exact = {(r.category_a, r.category_b): r.jaccard for r in catalog.pairwise_category_overlap(spark, sf001).collect()}
-    small = {(r.category_a, r.category_b): r.jaccard for r in sketches.approx_category_jaccard(reviews, sample_size=150).collect()}
-    big = [p for p, j in exact.items() if j >= 0.2]
-    assert big and all(p in small and abs(small[p] - exact[p]) < 0.15 for p in big)
+def test_category_jaccard_of_categories_larger_than_a_sketch(spark):
+    # Made up: 300,000 customers per category, a third of each shared.
+    ids = spark.range(500_000)
+    rows = ids.where("id < 300000").select("id", F.lit("a").alias("product_category")).unionByName(
+        ids.where("id >= 200000").select("id", F.lit("b").alias("product_category"))
+    )
+    reviews = rows.select(F.col("id").cast("string").alias("customer_id"), "product_category", F.lit(5).alias("star_rating"))
+    (row,) = sketches.approx_category_jaccard(reviews).collect()
+    assert (row.category_a, row.category_b) == ("a", "b")
+    assert abs(row.jaccard - 0.2) < 0.02
 
 
 def test_similar_items_precision_and_recall(spark, sf001):
