@@ -3,17 +3,34 @@ a latent-factor model and a cross-domain co-occurrence model."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from interaction_prep import settings
 from interaction_prep.functions.topk import top_k_per_group
+from interaction_prep.operators.grid_join import grid_join
+from interaction_prep.session import materialize
 
 
 def _customer_items(item_sets: DataFrame, set_col: str = "positives") -> DataFrame:
     return item_sets.select("customer_id", F.explode(F.array_distinct(set_col)).alias("item"))
 
 
+def _popular_last(owned: DataFrame, weight: DataFrame) -> DataFrame:
+    """Each customer's items numbered from 0 in ``_pos``, those of smallest ``_weight`` first.
+
+    ``_n`` is the customer's number of items, which the density ceiling bounds.
+    """
+    weighed = owned.join(weight, "item")
+    mine = Window.partitionBy("customer_id")
+    return weighed.select(
+        "customer_id",
+        "item",
+        (F.row_number().over(mine.orderBy("_weight", "item")) - 1).alias("_pos"),
+        F.count(F.lit(1)).over(mine).alias("_n"),
+    )
+
+
 def two_hop_item_recommendations(
     item_sets: DataFrame, undirected_edges: DataFrame, k: int = 10
 ) -> DataFrame:
@@ -22,20 +39,46 @@ def two_hop_item_recommendations(
     ``undirected_edges`` lists each edge from both ends as ``(src, dst)``. The score of a
     candidate is the number of the customer's positives adjacent to it; ties go to the
     smaller index.
+
+    A popular item neighbours much of the catalogue, so a customer's item of most neighbours is
+    not expanded whole. Items that only it leads to score 1, and among those the smallest indexes
+    win: its first ``k`` neighbours beyond the customer's own items are all that can be chosen.
+    Items found through the customer's other positives look up whether it neighbours them too.
     """
-    owned = _customer_items(item_sets)
-    candidates = (
-        owned.join(undirected_edges, owned.item == undirected_edges.src)
+    edges = materialize(undirected_edges)
+    degrees = edges.groupBy(F.col("src").alias("item")).agg(F.count(F.lit(1)).alias("_weight"))
+    placed = materialize(_popular_last(_customer_items(item_sets), degrees))
+    owned = placed.select("customer_id", F.col("item").alias("product_id_index"))
+    hub = placed.where(F.col("_pos") == F.col("_n") - 1)
+
+    through_others = (
+        placed.where(F.col("_pos") < F.col("_n") - 1)
+        .join(edges, F.col("item") == F.col("src"))
         .groupBy("customer_id", F.col("dst").alias("product_id_index"))
-        .agg(F.count(F.lit(1)).alias("score"))
+        .agg(F.count(F.lit(1)).alias("_score"))
+        .join(owned, ["customer_id", "product_id_index"], "left_anti")
+    )
+    next_to_hub = edges.select(F.col("src").alias("_hub"), F.col("dst").alias("product_id_index"), F.lit(1).alias("_too"))
+    scored = (
+        through_others.join(hub.select("customer_id", F.col("item").alias("_hub")), "customer_id")
+        .join(next_to_hub, ["_hub", "product_id_index"], "left")
+        .select("customer_id", "product_id_index", (F.col("_score") + F.coalesce("_too", F.lit(0))).alias("score"))
     )
-    fresh = candidates.join(
-        owned.select("customer_id", F.col("item").alias("product_id_index")),
-        ["customer_id", "product_id_index"],
-        "left_anti",
+
+    widest = placed.agg(F.max("_n")).first()[0] or 0
+    nearest = top_k_per_group(
+        edges, ["src"], [F.col("dst").asc()], k + widest, rank_col="_place", spread_cols=["dst"]
+    )
+    through_hub = (
+        hub.join(nearest, (F.col("item") == F.col("src")) & (F.col("_place") <= k + F.col("_n")))
+        .select("customer_id", F.col("dst").alias("product_id_index"), F.lit(1).cast("long").alias("score"))
+        .join(owned, ["customer_id", "product_id_index"], "left_anti")
+    )
+    candidates = scored.unionByName(through_hub).groupBy("customer_id", "product_id_index").agg(
+        F.max("score").alias("score")
     )
     return top_k_per_group(
-        fresh,
+        candidates,
         ["customer_id"],
         [F.col("score").desc(), F.col("product_id_index").asc()],
         k,
@@ -46,35 +89,53 @@ def two_hop_item_recommendations(
 def customer_similarity_topk(item_sets: DataFrame, k: int = 10) -> DataFrame:
     """Per customer, up to ``k`` other customers by Jaccard of their item sets.
 
-    Pairs come from a self join on the item, so only customers sharing an item are ever
-    compared; each unordered pair is produced once, and a popular item's partition is
-    split by adaptive execution.
+    Customers are found through the items they share, rarest first. A pair whose rarest shared
+    item stands at place p of a customer's n items shares at most n - p of them, which bounds its
+    Jaccard. The first pass looks through the rarer half of every customer's items; its ``k``-th
+    best Jaccard then tells which of the remaining, more popular items can still lead to a
+    better or equal customer, and only those are looked through. The result is exact.
     """
     owned = _customer_items(item_sets)
-    sizes = owned.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_k"))
-    a = owned.select(F.col("customer_id"), "item")
-    b = owned.select(F.col("customer_id").alias("other_customer_id"), "item")
-    # Each unordered pair is generated and counted once, then listed from both ends.
-    once = (
-        a.join(b, "item")
-        .where(F.col("customer_id") < F.col("other_customer_id"))
-        .groupBy("customer_id", "other_customer_id")
-        .agg(F.count(F.lit(1)).alias("_shared"))
-    )
-    shared = once.unionByName(
-        once.select(
-            F.col("other_customer_id").alias("customer_id"),
-            F.col("customer_id").alias("other_customer_id"),
-            "_shared",
-        )
+    holders = owned.groupBy("item").agg(F.count(F.lit(1)).alias("_weight"))
+    placed = materialize(_popular_last(owned, holders))
+    smallest = placed.agg(F.min("_n")).first()[0] or 1
+    others = placed.select(F.col("customer_id").alias("other_customer_id"), "item", F.col("_n").alias("_m"))
+    early = F.col("_pos") * 2 < F.col("_n")
+
+    first = materialize(_top_similar(_similarities(placed.where(early), placed, others), k))
+    kth = first.where(F.col("rank") == k).select("customer_id", F.col("jaccard").alias("_kth"))
+    left = F.col("_n") - F.col("_pos")
+    # The other customer has at least ``smallest`` items and at least those shared.
+    bound = left / (F.col("_n") + F.greatest(F.lit(smallest), left) - left)
+    late = (
+        placed.where(~early)
+        .join(kth, "customer_id", "left")
+        .where(F.col("_kth").isNull() | (bound >= F.col("_kth")))
+        .drop("_kth")
     )
-    ka = sizes.select("customer_id", F.col("_k").alias("_ka"))
-    kb = sizes.select(F.col("customer_id").alias("other_customer_id"), F.col("_k").alias("_kb"))
-    scored = shared.join(ka, "customer_id").join(kb, "other_customer_id").select(
+    second = _top_similar(_similarities(late, placed, others), k)
+    return _top_similar(first.unionByName(second).drop("rank").distinct(), k)
+
+
+def _similarities(queries: DataFrame, placed: DataFrame, others: DataFrame) -> DataFrame:
+    """Exact Jaccard of every customer pair that shares one of the ``queries`` rows' items."""
+    pairs = (
+        grid_join(queries.select("customer_id", "item"), others.select("other_customer_id", "item"), "item")
+        .where(F.col("customer_id") != F.col("other_customer_id"))
+        .select("customer_id", "other_customer_id")
+        .distinct()
+    )
+    sets = placed.groupBy("customer_id").agg(F.collect_list("item").alias("_items"))
+    other_sets = sets.select(F.col("customer_id").alias("other_customer_id"), F.col("_items").alias("_others"))
+    shared = F.size(F.array_intersect("_items", "_others"))
+    return pairs.join(sets, "customer_id").join(other_sets, "other_customer_id").select(
         "customer_id",
         "other_customer_id",
-        (F.col("_shared") / (F.col("_ka") + F.col("_kb") - F.col("_shared"))).alias("jaccard"),
+        (shared / (F.size("_items") + F.size("_others") - shared)).alias("jaccard"),
     )
+
+
+def _top_similar(scored: DataFrame, k: int) -> DataFrame:
     return top_k_per_group(
         scored,
         ["customer_id"],
