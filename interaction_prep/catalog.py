@@ -8,13 +8,18 @@ intermediate result (contiguous indexes, iterative graph algorithms).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from interaction_prep import schemas, settings
 from interaction_prep.operators import (
     activity,
+    candidates,
+    cross_domain,
     density,
+    factor_models,
     graph,
     graph_algorithms,
     history,
@@ -29,7 +34,7 @@ from interaction_prep.operators import (
 from interaction_prep.plans import quality_jobs
 from interaction_prep.plans.align import Alignment, align_categories, alignment_rows, read_alignment
 from interaction_prep.plans.densify import densify
-from interaction_prep.session import scratch_folder
+from interaction_prep.session import materialize, scratch_folder
 from interaction_prep.sources import tables
 from interaction_prep.streaming import jobs as streams
 
@@ -547,12 +552,9 @@ def graph_random_walks(
 def item_graph_embeddings(
     spark: SparkSession, data_dir: str, source: str = S, target: str = T, seed: int = settings.DEFAULT_SEED
 ) -> DataFrame:
-    """DeepWalk-style vectors of the source domain's products: skip-gram over item walks."""
-    al = _alignment(spark, data_dir, source, target)
-    adj = graph.item_graph_symmetric(_item_sets(al, "source"))
-    walks = graph_algorithms.random_walks(adj, 10, 5, seed)
-    vectors = recommend.walk_embeddings(walks, seed=seed)
-    return vectors.select(F.col("node").alias("product_id_index"), "vector")
+    """Vectors of the source domain's products, near for products with like graph neighbours."""
+    sets = _item_sets(_alignment(spark, data_dir, source, target), "source")
+    return factor_models.item_embeddings(graph.item_cooccurrence_counts(sets), seed=seed)
 
 
 def k_core_interactions(
@@ -586,11 +588,10 @@ def als_recommender(
 ) -> DataFrame:
     """Implicit ALS trained on the target domain's interactions; top ``k`` unseen products."""
     al = _alignment(spark, data_dir, source, target)
-    interactions = al.target_interactions.join(al.customer_index, "customer_id").join(
-        al.target_product_index, "product_id"
-    )
-    owned = interactions.select("customer_id", "product_id_index").distinct()
-    return recommend.als_top_unseen(interactions, owned, k)
+    owned = al.target_interactions.join(al.target_product_index, "product_id").select(
+        "customer_id", "product_id_index"
+    ).distinct()
+    return factor_models.als_recommendations(materialize(owned), al.customer_index, k)
 
 
 def cross_domain_recommender(
@@ -601,11 +602,9 @@ def cross_domain_recommender(
     k: int = 10,
     seed: int = settings.DEFAULT_SEED,
 ) -> DataFrame:
-    """Target recommendations from source item sets through learnt cross-domain associations."""
-    training = training_set(spark, data_dir, source, target, seed)
-    return recommend.cross_domain_recommendations(
-        training, recommend.cross_domain_associations(training), k
-    )
+    """Target recommendations learnt from source item sets, both product graphs and popularity."""
+    training = materialize(training_set(spark, data_dir, source, target, seed))
+    return cross_domain.cross_domain_recommendations(training, k)
 
 
 def recommender_hit_rate(
@@ -616,9 +615,9 @@ def recommender_hit_rate(
     k: int = 10,
     seed: int = settings.DEFAULT_SEED,
 ) -> DataFrame:
-    """Hit rate at ``k`` of the cross-domain and ALS recommenders on held-out products.
+    """Hit rate at ``k`` of the cross-domain and ALS recommenders and of a most-popular list.
 
-    One target interaction per shared customer is held out (seeded); both models learn
+    One target interaction per shared customer is held out (seeded); all models learn
     from the rest. Customers whose held-out product is also among their remaining
     positives (a repeat review) are not evaluated, since no model recommends a product a
     customer already holds. One row per model.
@@ -626,8 +625,8 @@ def recommender_hit_rate(
     al = _alignment(spark, data_dir, source, target)
     labelled = sampling.label_holdout(al.target_interactions, seed).join(al.target_product_index, "product_id")
     train = labelled.where(F.col("split") == "train")
-    owned = train.select("customer_id", "product_id_index").distinct()
-    held_out = (
+    owned = materialize(train.select("customer_id", "product_id_index").distinct())
+    held_out = materialize(
         labelled.where(F.col("split") == "test")
         .select("customer_id", "product_id_index")
         .join(owned, ["customer_id", "product_id_index"], "left_anti")
@@ -635,17 +634,15 @@ def recommender_hit_rate(
     train_sets = owned.groupBy("customer_id").agg(
         F.sort_array(F.collect_list("product_id_index")).alias("positives")
     )
-    source_sets = _item_sets(al, "source").select(
-        "customer_id", F.col("positives").alias("source_positives")
-    )
-    training = train_sets.join(source_sets, "customer_id")
-    cross = recommend.cross_domain_recommendations(
-        training, recommend.cross_domain_associations(training), k
-    )
-    als = recommend.als_top_unseen(train.join(al.customer_index, "customer_id"), owned, k, seed)
-    return recommend.hit_rate(cross, held_out, "cross_domain").unionByName(
-        recommend.hit_rate(als, held_out, "als")
-    )
+    samples = sampling.negative_samples(train_sets, al.target_product_index.count(), seed)
+    training = materialize(sampling.training_set(samples, _item_sets(al, "source")))
+    models = {
+        "cross_domain": cross_domain.cross_domain_recommendations(training, k),
+        "als": factor_models.als_recommendations(owned, al.customer_index, k, seed),
+        "most_popular": candidates.most_popular_recommendations(owned, k),
+    }
+    rates = [recommend.hit_rate(ranked, held_out, name) for name, ranked in models.items()]
+    return reduce(DataFrame.unionByName, rates)
 
 
 # -- approximate profiles ------------------------------------------------------------

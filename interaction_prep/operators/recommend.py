@@ -1,12 +1,11 @@
-"""Recommendations from the interaction data: item-graph neighbours, similar customers,
-a latent-factor model and a cross-domain co-occurrence model."""
+"""Exact rankings from the interaction data (item-graph neighbours, similar customers) and the
+hit rate of recommendations."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from interaction_prep import settings
 from interaction_prep.functions.topk import top_k_per_group
 from interaction_prep.operators.grid_join import grid_join
 from interaction_prep.session import materialize
@@ -145,65 +144,6 @@ def _top_similar(scored: DataFrame, k: int) -> DataFrame:
     ).select("customer_id", "other_customer_id", "jaccard", "rank")
 
 
-def cross_domain_associations(training: DataFrame) -> DataFrame:
-    """``(source_item, target_item, weight)``: share of a source item's customers who also
-    hold the target item, learnt from customers active in both domains."""
-    pairs = training.select(
-        "customer_id",
-        F.explode(F.array_distinct("source_positives")).alias("source_item"),
-        "positives",
-    ).select("customer_id", "source_item", F.explode(F.array_distinct("positives")).alias("target_item"))
-    together = pairs.groupBy("source_item", "target_item").agg(F.count(F.lit(1)).alias("_both"))
-    holders = training.select(
-        "customer_id", F.explode(F.array_distinct("source_positives")).alias("source_item")
-    ).groupBy("source_item").agg(F.count(F.lit(1)).alias("_holders"))
-    return together.join(holders, "source_item").select(
-        "source_item", "target_item", (F.col("_both") / F.col("_holders")).alias("weight")
-    )
-
-
-def cross_domain_recommendations(
-    training: DataFrame, associations: DataFrame, k: int = 10
-) -> DataFrame:
-    """Top ``k`` target items per customer, scored by the summed association weights of
-    the customer's source items; items already among their target positives are skipped."""
-    sources = training.select(
-        "customer_id", F.explode(F.array_distinct("source_positives")).alias("source_item")
-    )
-    scored = (
-        sources.join(associations, "source_item")
-        .groupBy("customer_id", F.col("target_item").alias("product_id_index"))
-        .agg(F.sum("weight").alias("score"))
-    )
-    owned = training.select(
-        "customer_id", F.explode(F.array_distinct("positives")).alias("product_id_index")
-    )
-    fresh = scored.join(owned, ["customer_id", "product_id_index"], "left_anti")
-    return top_k_per_group(
-        fresh,
-        ["customer_id"],
-        [F.col("score").desc(), F.col("product_id_index").asc()],
-        k,
-    ).select("customer_id", "product_id_index", "score", "rank")
-
-
-def walk_embeddings(walks: DataFrame, size: int = 32, window: int = 5, seed: int = settings.DEFAULT_SEED) -> DataFrame:
-    """``(node, vector)``: skip-gram embeddings of nodes learnt from random walks."""
-    from pyspark.ml.feature import Word2Vec
-
-    sentences = walks.select(F.transform("path", lambda x: x.cast("string")).alias("tokens"))
-    if sentences.isEmpty():
-        return walks.sparkSession.createDataFrame([], "node int, vector array<double>")
-    model = Word2Vec(
-        vectorSize=size, windowSize=window, minCount=1, seed=seed, inputCol="tokens", outputCol="v"
-    ).fit(sentences)
-    from pyspark.ml.functions import vector_to_array
-
-    return model.getVectors().select(
-        F.col("word").cast("int").alias("node"), vector_to_array("vector").alias("vector")
-    )
-
-
 # Reference SQL (DuckDB) of two_hop_item_recommendations and customer_similarity_topk lives
 # with the other two-domain statements in ``catalog_sql``.
 
@@ -221,43 +161,3 @@ def hit_rate(recommendations: DataFrame, held_out: DataFrame, model: str) -> Dat
         F.count_if(~F.col("_hit")).alias("customers"),
         F.count_if(F.col("_hit")).alias("hits"),
     ).withColumn("hit_rate", F.try_divide(F.col("hits"), F.col("customers")).cast("double"))
-
-
-def als_top_unseen(
-    interactions: DataFrame,
-    owned: DataFrame,
-    k: int = 10,
-    seed: int = settings.DEFAULT_SEED,
-) -> DataFrame:
-    """Top ``k`` ALS products per customer that the customer does not already hold.
-
-    ``interactions`` holds ``customer_id``, ``customer_id_index`` and ``product_id_index``;
-    ``owned`` the ``(customer_id, product_id_index)`` pairs to skip. The model is asked for
-    ``k`` plus the largest number of owned products, so every customer keeps ``k`` unseen
-    candidates when the catalogue has them.
-    """
-    from pyspark.ml.recommendation import ALS
-
-    widest = owned.groupBy("customer_id").count().agg(F.max("count")).first()[0] or 0
-    ratings = interactions.groupBy("customer_id_index", "product_id_index").agg(
-        F.count(F.lit(1)).cast("float").alias("strength")
-    )
-    if ratings.isEmpty():
-        return interactions.sparkSession.createDataFrame(
-            [], "customer_id string, product_id_index int, score float, rank int"
-        )
-    model = ALS(
-        userCol="customer_id_index", itemCol="product_id_index", ratingCol="strength",
-        implicitPrefs=True, rank=16, maxIter=10, regParam=0.05, seed=seed, coldStartStrategy="drop",
-    ).fit(ratings)
-    names = interactions.select("customer_id", "customer_id_index").distinct()
-    recs = (
-        model.recommendForAllUsers(k + int(widest))
-        .select("customer_id_index", F.explode("recommendations").alias("_r"))
-        .join(names, "customer_id_index")
-        .select("customer_id", F.col("_r.product_id_index").alias("product_id_index"), F.col("_r.rating").alias("score"))
-    )
-    fresh = recs.join(owned, ["customer_id", "product_id_index"], "left_anti")
-    return top_k_per_group(
-        fresh, ["customer_id"], [F.col("score").desc(), F.col("product_id_index").asc()], k
-    ).select("customer_id", "product_id_index", "score", "rank")

@@ -1,41 +1,63 @@
-"""Cross-domain association scores and hit rates against direct computation."""
+"""Recommenders on customers of known taste, product vectors and hit rates."""
 
-from collections import Counter, defaultdict
+import numpy as np
+from pyspark.sql import functions as F
 
 from interaction_prep import catalog
-from interaction_prep.operators import recommend
+from interaction_prep.operators import candidates, cross_domain, factor_models, recommend
 
-# Made-up training rows: customer, target positives, source positives.
-TRAINING = [
-    ("a", [0, 1], [10, 11]),
-    ("b", [1, 2], [10]),
-    ("c", [2], [11, 12]),
-    ("d", [0], [10, 12]),
-]
+
+def _two_tastes():
+    """Made-up customers of two tastes: ``(customer, source products, target products)``. Each
+    taste has ten target products; a customer holds five of them and product 20, which all hold."""
+    for n in range(60):
+        taste = n % 2
+        first = 10 * taste
+        own = [first + (n // 2 + step) % 10 for step in range(5)]
+        yield f"c{n:02d}", [taste * 3, taste * 3 + 1 + n % 4 // 2], sorted(own) + [20]
 
 
 def _training(spark):
+    rows = [(c, t, [(t[0] + 10) % 20, (t[0] + 13) % 20, 21 + i % 5], s) for i, (c, s, t) in enumerate(_two_tastes())]
     return spark.createDataFrame(
-        TRAINING, "customer_id string, positives array<int>, source_positives array<int>"
+        rows, "customer_id string, positives array<int>, negatives array<int>, source_positives array<int>"
     )
 
 
-def test_associations_and_scores_match_direct_computation(spark):
-    holders = Counter(s for _, _, src in TRAINING for s in set(src))
-    both = Counter((s, t) for _, tgt, src in TRAINING for s in set(src) for t in set(tgt))
-    weight = {(s, t): n / holders[s] for (s, t), n in both.items()}
-    got = {(r.source_item, r.target_item): r.weight for r in recommend.cross_domain_associations(_training(spark)).collect()}
-    assert got == weight
-    recs = recommend.cross_domain_recommendations(_training(spark), recommend.cross_domain_associations(_training(spark)), 2).collect()
-    for customer, tgt, src in TRAINING:
-        scores = defaultdict(float)
-        for s in set(src):
-            for (s2, t), w in weight.items():
-                if s2 == s and t not in tgt:
-                    scores[t] += w
-        want = sorted(scores.items(), key=lambda x: (-x[1], x[0]))[:2]
-        mine = sorted((r for r in recs if r.customer_id == customer), key=lambda r: r.rank)
-        assert [(r.product_id_index, round(r.score, 9)) for r in mine] == [(t, round(v, 9)) for t, v in want]
+def _share_of_own_taste(recommendations):
+    tastes = {c: t[0] // 10 for c, _, t in _two_tastes()}
+    rows = recommendations.where("rank <= 5").collect()
+    assert len(rows) == 5 * 60
+    return sum(r.product_id_index // 10 == tastes[r.customer_id] for r in rows) / len(rows)
+
+
+def test_models_learn_tastes_that_popularity_cannot_tell(spark):
+    training = _training(spark)
+    owned = training.select("customer_id", F.explode("positives").alias("product_id_index"))
+    index = training.select("customer_id", F.substring("customer_id", 2, 2).cast("int").alias("customer_id_index"))
+    assert _share_of_own_taste(cross_domain.cross_domain_recommendations(training)) > 0.95
+    assert _share_of_own_taste(factor_models.als_recommendations(owned, index)) > 0.95
+    assert _share_of_own_taste(candidates.most_popular_recommendations(owned)) < 0.7
+
+
+def test_models_of_no_customers(spark):
+    none = _training(spark).where("false")
+    owned = none.select("customer_id", F.explode("positives").alias("product_id_index"))
+    index = none.selectExpr("customer_id", "1 as customer_id_index")
+    assert cross_domain.cross_domain_recommendations(none).count() == 0
+    assert factor_models.als_recommendations(owned, index).count() == 0
+
+
+def test_linked_products_have_closer_vectors(spark):
+    edges = [(a, b, 5) for first in (0, 10) for a in range(first, first + 10) for b in range(a + 1, first + 10)]
+    counts = spark.createDataFrame(edges + [(0, 10, 1)], "item_a int, item_b int, customers int")
+    vectors = {r[0]: np.array(r[1]) for r in factor_models.item_embeddings(counts, size=8).collect()}
+    assert len(vectors) == 20
+
+    def cosine(a, b):
+        return vectors[a] @ vectors[b] / np.linalg.norm(vectors[a]) / np.linalg.norm(vectors[b])
+
+    assert min(cosine(1, b) for b in range(2, 10)) > max(cosine(1, b) for b in range(11, 20)) + 0.3
 
 
 def test_hit_rate_counts(spark):
@@ -48,6 +70,6 @@ def test_hit_rate_counts(spark):
 
 def test_hit_rate_query(spark, sf001):
     rows = {r.model: r for r in catalog.recommender_hit_rate(spark, sf001).collect()}
-    assert set(rows) == {"cross_domain", "als"}
+    assert set(rows) == {"cross_domain", "als", "most_popular"}
     assert rows["als"].customers == rows["cross_domain"].customers > 0
     assert all(0 <= r.hits <= r.customers for r in rows.values())
