@@ -4,16 +4,22 @@ Frequent short words (*anchors*) stand in every running text but hardly in menus
 other boilerplate. A *spot* is the chain of the next content words after an anchor, or after the
 beginning of the text. The set of a text's spots is its fingerprint: an edited copy keeps most of
 them. Two fingerprints are compared by Jaccard similarity, which cannot exceed the ratio of their
-sizes; that bound saves most comparisons. Everything runs as column expressions.
+sizes; documents are partitioned by that bound before any are compared. Everything runs as column
+expressions.
 """
 
 from __future__ import annotations
 
+import math
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from interaction_prep.operators.graph_algorithms import connected_components
+from interaction_prep.operators.grid_join import grid_join
+from interaction_prep.session import materialize
+
 # Common words of English, German, French and Spanish.
 ANCHORS = (
     "the a an of to and in is that it for was on are as with be at by this "
@@ -61,6 +67,69 @@ def likeness(a: Column, b: Column, least: float = 0.0) -> Column:
     )
 
 
+def _shares(sets: DataFrame, least: float) -> DataFrame:
+    """``(share, set_id)``: sets of likeness ``least`` or more have a share in common.
+
+    Sets are partitioned by size into classes a factor of ``1 / least`` apart, so alike sets stand
+    in the same class or in neighbouring ones. Ordered from the rarest spot to the most frequent,
+    they also have a spot in common among the first ``n - ceil(least * n) + 1`` of their ``n``.
+    """
+    single = sets.select("set_id", F.size("own").alias("n"), F.explode("own").alias("spot"))
+    uses = materialize(single.groupBy("spot").agg(F.count(F.lit(1)).alias("uses")))
+    rarest = Window.partitionBy("set_id").orderBy("uses", "spot")
+    needed = F.col("n") - F.ceil(F.col("n") * least - 1e-9) + 1
+    leading = (
+        # A spot that only one text has links it with nothing, but takes its place in the order.
+        single.join(uses, "spot")
+        .withColumn("place", F.row_number().over(rarest))
+        .where((F.col("place") <= needed) & (F.col("uses") > 1))
+    )
+    size_class = F.floor(F.log("n") / -math.log(least) + 1e-9)
+    return leading.select(
+        F.explode(F.array(F.xxhash64(size_class, "spot"), F.xxhash64(size_class + 1, "spot"))).alias("share"), "set_id"
+    )
+
+
+def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
+    """``(doc_id, component_id, kept)``: documents linked by fingerprints of likeness ``least`` or more.
+
+    Every set of a share is first compared with the share's smallest one. Sets alike to that one are
+    linked through it, however many they are; only those that are not go on to be compared with the
+    whole share, in blocks. So no link between groups is lost, and a large group of near copies
+    costs one comparison each. ``component_id`` is the smallest id reachable over links and
+    ``kept`` marks its rows. Null texts count as empty, and texts without spots are alike. Rows
+    without an id take the component of the documents they are linked with, or else a null one.
+    ``least`` lies between 0 and 1, both excluded. An empty table gives an empty result.
+    """
+    prints = materialize(docs.select(F.col("doc_id").cast("long"), spots(F.col("text")).alias("own")))
+    prints = prints.withColumn("set_id", F.xxhash64("own"))
+    sets = materialize(prints.groupBy("set_id").agg(F.any_value("own").alias("own"), F.min("doc_id").alias("first")))
+    shares = materialize(_shares(sets, least))
+    heads = shares.groupBy("share").agg(F.min("set_id").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    members = shares.join(materialize(heads), "share").where("set_id != head")
+
+    def alike(pairs: DataFrame) -> DataFrame:
+        """``(src, dst, near)`` of distinct pairs."""
+        left = sets.select(F.col("set_id").alias("src"), F.col("own").alias("a"))
+        right = sets.select(F.col("set_id").alias("dst"), F.col("own").alias("b"))
+        near = likeness(F.col("a"), F.col("b"), least) >= least
+        return pairs.distinct().join(left, "src").join(right, "dst").select("src", "dst", near.alias("near"))
+
+    with_head = materialize(alike(members.select(F.col("set_id").alias("src"), F.col("head").alias("dst"))))
+    apart = with_head.where("NOT near").select(F.col("src").alias("set_id"), F.col("dst").alias("head"))
+    outside = members.join(apart, ["set_id", "head"]).select("share", F.col("set_id").alias("src"))
+    rest = grid_join(outside, members.select("share", F.col("set_id").alias("dst")), "share").where("src != dst")
+    links = with_head.unionByName(alike(rest.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))))
+
+    found = connected_components(sets.select(F.col("set_id").alias("node")), links.where("near").select("src", "dst"))
+    named = sets.join(found, F.col("set_id") == F.col("node")).select("set_id", "component", "first")
+    smallest = named.groupBy("component").agg(F.min("first").alias("component_id"))
+    groups = materialize(named.join(smallest, "component").select("set_id", "component_id"))
+    return prints.join(groups, "set_id").select(
+        "doc_id", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
+    )
+
+
 def with_next_document(docs: DataFrame, chars_per_group: int = 8_000_000) -> DataFrame:
     """Every text and its spots with those of the next document, where next is by descending id and the last is followed by the first.
 

@@ -211,6 +211,32 @@ def test_edited_texts_and_fingerprints(docs):
     assert got[7].fingerprint == got[8].fingerprint
 
 
+@pytest.mark.parametrize("least", [0.5, 0.8])
+def test_spot_signature_groups_equal_all_pairs(spark, least):
+    rng = random.Random(3)
+    bases = [[rng.choice(WORDS) + rng.choice(["", "", str(rng.randint(0, 30))]) for _ in range(40)] for _ in range(6)]
+    rows = [(0, None), (1, ""), (2, "of the"), (3, "stone"), (None, "stone")]
+    for i in range(10, 110):
+        words = list(bases[min(rng.randint(0, 11), 5)])
+        for _ in range(rng.randint(0, 8)):
+            words[rng.randrange(40)] = f"new{rng.randint(0, 99)}"
+        rows.append((i, " ".join(words[: rng.choice([20, 36, 40, 40])])))
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    sets = {r[0]: set(r[1]) for r in table.select("doc_id", spot_signatures.spots(F.col("text"))).collect() if r[0] is not None}
+    component = {i: i for i in sets}
+    for i in sorted(sets):
+        for j in sorted(sets):
+            a, b = sets[i], sets[j]
+            if a == b or len(a & b) >= least * len(a | b):
+                low, high = sorted((component[i], component[j]))
+                component = {k: low if c == high else c for k, c in component.items()}
+    got = spot_signatures.near_duplicates(table, least).collect()
+    assert len(got) == len(rows)
+    assert {r.doc_id: r.component_id for r in got if r.doc_id is not None} == component
+    assert [r.component_id for r in got if r.doc_id is None] == [3]
+    assert 5 < len(set(component.values())) < 90
+
+
 def test_classifiers_on_held_out_documents(spark):
     rng = random.Random(7)
     rows, labels = [], []
@@ -244,6 +270,7 @@ def test_empty_tables(docs):
         toxicity.score_toxicity(none, labels),
         language_id.identify_languages(none),
         spot_signatures.compare_with_edited(none),
+        spot_signatures.near_duplicates(none),
         mixing.mixed_corpus(none, none.selectExpr("doc_id", "lang AS domain"), 0.5),
         vectors.near_duplicate_vectors(none.selectExpr("doc_id AS vec_id", "array(score) AS embedding")),
     ]
