@@ -32,7 +32,13 @@ from interaction_prep.operators import (
     sketches,
 )
 from interaction_prep.plans import quality_jobs
-from interaction_prep.plans.align import Alignment, align_categories, alignment_rows, read_alignment
+from interaction_prep.plans.align import (
+    Alignment,
+    align_categories,
+    alignment_rows,
+    check_distinct_domains,
+    read_alignment,
+)
 from interaction_prep.plans.densify import densify
 from interaction_prep.session import materialize, scratch_folder
 from interaction_prep.sources import tables
@@ -254,6 +260,16 @@ def pairwise_category_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlap.pairwise_category_overlap(tables.reviews_in(spark, data_dir))
 
 
+def customer_cross_domain_profile(
+    spark: SparkSession, data_dir: str, source: str = S, target: str = T
+) -> DataFrame:
+    """Each shared customer's products, verified share and review dates in both domains."""
+    check_distinct_domains(source, target)
+    return overlap.cross_domain_profile(
+        trusted_reviews(spark, data_dir, source), trusted_reviews(spark, data_dir, target)
+    )
+
+
 # -- graphs -------------------------------------------------------------------------
 
 def item_pairs(
@@ -414,6 +430,13 @@ def apply_review_updates(spark: SparkSession, data_dir: str, output_root: str |
     return spark.read.parquet(quality_jobs.apply_review_updates_job(spark, reviews_path, updates_path, root))
 
 
+def product_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product's current rating after all review changes."""
+    return profiling.product_ratings(
+        quality.apply_review_updates(tables.reviews_in(spark, data_dir), tables.review_updates_in(spark, data_dir))
+    )
+
+
 # -- purchase history ---------------------------------------------------------------
 
 def purchase_history_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -759,6 +782,25 @@ def densify_category(
     return spark.read.parquet(path)
 
 
+def densify_categories(
+    spark: SparkSession,
+    data_dir: str,
+    categories: list[str] | None = None,
+    floor: int = settings.DENSE_FLOOR,
+    ceiling: int = settings.DENSE_CEILING,
+    output_root: str | None = None,
+) -> DataFrame:
+    """Densify several categories (default: all) into ``output_root`` and read them back together."""
+    from interaction_prep.plans.densify import densify_categories as run
+
+    root = output_root or scratch_folder(spark, "densify-categories")
+    path = tables.table_path(data_dir, tables.REVIEWS_TABLE, spark)
+    folders = run(spark, path, root, categories, floor, ceiling)
+    parts = [spark.read.parquet(p).select(F.lit(c).alias("product_category"), "*") for c, p in folders.items()]
+    empty = densify(spark.createDataFrame([], schemas.REVIEWS), C).select(F.lit(C).alias("product_category"), "*")
+    return reduce(DataFrame.unionByName, parts) if parts else empty
+
+
 def build_item_graphs(
     spark: SparkSession,
     data_dir: str,

@@ -155,3 +155,18 @@ SELECT customer_id, other_customer_id, jaccard, CAST(rank AS INTEGER) AS rank FR
   FROM j) r
 WHERE rank <= 10
 """
+
+
+def _domain_profile_sql(domain: str) -> str:
+    return f"""
+SELECT customer_id, count(DISTINCT product_id) AS {domain}_products, max(purchase_rate) AS {domain}_purchase_rate,
+       min(review_date) AS {domain}_first_date, max(review_date) AS {domain}_last_date
+FROM ({trusted_reviews_sql(_DOMAINS[domain])}) r WHERE customer_id IS NOT NULL GROUP BY customer_id
+"""
+
+
+CUSTOMER_CROSS_DOMAIN_PROFILE_SQL = f"""
+SELECT customer_id, source_products, target_products, source_purchase_rate, target_purchase_rate,
+       source_first_date, source_last_date, target_first_date, target_last_date
+FROM ({_domain_profile_sql("source")}) s JOIN ({_domain_profile_sql("target")}) t USING (customer_id)
+"""

@@ -113,3 +113,22 @@ SELECT s.category_a, s.category_b, s.shared_customers,
 FROM s JOIN n na ON na.product_category = s.category_a
        JOIN n nb ON nb.product_category = s.category_b
 """
+
+
+def cross_domain_profile(source_trusted: DataFrame, target_trusted: DataFrame) -> DataFrame:
+    """Per customer with trusted reviews in both domains, what each domain shows of them: distinct
+    products, verified share, first and last review date."""
+
+    def side(trusted: DataFrame, name: str) -> DataFrame:
+        return trusted.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+            F.countDistinct("product_id").alias(f"{name}_products"),
+            F.max("purchase_rate").alias(f"{name}_purchase_rate"),
+            F.min("review_date").alias(f"{name}_first_date"),
+            F.max("review_date").alias(f"{name}_last_date"),
+        )
+
+    columns = [f"{name}_{c}" for c in ("products", "purchase_rate") for name in ("source", "target")]
+    columns += [f"{name}_{c}_date" for name in ("source", "target") for c in ("first", "last")]
+    return side(source_trusted, "source").join(side(target_trusted, "target"), "customer_id").select(
+        "customer_id", *columns
+    )

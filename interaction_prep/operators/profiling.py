@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from interaction_prep import settings
 from interaction_prep.functions.topk import top_k_per_group
+from interaction_prep.operators.quality import APPLY_REVIEW_UPDATES_SQL
 
 
 def _categorised(reviews: DataFrame) -> DataFrame:
@@ -174,3 +175,28 @@ SELECT product_category, product_id, reviews, CAST(rank AS INTEGER) AS rank FROM
         GROUP BY 1, 2) c) r
 WHERE rank <= 10
 """
+
+
+def product_ratings(reviews: DataFrame) -> DataFrame:
+    """Reviews, distinct customers, mean rating and reviews per star of every non-null product.
+
+    ``reviews`` holds each review once. Missing ratings and ratings outside 1 to 5 count as
+    reviews, not as stars.
+    """
+    stars = F.col("star_rating")
+    return reviews.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.countDistinct("customer_id").alias("customers"),
+        F.avg(F.when(stars.between(1, 5), stars)).alias("mean_rating"),
+        *(F.count_if(stars == n).alias(f"stars_{n}") for n in range(1, 6)),
+    )
+
+
+PRODUCT_RATINGS_SQL = f"""
+SELECT product_id, count(*) AS reviews, count(DISTINCT customer_id) AS customers,
+       avg(star_rating) FILTER (star_rating BETWEEN 1 AND 5) AS mean_rating,
+       count(*) FILTER (star_rating = 1) AS stars_1, count(*) FILTER (star_rating = 2) AS stars_2,
+       count(*) FILTER (star_rating = 3) AS stars_3, count(*) FILTER (star_rating = 4) AS stars_4,
+       count(*) FILTER (star_rating = 5) AS stars_5
+FROM ({APPLY_REVIEW_UPDATES_SQL}) r WHERE product_id IS NOT NULL GROUP BY product_id
+"""

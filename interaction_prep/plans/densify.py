@@ -1,11 +1,12 @@
-"""Densify one category: raw reviews to dense reviews with customer stats."""
+"""Densify one or several categories: raw reviews to dense reviews with customer stats."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from interaction_prep import settings
-from interaction_prep.operators.density import dense_reviews
+from interaction_prep.operators.density import dense_reviews, dense_reviews_for_bands
 from interaction_prep.plans.layout import dense_path
 from interaction_prep.sources.sinks import write_parquet
 from interaction_prep.sources.tables import read_reviews, scan_category
@@ -37,3 +38,34 @@ def densify_category(
     reviews = read_reviews(spark, reviews_path)
     dense = densify(reviews, category, floor, ceiling)
     return write_parquet(dense, dense_path(output_root, category))
+
+
+def densify_categories(
+    spark: SparkSession,
+    reviews_path: str,
+    output_root: str,
+    categories: list[str] | None = None,
+    floor: int = settings.DENSE_FLOOR,
+    ceiling: int = settings.DENSE_CEILING,
+) -> dict[str, str]:
+    """Write the dense reviews of several categories (default: all), each to its own folder.
+
+    Dense customers and products of all categories are found in one pass; the writes then read
+    one category's reviews each. Folders of listed categories are replaced, others stay. Returns
+    the folder of each category.
+    """
+    reviews = read_reviews(spark, reviews_path)
+    if categories is None:
+        named = reviews.select("product_category").where(F.col("product_category").isNotNull()).distinct()
+        categories = [r[0] for r in named.collect()]
+    categories = sorted(set(categories))
+    if not categories:
+        return {}
+    dense = dense_reviews_for_bands(reviews, [(c, floor, ceiling) for c in categories])
+    return {
+        c: write_parquet(
+            dense.where(F.col("product_category") == c).drop("product_category", "floor", "ceiling"),
+            dense_path(output_root, c),
+        )
+        for c in categories
+    }

@@ -137,3 +137,20 @@ def test_stopped_update_job_keeps_earlier_changes(spark, sf0001):
     spark.read.parquet(changes).limit(0).write.parquet(none)
     again = quality_jobs.apply_review_updates_job(spark, reviews, none, work)
     assert sorted(map(str, spark.read.parquet(again).collect())) == want
+
+
+def test_densify_categories_equals_each_category_alone(spark, sf0001, tmp_path):
+    root = str(tmp_path)
+    every = catalog.densify_categories(spark, sf0001, output_root=root)
+    names = [r[0] for r in catalog.scan_parquet(spark, sf0001).select("product_category").distinct().collect() if r[0]]
+    assert len(names) == 12
+    for name in ("Film_Discs", "Recorded_Music"):
+        alone = catalog.dense_reviews(spark, sf0001, name)
+        mine = every.where(every.product_category == name).drop("product_category")
+        assert mine.columns == alone.columns
+        assert mine.exceptAll(alone).count() == alone.exceptAll(mine).count() == 0
+    before = every.count()
+    again = catalog.densify_categories(spark, sf0001, ["Film_Discs", "Film_Discs", "No_Such"], output_root=root)
+    assert again.count() == catalog.dense_reviews(spark, sf0001, "Film_Discs").count()
+    assert catalog.densify_categories(spark, sf0001, output_root=root).count() == before
+    assert catalog.densify_categories(spark, sf0001, []).count() == 0

@@ -52,6 +52,11 @@ CASES = {
         catalog_sql.TWO_HOP_ITEM_RECOMMENDATIONS_SQL,
     ),
     "customer_similarity_topk": (catalog.customer_similarity_topk, catalog_sql.CUSTOMER_SIMILARITY_TOPK_SQL),
+    "customer_cross_domain_profile": (
+        catalog.customer_cross_domain_profile,
+        catalog_sql.CUSTOMER_CROSS_DOMAIN_PROFILE_SQL,
+    ),
+    "product_ratings": (catalog.product_ratings, profiling.PRODUCT_RATINGS_SQL),
     "domain_cardinality": (catalog.domain_cardinality, profiling.DOMAIN_CARDINALITY_SQL),
     "describe_columns": (catalog.describe_columns, profiling.DESCRIBE_COLUMNS_SQL),
     "category_profile": (catalog.category_profile, profiling.CATEGORY_PROFILE_SQL),
