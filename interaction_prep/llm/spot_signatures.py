@@ -67,26 +67,33 @@ def likeness(a: Column, b: Column, least: float = 0.0) -> Column:
     )
 
 
-def _shares(sets: DataFrame, least: float) -> DataFrame:
+def _shares(sets: DataFrame, least: float, buckets: int = 1 << 16) -> DataFrame:
     """``(share, set_id)``: sets of likeness ``least`` or more have a share in common.
 
     Sets are partitioned by size into classes a factor of ``1 / least`` apart, so alike sets stand
-    in the same class or in neighbouring ones. Ordered from the rarest spot to the most frequent,
-    they also have a spot in common among the first ``n - ceil(least * n) + 1`` of their ``n``.
+    in the same class or in neighbouring ones. With all spots in one order, they also have a spot in
+    common among the first ``n - ceil(least * n) + 1`` of their ``n``. Any order would do; rare spots
+    come first here, to keep shares small. How often spots occur is counted per bucket of spots, so
+    the order fits in one array of ``buckets`` numbers, whatever the size of the corpus.
     """
-    single = sets.select("set_id", F.size("own").alias("n"), F.explode("own").alias("spot"))
-    uses = materialize(single.groupBy("spot").agg(F.count(F.lit(1)).alias("uses")))
-    rarest = Window.partitionBy("set_id").orderBy("uses", "spot")
-    needed = F.col("n") - F.ceil(F.col("n") * least - 1e-9) + 1
-    leading = (
-        # A spot that only one text has links it with nothing, but takes its place in the order.
-        single.join(uses, "spot")
-        .withColumn("place", F.row_number().over(rarest))
-        .where((F.col("place") <= needed) & (F.col("uses") > 1))
+    bucket = lambda spot: F.pmod(spot, F.lit(buckets))
+    found = (
+        sets.select(F.explode("own").alias("spot"))
+        .groupBy(bucket(F.col("spot")).alias("bucket"))
+        .agg(F.least(F.count(F.lit(1)), F.lit(1 << 30)).alias("uses"))
+        .collect()
     )
-    size_class = F.floor(F.log("n") / -math.log(least) + 1e-9)
-    return leading.select(
-        F.explode(F.array(F.xxhash64(size_class, "spot"), F.xxhash64(size_class + 1, "spot"))).alias("share"), "set_id"
+    uses = dict(map(tuple, found))
+    # One constant of text is cheaper to hand over than an array of constants.
+    order = F.split(F.lit(",".join(str(uses.get(b, 0)) for b in range(buckets))), ",").cast("array<long>")
+    place = lambda spot: F.shiftleft(F.get(order, bucket(spot)), 32) + spot
+    n = F.size("own")
+    leading = F.slice(F.array_sort(F.transform("own", place)), F.lit(1), (n - F.ceil(n * least - 1e-9) + 1).cast("int"))
+    size_class = F.floor(F.log(n) / -math.log(least) + 1e-9)
+    return (
+        sets.where(n > 0)
+        .select("set_id", size_class.alias("class"), F.explode(leading).alias("spot"))
+        .select(F.explode(F.array(F.xxhash64("class", "spot"), F.xxhash64(F.col("class") + 1, "spot"))).alias("share"), "set_id")
     )
 
 
@@ -101,12 +108,12 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     without an id take the component of the documents they are linked with, or else a null one.
     ``least`` lies between 0 and 1, both excluded. An empty table gives an empty result.
     """
-    prints = materialize(docs.select(F.col("doc_id").cast("long"), spots(F.col("text")).alias("own")))
+    prints = docs.select(F.col("doc_id").cast("long"), spots(F.col("text")).alias("own"))
     prints = prints.withColumn("set_id", F.xxhash64("own"))
     sets = materialize(prints.groupBy("set_id").agg(F.any_value("own").alias("own"), F.min("doc_id").alias("first")))
-    shares = materialize(_shares(sets, least))
+    shares = _shares(sets, least)
     heads = shares.groupBy("share").agg(F.min("set_id").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = shares.join(materialize(heads), "share").where("set_id != head")
+    members = materialize(shares.join(materialize(heads.drop("n")), "share").where("set_id != head"))
 
     def alike(pairs: DataFrame) -> DataFrame:
         """``(src, dst, near)`` of distinct pairs."""
