@@ -2,9 +2,11 @@
 
 Spherical k-means on a sample cuts the sphere into cells. Every vector belongs to the cell of its
 nearest centre, and also visits those lower-numbered cells whose border it is close enough to for
-a partner to lie on the other side, so each pair meets in exactly one cell. Inside a cell, blocks
-of vectors are compared by matrix products in double precision; a crowded cell simply has more
-pairs of blocks, which are separate groups of work.
+a partner to lie on the other side, so each pair meets in exactly one cell and none is missed.
+Inside a cell, its own vectors are compared with each other and with the visitors, in blocks, by
+matrix products in double precision; a crowded cell simply has more pairs of blocks, which are
+separate groups of work. In many dimensions a partner can lie beyond most borders: the work then
+nears that of comparing all pairs.
 """
 
 from __future__ import annotations
@@ -39,15 +41,13 @@ def near_duplicate_vectors(
     cell_rows: int = 8192,
     sample_rows: int = 20000,
     block_rows: int = 4096,
-    deviations: float = 5.0,
 ) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` for vectors linked at ``threshold`` or more.
 
     ``vectors`` has ``vec_id`` and ``embedding``. Equal vectors are compared once and counted in
     full. A null or zero vector, one with a null or non-finite component, and one whose length is
     not the table's most common one, link with nothing. ``kept`` marks one vector per component,
-    the one with the smallest id. A partner is missed only if it lies beyond a cell border by more
-    than ``deviations`` standard deviations of a random step of the threshold's length.
+    the one with the smallest id.
     """
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     width = rows.where("size(embedding) > 0").groupBy(F.size("embedding").alias("n")).count()
@@ -69,8 +69,9 @@ def near_duplicate_vectors(
         unit = unit / np.abs(unit).max(axis=1, keepdims=True)
         centres = spherical_kmeans(unit / np.linalg.norm(unit, axis=1, keepdims=True), cells)
     gaps = np.linalg.norm(centres[:, None] - centres[None], axis=2)
-    step = np.sqrt(2 - 2 * threshold)
-    reach = step * min(1.0, deviations / np.sqrt(centres.shape[1]))
+    # A unit vector further than this from a plane through the origin has no partner beyond it. The
+    # margin covers rounding.
+    reach = (np.sqrt(max(0.0, 1 - threshold**2)) if threshold > 0 else 1.0) + 1e-9
 
     def enter_cells(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -82,37 +83,54 @@ def near_duplicate_vectors(
                 near = unit @ centres.T
                 home = near.argmax(axis=1)
                 beyond = near.max(axis=1, keepdims=True) - near
-                enters = (beyond <= reach * gaps[home]) & (np.arange(cells) < home[:, None])
-                enters[np.arange(len(part)), home] = True
-                row, cell = np.nonzero(enters)
+                enters = (beyond <= reach * gaps[home] + 1e-9) & (np.arange(cells) < home[:, None])
                 yield pd.DataFrame(
                     {
-                        "cell": cell,
-                        "member": home[row] == cell,
-                        "node": part["node"].to_numpy()[row],
-                        "copies": part["copies"].to_numpy()[row],
-                        "unit": [unit[i].tobytes() for i in row],
+                        "home": home,
+                        "visits": [np.flatnonzero(row) for row in enters],
+                        "node": part["node"].to_numpy(),
+                        "copies": part["copies"].to_numpy(),
+                        "unit": [row.tobytes() for row in unit],
                     }
                 )
 
-    entered = materialize(
+    placed = materialize(
         distinct.select("node", "copies", "embedding").mapInPandas(
-            enter_cells, "cell long, member boolean, node long, copies long, unit binary"
+            enter_cells, "home long, visits array<long>, node long, copies long, unit binary"
         )
     )
-    blocks = entered.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+    # A cell's own vectors fill its first blocks, visitors the ones after. Visitors only meet the
+    # cell's own, since they meet each other elsewhere.
+    members = placed.groupBy(F.col("home").alias("cell")).agg(F.ceil(F.count("*") / block_rows).alias("own_blocks"))
+    visitors = placed.select(F.explode("visits").alias("cell")).groupBy("cell")
+    visitors = visitors.agg(F.ceil(F.count("*") / block_rows).alias("visitor_blocks"))
+    blocks = materialize(members.join(visitors, "cell", "left").fillna(0, "visitor_blocks"))
+    deal = lambda n: F.pmod(F.xxhash64("node", F.lit("block")), n)
+    every = F.col("own_blocks") + F.col("visitor_blocks")
+    entered = placed.select(F.explode(F.concat(F.array("home"), "visits")).alias("cell"), "home", "node", "copies", "unit")
     dealt = (
         entered.join(F.broadcast(blocks), "cell")
-        .withColumn("own", F.pmod(F.xxhash64("node", F.lit("block")), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
+        .withColumn(
+            "own",
+            F.when(F.col("cell") == F.col("home"), deal(F.col("own_blocks"))).otherwise(
+                F.col("own_blocks") + deal(F.col("visitor_blocks"))
+            ),
+        )
+        .withColumn(
+            "other",
+            F.explode(F.sequence(F.lit(0), F.when(F.col("cell") == F.col("home"), every).otherwise(F.col("own_blocks")) - 1)),
+        )
+        .select(
+            "cell", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+            "own", "node", "copies", "unit",
+        )
     )
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         low, high = group["low"].iloc[0], group["high"].iloc[0]
         group = group.sort_values("own", kind="stable")
         unit = np.frombuffer(b"".join(group["unit"])).reshape(len(group), -1)
-        member, copies = group["member"].to_numpy(), group["copies"].to_numpy()
+        copies = group["copies"].to_numpy()
         split = len(group) if low == high else int((group["own"] == low).sum())
         right = 0 if low == high else split
         links, a_all, b_all = np.zeros(len(group), dtype=np.int64), [], []
@@ -120,8 +138,8 @@ def near_duplicate_vectors(
             end = min(split, at + 512)
             a, b = np.nonzero(unit[at:end] @ unit[right:].T >= threshold)
             a, b = a + at, b + right
-            real = (member[a] | member[b]) & ((a < b) if low == high else True)
-            a, b = a[real], b[real]
+            if low == high:
+                a, b = a[a < b], b[a < b]
             links += np.bincount(a, copies[b], len(group)).astype(np.int64)
             links += np.bincount(b, copies[a], len(group)).astype(np.int64)
             # A spanning set of the links found so far is enough for the components.

@@ -140,6 +140,16 @@ def test_vectors_equal_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].component_id == i and got[i].kept for i, _ in odd)
 
 
+def test_vectors_of_uneven_spread_link_across_cells(spark):
+    rng = np.random.default_rng(8)
+    spread = 1 / np.arange(1, 65)
+    rows = rng.normal(size=(1500, 64)) * spread
+    table = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r.n_links for r in vectors.near_duplicate_vectors(table, cell_rows=40, block_rows=64).collect()}
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    assert [got[i] for i in range(len(rows))] == ((unit @ unit.T >= 0.9).sum(axis=1) - 1).tolist()
+
+
 def test_viterbi_path_is_optimal():
     rng = np.random.default_rng(4)
     lengths = rng.integers(0, 40, 25)
