@@ -1,5 +1,7 @@
 """Recommenders on customers of known taste, product vectors and hit rates."""
 
+from types import SimpleNamespace
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -40,6 +42,26 @@ def test_models_learn_tastes_that_popularity_cannot_tell(spark):
     assert _share_of_own_taste(candidates.most_popular_recommendations(owned)) < 0.7
 
 
+def test_factor_ranking_covers_the_whole_catalogue(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    tastes = rng.normal(size=(30, 4)).astype(np.float32)
+    traits = (rng.normal(size=(400, 4)) * rng.uniform(0, 1, size=(400, 1)) ** 3).astype(np.float32)
+    traits[7] = 0
+    table = lambda rows: spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "id int, features array<float>")
+    model = SimpleNamespace(rank=4, userFactors=table(tastes), itemFactors=table(traits))
+    monkeypatch.setattr(factor_models, "fit_factors", lambda *args, **kwargs: model)
+    holds = {c: {(c * 13 + step) % 400 for step in range(5)} for c in range(30)}
+    owned = spark.createDataFrame([(f"c{c}", p) for c in holds for p in holds[c]], "customer_id string, product_id_index int")
+    index = spark.createDataFrame([(f"c{c}", c) for c in holds], "customer_id string, customer_id_index int")
+    got = {}
+    for r in factor_models.als_recommendations(owned, index).orderBy("rank").collect():
+        got.setdefault(r.customer_id, []).append(r.product_id_index)
+    scores = tastes.astype(float) @ traits.astype(float).T
+    for c in holds:
+        best = sorted(set(range(400)) - holds[c], key=lambda p: (-round(scores[c, p], 6), p))
+        assert got[f"c{c}"] == best[:10]
+
+
 def test_models_of_no_customers(spark):
     none = _training(spark).where("false")
     owned = none.select("customer_id", F.explode("positives").alias("product_id_index"))
