@@ -1,8 +1,7 @@
-"""Candidate products for the recommenders, bounded per customer.
+"""Candidate products for the recommenders, and the ranking of scored ones.
 
-A customer's candidates are the products most often owned by those who hold one of the
-customer's items, and the most popular products. The number of scored pairs then grows with the
-customers, not with customers times catalogue.
+A product is related to an item if a holder of the item owns it. Products without any relation to
+a customer's items differ only in popularity, so the most popular ones stand for the rest.
 """
 
 from __future__ import annotations
@@ -12,23 +11,18 @@ from pyspark.sql import functions as F
 
 from interaction_prep.functions.topk import top_k_per_group
 
-RELATED_PER_ITEM = 50
 NO_RECOMMENDATIONS = "customer_id string, product_id_index int, score double, rank int"
 
 
-def related_items(held: DataFrame, owned: DataFrame, per_item: int = RELATED_PER_ITEM) -> DataFrame:
-    """``(item, product_id_index, together)``: what the holders of each item most often own.
+def related_items(held: DataFrame, owned: DataFrame) -> DataFrame:
+    """``(item, product_id_index, together)``: how many holders of each item own each product.
 
     ``held`` holds ``(customer_id, item)``, ``owned`` ``(customer_id, product_id_index)``. The
     density ceiling bounds how many of either a customer has.
     """
-    counts = held.join(owned, "customer_id").groupBy("item", "product_id_index").agg(
+    return held.join(owned, "customer_id").groupBy("item", "product_id_index").agg(
         F.count(F.lit(1)).alias("together")
     )
-    return top_k_per_group(
-        counts, ["item"], [F.col("together").desc(), F.col("product_id_index").asc()], per_item,
-        spread_cols=["product_id_index"],
-    ).select("item", "product_id_index", "together")
 
 
 def popular_items(owned: DataFrame, n: int) -> list[int]:

@@ -18,6 +18,7 @@ from interaction_prep.operators.candidates import (
     popular_for_everyone,
     related_items,
 )
+from interaction_prep.operators.grid_join import grid_join
 from interaction_prep.session import materialize
 
 PAIR = ["customer_id", "product_id_index"]
@@ -27,10 +28,11 @@ FEATURES = ["popularity", "from_source", "from_target"]
 def _evidence(held: DataFrame, related: DataFrame, name: str) -> DataFrame:
     """Per customer and product, the summed shares of their items' holders who own the product.
 
-    ``<name>_others`` leaves the customer out of the owners, for products the customer owns.
+    ``<name>_others`` leaves the customer out of the owners, for products the customer owns. A
+    popular item has many holders and many related products, so its pairs are spread over tasks.
     """
     holders = held.groupBy("item").agg(F.count(F.lit(1)).alias("_holders"))
-    return held.join(related.join(holders, "item"), "item").groupBy(*PAIR).agg(
+    return grid_join(held, materialize(related.join(holders, "item")), "item").groupBy(*PAIR).agg(
         F.sum(F.col("together") / F.col("_holders")).alias(name),
         F.sum((F.col("together") - 1) / F.col("_holders")).alias(f"{name}_others"),
     )

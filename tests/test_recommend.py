@@ -1,5 +1,6 @@
 """Recommenders on customers of known taste, product vectors and hit rates."""
 
+from collections import Counter
 from types import SimpleNamespace
 
 import numpy as np
@@ -42,6 +43,22 @@ def test_models_learn_tastes_that_popularity_cannot_tell(spark):
     assert _share_of_own_taste(candidates.most_popular_recommendations(owned)) < 0.7
 
 
+def test_evidence_counts_every_product_owned_together(spark):
+    owns = {f"c{n}": {(n * 7 + step * step) % 150 for step in range(12)} for n in range(60)}
+    holds = {c: {n % 3, 3 + n % 4} for n, c in enumerate(owns)}
+    rows = lambda sets: [(c, i) for c in sets for i in sets[c]]
+    held = spark.createDataFrame(rows(holds), "customer_id string, item int")
+    owned = spark.createDataFrame(rows(owns), "customer_id string, product_id_index int")
+    want = Counter()
+    for c in owns:
+        for item in holds[c]:
+            holders = [o for o in owns if item in holds[o]]
+            for other in holders:
+                want.update({(c, p): 1 / len(holders) for p in owns[other]})
+    got = cross_domain._evidence(held, candidates.related_items(held, owned), "share").collect()
+    assert {(r.customer_id, r.product_id_index): round(r.share, 9) for r in got} == {k: round(v, 9) for k, v in want.items()}
+
+
 def test_factor_ranking_covers_the_whole_catalogue(spark, monkeypatch):
     rng = np.random.default_rng(2)
     tastes = rng.normal(size=(30, 4)).astype(np.float32)
