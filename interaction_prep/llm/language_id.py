@@ -9,6 +9,7 @@ one that covers most of its letters.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,6 +36,11 @@ for _number, _first in enumerate(SCRIPT_STARTS, 1):
 _SCRIPT[[*range(0x5B, 0x61), *range(0x7B, 0xC3)]] = 0
 
 
+def has_letter(text: bytes) -> bool:
+    """Whether UTF-8 text holds a letter of any script; dashes, symbols and emoji are none."""
+    return bool(re.search(rb"[A-Za-z]", text)) or any(c.isalpha() for c in text.decode("utf-8", "replace"))
+
+
 def sequence_codes(data: np.ndarray) -> np.ndarray:
     """Hash of the three bytes that end at every position; all white space counts as one byte."""
     plain = np.where(SPACES[data], 0x20, LOWER[data]).astype(np.uint32)
@@ -206,7 +212,7 @@ def identify_languages(
             for i, at, words in zip(doc[change], change - first, np.diff(np.append(change, len(path)))):
                 spans[i].append({"lang": langs[path[at + np.searchsorted(doc, i)]], "first_word": at, "words": words})
             for i in np.flatnonzero(total):
-                if total[i] > 20 or any(c.isalpha() for c in texts[i].as_py().decode("utf-8", "replace")):
+                if has_letter(texts[i].as_py()):
                     lang_pred[i] = langs[best[i]]
                 else:
                     score[i] = 0

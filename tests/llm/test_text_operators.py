@@ -172,10 +172,13 @@ def test_languages_and_spans(spark):
     text = lambda words, n=40: " ".join(rng.choice(words) for _ in range(n))
     rows = [(i, text(WORDS if i % 2 else cyrillic), "en" if i % 2 else "ru") for i in range(60)]
     rows += [(100, text(WORDS) + " " + text(cyrillic, 90), None), (101, "12 34!", None), (102, None, "en")]
+    rows += [(103, "— • ═ × " * 30, None), (104, "🙂" * 50, None), (105, "— " * 50 + "дом", None)]
     got = {r.doc_id: r for r in language_id.identify_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
     assert all(got[i].lang_pred == lang for i, _, lang in rows[:60])
     assert [(s.lang, s.first_word, s.words) for s in got[100].spans] == [("en", 0, 40), ("ru", 40, 90)]
     assert got[100].lang_pred == "ru" and got[101].lang_pred == got[102].lang_pred == "und"
+    assert got[103].lang_pred == got[104].lang_pred == "und" and got[103].score == got[104].score == 0
+    assert got[105].lang_pred != "und"
 
 
 def test_packing_keeps_every_token_and_its_rules(docs):
