@@ -6,17 +6,22 @@ table of that folder.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from interaction_prep.llm import (
+    byte_pairs,
     language_id,
     language_model,
     mixing,
     packing,
     quality,
+    ranked_search,
     repeated_text,
     simhash,
+    spelling,
     spot_signatures,
     toxicity,
     vectors,
@@ -91,3 +96,27 @@ def spot_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector's group of near copies, and the one to keep."""
     return vectors.near_duplicate_vectors(_table(spark, data_dir, "embeddings"), threshold=0.9)
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every frequent word with the far more frequent word it is a variant of.
+
+    One in 199 pairs of document and word loses a letter first, so there are slips to find.
+    """
+    return spelling.spelling_variants(_table(spark, data_dir, "documents"), slip_every=199)
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the text they give back.
+
+    ``tokenizer`` is the file of a byte-level BPE tokenizer, by default ``byte_bpe_50k.json`` in
+    the folder that the environment variable ``TOKENIZER_DIR`` names.
+    """
+    with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    return byte_pairs.encoding_digests(_table(spark, data_dir, "documents"), definition)
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each ``benchmark`` item best, to see what leaked into a corpus."""
+    return ranked_search.rank_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), k=10)
