@@ -88,9 +88,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def spot_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint, how much of it an edit of half the text leaves, and the
     smallest id of the documents with a like fingerprint."""
-    docs = _table(spark, data_dir, "documents")
-    groups = spot_signatures.near_duplicates(docs, least=0.8).groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
-    return spot_signatures.compare_with_edited(docs).join(groups, "doc_id", "left")
+    return spot_signatures.compare_with_edited(_table(spark, data_dir, "documents"), least=0.8)
 
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

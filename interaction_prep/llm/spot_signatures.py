@@ -1,10 +1,11 @@
 """Fingerprints of documents from the words that follow common words.
 
 Frequent short words (*anchors*) stand in every running text but hardly in menus, notices and
-other boilerplate. A *spot* is the chain of the next content words after an anchor, or after the
-beginning of the text. The set of a text's spots is its fingerprint: an edited copy keeps most of
-them. Two fingerprints are compared by Jaccard similarity, which cannot exceed the ratio of their
-sizes; documents are partitioned by that bound before any are compared. Everything runs as column
+other boilerplate. They are taken from the corpus itself, for each script. A *spot* is the chain of
+the next content words after an anchor, after the beginning of the text, or after a long stretch
+without an anchor. The set of a text's spots is its fingerprint: an edited copy keeps most of them.
+Two fingerprints are compared by Jaccard similarity, which cannot exceed the ratio of their sizes;
+documents are partitioned by that bound before any are compared. Everything runs as column
 expressions.
 """
 
@@ -20,30 +21,48 @@ from interaction_prep.operators.graph_algorithms import connected_components
 from interaction_prep.operators.grid_join import grid_join
 from interaction_prep.session import materialize
 
-# Common words of English, German, French and Spanish.
-ANCHORS = (
-    "the a an of to and in is that it for was on are as with be at by this "
-    "der die das und den von zu mit ist im für auf dem ein eine nicht "
-    "le la les de des et un une du en que est pour dans qui "
-    "el los las y una por con para del se no al"
-).split()
-_BY_LETTER = groupby(sorted(set(ANCHORS)), key=lambda word: word[0])
-_ANY = "|".join(f"{first}(?:{'|'.join(word[1:] for word in words)})" for first, words in _BY_LETTER)
 MARK = "\u0001"
+# Content words without an anchor after which a new spot starts.
+STRETCH = 8
 
 
-def spots(text: Column, chain: int = 2) -> Column:
+def plain_words(text: Column) -> Column:
+    """The words of a text in lower case with single spaces between them; null counts as empty."""
+    return F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " "))
+
+
+def common_words(docs: DataFrame, letters: int = 5, share: float = 0.005) -> list[str]:
+    """The anchors of a corpus: words of at most ``letters`` letters that make up ``share`` or more
+    of the short words of their script.
+
+    Code points count as one script by 256, so there are at most ``1 / share`` words for each.
+    """
+    words = docs.select(F.explode(F.split(plain_words(F.col("text")), " ")).alias("word"))
+    words = words.where(F.char_length("word").between(1, letters)).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    words = materialize(words.withColumn("script", F.shiftright(F.ascii("word"), 8)))
+    totals = words.groupBy("script").agg(F.sum("n").alias("total"))
+    return sorted(r["word"] for r in words.join(totals, "script").where(F.col("n") >= share * F.col("total")).collect())
+
+
+def spots(text: Column, anchors: list[str], chain: int = 2) -> Column:
     """Sorted distinct spots of a text, each as the 32-bit hash of its ``chain`` content words.
 
-    Case, punctuation and white space do not matter. A text without content words has no spots.
+    Case, punctuation and white space do not matter. A text of anchors only has one spot, a text
+    without letters and digits none.
     """
-    words = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " ")
-    marked = F.regexp_replace(F.concat(F.lit(f"{MARK} "), words, F.lit(" ")), f" (?:{_ANY})(?= )", f" {MARK}")
+    by_letter = groupby(sorted(set(anchors)), key=lambda word: word[0])
+    any_anchor = "|".join(f"{first}(?:{'|'.join(word[1:] for word in words)})" for first, words in by_letter)
+    words = plain_words(text)
+    marked = F.concat(F.lit(f"{MARK} "), words, F.lit(" "))
+    if anchors:
+        marked = F.regexp_replace(marked, f" (?:{any_anchor})(?= )", MARK)
     gap, word = f"[ {MARK}]++", f"[^ {MARK}]++"
+    marked = F.regexp_replace(marked, f"(?: {word}){{{STRETCH}}}", f"$0{MARK}")
     found = F.regexp_extract_all(
         marked, F.lit(f"{MARK}(?={gap}({word}(?:{gap}{word}){{0,{chain - 1}}}+))"), F.lit(1)
     )
-    return F.array_sort(F.array_distinct(F.transform(found, lambda s: F.hash(F.translate(s, f" {MARK}", " ")))))
+    hashes = F.array_sort(F.array_distinct(F.transform(found, lambda s: F.hash(F.translate(s, MARK, "")))))
+    return F.when(F.size(hashes) > 0, hashes).when(words != "", F.array(F.hash(words))).otherwise(hashes)
 
 
 def fingerprint(spot_hashes: Column) -> Column:
@@ -67,14 +86,36 @@ def likeness(a: Column, b: Column, least: float = 0.0) -> Column:
     )
 
 
+def _traits(spot_hashes: Column) -> Column:
+    """Size of a set of spots and, for each of 128 slots, whether an odd number of spots fall there."""
+
+    def odd(half: int) -> Column:
+        mine = F.filter(spot_hashes, lambda h: F.shiftright(h, 6).bitwiseAND(F.lit(1)) == half)
+        one = F.lit(1).cast("long")
+        flip = lambda bits, h: bits.bitwiseXOR(F.call_function("shiftleft", one, h.bitwiseAND(F.lit(63))))
+        return F.aggregate(mine, F.lit(0).cast("long"), flip)
+
+    return F.struct(F.size(spot_hashes).alias("n"), odd(0).alias("low"), odd(1).alias("high"))
+
+
+def _may_be_alike(a: str, b: str, least: float) -> Column:
+    """False only if two sets with these traits have a likeness below ``least``.
+
+    A slot that is odd for one set only holds a spot that the other set lacks.
+    """
+    n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
+    apart = sum(F.bit_count(F.col(f"{a}.{x}").bitwiseXOR(F.col(f"{b}.{x}"))) for x in ("low", "high"))
+    return (F.least(n, m) >= least * F.greatest(n, m)) & (apart <= (1 - least) / (1 + least) * (n + m) + 1e-9)
+
+
 def _shares(sets: DataFrame, least: float, buckets: int = 1 << 16) -> DataFrame:
     """``(share, set_id)``: sets of likeness ``least`` or more have a share in common.
 
-    Sets are partitioned by size into classes a factor of ``1 / least`` apart, so alike sets stand
-    in the same class or in neighbouring ones. With all spots in one order, they also have a spot in
-    common among the first ``n - ceil(least * n) + 1`` of their ``n``. Any order would do; rare spots
-    come first here, to keep shares small. How often spots occur is counted per bucket of spots, so
-    the order fits in one array of ``buckets`` numbers, whatever the size of the corpus.
+    Sets are partitioned by size. A set also joins the class above if sets large enough to stand there
+    can be like it. With all spots in one order, alike sets also have a spot in common among the first
+    ``n - ceil(least * n) + 1`` of their ``n``. Any order would do; rare spots come first here, to
+    keep shares small. How often spots occur is counted per bucket of spots, so the order fits in one
+    array of ``buckets`` numbers, whatever the size of the corpus.
     """
     bucket = lambda spot: F.pmod(spot, F.lit(buckets))
     found = (
@@ -84,107 +125,127 @@ def _shares(sets: DataFrame, least: float, buckets: int = 1 << 16) -> DataFrame:
         .collect()
     )
     uses = dict(map(tuple, found))
-    # One constant of text is cheaper to hand over than an array of constants.
-    order = F.split(F.lit(",".join(str(uses.get(b, 0)) for b in range(buckets))), ",").cast("array<long>")
+    order = _constant([uses.get(b, 0) for b in range(buckets)])
     place = lambda spot: F.shiftleft(F.get(order, bucket(spot)), 32) + spot
     n = F.size("own")
     leading = F.slice(F.array_sort(F.transform("own", place)), F.lit(1), (n - F.ceil(n * least - 1e-9) + 1).cast("int"))
-    size_class = F.floor(F.log(n) / -math.log(least) + 1e-9)
+    size_class = lambda size: F.floor(F.log(size) / (-3 * math.log(least)) + 1e-9)
+    classes = F.array_distinct(F.array(size_class(n), size_class(n / least)))
     return (
         sets.where(n > 0)
-        .select("set_id", size_class.alias("class"), F.explode(leading).alias("spot"))
-        .select(F.explode(F.array(F.xxhash64("class", "spot"), F.xxhash64(F.col("class") + 1, "spot"))).alias("share"), "set_id")
+        .select("set_id", classes.alias("classes"), F.explode(leading).alias("spot"))
+        .select(F.explode(F.transform("classes", lambda c: F.xxhash64(c, "spot"))).alias("share"), "set_id")
     )
 
 
-def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
-    """``(doc_id, component_id, kept)``: documents linked by fingerprints of likeness ``least`` or more.
+def _constant(numbers: list[int]) -> Column:
+    """An array of numbers; one constant of text is cheaper to hand over than many of numbers."""
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<long>")
+
+
+def fingerprint_groups(prints: DataFrame, least: float = 0.8) -> DataFrame:
+    """``(set_id, component_id)``: the smallest ``doc_id`` reachable over likeness ``least`` or more.
 
-    Every set of a share is first compared with the share's smallest one. Sets alike to that one are
-    linked through it, however many they are; only those that are not go on to be compared with the
-    whole share, in blocks. So no link between groups is lost, and a large group of near copies
-    costs one comparison each. ``component_id`` is the smallest id reachable over links and
-    ``kept`` marks its rows. Null texts count as empty, and texts without spots are alike. Rows
-    without an id take the component of the documents they are linked with, or else a null one.
-    ``least`` lies between 0 and 1, both excluded. An empty table gives an empty result.
+    ``prints`` has ``doc_id``, the spots ``own`` and their hash ``set_id``. Every set of a share is first
+    compared with the share's smallest one. Sets alike to that one are linked through it, however many
+    they are; only those that are not go on to be compared with the whole share, in blocks. So no link
+    between groups is lost, and a large group of near copies costs one comparison each. Sizes and
+    a sketch of 128 bits rule out nearly all other pairs before any spots are looked at.
     """
-    prints = docs.select(F.col("doc_id").cast("long"), spots(F.col("text")).alias("own"))
-    prints = prints.withColumn("set_id", F.xxhash64("own"))
     sets = materialize(prints.groupBy("set_id").agg(F.any_value("own").alias("own"), F.min("doc_id").alias("first")))
+    traits = sets.select("set_id", _traits(F.col("own")).alias("traits"))
     shares = _shares(sets, least)
     heads = shares.groupBy("share").agg(F.min("set_id").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = materialize(shares.join(materialize(heads.drop("n")), "share").where("set_id != head"))
+    members = shares.join(materialize(heads.drop("n")), "share").where("set_id != head")
+    members = materialize(members.join(traits, "set_id"))
 
-    def alike(pairs: DataFrame) -> DataFrame:
-        """``(src, dst, near)`` of distinct pairs."""
+    def links(pairs: DataFrame) -> DataFrame:
+        """The distinct ``(src, dst)`` that are alike."""
         left = sets.select(F.col("set_id").alias("src"), F.col("own").alias("a"))
         right = sets.select(F.col("set_id").alias("dst"), F.col("own").alias("b"))
         near = likeness(F.col("a"), F.col("b"), least) >= least
-        return pairs.distinct().join(left, "src").join(right, "dst").select("src", "dst", near.alias("near"))
+        return pairs.distinct().join(left, "src").join(right, "dst").where(near).select("src", "dst")
 
-    with_head = materialize(alike(members.select(F.col("set_id").alias("src"), F.col("head").alias("dst"))))
-    apart = with_head.where("NOT near").select(F.col("src").alias("set_id"), F.col("dst").alias("head"))
-    outside = members.join(apart, ["set_id", "head"]).select("share", F.col("set_id").alias("src"))
-    rest = grid_join(outside, members.select("share", F.col("set_id").alias("dst")), "share").where("src != dst")
-    links = with_head.unionByName(alike(rest.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))))
+    of_heads = traits.select(F.col("set_id").alias("head"), F.col("traits").alias("of_head"))
+    to_head = members.select("set_id", "head", "traits").distinct().join(of_heads, "head")
+    to_head = to_head.where(_may_be_alike("traits", "of_head", least))
+    with_head = materialize(links(to_head.select(F.col("set_id").alias("src"), F.col("head").alias("dst"))))
+    linked = with_head.select(F.col("src").alias("set_id"), F.col("dst").alias("head"))
+    outside = members.join(linked, ["set_id", "head"], "left_anti")
+    outside = outside.select("share", F.col("set_id").alias("src"), F.col("traits").alias("of_src"))
+    rest = grid_join(outside, members.select("share", F.col("set_id").alias("dst"), "traits"), "share")
+    rest = rest.where((F.col("src") != F.col("dst")) & _may_be_alike("of_src", "traits", least))
+    others = links(rest.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")))
 
-    found = connected_components(sets.select(F.col("set_id").alias("node")), links.where("near").select("src", "dst"))
+    found = connected_components(sets.select(F.col("set_id").alias("node")), with_head.unionByName(others))
     named = sets.join(found, F.col("set_id") == F.col("node")).select("set_id", "component", "first")
     smallest = named.groupBy("component").agg(F.min("first").alias("component_id"))
-    groups = materialize(named.join(smallest, "component").select("set_id", "component_id"))
-    return prints.join(groups, "set_id").select(
+    return materialize(named.join(smallest, "component").select("set_id", "component_id"))
+
+
+def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
+    """``(doc_id, component_id, kept)``: documents linked by fingerprints of likeness ``least`` or more.
+
+    ``component_id`` is the smallest id reachable over links and ``kept`` marks its rows. Null texts
+    count as empty, and texts without spots are alike. Rows without an id take the component of the
+    documents they are linked with, or else a null one. ``least`` lies between 0 and 1, both excluded.
+    An empty table gives an empty result.
+    """
+    prints = docs.select(F.col("doc_id").cast("long"), spots(F.col("text"), common_words(docs)).alias("own"))
+    prints = materialize(prints.withColumn("set_id", F.xxhash64("own")))
+    return prints.join(fingerprint_groups(prints, least), "set_id").select(
         "doc_id", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
     )
 
 
-def with_next_document(docs: DataFrame, chars_per_group: int = 8_000_000) -> DataFrame:
-    """Every text and its spots with those of the next document, where next is by descending id and the last is followed by the first.
+def beside_next_document(docs: DataFrame, columns: dict[str, Column], chars_per_group: int = 8_000_000) -> DataFrame:
+    """``doc_id``, ``text`` and ``columns`` of every document, and as ``next_*`` those of the next one.
 
-    Ranges of ids form groups of similar size. The first document of a group is copied to the end of the
-    group before, so every text travels once and no task sorts the whole table. Null ids come last;
-    rows that share an id follow each other in order of their texts' hashes.
+    Next is by descending id, and the last document is followed by the first. Ranges of ids form groups of
+    similar size. The first document of a group is copied to the end of the group before, so every text
+    travels once and no task sorts the whole table. Null ids come last; rows that share an id follow
+    each other in order of their texts' hashes.
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     rows = rows.withColumn("order", F.coalesce("doc_id", F.lit(-(1 << 63)).cast("long")))
-    size = rows.agg(F.sum(F.length("text")).alias("chars")).first()["chars"] or 0
-    groups = max(1, -(-size // chars_per_group))
-    cuts = rows.agg(
-        F.percentile_approx("order", [i / groups for i in range(1, groups)] or [0.5], 10 * groups).alias("cuts")
-    ).first()["cuts"]
-    cuts = sorted(set(cuts or []))
-    group = F.size(F.filter(F.array(*(F.lit(c) for c in cuts)).cast("array<long>"), lambda c: c < F.col("order")))
-    rows = rows.withColumn("group", group)
-    heads = rows.groupBy("group").agg(F.max("order").alias("head")).orderBy(F.desc("group")).collect()
-    before = {r["head"]: heads[i - 1]["group"] for i, r in enumerate(heads)}
-    copy_to = F.element_at(F.create_map(*(F.lit(x) for item in before.items() for x in item)), F.col("order")) if before else F.lit(None)
-    placed = rows.withColumn("own", spots(F.col("text"))).withColumn(
-        "place",
-        F.explode(
-            F.array_compact(
-                F.array(
-                    F.struct(F.col("group").alias("group"), F.lit(0).alias("copy")),
-                    F.when(copy_to.isNotNull(), F.struct(copy_to.cast("int").alias("group"), F.lit(1).alias("copy"))),
-                )
-            )
-        ),
+    size, last = rows.agg(F.sum(F.length("text")), F.max("order")).first()
+    # Groups grow beyond 65,536 of them; a group is sorted on disk if need be.
+    groups = min(max(1, -(-(size or 0) // chars_per_group)), 1 << 16)
+    cuts = rows.agg(F.percentile_approx("order", [i / groups for i in range(1, groups)] or [0.5], 10 * groups)).first()[0]
+    # Every group ends with an id that a document has: its first one, seen from the highest id down.
+    cuts = sorted({*(cuts or []), last or 0} if groups > 1 else {last or 0})
+    ends = _constant(cuts)
+    halvings = F.array(*(F.lit(1 << i) for i in reversed(range(len(cuts).bit_length()))))
+    group = F.aggregate(
+        halvings, F.lit(0), lambda at, step: F.when(F.get(ends, at + step - 1) < F.col("order"), at + step).otherwise(at)
     )
-    line = Window.partitionBy("place.group").orderBy("place.copy", F.desc("order"), F.xxhash64("text"))
-    return (
-        placed.withColumns({"next_text": F.lead("text").over(line), "next": F.lead("own").over(line)})
-        .where("place.copy = 0")
-        .select("doc_id", "text", "own", "next_text", "next")
+    before = F.when(F.col("order") == F.get(ends, F.col("group")), F.pmod(F.col("group") + 1, F.lit(len(cuts))))
+    place = lambda number, copy: F.struct(number.alias("group"), F.lit(copy).alias("copy"))
+    placed = rows.withColumn("group", group).select(
+        "doc_id",
+        "text",
+        "order",
+        F.explode(F.array_compact(F.array(place(F.col("group"), 0), F.when(before.isNotNull(), place(before, 1))))).alias("place"),
     )
+    # Dealt out before the columns are computed, so that only texts travel.
+    placed = placed.select("doc_id", "text", "order", "place.*").repartition("group").withColumns(columns)
+    line = Window.partitionBy("group").orderBy("copy", F.desc("order"), F.xxhash64("text"))
+    following = {f"next_{name}": F.lead(name).over(line) for name in ("text", *columns)}
+    return placed.withColumns(following).where("copy = 0").drop("order", "group", "copy")
 
 
-def compare_with_edited(docs: DataFrame) -> DataFrame:
+def compare_with_edited(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """Fingerprint of every text and of an edited version, with their likeness.
 
     The edit replaces the second half of the text by the beginning of the next document, to show how
-    much of a fingerprint survives. ``near_next`` compares with the next document itself.
+    much of a fingerprint survives. ``near_next`` compares with the next document itself, and
+    ``component_id`` is the smallest id reachable over fingerprints of likeness ``least`` or more.
     A null text counts as empty. An empty table gives an empty result.
     """
+    anchors = common_words(docs)
     half = F.floor(F.col("n_chars") / 2).cast("int")
-    texts = with_next_document(docs).withColumn("n_chars", F.length("text").cast("long"))
+    texts = beside_next_document(docs, {"own": spots(F.col("text"), anchors)})
+    texts = texts.withColumn("n_chars", F.length("text").cast("long"))
     texts = texts.withColumn(
         "edited",
         F.concat(
@@ -197,15 +258,29 @@ def compare_with_edited(docs: DataFrame) -> DataFrame:
         "n_chars",
         F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
         "own",
-        spots(F.col("edited")).alias("after"),
-        "next",
+        spots(F.col("edited"), anchors).alias("after"),
+        "next_own",
+    )
+    sets = materialize(
+        sets.select(
+            "doc_id",
+            "n_chars",
+            "edited_sha256",
+            "own",
+            "after",
+            likeness(F.col("own"), F.col("after")).alias("near_edited"),
+            likeness(F.col("own"), F.col("next_own")).alias("near_next"),
+            F.xxhash64("own").alias("set_id"),
+        )
     )
-    return sets.select(
+    groups = fingerprint_groups(sets.select("doc_id", "own", "set_id"), least)
+    return sets.join(groups, "set_id").select(
         "doc_id",
         "n_chars",
         "edited_sha256",
         fingerprint(F.col("own")).alias("fingerprint"),
         fingerprint(F.col("after")).alias("edited_fingerprint"),
-        likeness(F.col("own"), F.col("after")).alias("near_edited"),
-        likeness(F.col("own"), F.col("next")).alias("near_next"),
+        "near_edited",
+        "near_next",
+        "component_id",
     )

@@ -231,11 +231,12 @@ def test_spot_signature_groups_equal_all_pairs(spark, least):
     rows = [(0, None), (1, ""), (2, "of the"), (3, "stone"), (None, "stone")]
     for i in range(10, 110):
         words = list(bases[min(rng.randint(0, 11), 5)])
-        for _ in range(rng.randint(0, 8)):
+        for _ in range(rng.choice([0, 0, 1, 1, 2, 8])):
             words[rng.randrange(40)] = f"new{rng.randint(0, 99)}"
         rows.append((i, " ".join(words[: rng.choice([20, 36, 40, 40])])))
     table = spark.createDataFrame(rows, "doc_id long, text string")
-    sets = {r[0]: set(r[1]) for r in table.select("doc_id", spot_signatures.spots(F.col("text"))).collect() if r[0] is not None}
+    own = spot_signatures.spots(F.col("text"), spot_signatures.common_words(table))
+    sets = {r[0]: set(r[1]) for r in table.select("doc_id", own).collect() if r[0] is not None}
     component = {i: i for i in sets}
     for i in sorted(sets):
         for j in sorted(sets):
