@@ -2,8 +2,7 @@
 
 Frequent short words (*anchors*) stand in every running text but hardly in menus, notices and
 other boilerplate. They are taken from the corpus itself, for each script. A *spot* is the chain of
-the next content words after an anchor, after the beginning of the text, or after a long stretch
-without an anchor. The set of a text's spots is its fingerprint: an edited copy keeps most of them.
+the first content words between two anchors, or of each part of a long stretch without one. The set of a text's spots is its fingerprint: an edited copy keeps most of them.
 Two fingerprints are compared by Jaccard similarity, which cannot exceed the ratio of their sizes;
 documents are partitioned by that bound before any are compared. Everything runs as column
 expressions.
@@ -23,7 +22,7 @@ from interaction_prep.session import materialize
 
 MARK = "\u0001"
 # Content words without an anchor after which a new spot starts.
-STRETCH = 8
+STRETCH = 16
 
 
 def plain_words(text: Column) -> Column:
@@ -31,7 +30,7 @@ def plain_words(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " "))
 
 
-def common_words(docs: DataFrame, letters: int = 5, share: float = 0.005) -> list[str]:
+def common_words(docs: DataFrame, letters: int = 5, share: float = 0.01) -> list[str]:
     """The anchors of a corpus: words of at most ``letters`` letters that make up ``share`` or more
     of the short words of their script.
 
@@ -45,24 +44,21 @@ def common_words(docs: DataFrame, letters: int = 5, share: float = 0.005) -> lis
 
 
 def spots(text: Column, anchors: list[str], chain: int = 2) -> Column:
-    """Sorted distinct spots of a text, each as the 32-bit hash of its ``chain`` content words.
+    """Sorted distinct spots of a text, each as the 32-bit hash of at most ``chain`` content words.
 
-    Case, punctuation and white space do not matter. A text of anchors only has one spot, a text
-    without letters and digits none.
+    Case, punctuation and white space do not matter. The first word always counts as a content word,
+    so only texts without letters and digits have no spots.
     """
     by_letter = groupby(sorted(set(anchors)), key=lambda word: word[0])
     any_anchor = "|".join(f"{first}(?:{'|'.join(word[1:] for word in words)})" for first, words in by_letter)
-    words = plain_words(text)
-    marked = F.concat(F.lit(f"{MARK} "), words, F.lit(" "))
+    marked = F.concat(F.lit(f"{MARK} "), plain_words(text))
     if anchors:
-        marked = F.regexp_replace(marked, f" (?:{any_anchor})(?= )", MARK)
-    gap, word = f"[ {MARK}]++", f"[^ {MARK}]++"
-    marked = F.regexp_replace(marked, f"(?: {word}){{{STRETCH}}}", f"$0{MARK}")
-    found = F.regexp_extract_all(
-        marked, F.lit(f"{MARK}(?={gap}({word}(?:{gap}{word}){{0,{chain - 1}}}+))"), F.lit(1)
-    )
-    hashes = F.array_sort(F.array_distinct(F.transform(found, lambda s: F.hash(F.translate(s, MARK, "")))))
-    return F.when(F.size(hashes) > 0, hashes).when(words != "", F.array(F.hash(words))).otherwise(hashes)
+        marked = F.regexp_replace(marked, f"(?<!^{MARK}) (?:{any_anchor})(?= |$)", MARK)
+    # Shorter runs get a second mark beside the anchor's, with nothing in between.
+    marked = F.regexp_replace(marked, f"(?: [^ {MARK}]++){{1,{STRETCH}}}+", f"$0{MARK}")
+    runs = F.filter(F.split(marked, MARK), lambda run: F.length(run) > 1)
+    # A run begins with a space.
+    return F.sort_array(F.array_distinct(F.transform(runs, lambda run: F.hash(F.substring_index(run, " ", chain + 1)))))
 
 
 def fingerprint(spot_hashes: Column) -> Column:
@@ -128,7 +124,7 @@ def _shares(sets: DataFrame, least: float, buckets: int = 1 << 16) -> DataFrame:
     order = _constant([uses.get(b, 0) for b in range(buckets)])
     place = lambda spot: F.shiftleft(F.get(order, bucket(spot)), 32) + spot
     n = F.size("own")
-    leading = F.slice(F.array_sort(F.transform("own", place)), F.lit(1), (n - F.ceil(n * least - 1e-9) + 1).cast("int"))
+    leading = F.slice(F.sort_array(F.transform("own", place)), F.lit(1), (n - F.ceil(n * least - 1e-9) + 1).cast("int"))
     size_class = lambda size: F.floor(F.log(size) / (-3 * math.log(least)) + 1e-9)
     classes = F.array_distinct(F.array(size_class(n), size_class(n / least)))
     return (

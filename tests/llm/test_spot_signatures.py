@@ -35,22 +35,18 @@ def _common(rows: list[tuple[int, str]]) -> set[str]:
     totals = Counter()
     for word, n in counts.items():
         totals[ord(word[0]) >> 8] += n
-    return {w for w, n in counts.items() if n >= 0.005 * totals[ord(w[0]) >> 8]}
+    return {w for w, n in counts.items() if n >= 0.01 * totals[ord(w[0]) >> 8]}
 
 
 def _spots(text: str | None, common: set[str]) -> set[str]:
-    words, starts, content, run = _words(text), [0], [], 0
-    for word in words:
-        if word in common:
-            starts.append(len(content))
-            run = 0
+    runs = [[]]
+    for k, word in enumerate(_words(text)):
+        if k and word in common:
+            runs.append([])
         else:
-            content.append(word)
-            run += 1
-            if run % 8 == 0:
-                starts.append(len(content))
-    found = {" ".join(content[s : s + 2]) for s in starts} - {""}
-    return found or ({" ".join(words)} if words else set())
+            runs[-1].append(word)
+    parts = [run[i : i + 16] for run in runs for i in range(0, len(run), 16)]
+    return {"".join(f" {word}" for word in part[:2]) for part in parts}
 
 
 def test_spots_equal_a_plain_version(spark):
