@@ -1,6 +1,6 @@
 """Every query as a function of ``(spark, data_dir)`` over a directory of tables.
 
-``data_dir`` holds ``product_reviews``, ``purchase_history``, ``review_updates`` and
+``data_dir`` holds ``product_reviews``, ``club_reviews``, ``purchase_history``, ``review_updates`` and
 ``domain_pairs`` (see ``sources.tables``). Parameters default to the library defaults;
 the functions return lazy DataFrames except where an operator must materialise an
 intermediate result (contiguous indexes, iterative graph algorithms).
@@ -24,10 +24,12 @@ from interaction_prep.operators import (
     graph_algorithms,
     history,
     indexing,
+    matches,
     overlap,
     profiling,
     quality,
     recommend,
+    review_states,
     sampling,
     sketches,
 )
@@ -357,6 +359,36 @@ def holdout_split(
     return sampling.label_holdout(al.target_interactions, seed)
 
 
+# -- matches across domains ---------------------------------------------------------
+
+def cross_domain_item_matches(
+    spark: SparkSession, data_dir: str, source: str = S, target: str = T, k: int = 10
+) -> DataFrame:
+    """Per source product the target products liked by most of the same customers."""
+    al = _alignment(spark, data_dir, source, target)
+    found = matches.item_matches(al.source_interactions, al.target_interactions)
+    return matches.best_matches(found, k).select(
+        "source_product_id", "target_product_id", "shared_customers", "jaccard", "rank"
+    )
+
+
+def cold_start_recommendations(
+    spark: SparkSession, data_dir: str, source: str = S, target: str = T, k: int = 10
+) -> DataFrame:
+    """Target products for customers trusted in the source domain only, from matches across domains."""
+    check_distinct_domains(source, target)
+    reviews = tables.reviews_in(spark, data_dir)
+    trusted = materialize(density.trusted_interactions_by_category(reviews, [source, target]))
+    in_source = trusted.where(F.col("product_category") == source).drop("product_category")
+    in_target = trusted.where(F.col("product_category") == target).drop("product_category")
+    shared = materialize(overlap.shared_customers(in_source, in_target))
+    found = matches.item_matches(
+        overlap.shared_interactions(in_source, shared), overlap.shared_interactions(in_target, shared)
+    )
+    seen = tables.scan_category(reviews, target)
+    return matches.recommend_from_matches(in_source.join(shared, "customer_id", "left_anti"), seen, found, k)
+
+
 # -- profiling ----------------------------------------------------------------------
 
 def domain_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -437,6 +469,11 @@ def product_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def review_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state each review has had, with the time span in which it held."""
+    return review_states.review_history(tables.reviews_in(spark, data_dir), tables.review_updates_in(spark, data_dir))
+
+
 # -- purchase history ---------------------------------------------------------------
 
 def purchase_history_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -801,6 +838,41 @@ def densify_categories(
     return reduce(DataFrame.unionByName, parts) if parts else empty
 
 
+def add_review_delivery(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Store ``product_reviews`` split by category in ``output_root`` (a fresh folder by default), add the delivery ``club_reviews`` and read the store back."""
+    from interaction_prep.plans.deliveries import add_review_delivery as add, read_store
+
+    store = f"{output_root or scratch_folder(spark, 'deliveries')}/{tables.REVIEWS_TABLE}"
+    for table in (tables.REVIEWS_TABLE, tables.CLUB_REVIEWS_TABLE):
+        add(spark, tables.read_reviews(spark, tables.table_path(data_dir, table, spark)), store)
+    return read_store(spark, store)
+
+
+def refresh_dense_reviews(
+    spark: SparkSession,
+    data_dir: str,
+    category: str = C,
+    floor: int = settings.DENSE_FLOOR,
+    ceiling: int = settings.DENSE_CEILING,
+    output_root: str | None = None,
+) -> DataFrame:
+    """Apply the review changes to the dense reviews stored in ``output_root`` (built first if missing); the reviews that entered, left or changed."""
+    from interaction_prep.plans.refresh import refresh_dense_reviews as run
+
+    root = output_root or scratch_folder(spark, "refresh")
+    reviews, updates = tables.reviews_in(spark, data_dir), tables.review_updates_in(spark, data_dir)
+    return run(spark, reviews, updates, root, category, floor, ceiling)
+
+
+def extend_domains(
+    spark: SparkSession, data_dir: str, source: str = S, target: str = T, output_root: str | None = None
+) -> DataFrame:
+    """Customers and products of both domains within three hops of the shared customers, written to ``output_root`` and read back."""
+    from interaction_prep.plans.extend import extend_domains as run
+
+    return run(spark, tables.reviews_in(spark, data_dir), output_root or scratch_folder(spark, "extend"), source, target)
+
+
 def build_item_graphs(
     spark: SparkSession,
     data_dir: str,

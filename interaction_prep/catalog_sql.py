@@ -5,8 +5,9 @@ checks of the Spark plans: source Recorded_Music, target Film_Discs, density ban
 """
 
 from interaction_prep import settings
-from interaction_prep.operators.density import dense_reviews_sql, trusted_reviews_sql
+from interaction_prep.operators.density import DENSE_REVIEWS_SQL, dense_reviews_sql, trusted_reviews_sql
 from interaction_prep.operators.indexing import index_sql
+from interaction_prep.operators.quality import APPLY_REVIEW_UPDATES_SQL
 
 _S = settings.DEFAULT_SOURCE
 _T = settings.DEFAULT_TARGET
@@ -170,3 +171,77 @@ SELECT customer_id, source_products, target_products, source_purchase_rate, targ
        source_first_date, source_last_date, target_first_date, target_last_date
 FROM ({_domain_profile_sql("source")}) s JOIN ({_domain_profile_sql("target")}) t USING (customer_id)
 """
+
+
+def _trusted_pairs_sql(domain: str) -> str:
+    return f"SELECT DISTINCT customer_id, product_id FROM ({trusted_reviews_sql(_DOMAINS[domain])}) r"
+
+
+def _reach_sql(domain: str) -> str:
+    """Nodes of one domain with their distance from the shared customers, hop by hop."""
+    return f"""
+SELECT '{domain}' AS domain, node_type, node_id, CAST(min(hops) AS INTEGER) AS hops FROM (
+  WITH e AS MATERIALIZED ({_trusted_pairs_sql(domain)}),
+  c0 AS MATERIALIZED (SELECT customer_id FROM shared),
+  p1 AS MATERIALIZED (SELECT DISTINCT product_id FROM e WHERE customer_id IN (FROM c0)),
+  c2 AS MATERIALIZED (SELECT DISTINCT customer_id FROM e WHERE product_id IN (FROM p1)),
+  p3 AS MATERIALIZED (SELECT DISTINCT product_id FROM e WHERE customer_id IN (FROM c2))
+  SELECT 'customer' AS node_type, customer_id AS node_id, 0 AS hops FROM c0
+  UNION ALL SELECT 'product', product_id, 1 FROM p1
+  UNION ALL SELECT 'customer', customer_id, 2 FROM c2
+  UNION ALL SELECT 'product', product_id, 3 FROM p3) n
+GROUP BY ALL
+"""
+
+
+EXTEND_DOMAINS_SQL = f"""
+WITH shared AS MATERIALIZED ({SHARED_CUSTOMERS_SQL})
+SELECT * FROM ({_reach_sql('source')}) s UNION ALL SELECT * FROM ({_reach_sql('target')}) t
+"""
+
+# All pairs of a source and a target product with at least two customers in common.
+ITEM_MATCHES_SQL = f"""
+WITH s AS MATERIALIZED (SELECT DISTINCT * FROM ({interactions_sql('source')}) x),
+t AS MATERIALIZED (SELECT DISTINCT * FROM ({interactions_sql('target')}) x),
+n AS (SELECT product_id, count(*) AS n FROM s GROUP BY 1),
+m AS (SELECT product_id, count(*) AS m FROM t GROUP BY 1),
+both_ AS (SELECT s.product_id AS source_product_id, t.product_id AS target_product_id, count(*) AS shared_customers
+          FROM s JOIN t USING (customer_id) GROUP BY 1, 2 HAVING count(*) >= 2)
+SELECT source_product_id, target_product_id, shared_customers,
+       CAST(shared_customers AS DOUBLE) / (n + m - shared_customers) AS jaccard
+FROM both_ JOIN n ON n.product_id = source_product_id JOIN m ON m.product_id = target_product_id
+"""
+
+CROSS_DOMAIN_ITEM_MATCHES_SQL = f"""
+SELECT *, CAST(row_number() OVER (PARTITION BY source_product_id
+                                  ORDER BY jaccard DESC, target_product_id) AS INTEGER) AS rank
+FROM ({ITEM_MATCHES_SQL}) m QUALIFY rank <= 10
+"""
+
+COLD_START_RECOMMENDATIONS_SQL = f"""
+WITH held AS ({_trusted_pairs_sql('source')}),
+c AS (SELECT h.customer_id, m.target_product_id AS product_id, max(m.jaccard) AS score
+      FROM held h JOIN ({ITEM_MATCHES_SQL}) m ON m.source_product_id = h.product_id
+      WHERE h.customer_id NOT IN (SELECT customer_id FROM ({_trusted_pairs_sql('target')}) t)
+      GROUP BY 1, 2)
+SELECT customer_id, product_id, score,
+       CAST(row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, product_id) AS INTEGER) AS rank
+FROM c
+WHERE NOT EXISTS (SELECT 1 FROM product_reviews r WHERE r.product_category = '{_T}'
+                  AND r.customer_id = c.customer_id AND r.product_id = c.product_id)
+QUALIFY rank <= 10
+"""
+
+# The category's reviews before and after all changes, each turned into dense reviews.
+_DENSE_BEFORE = DENSE_REVIEWS_SQL.replace("FROM product_reviews", "FROM (SELECT DISTINCT * FROM product_reviews)")
+_DENSE_AFTER = DENSE_REVIEWS_SQL.replace("FROM product_reviews", f"FROM ({APPLY_REVIEW_UPDATES_SQL})")
+REFRESH_DENSE_REVIEWS_SQL = f"""
+WITH a AS MATERIALIZED ({_DENSE_BEFORE}), b AS MATERIALIZED ({_DENSE_AFTER}),
+gone AS (SELECT * FROM a EXCEPT SELECT * FROM b), come AS (SELECT * FROM b EXCEPT SELECT * FROM a)
+SELECT coalesce(come.review_id, gone.review_id) AS review_id,
+       coalesce(come.customer_id, gone.customer_id) AS customer_id,
+       coalesce(come.product_id, gone.product_id) AS product_id,
+       CASE WHEN gone.review_id IS NULL THEN 'added' WHEN come.review_id IS NULL THEN 'removed'
+            ELSE 'changed' END AS change
+FROM gone FULL JOIN come ON gone.review_id = come.review_id
+"""

@@ -8,7 +8,8 @@ from urllib.parse import quote
 
 
 def _segment(name: str) -> str:
-    return quote(name, safe="")
+    """A folder name for any category; the prefix keeps '', '.' and '..' from naming other folders."""
+    return "category-" + quote(name, safe="")
 
 
 def dense_path(root: str, category: str) -> str:
@@ -23,5 +24,9 @@ def aligned_path(pair_root: str, name: str) -> str:
     return posixpath.join(pair_root, "aligned", name)
 
 
+def extended_path(pair_root: str, domain: str, node_type: str) -> str:
+    return posixpath.join(pair_root, "extended", domain, f"{node_type}s")
+
+
 def graph_path(pair_root: str, name: str) -> str:
     return posixpath.join(pair_root, "graph", name)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from interaction_prep import schemas
 
 REVIEWS_TABLE = "product_reviews"
+CLUB_REVIEWS_TABLE = "club_reviews"
 PURCHASES_TABLE = "purchase_history"
 UPDATES_TABLE = "review_updates"
 DOMAIN_PAIRS_TABLE = "domain_pairs"

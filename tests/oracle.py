@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("product_reviews", "purchase_history", "review_updates", "domain_pairs")
+TABLES = ("product_reviews", "club_reviews", "purchase_history", "review_updates", "domain_pairs")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

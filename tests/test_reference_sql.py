@@ -6,7 +6,8 @@ import os
 import pytest
 
 from interaction_prep import catalog, catalog_sql
-from interaction_prep.operators import activity, density, history, indexing, overlap, profiling, quality
+from interaction_prep.operators import activity, density, history, indexing, overlap, profiling, quality, review_states
+from interaction_prep.plans import deliveries
 from interaction_prep.streaming import jobs as streams
 from tests import oracle
 
@@ -56,6 +57,12 @@ CASES = {
         catalog.customer_cross_domain_profile,
         catalog_sql.CUSTOMER_CROSS_DOMAIN_PROFILE_SQL,
     ),
+    "add_review_delivery": (catalog.add_review_delivery, deliveries.ADD_REVIEW_DELIVERY_SQL),
+    "review_history": (catalog.review_history, review_states.REVIEW_HISTORY_SQL),
+    "refresh_dense_reviews": (catalog.refresh_dense_reviews, catalog_sql.REFRESH_DENSE_REVIEWS_SQL),
+    "extend_domains": (catalog.extend_domains, catalog_sql.EXTEND_DOMAINS_SQL),
+    "cross_domain_item_matches": (catalog.cross_domain_item_matches, catalog_sql.CROSS_DOMAIN_ITEM_MATCHES_SQL),
+    "cold_start_recommendations": (catalog.cold_start_recommendations, catalog_sql.COLD_START_RECOMMENDATIONS_SQL),
     "product_ratings": (catalog.product_ratings, profiling.PRODUCT_RATINGS_SQL),
     "domain_cardinality": (catalog.domain_cardinality, profiling.DOMAIN_CARDINALITY_SQL),
     "describe_columns": (catalog.describe_columns, profiling.DESCRIBE_COLUMNS_SQL),
