@@ -30,5 +30,5 @@ def labelled_sample(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(rows)
     )
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
     return materialize(texts.join(F.broadcast(chosen), "doc_id"))

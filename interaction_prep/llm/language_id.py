@@ -41,11 +41,16 @@ def has_letter(text: bytes) -> bool:
     return bool(re.search(rb"[A-Za-z]", text)) or any(c.isalpha() for c in text.decode("utf-8", "replace"))
 
 
-def sequence_codes(data: np.ndarray) -> np.ndarray:
-    """Hash of the three bytes that end at every position; all white space counts as one byte."""
+def sequence_codes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Hash of the three bytes that end at every position; all white space counts as one byte.
+
+    Two spaces stand before every text, whatever text comes before it in ``data``.
+    """
     plain = np.where(SPACES[data], 0x20, LOWER[data]).astype(np.uint32)
     plain = np.concatenate([np.full(2, 0x20, dtype=np.uint32), plain])
-    code = plain[:-2] * np.uint32(0x9E3779B1) ^ plain[1:-1] * np.uint32(0x85EBCA77)
+    second_last = plain[:-2].copy()
+    second_last[starts[:-1]] = 0x20
+    code = second_last * np.uint32(0x9E3779B1) ^ plain[1:-1] * np.uint32(0x85EBCA77)
     code = (code ^ plain[2:] * np.uint32(0xC2B2AE3D)) * np.uint32(0x27D4EB2F)
     return code >> np.uint32(32 - CODE_BITS)
 
@@ -63,8 +68,9 @@ def best_path(scores: np.ndarray, lengths: np.ndarray, penalty: float, width: in
     """Language of every word that maximises summed scores less ``penalty`` per switch.
 
     ``scores`` holds the words of all documents in turn, ``lengths`` how many each has. All
-    documents are cut into runs of ``width`` words that advance together, once for each
-    language a run may begin with; the runs of a document are then linked through their ends.
+    documents are cut into runs of ``width`` words that advance together. For documents of several
+    runs, each run is first summed up for every language it may begin with; linked through
+    their ends, these sums tell with which one it does.
     """
     words, langs = scores.shape
     runs = -(-lengths // width)
@@ -77,45 +83,48 @@ def best_path(scores: np.ndarray, lengths: np.ndarray, penalty: float, width: in
     grid = np.zeros((min(width, int(lengths.max(initial=0))), total, langs), dtype=np.float32)
     grid[step, run] = scores
     size = np.bincount(run, minlength=total)
-
-    other = np.where(np.eye(langs, dtype=bool), 0, -penalty).astype(np.float32)
-    value = np.broadcast_to(other, (total, langs, langs)).copy()  # run, entry language, language
-    came = np.zeros((len(grid), total, langs, langs), dtype=np.int8)
-    here = np.arange(langs, dtype=np.int8)
-    for t in range(len(grid)):
-        if t:
-            top = value.argmax(axis=2)
-            switched = np.take_along_axis(value, top[..., None], axis=2) - penalty
-            stay = value >= switched
-            came[t] = np.where(stay, here, top[..., None])
-            value = np.where(stay, value, switched)
-        value += np.where((t < size)[:, None], grid[t], 0)[:, None, :]
-        if t:
-            came[t][t >= size] = here
-
-    # Link the runs: the language a run enters with is the one its predecessor ends with.
-    entry = np.zeros(total, dtype=np.int64)
-    exit_ = np.zeros(total, dtype=np.int64)
-    for d in np.flatnonzero(runs):
+    same = np.arange(langs, dtype=np.int16)
+
+    def advance(value: np.ndarray, which: np.ndarray, came: np.ndarray | None = None) -> np.ndarray:
+        """Best sums by last language after the runs ``which``; ``came`` takes the language before each word."""
+        for t in range(len(grid)):
+            open_run = (t < size[which]).reshape(-1, *[1] * (value.ndim - 1))
+            if t:
+                top = value.argmax(axis=-1)[..., None]
+                switched = np.take_along_axis(value, top, axis=-1) - penalty
+                stay = (value >= switched) | ~open_run
+                if came is not None:
+                    came[t] = np.where(stay, same, top)
+                value = np.where(stay, value, switched)
+            gain = grid[t, which].reshape(len(which), *[1] * (value.ndim - 2), langs)
+            value = value + np.where(open_run, gain, 0)
+        return value
+
+    # What each language costs a run that follows a given one; a document's first run follows none.
+    follow = np.where(np.eye(langs, dtype=bool), 0, -penalty).astype(np.float32)
+    begin = np.zeros((total, langs), dtype=np.float32)
+    end = np.full(total, -1)
+    for d in np.flatnonzero(runs > 1):
         a, b = first_run[d], first_run[d] + runs[d]
-        if b - a == 1:
-            flat = int(value[a].max(axis=0).argmax())
-            exit_[a], entry[a] = flat, int(value[a][:, flat].argmax())
-            continue
-        reach, back = np.zeros(langs, dtype=np.float64), []
-        for r in range(a, b):
-            options = reach[:, None] + value[r]
-            back.append(options.argmax(axis=0))
-            reach = options.max(axis=0)
-        now = int(reach.argmax())
-        for r in range(b - 1, a - 1, -1):
-            exit_[r] = now
-            now = entry[r] = int(back[r - a][now])
-    path = np.zeros((len(grid), total), dtype=np.int8)
-    now, each = exit_, np.arange(total)
+        reach, back = advance(begin[a : a + 1], np.array([a]))[0].astype(np.float64), []
+        at_once = max(1, (1 << 21) // langs**2)
+        for lo in range(a + 1, b, at_once):
+            some = np.arange(lo, min(b, lo + at_once))
+            for value in advance(np.broadcast_to(follow, (len(some), langs, langs)), some):
+                options = reach[:, None] + value
+                back.append(options.argmax(axis=0))
+                reach = options.max(axis=0)
+        end[b - 1] = reach.argmax()
+        for r in range(b - 1, a, -1):
+            end[r - 1] = back[r - a - 1][end[r]]
+            begin[r] = follow[end[r - 1]]
+
+    came = np.zeros((len(grid), total, langs), dtype=np.int16)
+    now = np.where(end < 0, advance(begin, np.arange(total), came).argmax(axis=-1), end)
+    path = np.zeros((len(grid), total), dtype=np.int16)
     for t in range(len(grid) - 1, -1, -1):
         path[t] = now
-        now = came[t][each, entry, now] if t else now
+        now = came[t][np.arange(total), now] if t else now
     return path[step, run]
 
 
@@ -139,7 +148,7 @@ def language_tables(docs: DataFrame, folds: int, held_fold: int, rows: int):
         for batch in batches:
             for part in slices(batch):
                 data, starts = joined(part["text"])
-                code = sequence_codes(data)
+                code = sequence_codes(data, starts)
                 lo, hi = word_spans(data)
                 script = word_scripts(data, lo, hi) + (1 << CODE_BITS)
                 word_doc = np.searchsorted(starts, lo, side="right") - 1
@@ -180,7 +189,9 @@ def identify_languages(
 
     ``lang_pred`` is ``und`` for null texts and texts without a letter, and for all texts if no
     document has a language to learn from. ``score`` is the share of the text's letters in words
-    of that language. Spans count words from zero and cover the whole text.
+    of that language. Spans count words from zero and cover the whole text. At most ``sample_rows``
+    documents of each language are learned from. Repeated rows are labelled alike, and an empty table
+    gives an empty result.
     """
     langs, table, allowed = language_tables(docs, folds, held_fold, sample_rows)
     context = docs.sparkSession.sparkContext.broadcast((table, allowed))
@@ -191,7 +202,7 @@ def identify_languages(
         lo, hi = word_spans(data)
         if langs and len(lo):
             table, allowed = context.value
-            code = sequence_codes(data)
+            code = sequence_codes(data, starts)
             sums = np.zeros((len(data) + 1, len(langs)), dtype=np.float64)
             np.cumsum(table[code], axis=0, out=sums[1:])
             script = word_scripts(data, lo, hi)
@@ -203,9 +214,10 @@ def identify_languages(
             path = best_path(scores, np.bincount(doc, minlength=n), switch_penalty)
             is_letter = np.concatenate([[0], np.cumsum(_SCRIPT[data] > 0)])
             letters = is_letter[hi] - is_letter[lo]
-            covered = np.bincount(doc * len(langs) + path, letters, n * len(langs)).reshape(n, -1)
+            # Every word counts a little, for texts whose only letters are signs such as the micro sign.
+            covered = np.bincount(doc * len(langs) + path, letters + 1e-9, n * len(langs)).reshape(n, -1)
             total, best = covered.sum(axis=1), covered.argmax(axis=1)
-            score = covered.max(axis=1) / np.maximum(total, 1)
+            score = covered.max(axis=1) / np.maximum(total, 1e-9)
             texts = batch["text"]
             change = np.flatnonzero((np.diff(path, prepend=-1) != 0) | (np.diff(doc, prepend=-1) != 0))
             first = np.searchsorted(doc, doc[change])
