@@ -104,16 +104,23 @@ def best_path(scores: np.ndarray, lengths: np.ndarray, penalty: float, width: in
     follow = np.where(np.eye(langs, dtype=bool), 0, -penalty).astype(np.float32)
     begin = np.zeros((total, langs), dtype=np.float32)
     end = np.full(total, -1)
-    for d in np.flatnonzero(runs > 1):
+    several = np.flatnonzero(runs > 1)
+    opening = advance(begin[first_run[several]], first_run[several])
+    later = np.setdiff1d(np.arange(total), first_run[runs > 0])
+    sums = np.zeros((len(later), langs, langs), dtype=np.float32)
+    at_once = max(1, (1 << 21) // langs**2)
+    for lo in range(0, len(later), at_once):
+        some = later[lo : lo + at_once]
+        sums[lo : lo + at_once] = advance(np.broadcast_to(follow, (len(some), langs, langs)), some)
+    place = 0
+    for d, reach in zip(several, opening.astype(np.float64)):
         a, b = first_run[d], first_run[d] + runs[d]
-        reach, back = advance(begin[a : a + 1], np.array([a]))[0].astype(np.float64), []
-        at_once = max(1, (1 << 21) // langs**2)
-        for lo in range(a + 1, b, at_once):
-            some = np.arange(lo, min(b, lo + at_once))
-            for value in advance(np.broadcast_to(follow, (len(some), langs, langs)), some):
-                options = reach[:, None] + value
-                back.append(options.argmax(axis=0))
-                reach = options.max(axis=0)
+        back = []
+        for value in sums[place : place + b - a - 1]:
+            options = reach[:, None] + value
+            back.append(options.argmax(axis=0))
+            reach = options.max(axis=0)
+        place += b - a - 1
         end[b - 1] = reach.argmax()
         for r in range(b - 1, a, -1):
             end[r - 1] = back[r - a - 1][end[r]]
