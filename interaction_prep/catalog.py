@@ -28,9 +28,11 @@ from interaction_prep.operators import (
     overlap,
     profiling,
     quality,
+    ratings_over_time,
     recommend,
     review_states,
     sampling,
+    similar_customers,
     sketches,
 )
 from interaction_prep.plans import quality_jobs
@@ -476,6 +478,13 @@ def review_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- purchase history ---------------------------------------------------------------
 
+def ratings_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every purchase with the number of reviews and the mean rating its product had by then."""
+    return ratings_over_time.ratings_at_purchase(
+        tables.purchases_in(spark, data_dir), tables.reviews_in(spark, data_dir), tables.review_updates_in(spark, data_dir)
+    )
+
+
 def purchase_history_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every purchase with its buyer's price ranks, running statistics and day gaps."""
     return history.purchase_history_windows(tables.purchases_in(spark, data_dir))
@@ -643,6 +652,16 @@ def customer_similarity_topk(
     return recommend.customer_similarity_topk(sets, k)
 
 
+def approx_customer_similarity_topk(
+    spark: SparkSession, data_dir: str, source: str = S, target: str = T, k: int = 10
+) -> DataFrame:
+    """Similar customers by Jaccard of their target products, over the reviews of shop and club; a few may be missing."""
+    reviews = tables.reviews_in(spark, data_dir).select(schemas.REVIEWS.fieldNames())
+    reviews = reviews.unionByName(tables.club_reviews_in(spark, data_dir))
+    sets = _item_sets(align_categories(reviews, source, target), "target")
+    return similar_customers.approx_similar_customers(sets, k)
+
+
 def als_recommender(
     spark: SparkSession, data_dir: str, source: str = S, target: str = T, k: int = 10
 ) -> DataFrame:

@@ -42,11 +42,11 @@ def apply_review_updates_job(
     removal a later change undid.
     """
     state = SnapshotTable(spark, posixpath.join(output_root, "latest_updates"), ["review_id"])
-    combined = latest_updates(read_review_updates(spark, updates_path))
-    previous = state.read()
+    changed = materialize(latest_updates(read_review_updates(spark, updates_path)))
+    previous = state.read(only=changed.select("review_id"))
     if previous is not None:
-        combined = latest_updates(previous.select(*combined.columns).unionByName(combined))
-    state.replace(combined, max(state.versions(), default=-1) + 1)
+        changed = latest_updates(previous.select(*changed.columns).unionByName(changed))
+    state.upsert(changed, max(state.versions(), default=-1) + 1)
     combined = state.read()
     reviews = dedupe_reviews(read_reviews(spark, reviews_path))
     return write_parquet(apply_latest(reviews, combined), posixpath.join(output_root, "reviews"))

@@ -77,6 +77,11 @@ def reviews_in(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_reviews(spark, table_path(data_dir, REVIEWS_TABLE, spark))
 
 
+def club_reviews_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    reviews = read_reviews(spark, table_path(data_dir, CLUB_REVIEWS_TABLE, spark))
+    return reviews.select(schemas.REVIEWS.fieldNames())
+
+
 def purchases_in(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_purchases(spark, table_path(data_dir, PURCHASES_TABLE, spark))
 

@@ -102,10 +102,7 @@ def customer_stats_stream(
     stats_table = SnapshotTable(spark, posixpath.join(output, "stats"), ["customer_id"])
 
     def refresh_stats(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select("customer_id").distinct()
-        current = triple_table.read()
-        # NULL customers form one group; a null-safe semi join keeps that group.
-        affected = current.join(touched, current.customer_id.eqNullSafe(touched.customer_id), "left_semi")
+        affected = triple_table.read(only=batch.select("customer_id").distinct())
         stats_table.upsert(stats_from_triples(affected), batch_id)
 
     return _run(triples, triple_table, checkpoint, refresh_stats, available_now)

@@ -6,7 +6,17 @@ import os
 import pytest
 
 from interaction_prep import catalog, catalog_sql
-from interaction_prep.operators import activity, density, history, indexing, overlap, profiling, quality, review_states
+from interaction_prep.operators import (
+    activity,
+    density,
+    history,
+    indexing,
+    overlap,
+    profiling,
+    quality,
+    ratings_over_time,
+    review_states,
+)
 from interaction_prep.plans import deliveries
 from interaction_prep.streaming import jobs as streams
 from tests import oracle
@@ -77,6 +87,7 @@ CASES = {
     "repeat_reviews": (catalog.repeat_reviews, quality.REPEAT_REVIEWS_SQL),
     "apply_review_updates": (catalog.apply_review_updates, quality.APPLY_REVIEW_UPDATES_SQL),
     "purchase_history_windows": (catalog.purchase_history_windows, history.PURCHASE_HISTORY_WINDOWS_SQL),
+    "ratings_at_purchase": (catalog.ratings_at_purchase, ratings_over_time.RATINGS_AT_PURCHASE_SQL),
     "price_rank": (catalog.price_rank, history.PRICE_RANK_SQL),
     "price_dense_rank": (catalog.price_dense_rank, history.PRICE_DENSE_RANK_SQL),
     "running_avg": (catalog.running_avg, history.RUNNING_AVG_SQL),

@@ -1,12 +1,13 @@
 """Streaming jobs over review files that arrive in several batches, with a restart."""
 
 import tempfile
+from pathlib import Path
 
 from interaction_prep import schemas
 from interaction_prep.operators.activity import customer_stats
 from interaction_prep.sources import tables
 from interaction_prep.streaming import jobs
-from interaction_prep.streaming.snapshots import SnapshotTable
+from interaction_prep.streaming.snapshots import FAN_IN, SnapshotTable
 from tests import oracle
 
 
@@ -85,6 +86,40 @@ def test_category_year_counts_count_redelivered_reviews_once(spark, sf001):
                        jobs.STREAM_CATEGORY_YEAR_COUNTS_SQL)
 
 
+def _bytes_in(folder):
+    return sum(file.stat().st_size for file in Path(folder).rglob("*.parquet"))
+
+
+def test_small_batches_write_little_into_a_large_table(spark):
+    work = tempfile.mkdtemp(prefix="snapshot-test-")
+    table = SnapshotTable(spark, f"{work}/t", ["k"])
+    table.upsert(spark.range(200_000).selectExpr("id AS k", "xxhash64(id) AS v"), 0)
+    large = _bytes_in(table.version_path(0))
+    want = {}
+    for version in range(1, 7):
+        changes = {version: -version, 5: -version, 300_000 + version: version}
+        want |= changes
+        table.upsert(spark.createDataFrame(list(changes.items()), "k long, v long"), version)
+        assert _bytes_in(table.version_path(version)) < large / 50
+    now = table.read()
+    assert now.count() == 200_006 and {r.k: r.v for r in now.where(now.k.isin(list(want))).collect()} == want
+    assert {r.k: r.v for r in table.read(only=spark.createDataFrame([(5,)], "k long")).collect()} == {5: -6}
+
+
+def test_runs_are_merged_and_replays_change_nothing(spark):
+    table = SnapshotTable(spark, f"{tempfile.mkdtemp(prefix='snapshot-test-')}/t", ["k"])
+    want = {}
+    for version in range(FAN_IN * 2 + 3):
+        changes = {None: version, version % 5: version}
+        want |= changes
+        rows = spark.createDataFrame(list(changes.items()), "k int, v int")
+        for _ in range(2 if version % FAN_IN in (0, FAN_IN - 1) else 1):
+            table.upsert(rows, version)
+        assert len(table.runs()) <= 2 * (FAN_IN - 1)
+    assert [level for _, level in table.runs()] == [1, 1, 0, 0, 0]
+    assert sorted(map(tuple, table.read().collect()), key=str) == sorted(want.items(), key=str)
+
+
 def test_null_keys_are_replaced_not_repeated(spark):
     work = tempfile.mkdtemp(prefix="snapshot-test-")
     table = SnapshotTable(spark, f"{work}/t", ["k"])
