@@ -37,7 +37,8 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, sample_rows: int) ->
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(sample_rows)
     )
-    train = materialize(features.join(F.broadcast(chosen), "doc_id").select("domain", "features"))
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("domain", words.alias("words"))
+    train = materialize(tokens.transform(sample).select("domain", "features"))
     if train.isEmpty():
         return features.select(*row, F.array(F.lit(1.0)).alias("posterior")), ["all"]
     names = StringIndexer(inputCol="domain", outputCol="label", stringOrderType="alphabetAsc").fit(train)
@@ -118,11 +119,9 @@ def mix_to_targets(
 def mixed_corpus(docs: DataFrame, labelled: DataFrame, evenness: float, at_least: int = 1) -> DataFrame:
     """``docs`` with every row repeated as often as its rate asks, but ``at_least`` so many times."""
     rates = mix_to_targets(docs, labelled, evenness=evenness)
-    copies = rates.groupBy(F.col("text_hash").alias("_hash")).agg(F.max("copies").alias("_copies"))
-    return (
-        docs.withColumn("_text_hash", F.xxhash64("text"))
-        .join(copies, F.col("_text_hash") == F.col("_hash"))
-        .withColumn("_copies", F.greatest("_copies", F.lit(at_least)))
-        .withColumn("_copy", F.explode(F.expr("IF(_copies > 0, sequence(1, _copies), array())")))
-        .select(docs.columns)
-    )
+    times = F.greatest(F.max("copies"), F.lit(at_least)).alias("times")
+    # Written first, so that Spark can split the join where many documents have one text.
+    copies = materialize(rates.groupBy("text_hash").agg(times))
+    # Whole rows travel as one column, so their names cannot clash with those used here.
+    rows = docs.select(F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
+    return rows.join(copies, "text_hash").select("row", F.explode(F.array_repeat(F.lit(0), F.col("times")))).select("row.*")

@@ -3,8 +3,11 @@
 Every sequence is filled best-fit: the next piece, longest first, goes where it leaves the least
 room. Open sequences are kept in order of the room they have left. From the first one with enough
 room the search moves on until one is compatible: a sequence holds no two copies of one text and
-only a few documents of any source, and it carries both facts as bitmaps. If none is compatible,
-a new sequence begins.
+takes no more of a source that has had its quota there, and it carries both facts as bitmaps. If
+none is compatible, a new sequence begins.
+
+A source's quota grows with its share of the corpus. A source that dominates therefore fills whole
+sequences, and few sequences stay half empty for want of others.
 
 Documents are dealt to shards by hash and each shard packs its own, so a shard is small enough for
 one task and a large source or group of copies is spread over all shards.
@@ -13,6 +16,7 @@ one task and a large source or group of copies is spread over all shards.
 from __future__ import annotations
 
 from bisect import bisect_left, insort
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -26,22 +30,22 @@ PACKED_SCHEMA = (
 )
 
 
-def best_fit(sizes: list[int], sources: list[int], clusters: list[int], capacity: int, per_source: int) -> list[int]:
+def best_fit(sizes: list[int], sources: list[int], clusters: list[int], capacity: int, quotas: list[int]) -> list[int]:
     """Bin of every piece, given in the order to place them.
 
-    ``sources`` and ``clusters`` number the sources and groups of copies from zero.
+    ``sources`` and ``clusters`` number the sources and groups of copies from zero. A bin is closed
+    to a source once it holds ``quotas[source]`` tokens of it.
     """
     room: list[tuple[int, int]] = []
     source_bits: list[int] = []
     cluster_bits: list[int] = []
-    full = (1 << per_source) - 1
+    held: list[Counter] = []
     placed = []
     for size, source, cluster in zip(sizes, sources, clusters):
         at = bisect_left(room, (size, -1))
         while at < len(room):
             bin_ = room[at][1]
-            taken = source_bits[bin_] >> (source * per_source) & full
-            if taken != full and not cluster_bits[bin_] >> cluster & 1:
+            if not (source_bits[bin_] >> source | cluster_bits[bin_] >> cluster) & 1:
                 break
             at += 1
         if at < len(room):
@@ -50,8 +54,10 @@ def best_fit(sizes: list[int], sources: list[int], clusters: list[int], capacity
             left, bin_ = capacity, len(source_bits)
             source_bits.append(0)
             cluster_bits.append(0)
-        taken = source_bits[bin_] >> (source * per_source) & full
-        source_bits[bin_] |= (taken + 1) << (source * per_source)
+            held.append(Counter())
+        held[bin_][source] += size
+        if held[bin_][source] >= quotas[source]:
+            source_bits[bin_] |= 1 << source
         cluster_bits[bin_] |= 1 << cluster
         if left > size:
             insort(room, (left - size, bin_))
@@ -59,19 +65,39 @@ def best_fit(sizes: list[int], sources: list[int], clusters: list[int], capacity
     return placed
 
 
+def source_quotas(sizes: list[int], sources: list[int], capacity: int, source_share: float) -> list[int]:
+    """Tokens of each source after which a sequence takes no more of it: ``source_share`` of the
+    sequence, or twice the source's share of all tokens if that is more."""
+    tokens = np.bincount(sources, weights=sizes)
+    return np.ceil(capacity * np.clip(2 * tokens / max(tokens.sum(), 1), source_share, 1)).astype(int).tolist()
+
+
 def pack_sequences(
-    docs: DataFrame, capacity: int = 2048, per_source: int = 4, shard_chars: int = 8_000_000
+    docs: DataFrame,
+    capacity: int = 2048,
+    source_share: float = 0.25,
+    cluster: str | None = None,
+    shard_chars: int = 8_000_000,
 ) -> DataFrame:
     """Pieces of documents with the sequence and slot each one fills.
 
     Tokens are words. A document longer than ``capacity`` is cut into full pieces and a rest. Texts
-    are copies if they are equal but for case and white space. Null and blank texts have no tokens
-    and are left out; a null source is a source of its own. Rows that repeat are packed apart.
+    are copies if they are equal but for case and white space, or if they agree in the column that
+    ``cluster`` names, such as the groups of near copies that ``simhash`` finds; a null there falls
+    back on the text. ``source_quotas`` says how much of one source a sequence takes. Null and blank
+    texts have no tokens and are left out; a null source is a source of its own. Rows that repeat
+    are packed apart. An empty table gives an empty result.
     """
     plain = F.trim(F.lower(F.regexp_replace("text", r"\s+", " ")))
+    copies = F.xxhash64(plain)
+    if cluster:
+        copies = F.when(F.col(cluster).isNotNull(), F.xxhash64(cluster)).otherwise(copies)
     rows = docs.select(
-        F.col("doc_id").cast("long"), F.col("source").cast("string"), F.col("text").cast("string")
-    ).withColumn("cluster", F.xxhash64(plain))
+        F.col("doc_id").cast("long"),
+        F.col("source").cast("string"),
+        F.col("text").cast("string"),
+        copies.alias("cluster"),
+    )
     total = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     shards = max(1, -(-total // shard_chars))
     dealt = rows.withColumn("shard", F.pmod(F.xxhash64("doc_id", "cluster"), F.lit(shards)))
@@ -88,14 +114,10 @@ def pack_sequences(
                 end = starts[last] if last < len(starts) else len(raw)
                 pieces.append((last - first, i, first, raw[starts[first] : end].decode()))
         pieces.sort(key=lambda x: (-x[0], x[1], x[2]))
-        bins = best_fit(
-            [x[0] for x in pieces],
-            [sources[x[1]] for x in pieces],
-            [clusters[x[1]] for x in pieces],
-            capacity,
-            per_source,
-        )
         of = [x[1] for x in pieces]
+        sizes, source_of = [x[0] for x in pieces], [sources[i] for i in of]
+        quotas = source_quotas(sizes, source_of, capacity, source_share)
+        bins = best_fit(sizes, source_of, [clusters[i] for i in of], capacity, quotas)
         out = pd.DataFrame(
             {
                 "sequence_id": np.array(bins, dtype=np.int64) + (int(shard["shard"].iloc[0]) << 32),

@@ -48,7 +48,6 @@ REPORT_SCHEMA = (
 ANSWER_SCHEMA = "bucket int, block long, verdicts binary"
 POSITION_BITS = np.uint64(30)
 FIRST, EDGE, REPEAT = 0, 1, 2
-MISSING = "_text_is_missing"
 
 
 class _Anchors:
@@ -138,14 +137,15 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
 
     def rewrite(row: pd.Series, a: _Anchors, gone: np.ndarray) -> pd.DataFrame:
         out = from_bytes(row.others).to_pandas(types_mapper=_nullable)
-        missing = out.pop(MISSING)
+        missing = out.pop(mark)
         spans = zip(a.doc_starts, a.doc_starts[1:] - 1)
         texts = [a.data[lo:hi][~gone[lo:hi]].tobytes().decode("utf-8", "ignore") for lo, hi in spans]
         out["text"] = pd.Series(texts, dtype=object).where(~missing.astype(bool), None)
         return out[columns]
 
     columns = docs.columns
-    marked = docs.withColumn(MISSING, F.col("text").isNull())
+    mark = "missing" + "_" * max(map(len, columns))  # longer than any column's name
+    marked = docs.withColumn(mark, F.col("text").isNull())
     return _cut(marked, length, rewrite, docs.schema, others=True)
 
 

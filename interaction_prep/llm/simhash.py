@@ -201,8 +201,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
 def one_of_each(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """The kept row of every group of near copies, with all its columns."""
     groups = near_duplicates(docs, shingle_words, max_bits).where("kept")
-    chosen = groups.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    rows = docs.withColumn("_text_hash", F.xxhash64("text"))
-    same = F.col("_text_hash") == F.col("_hash")
-    rows = rows.join(chosen, same & F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
-    return rows.dropDuplicates(["doc_id", "_text_hash"]).select(docs.columns)
+    chosen = groups.select(F.col("doc_id").alias("kept_id"), F.col("text_hash").alias("kept_hash")).distinct()
+    # Whole rows travel as one column, so their names cannot clash with those used here.
+    rows = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"), F.struct("*").alias("row"))
+    same = (F.col("hash") == F.col("kept_hash")) & F.col("id").eqNullSafe(F.col("kept_id"))
+    return rows.join(chosen, same, "left_semi").dropDuplicates(["id", "hash"]).select("row.*")

@@ -182,7 +182,7 @@ def test_languages_and_spans(spark):
 
 
 def test_packing_keeps_every_token_and_its_rules(docs):
-    got = packing.pack_sequences(docs, capacity=50, per_source=3, shard_chars=9000).collect()
+    got = packing.pack_sequences(docs, capacity=50, shard_chars=9000).collect()
     texts = dict(made_up_texts())
     by_doc, by_sequence = {}, {}
     for r in got:
@@ -192,14 +192,35 @@ def test_packing_keeps_every_token_and_its_rules(docs):
         joined = " ".join(x[1] for x in sorted(by_doc.get(i, [])))
         assert joined.split() == (text or "").split()
     for rows in by_sequence.values():
-        assert sum(r.n_tokens for r in rows) <= 50 and len(rows) <= 3
+        assert sum(r.n_tokens for r in rows) <= 50
         assert sorted(r.slot for r in rows) == list(range(len(rows)))
         assert not {7, 8} <= {r.doc_id for r in rows}
 
 
 def test_best_fit_takes_the_tightest_compatible_bin():
     #                  sizes            sources          clusters
-    assert packing.best_fit([7, 6, 3, 3, 4], [0, 1, 2, 2, 3], [0, 1, 0, 2, 3], 10, 1) == [0, 1, 1, 0, 2]
+    assert packing.best_fit([7, 6, 3, 3, 4], [0, 1, 2, 2, 3], [0, 1, 0, 2, 3], 10, [1] * 4) == [0, 1, 1, 0, 2]
+
+
+@pytest.mark.parametrize("shares", [[1], [9, 1], [1] * 20])
+def test_sequences_are_full_and_no_source_exceeds_its_quota(spark, shares):
+    rng = random.Random(4)
+    sources = rng.choices(range(len(shares)), shares, k=6000)
+    rows = [(i, f"s{s}", " ".join(f"w{i}" for _ in range(rng.randint(20, 80)))) for i, s in enumerate(sources)]
+    got = packing.pack_sequences(spark.createDataFrame(rows, "doc_id long, source string, text string"), 1024).toPandas()
+    assert got.n_tokens.sum() >= 0.95 * 1024 * got.sequence_id.nunique()
+    limit = {f"s{s}": 1024 * max(0.25, min(1, 2.2 * share / sum(shares))) for s, share in enumerate(shares)}
+    for (_, source), rows in got.groupby(["sequence_id", "source"]):
+        assert rows.sort_values("slot").n_tokens[:-1].sum() < limit[source]
+
+
+def test_given_clusters_are_packed_apart(spark):
+    rows = [(i, "s", f"text number {i}", i % 3 if i < 30 else None) for i in range(40)]
+    table = spark.createDataFrame(rows, "doc_id long, source string, text string, group long")
+    got = packing.pack_sequences(table, 100, cluster="group").toPandas()
+    assert len(got) == 40
+    for _, rows in got[got.doc_id < 30].groupby("sequence_id"):
+        assert (rows.doc_id % 3).is_unique
 
 
 def test_mixing_meets_reachable_targets(spark):
