@@ -34,7 +34,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat documents of small domains; every document stays at least once."""
+    """Repeat documents of small domains; every document stays at least once.
+
+    Domains are evened out only a little, since every repeat brings back a copy of a text.
+    """
     return mixing.mixed_corpus(docs, labelled_domains(spark, sf_dir), evenness=0.1)
 
 
