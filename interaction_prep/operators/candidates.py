@@ -31,10 +31,15 @@ def popular_items(owned: DataFrame, n: int) -> list[int]:
     return [r[0] for r in counts.orderBy(F.col("_n").desc(), "product_id_index").limit(n).collect()]
 
 
+def enough_popular_items(owned: DataFrame, k: int) -> list[int]:
+    """So many of the most popular products that ``k`` are new to everyone."""
+    widest = owned.groupBy("customer_id").count().agg(F.max("count")).first()[0] or 0
+    return popular_items(owned, k + widest)
+
+
 def popular_for_everyone(owned: DataFrame, k: int) -> DataFrame:
     """``(customer_id, product_id_index)``: enough popular products that ``k`` are new to everyone."""
-    widest = owned.groupBy("customer_id").count().agg(F.max("count")).first()[0] or 0
-    popular = F.array(*(F.lit(p) for p in popular_items(owned, k + widest))).cast("array<int>")
+    popular = F.array(*(F.lit(p) for p in enough_popular_items(owned, k))).cast("array<int>")
     return owned.select("customer_id").distinct().select("customer_id", F.explode(popular).alias("product_id_index"))
 
 
