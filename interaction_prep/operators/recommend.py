@@ -3,11 +3,13 @@ hit rate of recommendations."""
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from interaction_prep.functions.topk import top_k_per_group
-from interaction_prep.operators.grid_join import grid_join
+from interaction_prep.operators.block_ranking import best_of_blocks
 from interaction_prep.session import materialize
 
 
@@ -86,61 +88,41 @@ def two_hop_item_recommendations(
 
 
 def customer_similarity_topk(item_sets: DataFrame, k: int = 10) -> DataFrame:
-    """Per customer, up to ``k`` other customers by Jaccard of their item sets.
+    """Per customer, up to ``k`` other customers by Jaccard of their item sets, ties by smaller id.
 
-    Customers are found through the items they share, rarest first. A pair whose rarest shared
-    item stands at place p of a customer's n items shares at most n - p of them, which bounds its
-    Jaccard. The first pass looks through the rarer half of every customer's items; its ``k``-th
-    best Jaccard then tells which of the remaining, more popular items can still lead to a
-    better or equal customer, and only those are looked through. The result is exact.
+    A popular item makes nearly all customers partners of each other. Their shared items are counted
+    in blocks of customers, so no row is ever written for a pair outside a block's best ``k``. The
+    result is exact.
     """
-    owned = _customer_items(item_sets)
-    holders = owned.groupBy("item").agg(F.count(F.lit(1)).alias("_weight"))
-    placed = materialize(_popular_last(owned, holders))
-    smallest = placed.agg(F.min("_n")).first()[0] or 1
-    others = placed.select(F.col("customer_id").alias("other_customer_id"), "item", F.col("_n").alias("_m"))
-    early = F.col("_pos") * 2 < F.col("_n")
-
-    first = materialize(_top_similar(_similarities(placed.where(early), placed, others), k))
-    kth = first.where(F.col("rank") == k).select("customer_id", F.col("jaccard").alias("_kth"))
-    left = F.col("_n") - F.col("_pos")
-    # The other customer has at least ``smallest`` items and at least those shared.
-    bound = left / (F.col("_n") + F.greatest(F.lit(smallest), left) - left)
-    late = (
-        placed.where(~early)
-        .join(kth, "customer_id", "left")
-        .where(F.col("_kth").isNull() | (bound >= F.col("_kth")))
-        .drop("_kth")
+    sets = materialize(
+        _customer_items(item_sets)
+        .where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.collect_set("item").alias("items"))
+        .where(F.size("items") > 0)
     )
-    second = _top_similar(_similarities(late, placed, others), k)
-    return _top_similar(first.unionByName(second).drop("rank").distinct(), k)
 
+    def jaccard(sums: dict, own: pd.DataFrame, others: pd.DataFrame) -> np.ndarray:
+        shared = sums["items"]
+        either = own["items"].map(len).to_numpy()[:, None] + others["items_links"].map(len).to_numpy() - shared
+        return np.where(shared > 0, shared / either, -np.inf)
 
-def _similarities(queries: DataFrame, placed: DataFrame, others: DataFrame) -> DataFrame:
-    """Exact Jaccard of every customer pair that shares one of the ``queries`` rows' items."""
-    pairs = (
-        grid_join(queries.select("customer_id", "item"), others.select("other_customer_id", "item"), "item")
-        .where(F.col("customer_id") != F.col("other_customer_id"))
-        .select("customer_id", "other_customer_id")
-        .distinct()
-    )
-    sets = placed.groupBy("customer_id").agg(F.collect_list("item").alias("_items"))
-    other_sets = sets.select(F.col("customer_id").alias("other_customer_id"), F.col("_items").alias("_others"))
-    shared = F.size(F.array_intersect("_items", "_others"))
-    return pairs.join(sets, "customer_id").join(other_sets, "other_customer_id").select(
-        "customer_id",
-        "other_customer_id",
-        (shared / (F.size("_items") + F.size("_others") - shared)).alias("jaccard"),
+    found = best_of_blocks(
+        sets.select(F.col("customer_id").alias("seeker"), F.array("customer_id").alias("known"), "items"),
+        sets.select(F.col("customer_id").alias("partner"), F.col("items").alias("items_links")),
+        ["items"],
+        jaccard,
+        k,
     )
-
-
-def _top_similar(scored: DataFrame, k: int) -> DataFrame:
     return top_k_per_group(
-        scored,
+        found.select(
+            F.col("seeker").alias("customer_id"),
+            F.col("partner").alias("other_customer_id"),
+            F.col("score").alias("jaccard"),
+        ),
         ["customer_id"],
         [F.col("jaccard").desc(), F.col("other_customer_id").asc()],
         k,
-        spread_cols=["other_customer_id"],
     ).select("customer_id", "other_customer_id", "jaccard", "rank")
 
 

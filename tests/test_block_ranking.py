@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from interaction_prep.operators import cross_domain
+from interaction_prep.operators import cross_domain, recommend
 from interaction_prep.operators.block_ranking import best_of_blocks
 
 
@@ -26,6 +26,20 @@ def test_every_block_keeps_its_best_and_ties_go_to_the_smaller_partner(spark):
         assert got == sorted((-len(set(items) & set(o)), p) for p, o in sets.items() if p != seeker)[:3]
 
 
+def test_similar_customers_write_no_row_per_pair(spark, monkeypatch):
+    """All customers hold one item, so every pair is alike to some degree."""
+    written = []
+
+    def counted(*args):
+        written.append(best_of_blocks(*args))
+        return written[-1]
+
+    monkeypatch.setattr(recommend, "best_of_blocks", counted)
+    sets = spark.range(300).selectExpr("cast(id as string) customer_id", "array(0, 1 + id % 7, 10 + id % 11) positives")
+    assert recommend.customer_similarity_topk(sets, 2).count() == 600
+    assert written[0].count() == 600
+
+
 def test_recommendations_equal_a_ranking_of_all_pairs(spark, monkeypatch):
     """With many products in small blocks, each customer still gets the best of all of them."""
     rng = np.random.default_rng(8)
