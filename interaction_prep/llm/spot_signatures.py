@@ -144,9 +144,9 @@ def fingerprint_groups(prints: DataFrame, least: float = 0.8) -> DataFrame:
 
     ``prints`` has ``doc_id``, the spots ``own`` and their hash ``set_id``. Every set of a share is first
     compared with the share's smallest one. Sets alike to that one are linked through it, however many
-    they are; only those that are not go on to be compared with the whole share, in blocks. So no link
-    between groups is lost, and a large group of near copies costs one comparison each. Sizes and
-    a sketch of 128 bits rule out nearly all other pairs before any spots are looked at.
+    they are; only those that are not go on to be compared with the members of other groups in the
+    share, in blocks. So no link between groups is lost, and most near copies cost one comparison each.
+    Sizes and a sketch of 128 bits rule out nearly all other pairs before any spots are looked at.
     """
     sets = materialize(prints.groupBy("set_id").agg(F.any_value("own").alias("own"), F.min("doc_id").alias("first")))
     traits = sets.select("set_id", _traits(F.col("own")).alias("traits"))
@@ -167,13 +167,19 @@ def fingerprint_groups(prints: DataFrame, least: float = 0.8) -> DataFrame:
     to_head = to_head.where(_may_be_alike("traits", "of_head", least))
     with_head = materialize(links(to_head.select(F.col("set_id").alias("src"), F.col("head").alias("dst"))))
     linked = with_head.select(F.col("src").alias("set_id"), F.col("dst").alias("head"))
-    outside = members.join(linked, ["set_id", "head"], "left_anti")
-    outside = outside.select("share", F.col("set_id").alias("src"), F.col("traits").alias("of_src"))
-    rest = grid_join(outside, members.select("share", F.col("set_id").alias("dst"), "traits"), "share")
-    rest = rest.where((F.col("src") != F.col("dst")) & _may_be_alike("of_src", "traits", least))
+    nodes = sets.select(F.col("set_id").alias("node"))
+    so_far = materialize(connected_components(nodes, with_head))
+    placed = members.join(so_far.select(F.col("node").alias("set_id"), "component"), "set_id")
+    mixed = placed.groupBy("share").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b")
+    placed = materialize(placed.join(mixed.select("share"), "share", "left_semi"))
+    outside = placed.join(linked, ["set_id", "head"], "left_anti")
+    outside = outside.select("share", F.col("set_id").alias("src"), F.col("traits").alias("of_src"), F.col("component").alias("of"))
+    rest = grid_join(outside, placed.select("share", F.col("set_id").alias("dst"), "traits", "component"), "share")
+    rest = rest.where((F.col("of") != F.col("component")) & _may_be_alike("of_src", "traits", least))
     others = links(rest.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")))
 
-    found = connected_components(sets.select(F.col("set_id").alias("node")), with_head.unionByName(others))
+    joined = so_far.select(F.col("node").alias("src"), F.col("component").alias("dst"))
+    found = connected_components(nodes, joined.unionByName(others))
     named = sets.join(found, F.col("set_id") == F.col("node")).select("set_id", "component", "first")
     smallest = named.groupBy("component").agg(F.min("first").alias("component_id"))
     return materialize(named.join(smallest, "component").select("set_id", "component_id"))
