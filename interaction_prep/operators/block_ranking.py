@@ -1,4 +1,4 @@
-"""The best partners of every row by sums over shared items, in blocks of rows against rows.
+"""The best partners of every row by sums over shared items or other scores, in blocks of rows against rows.
 
 Where a popular item links nearly everyone with everything, the sums of all pairs are far more
 than the input. Here they only ever stand in the memory of a task: each block of seekers meets
@@ -33,8 +33,9 @@ def best_of_blocks(
     ``<name>_links`` of the items that lead to them, both without repeats. ``<name>_share`` may give
     the weight of each link, else it is 1. ``score`` gets the summed
     weights of the shared items by name, one row per seeker and one column per partner, and the rows
-    of both sides. It returns the scores, minus infinity for no partner. ``known`` lists the
-    partners that a seeker must not get. Keys are unique and not null.
+    of both sides; with no name in ``by`` the rows are all it gets. It returns the scores, minus
+    infinity for no partner. ``known`` lists the partners that a seeker must not get. Keys are unique
+    and not null.
     """
     rows, cols = (max(1, -(-side.count() // block)) for side in (seekers, partners))
 

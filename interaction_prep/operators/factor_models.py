@@ -1,34 +1,23 @@
 """Latent-factor models: product vectors and recommendations from implicit feedback.
 
 Factors are fitted by alternating least squares, which spreads customers and products over all
-tasks. A score is the product of a customer's and a product's vector, so it cannot exceed the
-product of their lengths. Products are classed by length, and a customer looks only through the
-classes long enough to beat the best popular products: the ranking is that of the whole catalogue.
+tasks. A score is the product of a customer's and a product's vector. The whole catalogue is
+ranked in blocks of customers and products, so scores of pairs only ever stand in memory.
 """
 
 from __future__ import annotations
 
-import math
-from functools import reduce
-from operator import add
-
+import numpy as np
+import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from interaction_prep import settings
-from interaction_prep.operators.candidates import (
-    NO_RECOMMENDATIONS,
-    best_scored,
-    popular_for_everyone,
-)
-from interaction_prep.operators.grid_join import grid_join
+from interaction_prep.operators.block_ranking import best_of_blocks
+from interaction_prep.operators.candidates import NO_RECOMMENDATIONS, best_scored
 from interaction_prep.session import materialize
 
-# Vectors of one class differ in length by at most this factor; the last class holds all shorter ones.
-CLASS_RATIO = 1.1
-LAST_CLASS = 50
-
 
 def fit_factors(ratings: DataFrame, rank: int = 16, seed: int = settings.DEFAULT_SEED) -> ALSModel:
     """Implicit ALS on ``(user, item, strength)``."""
@@ -55,10 +44,6 @@ def item_embeddings(cooccurrence: DataFrame, size: int = 32, seed: int = setting
     )
 
 
-def _dot(a: str, b: str, size: int) -> Column:
-    return reduce(add, (F.col(a)[i].cast("double") * F.col(b)[i] for i in range(size)))
-
-
 def als_recommendations(
     owned: DataFrame, customer_index: DataFrame, k: int = 10, seed: int = settings.DEFAULT_SEED
 ) -> DataFrame:
@@ -76,48 +61,17 @@ def als_recommendations(
     )
     model = fit_factors(ratings, seed=seed)
 
-    def length(vector: str) -> Column:
-        return F.sqrt(_dot(vector, vector, model.rank))
-
-    tastes = materialize(
-        users.join(model.userFactors.select(F.col("id").alias("user"), F.col("features").alias("_taste")), "user")
-        .select("customer_id", "_taste", length("_taste").alias("_long"))
-    )
-    traits = materialize(
-        model.itemFactors.select(
-            F.col("id").alias("product_id_index"), F.col("features").alias("_traits"), length("features").alias("_size")
-        )
-    )
-    score = _dot("_taste", "_traits", model.rank).alias("score")
+    tastes = users.join(model.userFactors.select(F.col("id").alias("user"), F.col("features").alias("taste")), "user")
+    held = owned.groupBy("customer_id").agg(F.collect_set("product_id_index").alias("known"))
+    seekers = tastes.join(held, "customer_id").select(F.col("customer_id").alias("seeker"), "known", "taste")
+    traits = model.itemFactors.select(F.col("id").alias("partner"), F.col("features").alias("traits"))
 
-    # The best popular products set the score that any other one has to reach.
-    popular = popular_for_everyone(owned, k).join(owned, ["customer_id", "product_id_index"], "left_anti")
-    first = best_scored(
-        popular.join(tastes, "customer_id").join(traits, "product_id_index").select("customer_id", "product_id_index", score), k
-    )
-    # Scores are ranked as rounded, so those a rounding step below still count.
-    least = first.where(F.col("rank") == k).select("customer_id", (F.col("score") - 1e-6).alias("_least"))
+    def score(_, customers: pd.DataFrame, products: pd.DataFrame) -> np.ndarray:
+        scores = np.stack(customers["taste"]).astype(float) @ np.stack(products["traits"]).astype(float).T
+        # Rounded as the final ranking rounds, so that ties are the same.
+        return np.copysign(np.floor(1e6 * np.abs(scores) + 0.5) / 1e6, scores)
 
-    longest = traits.agg(F.max("_size")).first()[0]
-    classes_below = lambda ratio: F.log(ratio) / math.log(CLASS_RATIO)
-    by_class = traits.select(
-        "product_id_index",
-        "_traits",
-        # The logarithm of an infinite or missing ratio is no class: such short products come last.
-        F.least(F.lit(LAST_CLASS), F.floor(classes_below(F.try_divide(F.lit(longest), "_size")))).cast("int").alias("_class"),
-    )
-    reach = F.when(
-        F.col("_least") > 0,
-        F.least(F.lit(LAST_CLASS), F.floor(classes_below(F.col("_long") * longest / F.col("_least")) + 1e-9)),
-    ).otherwise(LAST_CLASS)
-    seekers = tastes.join(least, "customer_id", "left").select(
-        "customer_id", "_taste", "_least", F.explode(F.sequence(F.lit(0), reach.cast("int"))).alias("_class")
-    )
-    scored = (
-        grid_join(seekers, by_class, "_class")
-        .select("customer_id", "product_id_index", "_least", score)
-        .where(F.col("_least").isNull() | (F.col("score") >= F.col("_least")))
-        .drop("_least")
-        .join(owned, ["customer_id", "product_id_index"], "left_anti")
+    best = best_of_blocks(materialize(seekers), materialize(traits), [], score, k)
+    return best_scored(
+        best.select(F.col("seeker").alias("customer_id"), F.col("partner").alias("product_id_index"), "score"), k
     )
-    return best_scored(scored, k)

@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from interaction_prep.operators import cross_domain, recommend
+from interaction_prep.operators import cross_domain, factor_models, recommend
 from interaction_prep.operators.block_ranking import best_of_blocks
 
 
@@ -56,3 +56,23 @@ def test_recommendations_equal_a_ranking_of_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(cross_domain, "best_of_blocks", small)
     assert cross_domain.cross_domain_recommendations(training, 4).orderBy("customer_id", "rank").collect() == whole
     assert len(whole) == 50 * 4
+
+
+def test_factor_ranking_writes_no_row_per_pair(spark, monkeypatch):
+    """Only a block's best leave it, and they are the best of the whole catalogue."""
+    written = []
+
+    def counted(*args):
+        written.append(best_of_blocks(*args, block=32))
+        return written[-1]
+
+    owned = spark.range(600).selectExpr(
+        "concat('c', id % 60) customer_id", "cast(pmod(hash(id), 150) as int) product_id_index"
+    ).distinct()
+    index = owned.selectExpr("customer_id", "cast(substring(customer_id, 2) as int) customer_id_index").distinct()
+    ranked = lambda: factor_models.als_recommendations(owned, index, 3).orderBy("customer_id", "rank").collect()
+    whole = ranked()
+    monkeypatch.setattr(factor_models, "best_of_blocks", counted)
+    assert ranked() == whole and len(whole) == 60 * 3
+    # Five blocks of products at most.
+    assert written[0].count() <= 60 * 5 * 3
