@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from interaction_prep.llm.text import SLICE_BYTES, joined, pack, slices, unpack
-from interaction_prep.session import ensure_checkpoint_dir
+from interaction_prep.session import materialize
 
 BLOCK_SCHEMA = "block long, n_bytes long, doc_ids binary, nulls binary, starts binary, texts binary, others binary"
 ASK_SCHEMA = "bucket int, block long, keys binary, notes binary"
@@ -80,12 +80,11 @@ def keep_partitioned(df: DataFrame, key: str) -> DataFrame:
     adaptive execution pauses for this one job.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     adaptive = spark.conf.get("spark.sql.adaptive.enabled")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        return df.repartition(parts, key).checkpoint()
+        return materialize(df.repartition(parts, key))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
 
