@@ -11,6 +11,7 @@ expressions.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,6 +24,8 @@ from interaction_prep.session import materialize
 MARK = "\u0001"
 # Content words without an anchor after which a new spot starts.
 STRETCH = 16
+# Sets in a share beyond which they are compared by their differences from its usual spots.
+CROWD = 128
 
 
 def plain_words(text: Column) -> Column:
@@ -104,14 +107,11 @@ def _may_be_alike(a: str, b: str, least: float) -> Column:
     return (F.least(n, m) >= least * F.greatest(n, m)) & (apart <= (1 - least) / (1 + least) * (n + m) + 1e-9)
 
 
-def _shares(sets: DataFrame, least: float, buckets: int = 1 << 16) -> DataFrame:
-    """``(share, set_id)``: sets of likeness ``least`` or more have a share in common.
+def _rare_first(sets: DataFrame, buckets: int = 1 << 16) -> Callable[[Column], Column]:
+    """A function of a spot that gives its place in one order of all spots, rare ones first.
 
-    Sets are partitioned by size. A set also joins the class above if sets large enough to stand there
-    can be like it. With all spots in one order, alike sets also have a spot in common among the first
-    ``n - ceil(least * n) + 1`` of their ``n``. Any order would do; rare spots come first here, to
-    keep shares small. How often spots occur is counted per bucket of spots, so the order fits in one
-    array of ``buckets`` numbers, whatever the size of the corpus.
+    How often spots occur is counted per bucket of spots, so the order fits in one array of
+    ``buckets`` numbers, whatever the size of the corpus.
     """
     bucket = lambda spot: F.pmod(spot, F.lit(buckets))
     found = (
@@ -122,7 +122,17 @@ def _shares(sets: DataFrame, least: float, buckets: int = 1 << 16) -> DataFrame:
     )
     uses = dict(map(tuple, found))
     order = _constant([uses.get(b, 0) for b in range(buckets)])
-    place = lambda spot: F.shiftleft(F.get(order, bucket(spot)), 32) + spot
+    return lambda spot: F.shiftleft(F.get(order, bucket(spot)), 32) + spot
+
+
+def _shares(sets: DataFrame, least: float, place: Callable[[Column], Column]) -> DataFrame:
+    """``(share, set_id)``: sets of likeness ``least`` or more have a share in common.
+
+    Sets are partitioned by size. A set also joins the class above if sets large enough to stand there
+    can be like it. With all spots in one order, alike sets also have a spot in common among the first
+    ``n - ceil(least * n) + 1`` of their ``n``. Any order would do; ``place`` puts rare spots first, to
+    keep shares small.
+    """
     n = F.size("own")
     leading = F.slice(F.sort_array(F.transform("own", place)), F.lit(1), (n - F.ceil(n * least - 1e-9) + 1).cast("int"))
     size_class = lambda size: F.floor(F.log(size) / (-3 * math.log(least)) + 1e-9)
@@ -134,6 +144,44 @@ def _shares(sets: DataFrame, least: float, buckets: int = 1 << 16) -> DataFrame:
     )
 
 
+def _by_differences(crowd: DataFrame, least: float, place: Callable[[Column], Column]) -> DataFrame:
+    """``(share, set_id, head, asks, answers)`` for shares of many sets, such as copies of one text with edits.
+
+    ``crowd`` has ``share``, its number of sets ``n``, ``set_id`` and ``own``. A set differs from the
+    spots that most sets of its share hold by some it adds and some it lacks. Sets a and b are alike if
+    at most ``gap * (|a| + |b|)`` spots are in only one of them. So with ``away`` as the number of
+    differences less ``gap`` times the size, alike sets have ``(away(a) + away(b)) / 2`` or more
+    differences in common. If that is none, both are alike to the set that is least away, the ``head``.
+    Any other alike pair, of which one is not alike to the head, has a difference in common among the
+    first ones of both: one of the first's ``asks`` is one of the second's ``answers``.
+    """
+    gap = (1 - least) / (1 + least)
+    usual = crowd.select("share", "n", F.explode("own").alias("spot")).groupBy("share", "n", "spot").count()
+    usual = usual.where(2 * F.col("count") > F.col("n")).groupBy("share").agg(F.collect_list("spot").alias("usual"))
+    ordered = lambda a, b: F.sort_array(F.transform(F.array_except(a, b), place))
+    held = F.coalesce("usual", F.array().cast("array<int>"))
+    differing = crowd.join(usual, "share", "left").withColumn("differences", F.concat(ordered("own", held), ordered(held, "own")))
+    differing = differing.withColumn("away", F.size("differences") - gap * F.size("own"))
+    differing = materialize(differing.select("share", "set_id", "differences", "away"))
+    heads = differing.groupBy("share").agg(F.min(F.struct("away", "set_id")).alias("nearest"))
+    nearest = F.col("nearest.away")
+    # A set that is not alike to the head is further away than the head's ``-away``, by a fraction of a spot at least.
+    unlike = F.greatest(nearest, 1e-7 - nearest)
+
+    def first(others_away: Column) -> Column:
+        in_common = F.greatest(F.ceil((F.col("away") + others_away) / 2 - 1e-9), F.lit(1))
+        some = F.slice("differences", F.lit(1), F.greatest(F.size("differences") - in_common + 1, F.lit(0)).cast("int"))
+        return F.transform(some, lambda difference: F.xxhash64("share", difference))
+
+    return differing.join(heads, "share").select(
+        "share",
+        "set_id",
+        F.col("nearest.set_id").alias("head"),
+        first(nearest).alias("asks"),
+        first(unlike).alias("answers"),
+    )
+
+
 def _constant(numbers: list[int]) -> Column:
     """An array of numbers; one constant of text is cheaper to hand over than many of numbers."""
     return F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<long>")
@@ -143,17 +191,25 @@ def fingerprint_groups(prints: DataFrame, least: float = 0.8) -> DataFrame:
     """``(set_id, component_id)``: the smallest ``doc_id`` reachable over likeness ``least`` or more.
 
     ``prints`` has ``doc_id``, the spots ``own`` and their hash ``set_id``. Every set of a share is first
-    compared with the share's smallest one. Sets alike to that one are linked through it, however many
-    they are; only those that are not go on to be compared with the members of other groups in the
-    share, in blocks. So no link between groups is lost, and most near copies cost one comparison each.
+    compared with one of them, the share's head. Sets alike to the head are linked through it, however
+    many they are; only those that are not go on to be compared with the members of other groups in the
+    share, in blocks. In a share of more than ``CROWD`` sets they only meet those that differ from the
+    share's usual spots in the same way, so pairs do not grow with the square of the copies of a text.
+    So no link between groups is lost, and most near copies cost one comparison each.
     Sizes and a sketch of 128 bits rule out nearly all other pairs before any spots are looked at.
     """
     sets = materialize(prints.groupBy("set_id").agg(F.any_value("own").alias("own"), F.min("doc_id").alias("first")))
     traits = sets.select("set_id", _traits(F.col("own")).alias("traits"))
-    shares = _shares(sets, least)
+    place = _rare_first(sets)
+    shares = _shares(sets, least, place)
     heads = shares.groupBy("share").agg(F.min("set_id").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = shares.join(materialize(heads.drop("n")), "share").where("set_id != head")
-    members = materialize(members.join(traits, "set_id"))
+    heads = materialize(heads)
+    crowd = shares.join(heads.where(F.col("n") > CROWD).drop("head"), "share").join(sets.drop("first"), "set_id")
+    crowd = _by_differences(materialize(crowd), least, place)
+    whole = F.array("share")
+    members = shares.join(heads.where(F.col("n") <= CROWD), "share")
+    members = members.select("share", "set_id", "head", whole.alias("asks"), whole.alias("answers")).unionByName(crowd)
+    members = materialize(members.where("set_id != head").join(traits, "set_id"))
 
     def links(pairs: DataFrame) -> DataFrame:
         """The distinct ``(src, dst)`` that are alike."""
@@ -173,8 +229,11 @@ def fingerprint_groups(prints: DataFrame, least: float = 0.8) -> DataFrame:
     mixed = placed.groupBy("share").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b")
     placed = materialize(placed.join(mixed.select("share"), "share", "left_semi"))
     outside = placed.join(linked, ["set_id", "head"], "left_anti")
-    outside = outside.select("share", F.col("set_id").alias("src"), F.col("traits").alias("of_src"), F.col("component").alias("of"))
-    rest = grid_join(outside, placed.select("share", F.col("set_id").alias("dst"), "traits", "component"), "share")
+    outside = outside.select(
+        F.explode("asks").alias("share"), F.col("set_id").alias("src"), F.col("traits").alias("of_src"), F.col("component").alias("of")
+    )
+    answering = placed.select(F.explode("answers").alias("share"), F.col("set_id").alias("dst"), "traits", "component")
+    rest = grid_join(outside, answering, "share")
     rest = rest.where((F.col("of") != F.col("component")) & _may_be_alike("of_src", "traits", least))
     others = links(rest.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")))
 

@@ -8,6 +8,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from interaction_prep.llm import spot_signatures
+from interaction_prep.operators.grid_join import grid_join
 
 # Made-up running text in three scripts: common words of each among random ones.
 SCRIPTS = [("the of and to", "abcdefgh"), ("не и на что", "абвгдежз"), ("の は を に", "日本語文字漢東京")]
@@ -90,3 +91,44 @@ def test_edited_text_and_likeness(spark):
         assert abs(got[i].near_edited - alike(own, _spots(edited, common))) < 1e-9
         assert abs(got[i].near_next - alike(own, _spots(following, common))) < 1e-9
         assert len(got[i].fingerprint) == 8 * len(own)
+
+
+def _edited_copies(n: int) -> list[list[int]]:
+    """Made-up fingerprints: copies of two texts that share half their spots, each with up to six spots replaced."""
+    draw = random.Random(5)
+    sources = [list(range(24)), list(range(12, 36))]
+    copies = []
+    for i in range(n):
+        source = sources[i % 4 == 0]
+        kept = draw.sample(source, len(source) - draw.randint(0, 6))
+        copies.append(sorted({*kept, *(draw.randrange(100, 10**9) for _ in range(24 - len(kept)))}))
+    return copies
+
+
+def test_groups_among_many_edited_copies(spark, monkeypatch):
+    compared = []
+
+    def counted(left, right, key):
+        pairs = grid_join(left, right, key)
+        compared.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(spot_signatures, "grid_join", counted)
+    monkeypatch.setattr(spot_signatures, "CROWD", 16, raising=False)
+    copies = _edited_copies(800)
+    prints = spark.createDataFrame(list(enumerate(copies)), "doc_id long, own array<int>")
+    prints = prints.withColumn("set_id", F.xxhash64("own"))
+    groups = spot_signatures.fingerprint_groups(prints, 0.8)
+    got = {r.doc_id: r.component_id for r in prints.join(groups, "set_id").collect()}
+
+    want, sets = {}, [set(own) for own in copies]
+    for first in range(len(sets)):
+        reached = [] if first in want else [first]
+        for i in reached:
+            want[i] = first
+            alike = (j for j, own in enumerate(sets) if j not in want and len(own & sets[i]) >= 0.8 * len(own | sets[i]))
+            reached.extend(j for j in alike if j not in reached)
+    assert got == want
+    assert len(set(want.values())) > 100
+    # Each copy meets a few others, not all of them.
+    assert sum(compared) < 20 * len(copies)
