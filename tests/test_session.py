@@ -1,6 +1,7 @@
 """Checkpointed intermediate results."""
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import functions as F
 
@@ -27,6 +28,28 @@ def test_shuffle_files_go_once_the_rows_are_written(spark):
     assert all(sorted(rows.collect()) == want for rows in kept)
 
 
+def test_checkpoints_in_parallel_leave_the_session_as_it_was(spark):
+    before = spark.conf.get(DROP_SHUFFLES)
+    sizes = [10, 1_000_000, 2_000_000, 4_000_000]
+    with ThreadPoolExecutor(len(sizes)) as pool:
+        kept = list(pool.map(lambda n: materialize(spark.range(n).groupBy("id").count()), sizes))
+    assert [rows.count() for rows in kept] == sizes
+    assert spark.conf.get(DROP_SHUFFLES) == before
+
+
+def test_other_jobs_keep_their_setting_while_a_checkpoint_runs(spark, monkeypatch):
+    before, seen, frame = spark.conf.get(DROP_SHUFFLES), [], type(spark.range(1))
+    run = frame.checkpoint
+
+    def checkpoint(self, eager=True):
+        seen.append(spark.conf.get(DROP_SHUFFLES))
+        return run(self, eager)
+
+    monkeypatch.setattr(frame, "checkpoint", checkpoint)
+    assert materialize(spark.range(3)).count() == 3
+    assert seen == [before]
+
+
 def test_rows_kept_by_key_are_not_moved_again(spark, capsys):
     left, right = (keep_partitioned(spark.range(100).withColumn(name, F.lit(1)), "id") for name in "ab")
     joined = left.hint("merge").join(right, "id")
