two_hop_item_recommendations: shuffle each candidate once

Symptom: two_hop_item_recommendations wrote 187 MB of shuffle data to recommend products from a 0.07 GB input.
Evidence: four stages in a row moved about four million candidate rows: to add up scores, to look up the customer's most linked product, to merge both kinds of candidates, and to rank them.
Fix: The most linked product is looked up once per pair of products instead of once per customer and candidate. Candidates then go to their customer's partition, where they are added up and ranked without another shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 950 -> 574 s, shuffle 3.09 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 817 -> 1208 MB; at 6 GB of input CPU 4488 -> 2328 s, shuffle 19.49 -> 6.50 GB, spill 2.31 -> 0.00 GB, read 0.90 -> 0.90 GB, longest task 79 -> 29 s, peak JVM execution memory of a task 1783 -> 1879 MB; with hot keys, at 1 GB of input CPU 17399 -> 6060 s, shuffle 56.29 -> 11.95 GB, spill 18.71 -> 2.37 GB, read 0.15 -> 0.15 GB, longest task 830 -> 88 s, peak JVM execution memory of a task 1654 -> 2423 MB.

@@ -20,7 +20,7 @@ def _customer_items(item_sets: DataFrame, set_col: str = "positives") -> DataFra
 def _popular_last(owned: DataFrame, weight: DataFrame) -> DataFrame:
     """Each customer's items numbered from 0 in ``_pos``, those of smallest ``_weight`` first.
 
-    ``_n`` is the customer's number of items, which the density ceiling bounds.
+    ``_n`` is the customer's number of items, which the density ceiling bounds, and ``_hub`` the last.
     """
     weighed = owned.join(weight, "item")
     mine = Window.partitionBy("customer_id")
@@ -29,6 +29,7 @@ def _popular_last(owned: DataFrame, weight: DataFrame) -> DataFrame:
         "item",
         (F.row_number().over(mine.orderBy("_weight", "item")) - 1).alias("_pos"),
         F.count(F.lit(1)).over(mine).alias("_n"),
+        F.max(F.struct("_weight", "item")).over(mine)["item"].alias("_hub"),
     )
 
 
@@ -41,49 +42,51 @@ def two_hop_item_recommendations(
     candidate is the number of the customer's positives adjacent to it; ties go to the
     smaller index.
 
-    A popular item neighbours much of the catalogue, so a customer's item of most neighbours is
-    not expanded whole. Items that only it leads to score 1, and among those the smallest indexes
-    win: its first ``k`` neighbours beyond the customer's own items are all that can be chosen.
-    Items found through the customer's other positives look up whether it neighbours them too.
+    A popular item neighbours much of the catalogue, so a customer's item of most neighbours, the
+    hub, is not expanded whole. Items that only it leads to score 1, and among those the smallest
+    indexes win: its first ``k`` neighbours beyond the customer's own items are all that can be chosen.
+    Whether it also neighbours an item found through another positive is looked up once per hub and
+    positive, for all customers who hold both.
     """
     edges = materialize(undirected_edges)
     degrees = edges.groupBy(F.col("src").alias("item")).agg(F.count(F.lit(1)).alias("_weight"))
     placed = materialize(_popular_last(_customer_items(item_sets), degrees))
-    owned = placed.select("customer_id", F.col("item").alias("product_id_index"))
     hub = placed.where(F.col("_pos") == F.col("_n") - 1)
+    known = placed.where(F.col("customer_id").isNotNull())
+    others = known.where(F.col("_pos") < F.col("_n") - 1)
 
-    through_others = (
-        placed.where(F.col("_pos") < F.col("_n") - 1)
+    next_to_hub = edges.select(F.col("src").alias("_hub"), "dst", F.lit(1).alias("_too"))
+    reached = (
+        others.select("_hub", "item")
+        .distinct()
         .join(edges, F.col("item") == F.col("src"))
-        .groupBy("customer_id", F.col("dst").alias("product_id_index"))
-        .agg(F.count(F.lit(1)).alias("_score"))
-        .join(owned, ["customer_id", "product_id_index"], "left_anti")
+        .join(next_to_hub, ["_hub", "dst"], "left")
+        .select("_hub", "item", "dst", F.coalesce("_too", F.lit(0)).alias("_too"))
     )
-    next_to_hub = edges.select(F.col("src").alias("_hub"), F.col("dst").alias("product_id_index"), F.lit(1).alias("_too"))
-    scored = (
-        through_others.join(hub.select("customer_id", F.col("item").alias("_hub")), "customer_id")
-        .join(next_to_hub, ["_hub", "product_id_index"], "left")
-        .select("customer_id", "product_id_index", (F.col("_score") + F.coalesce("_too", F.lit(0))).alias("score"))
-    )
-
     widest = placed.agg(F.max("_n")).first()[0] or 0
     nearest = top_k_per_group(
         edges, ["src"], [F.col("dst").asc()], k + widest, rank_col="_place", spread_cols=["dst"]
     )
-    through_hub = (
-        hub.join(nearest, (F.col("item") == F.col("src")) & (F.col("_place") <= k + F.col("_n")))
-        .select("customer_id", F.col("dst").alias("product_id_index"), F.lit(1).cast("long").alias("score"))
-        .join(owned, ["customer_id", "product_id_index"], "left_anti")
+
+    through_others = others.join(reached, ["_hub", "item"]).selectExpr(
+        "customer_id", "dst AS product_id_index", "1 AS _links", "_too", "false AS _own"
+    )
+    through_hub = hub.join(nearest, (F.col("item") == F.col("src")) & (F.col("_place") <= k + F.col("_n"))).selectExpr(
+        "customer_id", "dst AS product_id_index", "0 AS _links", "0 AS _too", "false AS _own"
     )
-    candidates = scored.unionByName(through_hub).groupBy("customer_id", "product_id_index").agg(
-        F.max("score").alias("score")
+    own = known.selectExpr("customer_id", "item AS product_id_index", "0 AS _links", "0 AS _too", "true AS _own")
+    # Split by customer alone, links are added up and candidates ranked where they arrive. A customer
+    # has at most one candidate per product, so none outgrows a task. What only the hub leads to scores 1.
+    candidates = (
+        through_others.unionByName(through_hub)
+        .unionByName(own)
+        .repartition("customer_id")
+        .groupBy("customer_id", "product_id_index")
+        .agg(F.greatest(F.sum("_links") + F.max("_too"), F.lit(1)).alias("score"), F.max("_own").alias("_own"))
+        .where(~F.col("_own"))
     )
     return top_k_per_group(
-        candidates,
-        ["customer_id"],
-        [F.col("score").desc(), F.col("product_id_index").asc()],
-        k,
-        spread_cols=["product_id_index"],
+        candidates, ["customer_id"], [F.col("score").desc(), F.col("product_id_index").asc()], k
     ).select("customer_id", "product_id_index", "score", "rank")
 
 

@@ -1,5 +1,6 @@
 """Recommenders on customers of known taste, product vectors and hit rates."""
 
+import random
 from collections import Counter
 from types import SimpleNamespace
 
@@ -7,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from interaction_prep import catalog
-from interaction_prep.operators import candidates, cross_domain, factor_models, recommend
+from interaction_prep.operators import candidates, cross_domain, factor_models, graph, recommend
 
 
 def _two_tastes():
@@ -99,6 +100,43 @@ def test_linked_products_have_closer_vectors(spark):
     assert min(cosine(1, b) for b in range(2, 10)) > max(cosine(1, b) for b in range(11, 20)) + 0.3
 
 
+def _neighbours_by_hand(sets):
+    near = {}
+    for items in sets:
+        for a in items:
+            near.setdefault(a, set()).update(set(items) - {a})
+    return near
+
+
+def test_two_hop_ranking_of_odd_item_sets(spark):
+    """Product 0 is held by most, so many candidates are found both through it and through others."""
+    rng = random.Random(3)
+    rows = [(f"c{i}", rng.sample(range(1, 60), rng.randint(1, 6)) + [0] * (i % 3 > 0)) for i in range(40)]
+    rows += [("", [4, 0, 9, 9]), ("alone", [999]), ("empty", []), ("missing", None)]
+    sets = spark.createDataFrame(rows, "customer_id string, positives array<int>")
+    near = _neighbours_by_hand([items for _, items in rows if items])
+    for k in (1, 10):
+        want = set()
+        for customer, items in rows:
+            score = Counter(p for i in set(items or []) for p in near[i] - set(items))
+            best = sorted(score, key=lambda p: (-score[p], p))[:k]
+            want |= {(customer, p, score[p], rank) for rank, p in enumerate(best, 1)}
+        got = recommend.two_hop_item_recommendations(sets, graph.undirected_edges(sets), k).collect()
+        assert len(got) == len(want) and set(map(tuple, got)) == want
+    # A set without a customer is extended by the neighbours of its most linked product only.
+    nameless = spark.createDataFrame([(None, [1, 2]), ("a", [2, 3]), ("b", [2, 4])], sets.schema)
+    got = recommend.two_hop_item_recommendations(nameless, graph.undirected_edges(nameless)).collect()
+    assert [tuple(r)[1:] for r in got if r.customer_id is None] == [(1, 1, 1), (3, 1, 2), (4, 1, 3)]
+
+
+def test_two_hop_candidates_are_shuffled_once(spark):
+    sets = spark.createDataFrame([("a", [1, 2]), ("b", [2, 3, 4])], "customer_id string, positives array<int>")
+    ranked = recommend.two_hop_item_recommendations(sets, graph.undirected_edges(sets))
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+    by_customer = [line for line in plan.splitlines() if "Exchange hashpartitioning(customer_id" in line]
+    assert len(by_customer) == 1 and "product_id_index" not in by_customer[0]
+
+
 def test_hit_rate_counts(spark):
     recs = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3)], "customer_id string, product_id_index int")
     held = spark.createDataFrame([("a", 2), ("b", 4), ("c", 1)], "customer_id string, product_id_index int")
