@@ -5,6 +5,7 @@ import contextlib
 import io
 
 from interaction_prep import catalog
+from interaction_prep.operators.density import dense_reviews_for_bands
 from interaction_prep.operators.indexing import contiguous_index
 from interaction_prep.sources import tables
 
@@ -69,6 +70,17 @@ def test_keys_of_many_partitions_are_numbered_in_order(spark, no_coalesce):
     assert [r.k_index for r in rows] == list(range(500))
 
 
+def test_wide_reviews_of_several_bands_are_shuffled_once(spark, sf0001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        bands = [("Film_Discs", 3, 50), ("Film_Discs", 2, 9), ("Recorded_Music", 3, 50)]
+        plan = _plan(dense_reviews_for_bands(tables.reviews_in(spark, sf0001), bands))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    exchanges = [node for node in plan.split("\n\n") if ") Exchange" in node]
+    assert len([node for node in exchanges if "review_body" in node]) == 1
+
+
 def test_hot_product_is_split_by_adaptive_execution(spark, tmp_path):
     import datetime as dt
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from interaction_prep import catalog, schemas
+from interaction_prep.operators.density import dense_reviews_for_bands
 from interaction_prep.operators.quality import apply_review_updates, dedupe_reviews
 from interaction_prep.operators.review_states import review_history, reviews_as_of
 from interaction_prep.plans.deliveries import add_review_delivery, read_store
@@ -126,6 +127,18 @@ def test_refreshed_dense_reviews_equal_a_rebuild(spark, tmp_path, floor, ceiling
     assert kinds == {"added", "removed", "changed"}
 
 
+def test_bands_of_odd_reviews_equal_each_category_alone(spark):
+    """The rows hold missing customers, products, ratings and categories, and some come twice."""
+    reviews = reviews_df(spark, _reviews(5))
+    bands = [("A", 3, 50), ("A", 2, 4), ("B", 1, 50), ("none", 3, 50)]
+    every = dense_reviews_for_bands(reviews, bands)
+    for category, floor, ceiling in bands:
+        mine = every.where((every.product_category == category) & (every.floor == floor) & (every.ceiling == ceiling))
+        alone = densify(reviews, category, floor, ceiling)
+        assert _rows(mine.select(alone.columns)) == _rows(alone)
+        assert category != "A" or mine.where("customer_id IS NULL").count() > 0
+
+
 def test_category_names_cannot_reach_other_folders(spark, tmp_path):
     rows = [(*r[:6], category, *r[7:]) for category in ("", ".", "..", "A", "a/b") for r in _reviews(1) if r[6] == "A"]
     path = write_parquet(reviews_df(spark, rows), str(tmp_path / "reviews"))
