@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from interaction_prep import settings
-from interaction_prep.plans.align import align, check_distinct_domains, write_alignment
+from interaction_prep.plans.align import align, check_distinct_domains, read_alignment, write_alignment
 from interaction_prep.operators.density import dense_reviews_for_bands
-from interaction_prep.plans.graphs import build_graphs, write_graphs
-from interaction_prep.plans.layout import pair_path
+from interaction_prep.plans.graphs import build_item_graphs
+from interaction_prep.plans.layout import graph_path, pair_path
 from interaction_prep.sources.sinks import write_parquet
-from interaction_prep.sources.tables import read_domain_pairs, read_reviews
+from interaction_prep.sources.tables import read_domain_pairs, read_parquet, read_reviews
 
 OUTCOMES = T.StructType(
     [
@@ -47,16 +47,16 @@ def run_pair(
     def domain(category: str) -> DataFrame:
         return dense.where(F.col("product_category") == category).drop("product_category")
 
-    al = align(domain(source), domain(target))
     out_root = pair_path(root, source, target)
-    write_alignment(al, out_root)
-    graphs = build_graphs(al, seed)
-    write_graphs(graphs, out_root)
+    write_alignment(align(domain(source), domain(target)), out_root)
+    # The stored alignment is read back, so neither the graphs nor the counts compute it again.
+    build_item_graphs(spark, out_root, seed)
+    stored = read_alignment(spark, out_root)
     return (
-        al.customer_index.count(),
-        al.source_product_index.count(),
-        al.target_product_index.count(),
-        graphs.training.count(),
+        stored.customer_index.count(),
+        stored.source_product_index.count(),
+        stored.target_product_index.count(),
+        read_parquet(spark, graph_path(out_root, "training_set")).count(),
     )
 
 

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from interaction_prep.plans import quality_jobs
 from interaction_prep import catalog, schemas
+from interaction_prep.operators.density import dense_reviews_for_bands
 from interaction_prep.plans import align as align_plan
 from interaction_prep.plans import densify as densify_plan
 from interaction_prep.plans import graphs as graphs_plan
-from interaction_prep.plans.domain_pairs import run_domain_pairs
+from interaction_prep.plans.domain_pairs import run_domain_pairs, run_pair
 from interaction_prep.plans.layout import aligned_path, graph_path
 from interaction_prep.plans.quality_jobs import apply_review_updates_job, validate_reviews_job
 from interaction_prep.sources import tables
@@ -117,6 +118,19 @@ def test_domain_pairs_rerun_replaces_outputs(spark, sf0001):
     assert os.path.isdir(os.path.join(root, "pair=1"))
 
 
+def test_graphs_of_a_pair_read_the_stored_alignment(spark, sf0001, tmp_path, monkeypatch):
+    read, item_sets = [], graphs_plan.customer_item_sets
+
+    def recorded(interactions, products):
+        read.append(interactions.inputFiles() and products.inputFiles())
+        return item_sets(interactions, products)
+
+    monkeypatch.setattr(graphs_plan, "customer_item_sets", recorded)
+    dense = dense_reviews_for_bands(tables.reviews_in(spark, sf0001), [("Recorded_Music", 2, 50), ("Film_Discs", 2, 50)])
+    run_pair(spark, dense.drop("floor", "ceiling"), str(tmp_path), "Recorded_Music", "Film_Discs", 42)
+    assert len(read) == 2 and all(files and "/aligned/" in files[0] for files in read)
+
+
 def test_tables_found_through_a_uri_in_either_layout(spark, sf001, tmp_path):
     folder = tmp_path / "tables"
     tables.reviews_in(spark, sf001).write.parquet(str(folder / "product_reviews"))
