@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from interaction_prep import settings
 from interaction_prep.operators.density import dense_reviews, dense_reviews_for_bands
 from interaction_prep.plans.layout import dense_path
+from interaction_prep.session import temporary_folder
 from interaction_prep.sources.sinks import write_parquet
 from interaction_prep.sources.tables import read_reviews, scan_category
 
@@ -50,9 +51,9 @@ def densify_categories(
 ) -> dict[str, str]:
     """Write the dense reviews of several categories (default: all), each to its own folder.
 
-    Dense customers and products of all categories are found in one pass; the writes then read
-    one category's reviews each. Folders of listed categories are replaced, others stay. Returns
-    the folder of each category.
+    The dense reviews of all categories are found in one pass over the reviews and kept apart by
+    category in a temporary folder, so each category's write reads its own rows only. Folders of
+    listed categories are replaced, others stay. Returns the folder of each category.
     """
     reviews = read_reviews(spark, reviews_path)
     if categories is None:
@@ -61,11 +62,15 @@ def densify_categories(
     categories = sorted(set(categories))
     if not categories:
         return {}
-    dense = dense_reviews_for_bands(reviews, [(c, floor, ceiling) for c in categories])
-    return {
-        c: write_parquet(
-            dense.where(F.col("product_category") == c).drop("product_category", "floor", "ceiling"),
-            dense_path(output_root, c),
-        )
-        for c in categories
-    }
+    dense = dense_reviews_for_bands(reviews, [(c, floor, ceiling) for c in categories]).drop("floor", "ceiling")
+    with temporary_folder(spark, "dense-by-category") as folder:
+        write_parquet(dense, folder, ["product_category"])
+        stored = spark.read.schema(dense.schema).parquet(folder)
+        # Partition folders hold an empty name as NULL; no dense review has a missing category.
+        return {
+            c: write_parquet(
+                stored.where(F.col("product_category").eqNullSafe(c or None)).drop("product_category"),
+                dense_path(output_root, c),
+            )
+            for c in categories
+        }

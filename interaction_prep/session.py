@@ -8,8 +8,10 @@ on a cluster the caller must name a shared folder.
 
 from __future__ import annotations
 
+import contextlib
 import tempfile
 import threading
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -83,3 +85,14 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     import uuid
 
     return posixpath.join(ensure_checkpoint_dir(spark), "runs", f"{name}-{uuid.uuid4().hex}")
+
+
+@contextlib.contextmanager
+def temporary_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """A scratch folder for files that only the block needs; it is removed when the block ends."""
+    folder = scratch_folder(spark, name)
+    try:
+        yield folder
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -12,6 +12,7 @@ from interaction_prep.operators.density import dense_reviews_for_bands
 from interaction_prep.operators.quality import apply_review_updates, dedupe_reviews
 from interaction_prep.operators.review_states import review_history, reviews_as_of
 from interaction_prep.plans.deliveries import add_review_delivery, read_store
+from interaction_prep.plans import densify as densify_plan
 from interaction_prep.plans.densify import densify, densify_categories
 from interaction_prep.plans.layout import dense_path
 from interaction_prep.plans.refresh import refresh_dense_reviews
@@ -151,6 +152,22 @@ def test_category_names_cannot_reach_other_folders(spark, tmp_path):
         assert {c: spark.read.parquet(p).count() for c, p in folders.items()} == counts
 
 
+def test_reviews_of_several_categories_are_read_for_one_write(spark, tmp_path, monkeypatch):
+    path = write_parquet(reviews_df(spark, _reviews(1)), str(tmp_path / "reviews"))
+    read = []
+
+    def recorded(df, *args):
+        read.append(df.inputFiles())
+        return write_parquet(df, *args)
+
+    monkeypatch.setattr(densify_plan, "write_parquet", recorded)
+    folders = densify_categories(spark, path, str(tmp_path / "out"))
+    assert len(folders) == 2 and sum(any(path in name for name in names) for names in read) == 1
+    # The folder that the categories were kept apart in is gone.
+    temporary = {os.path.dirname(name).removeprefix("file:") for names in read for name in names if path not in name}
+    assert temporary and not any(map(os.path.exists, temporary))
+
+
 def test_refresh_covers_all_kinds_of_change_in_the_given_tables(spark, sf001):
     kinds = {r.change for r in catalog.refresh_dense_reviews(spark, sf001).select("change").distinct().collect()}
     assert {"removed", "changed"} <= kinds
